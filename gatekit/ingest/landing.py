@@ -71,7 +71,7 @@ class Landing:
         as_text = StructType([StructField(name, StringType()) for name in header])
         rows = require_columns(reader.schema(as_text).load(paths)).withColumns(
             {
-                "_uri": F.col("_metadata.file_path"),
+                "_uri": files.file_uri(),
                 "_row": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
             }
         )

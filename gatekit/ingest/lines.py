@@ -32,7 +32,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not present:
         return no_rows(spark, RECORD_SCHEMA)
     lines = spark.read.text(present, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
+        files.file_uri().alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),

@@ -3,7 +3,8 @@
 import uuid
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str):
@@ -18,6 +19,11 @@ def path_from_uri(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
+def file_uri() -> Column:
+    """The URI of the file that a row was read from, spelled as ``DataFrame.inputFiles`` does."""
+    return F.regexp_replace("_metadata.file_path", r"\A([^:/]+):/(?!/)", "$1:///")
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, in the spelling of :func:`file_uri`."""
     file_system, location = resolve(spark, path)
