@@ -11,8 +11,6 @@ from gatekit.functions.text import customer_of
 from gatekit.operators.groups import top_per_key
 from gatekit.schema import KEY, OPEN_STATUSES
 
-ORDER_LIST_COLUMNS = ("email", "order_date", "product_name", "total_amount", "status")
-
 
 def _by_customer(orders: DataFrame) -> DataFrame:
     email = F.col("email")

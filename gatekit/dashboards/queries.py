@@ -9,8 +9,8 @@ from gatekit.sources.table import scratch_table
 from gatekit.warehouse.current import current_orders
 
 
-def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_orders(load(spark, data_dir, "warehouse_orders"), columns)
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_orders(load(spark, data_dir, "warehouse_orders"))
 
 
 def date_spine_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +20,12 @@ def date_spine_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and returns of the current orders by region and month, with subtotals."""
-    orders = _current(spark, data_dir, "order_region", "order_date", "status", "total_amount")
-    return sales.region_month_revenue(orders)
+    return sales.region_month_revenue(_current(spark, data_dir))
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ordered products of each region."""
-    return sales.top_products(_current(spark, data_dir, "order_region", "product_name", "status"))
+    return sales.top_products(_current(spark, data_dir))
 
 
 def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +37,4 @@ def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's five most recent orders with their current status."""
-    return customers.recent_orders(_current(spark, data_dir, *customers.ORDER_LIST_COLUMNS))
+    return customers.recent_orders(_current(spark, data_dir))

@@ -5,10 +5,13 @@ expressions take records of any width and tell damage apart. All quantifiers are
 the time is linear in the length of the record.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatekit.functions.text import empty_to_null, matches
+from gatekit.functions.text import matches
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
@@ -25,10 +28,15 @@ def raw_fields(record: Column) -> Column:
     )
 
 
+def field_text(raw: Column) -> Column:
+    """The text of a raw field; an empty field is null unless it is quoted."""
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).when(raw != "", raw)
+
+
 def field_value(raw: Column) -> Column:
     """The text of a raw field; null if it is empty, quoted or not."""
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(raw.startswith('"'), inner).otherwise(raw))
+    return F.when(raw != '""', field_text(raw))
 
 
 def drop_byte_order_mark(text: Column) -> Column:
@@ -48,11 +56,16 @@ def _in_quotes(text: Column) -> Column:
 
 def bulk_field(text: Column) -> Column:
     """A value as a bulk-load field, quoted only where it would otherwise be misread."""
-    needs_quotes = text.rlike(r'[,"\r\n]') | (text == NULL_MARKER)
+    needs_quotes = reduce(or_, map(text.contains, ',"\r\n'), text == NULL_MARKER)
     quoted = _in_quotes(F.replace(text, F.lit('"'), F.lit('""')))
     return F.when(text.isNull(), NULL_MARKER).when(needs_quotes, quoted).otherwise(text)
 
 
+def bulk_value(raw: Column) -> Column:
+    """The value that :func:`bulk_field` wrote as this raw field."""
+    return F.when(raw != NULL_MARKER, F.coalesce(field_text(raw), F.lit("")))
+
+
 def escaped_field(text: Column) -> Column:
     """A value in quotes, with a backslash before quotes and backslashes; null stays unquoted."""
     escaped = F.regexp_replace(text, r'["\\]', r"\\$0")

@@ -35,7 +35,8 @@ def has_placeholder(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
-    return text.isNull() | matches(text, BLANK)
+    # Text that starts with a visible ASCII character, as most does, is settled without the pattern.
+    return text.isNull() | (~text.between("!", "~") & matches(text, BLANK))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -53,6 +54,11 @@ def normalise(text: Column) -> Column:
     return ascii_lower(F.trim(text))
 
 
+def shape_of(text: Column) -> Column:
+    """The text with ``9`` for each run of digits and ``a`` for each run of letters."""
+    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
+
+
 def customer_of(email: Column) -> Column:
     """The customer an order belongs to: its normalised email, or null if that has no ``@``."""
     return F.when(email.contains("@"), normalise(email))

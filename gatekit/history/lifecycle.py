@@ -41,7 +41,7 @@ def status_durations(history: DataFrame, as_of: datetime) -> DataFrame:
 def status_transitions(history: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long the move takes."""
     moves = (
-        Timeline.of(_versions(history).distinct(), [KEY], ["valid_from", "status"])
+        Timeline.of_distinct(_versions(history), [KEY], ["valid_from", "status"])
         .with_previous(from_status=F.col("status"), since=F.col("valid_from"))
         .rows()
         .where(F.col("since").isNotNull() & differs(F.col("from_status"), F.col("status")))
@@ -127,7 +127,7 @@ def daily_backlog(history: DataFrame) -> DataFrame:
 def status_at_loads(warehouse: DataFrame, history: DataFrame) -> DataFrame:
     """Each load's own status beside the one that the history showed at that moment."""
     loads = keyed_loads(warehouse, ["status"]).withColumnRenamed("status", "loaded_status")
-    matched = period_at(loads.distinct(), history, KEY, "loaded_at", ["run_id"], "status")
+    matched = period_at(loads, history, KEY, "loaded_at", ["run_id"], "status")
     disagrees = differs(F.col("loaded_status"), F.col("status"))
     return matched.select(
         KEY,

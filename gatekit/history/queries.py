@@ -11,6 +11,13 @@ from gatekit.sources.table import scratch_table, working_copy
 AS_OF = datetime(2026, 5, 1, tzinfo=UTC)
 
 
+def first_status_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A new history after its first snapshot of staging: one open version per order."""
+    history = scratch_table(spark, "status-history")
+    snapshots.take_snapshot(history, load(spark, data_dir, "staged_orders"), as_of)
+    return history.read()
+
+
 def status_snapshot_merge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The status history after the next snapshot of staging was merged into it."""
     history = working_copy(spark, data_dir, "order_snapshots")
@@ -18,6 +25,14 @@ def status_snapshot_merge(spark: SparkSession, data_dir: str, as_of: datetime =
     return history.read()
 
 
+def amount_snapshot_merge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The history after a snapshot in which a corrected total also opens a version."""
+    history = working_copy(spark, data_dir, "order_snapshots")
+    staged = load(spark, data_dir, "staged_orders")
+    snapshots.take_snapshot(history, staged, as_of, watched=["status", "total_amount"])
+    return history.read()
+
+
 def price_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a history rebuilt from all loads, in which price corrections make versions too."""
     history = scratch_table(spark, "price-history")

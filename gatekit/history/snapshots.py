@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatekit.functions.dates import iso_date
 from gatekit.functions.text import differs
-from gatekit.operators.groups import first_per_key, last_per_key
+from gatekit.operators.groups import first_per_key
 from gatekit.operators.joins import lookup
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
@@ -29,9 +29,8 @@ def is_open() -> Column:
 
 def _versions_of(staged: DataFrame, taken_at: datetime) -> DataFrame:
     """Each order's most recently loaded row, as a version that opens at ``taken_at``."""
-    loaded_at = F.col("loaded_at")
     others = [name for name in staged.columns if name not in (KEY, "loaded_at")]
-    newest_first = [loaded_at.isNull(), -F.unix_micros(loaded_at), *others]
+    newest_first = [F.desc_nulls_last("loaded_at"), *others]
     return first_per_key(staged.where(F.col(KEY).isNotNull()), [KEY], newest_first).withColumns(
         {
             "order_day": iso_date(F.col("order_date")),
@@ -71,10 +70,9 @@ def take_snapshot(
 
 def history_from_loads(warehouse: DataFrame, watched: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """A whole history from the warehouse: a version for every load that changes ``watched``."""
-    loads = last_per_key(keyed_loads(warehouse, watched), [KEY, "loaded_at"], ["run_id"])
-    state = F.struct(*watched)
+    loads, state = keyed_loads(warehouse, watched), F.struct(*watched)
     return (
-        Timeline.of(loads, [KEY], ["loaded_at"])
+        Timeline.of_distinct(loads, [KEY], ["loaded_at"], prefer=[F.desc("run_id")])
         .with_previous(previous=state)
         .where(differs(state, F.col("previous")))
         .with_earlier(earlier_versions=(F.sum, F.lit(1)))

@@ -1,26 +1,31 @@
 """The schema gate for DataFrames, and the step from header names to table columns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.errors import SchemaError
 from gatekit.schema import HEADERS, REQUIRED_HEADERS
 
 
+def require_names(names: Collection[str], required: Sequence[str] = REQUIRED_HEADERS) -> None:
+    """Raise an error that lists all the required column names that are missing, if any are."""
+    if missing := [name for name in required if name not in names]:
+        raise SchemaError(f"Missing required columns: {', '.join(missing)}")
+
+
 def require_columns(
     rows: DataFrame | None, required: Sequence[str] = REQUIRED_HEADERS
 ) -> DataFrame:
-    """Return ``rows`` if they have the required columns, else name all that are missing."""
+    """Return ``rows`` if they have the required columns; others may be there too."""
     if rows is None:
         raise SchemaError("Expected a DataFrame but got None")
-    if missing := [name for name in required if name not in rows.columns]:
-        raise SchemaError(f"Missing required columns: {', '.join(missing)}")
+    require_names(rows.columns, required)
     return rows
 
 
-def from_headers(rows: DataFrame, *carried: str) -> DataFrame:
+def from_headers(rows: DataFrame, *carried: str | Column) -> DataFrame:
     """The ``carried`` columns and the eleven order columns as text, null where a header lacks."""
     return rows.select(
         *carried,

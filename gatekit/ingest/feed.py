@@ -10,30 +10,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.text import labels_where
-from gatekit.operators.groups import first_per_key
+from gatekit.operators.groups import first_per_key, pick_and_measure, repeated_keys
+from gatekit.operators.joins import lookup
 from gatekit.schema import DETAIL_COLUMNS, KEY
+from gatekit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+DELIVERED_ORDER = (KEY, "batch_id")
+
 
 def dedupe(feed: DataFrame) -> DataFrame:
-    """The first delivered row of each order in each batch, with its number of ``copies``.
+    """The first delivered row of each order in each batch.
 
     Ids compare as exact text, and all null ids of a batch count as one order.
     """
-    return first_per_key(feed, [KEY, "batch_id"], ["row_id"], copies=F.count("*"))
+    return first_per_key(feed, DELIVERED_ORDER, ["row_id"])
+
+
+def dedupe_counting(feed: DataFrame) -> DataFrame:
+    """:func:`dedupe`, with the number of ``copies`` that each row stands for."""
+    return pick_and_measure(
+        feed, DELIVERED_ORDER, lambda row: F.min_by(row, "row_id"), copies=F.count("*")
+    )
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
-    """Orders that a batch repeats, and the columns in which their copies disagree."""
+    """Orders that a batch repeats, and the columns in which their copies disagree.
+
+    The repeated ids are found from the key columns alone, so only their rows are compared in full.
+    """
 
     def varies(column: str) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
+    repeated = materialize(repeated_keys(feed, *DELIVERED_ORDER), "repeated-ids")
     variants = (
-        feed.where(F.col(KEY).isNotNull())
-        .groupBy(KEY, "batch_id", *DETAIL_COLUMNS)
+        lookup(feed, repeated, DELIVERED_ORDER, "left_semi")
+        .groupBy(*DELIVERED_ORDER, *DETAIL_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             F.min("row_id").alias("first_row_id"),
@@ -41,14 +56,14 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
         )
     )
     differing = labels_where({name: varies(name) for name in DETAIL_COLUMNS}, ",")
-    orders = variants.groupBy(KEY, "batch_id").agg(
+    orders = variants.groupBy(*DELIVERED_ORDER).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),
         differing.alias("differing_columns"),
         F.min("first_row_id").alias("first_row_id"),
         F.max("last_row_id").alias("last_row_id"),
     )
-    return orders.where(F.col("copies") > 1).select("batch_id", KEY, *orders.columns[2:])
+    return orders.select("batch_id", KEY, *orders.columns[2:])
 
 
 def status_counts(orders: DataFrame, *groups: str) -> DataFrame | None:

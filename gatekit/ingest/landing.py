@@ -10,14 +10,22 @@ Any other CSV file or folder is taken as a single delivery. It is known by the t
 changed, so loading it again does nothing and a corrected file counts as a new delivery.
 """
 
+import csv
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gatekit.ingest.columns import from_headers, require_columns
-from gatekit.schema import BATCH_SCHEMA, FEED_SCHEMA
+from gatekit.functions.csv_text import field_text
+from gatekit.ingest.columns import from_headers, require_names
+from gatekit.ingest.lines import read_records
+from gatekit.ingest.records import parse_orders
+from gatekit.schema import BATCH_SCHEMA, FEED_SCHEMA, ORDER_COLUMNS
+from gatekit.settings import MAX_WHOLE_FILE_BYTES
 from gatekit.sources import files
 from gatekit.sources.datasets import no_rows, numbered
 from gatekit.sources.formats import CSV
@@ -34,55 +42,81 @@ class Landing:
         self.spark = spark
         self.source = source
         self._has_manifest = files.exists(spark, f"{source}/manifest")
+        self._changed_at = F.lit(files.modified_millis(spark, source)).cast("bigint")
 
     def batches(self) -> DataFrame:
         """One row per delivery."""
         if self._has_manifest:
             reader = CSV.reader(self.spark).options(mode="FAILFAST", enforceSchema=False)
             return reader.schema(BATCH_SCHEMA).load(f"{self.source}/manifest")
-        changed_at = F.lit(files.modified_millis(self.spark, self.source)).cast("bigint")
         return self.spark.range(1, numPartitions=1).select(
-            changed_at.alias("batch_id"),
+            self._changed_at.alias("batch_id"),
             F.lit(str(uuid.uuid4())).alias("run_id"),
             F.lit(self.source).alias("file_name"),
-            F.timestamp_millis(changed_at).alias("received_at"),
+            F.timestamp_millis(self._changed_at).alias("received_at"),
         )
 
     def feed(self, batches: DataFrame) -> DataFrame:
         """The rows of some deliveries, all as text; the files of the others are not opened.
 
-        The files must share one header that names the required columns. They are read in parallel,
-        each by one task, because a quoted value may hold line breaks.
+        The files of one folder share a header, which must name the required columns. As a quoted
+        value may hold line breaks, Spark's CSV reader gives each file to one task. Files too large
+        for that are cut into records by many tasks instead.
         """
-        if self._has_manifest:
-            listed = batches.select("batch_id").toLocalIterator()
-            paths = [f"{self.source}/batch_id={batch.batch_id}" for batch in listed]
-            batch_id = F.regexp_extract("uri", r"/batch_id=(-?\d+)/[^/]+$", 1).cast("bigint")
-        else:
-            paths, batch_id = [self.source], batches.select("batch_id").scalar()
-        for path in paths:
-            files.require(self.spark, path)
-
-        uris = sorted(self.spark.read.text(paths, recursiveFileLookup=True).inputFiles())
-        header = self._first_header(uris)
-        if not header:
+        listing = self._listing(batches)
+        uris = sorted(listing.inputFiles())
+        by_header = self._by_header(uris)
+        too_large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES.get(self.spark))
+        large = {uri for (uri,) in too_large.select(files.file_uri()).collect()}
+
+        parts = [self._read_split(sorted(large))] if large else []
+        for header, group in by_header.items():
+            if small := [uri for uri in group if uri not in large]:
+                parts.append(self._read_whole(small, header))
+        if not parts:
             return no_rows(self.spark, FEED_SCHEMA)
-        reader = CSV.reader(self.spark).options(enforceSchema=False, recursiveFileLookup=True)
+
+        places = numbered(self.spark, uris, "file_no", "uri").withColumn("batch_id", self._batch())
+        row_id = F.shiftleft("file_no", _ROW_BITS) + F.col("position")
+        rows = reduce(DataFrame.unionByName, parts).join(places, "uri")
+        return rows.select(row_id.alias("row_id"), "batch_id", *ORDER_COLUMNS)
+
+    def _listing(self, batches: DataFrame) -> DataFrame:
+        folders = [self.source]
+        if self._has_manifest:
+            listed = batches.select("batch_id").collect()
+            folders = [f"{self.source}/batch_id={batch.batch_id}" for batch in listed]
+        for folder in folders:
+            files.require(self.spark, folder)
+        return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+
+    def _batch(self) -> Column:
+        if not self._has_manifest:
+            return self._changed_at
+        return F.regexp_extract("uri", r".*/batch_id=(-?\d+)/", 1).cast("bigint")
+
+    def _by_header(self, uris: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+        by_folder, by_header = defaultdict(list), defaultdict(list)
+        for uri in uris:
+            by_folder[uri.rpartition("/")[0]].append(uri)
+        for group in by_folder.values():
+            lines = (files.first_line(self.spark, files.path_from_uri(uri)) for uri in group)
+            if header := next(csv.reader(filter(None, lines)), None):
+                require_names(header)
+                by_header[tuple(header)] += group
+        return by_header
+
+    def _read_whole(self, uris: Sequence[str], header: Sequence[str]) -> DataFrame:
         as_text = StructType([StructField(name, StringType()) for name in header])
-        rows = require_columns(reader.schema(as_text).load(paths)).withColumns(
-            {
-                "_uri": files.file_uri(),
-                "_row": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
-            }
-        )
-        places = numbered(self.spark, uris, "file_no", "uri").withColumn("batch_id", batch_id)
-        orders = from_headers(rows, "_uri", "_row")
-        return orders.join(places, F.col("_uri") == F.col("uri")).select(
-            (F.shiftleft("file_no", _ROW_BITS) + F.col("_row")).alias("row_id"),
-            "batch_id",
-            *orders.columns[2:],
-        )
+        reader = CSV.reader(self.spark).option("enforceSchema", False).schema(as_text)
+        position = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+        rows = reader.load([files.path_from_uri(uri) for uri in uris])
+        return from_headers(rows, files.file_uri().alias("uri"), position.alias("position"))
 
-    def _first_header(self, uris: list[str]) -> list[str]:
-        headers = (CSV.reader(self.spark).load(files.path_from_uri(uri)).columns for uri in uris)
-        return next(filter(None, headers), [])
+    def _read_split(self, uris: Sequence[str]) -> DataFrame:
+        records = read_records(self.spark, [files.path_from_uri(uri) for uri in uris])
+        return (
+            parse_orders(records, decode=field_text)
+            .join(numbered(self.spark, uris, "file_id", "uri"), "file_id")
+            .select("uri", F.col("record_no").alias("position"), *ORDER_COLUMNS)
+        )

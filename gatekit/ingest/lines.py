@@ -40,11 +40,14 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _records_of(lines.join(numbered(spark, uris, "file_id", "uri"), "uri").drop("uri"))
 
 
+def read_folder(spark: SparkSession, source: str) -> DataFrame:
+    """The records of a file, or of a folder's files in name order. A missing source fails."""
+    return read_records(spark, files.files_under(spark, source))
+
+
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
     """The order rows of a CSV file or of a folder of them, each file read by its own header."""
-    files.require(spark, source)
-    paths = sorted(map(files.path_from_uri, spark.read.text(source).inputFiles()))
-    return parse_orders(read_records(spark, paths))
+    return parse_orders(read_folder(spark, source))
 
 
 def _without_line_end(text: Column) -> Column:

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatekit.ingest import feed, profile, records
-from gatekit.schema import KEY
 from gatekit.sources.datasets import load
 
 
-def _survivors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The deduplicated feed, narrowed first so that only ``columns`` are read and shuffled."""
-    rows = load(spark, data_dir, "order_feed")
-    return feed.dedupe(rows.select("row_id", "batch_id", KEY, *columns))
+def _survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.dedupe(load(spark, data_dir, "order_feed"))
 
 
 def csv_orders_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +28,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch reduced to the first row of every order."""
-    return feed.dedupe(load(spark, data_dir, "order_feed"))
+    """Each batch reduced to the first row of every order, with its number of copies."""
+    return feed.dedupe_counting(load(spark, data_dir, "order_feed"))
 
 
 def feed_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +39,17 @@ def feed_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated orders per batch and status, without cancelled ones."""
-    return feed.status_counts(_survivors(spark, data_dir, "status"), "batch_id")
+    return feed.status_counts(_survivors(spark, data_dir), "batch_id")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null share and exact distinct count of every column of each deduplicated batch."""
-    return profile.column_profile(feed_dedupe(spark, data_dir), "batch_id")
+    return profile.column_profile(_survivors(spark, data_dir), "batch_id")
 
 
 def numeric_coercion_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each numeric column cannot be read as numbers, per batch."""
-    survivors = _survivors(spark, data_dir, *profile.NUMERIC_COLUMNS)
-    return profile.coercion_warnings(survivors, "batch_id")
+    return profile.coercion_warnings(_survivors(spark, data_dir), "batch_id")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

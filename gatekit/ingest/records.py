@@ -5,7 +5,7 @@ The input is a table of raw records: ``file_id``, ``record_no`` (0 for the heade
 is spread over many tasks and ten thousand small ones do not need ten thousand jobs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ from gatekit.functions.numbers import DECIMAL, whole_number
 from gatekit.functions.text import labels_where, matches
 from gatekit.schema import HEADERS, REQUIRED_HEADERS
 
+# The types that a column is tried as, narrowest first, each with the types of value it can hold.
+HOLDS = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "double"),
+    "date": ("date",),
+}
+
 
 def headers(records: DataFrame) -> DataFrame:
     """Each file's header ``names`` by position."""
@@ -24,7 +32,8 @@ def headers(records: DataFrame) -> DataFrame:
     )
 
 
-def _data_records(records: DataFrame) -> DataFrame:
+def data_records(records: DataFrame) -> DataFrame:
+    """The records that are neither a header nor empty."""
     return records.where((F.col("record_no") != 0) & (F.col("record_text") != ""))
 
 
@@ -43,7 +52,7 @@ def split_records(records: DataFrame, file_headers: DataFrame, wanted: Iterable[
         .when(F.size("fields") > F.col("width"), "long")
     )
     return (
-        _data_records(records)
+        data_records(records)
         .join(layouts, "file_id")
         .withColumn("fields", raw_fields(F.col("record_text")))
         .select("file_id", "record_no", "fields", "positions", damage.alias("damage"))
@@ -51,26 +60,31 @@ def split_records(records: DataFrame, file_headers: DataFrame, wanted: Iterable[
 
 
 def wanted_field(index: int) -> Column:
-    """The value under the first header of the ``index``-th wanted name; null if there is none."""
-    return field_value(F.get("fields", F.col("positions")[index] - 1))
+    """The raw field under the first header of the ``index``-th wanted name, or null."""
+    return F.get("fields", F.col("positions")[index] - 1)
 
 
-def parse_orders(records: DataFrame) -> DataFrame:
+def parse_orders(records: DataFrame, decode: Callable[[Column], Column] = field_value) -> DataFrame:
     """The records as order rows, with any ``damage``, which never stops the read."""
-    return split_records(records, headers(records), HEADERS.values()).select(
+    raw = split_records(records, headers(records), HEADERS.values()).select(
         "file_id",
         "record_no",
         *(wanted_field(index).alias(column) for index, column in enumerate(HEADERS)),
         "damage",
     )
+    return raw.withColumns({column: decode(F.col(column)) for column in HEADERS})
+
+
+def missing_headers(names: Column) -> Column:
+    """The required names that a header lacks, as one text; null if it has them all."""
+    lacking = {header: F.array_position(names, header) == 0 for header in REQUIRED_HEADERS}
+    return labels_where(lacking, ", ")
 
 
 def schema_gate(files: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each listed file was found and its header names all required columns."""
     names = F.coalesce("names", F.array().cast("array<string>"))
-    missing = labels_where(
-        {header: F.array_position(names, header) == 0 for header in REQUIRED_HEADERS}, ", "
-    )
+    missing = missing_headers(names)
     extra = F.array_except(names, F.lit([*HEADERS.values(), None]))
     return files.join(headers(records), "file_id", "left").select(
         "file_id",
@@ -84,25 +98,29 @@ def schema_gate(files: DataFrame, records: DataFrame) -> DataFrame:
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits all values, for each header field of each file."""
     value = F.col("value")
-    fits = {
-        "int": whole_number(value, "int").isNotNull(),
-        "bigint": whole_number(value).isNotNull(),
-        "double": matches(value, DECIMAL),
-        "date": iso_date(value).isNotNull(),
-    }
+    # Numbers and dates start with a sign, a point or a digit, all of which sort before a colon.
+    own_type = (
+        F.when(value > ":", "string")
+        .when(whole_number(value).between(-(2**31), 2**31 - 1), "int")
+        .when(whole_number(value).isNotNull(), "bigint")
+        .when(matches(value, DECIMAL), "double")
+        .when(iso_date(value).isNotNull(), "date")
+        .otherwise("string")
+    )
     fields = F.posexplode(raw_fields(F.col("record_text")))
     evidence = (
-        _data_records(records)
+        data_records(records)
         .select("file_id", fields.alias("position", "raw"))
         .where(~F.col("raw").isin("", '""'))
         .withColumn("value", field_value(F.col("raw")))
+        .withColumn("own_type", own_type)
         .groupBy("file_id", "position")
         .agg(
             F.count("*").alias("filled_values"),
-            *(F.bool_and(fit).alias(f"fits_{name}") for name, fit in fits.items()),
+            *(F.bool_and(F.col("own_type").isin(*held)).alias(name) for name, held in HOLDS.items()),
         )
     )
-    narrowest = F.coalesce(*(F.when(F.col(f"fits_{name}"), name) for name in fits), F.lit("string"))
+    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in HOLDS), F.lit("string"))
     return (
         headers(records)
         .select("file_id", F.posexplode("names").alias("position", "column_name"))

@@ -7,18 +7,10 @@ from gatekit.functions.dates import iso_date
 from gatekit.functions.numbers import lenient_number
 from gatekit.operators.joins import lookup
 from gatekit.operators.timeline import Timeline
-from gatekit.quality.rules import is_clean, with_reasons
+from gatekit.quality.rules import breaks_any
 from gatekit.schema import KEY
 from gatekit.sources.scratch import materialize
 
-INPUT_COLUMNS = (
-    "product_name",
-    "quantity",
-    "unit_price",
-    "total_amount",
-    "order_date",
-    "discount",
-)
 # The least spread assumed for each aspect, so that one that hardly varies does not turn every
 # small step into an anomaly. Prices, quantities and totals are logarithms; dates are in days.
 LEAST_SPREAD = {
@@ -58,7 +50,8 @@ def learn_norms(orders: DataFrame) -> DataFrame:
 
     def norm(name: str) -> Column:
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(LEAST_SPREAD[name]))
+        observed = (quartiles[2] - quartiles[0]) / QUARTILE_SPAN
+        spread = F.greatest(observed, F.lit(LEAST_SPREAD[name]))
         return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(name)
 
     return (
@@ -88,10 +81,14 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
         spreads = F.coalesce(F.abs(F.col(name) - norm["centre"]) / norm["spread"], F.lit(0.0))
         return F.when(F.col(name).isNull(), UNREADABLE).otherwise(F.least(spreads, F.lit(FARTHEST)))
 
-    clean = with_reasons(feed).where(is_clean()).select("row_id", "batch_id", KEY, *INPUT_COLUMNS)
-    ranking = (F.struct(F.col(name).alias("by"), F.lit(name).alias("name")) for name in LEAST_SPREAD)
+    def labelled(name: str) -> Column:
+        return F.struct(F.col(name).alias("distance"), F.lit(name).alias("name"))
+
+    aspects = _with_aspects(feed.where(~breaks_any(feed))).select(
+        "row_id", "batch_id", KEY, "product_name", *LEAST_SPREAD
+    )
     scores = (
-        lookup(_with_aspects(clean), products, ["product_name"])
+        lookup(materialize(aspects, "aspects"), products, ["product_name"])
         .withColumn("norms", F.coalesce("norms", overall))
         .withColumns({name: distance(name) for name in LEAST_SPREAD})
         .select(
@@ -99,10 +96,10 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
             "batch_id",
             KEY,
             F.sqrt(sum(F.col(name) ** 2 for name in LEAST_SPREAD)).alias("anomaly_score"),
-            F.greatest(*ranking)["name"].alias("oddest_column"),
+            F.greatest(*map(labelled, LEAST_SPREAD))["name"].alias("oddest_column"),
         )
     )
-    by_score = materialize(scores, "anomaly-scores").withColumn("normality", -F.col("anomaly_score"))
+    by_score = scores.withColumn("normality", -F.col("anomaly_score"))
     return (
         Timeline.of(by_score, ["batch_id"], ["normality", "row_id"])
         .with_earlier(odder_rows=(F.sum, F.lit(1)))

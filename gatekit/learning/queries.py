@@ -11,7 +11,6 @@ from gatekit.learning.price_bounds import price_bounds
 from gatekit.learning.regions import suggest_regions
 from gatekit.learning.return_risk import labelled_orders, return_risk
 from gatekit.learning.volume_forecast import forecast_volumes
-from gatekit.schema import DETAIL_COLUMNS
 from gatekit.sources.datasets import load
 from gatekit.warehouse.current import current_orders
 
@@ -19,8 +18,8 @@ HELD_OUT_FROM = datetime(2026, 3, 15, tzinfo=UTC)
 FORECAST_FROM = date(2026, 4, 17)
 
 
-def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_orders(load(spark, data_dir, "warehouse_orders"), columns)
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_orders(load(spark, data_dir, "warehouse_orders"))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price range after its outliers were discarded."""
-    return price_bounds(_current(spark, data_dir, "product_name", "unit_price"))
+    return price_bounds(_current(spark, data_dir))
 
 
 def order_return_risk(
@@ -49,18 +48,16 @@ def run_volume_forecast(
 
 def missing_region_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested region for every delivered row."""
-    orders = _current(spark, data_dir, "email", "customer_name", "order_region")
-    return suggest_regions(load(spark, data_dir, "order_feed"), orders)
+    return suggest_regions(load(spark, data_dir, "order_feed"), _current(spark, data_dir))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean delivered rows, ranked by how unlike the loaded orders of their product they are."""
-    orders = _current(spark, data_dir, *anomalies.INPUT_COLUMNS)
-    return anomalies.anomaly_scores(load(spark, data_dir, "order_feed"), orders)
+    return anomalies.anomaly_scores(load(spark, data_dir, "order_feed"), _current(spark, data_dir))
 
 
 def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests learned from the loaded orders, with the delivered rows that each would reject."""
-    tests = suggestions.suggest_tests(_current(spark, data_dir, *DETAIL_COLUMNS))
+    tests = suggestions.suggest_tests(_current(spark, data_dir))
     tried = suggestions.try_tests(tests, load(spark, data_dir, "order_feed"))
     return tried.withColumn("accepted", F.to_json("accepted"))

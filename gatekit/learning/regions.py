@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.text import matches, normalise
-from gatekit.operators.groups import first_per_key, value_counts
+from gatekit.operators.groups import pick_and_measure, value_counts
 from gatekit.operators.joins import lookup
 from gatekit.sources.scratch import materialize
 
@@ -32,10 +32,10 @@ def learn_regions(orders: DataFrame) -> DataFrame:
     """For each value of each clue, its most frequent ``region`` and the ``confidence`` in it."""
     known = orders.withColumns({"region": usable_region(), **_clues(), "nothing": F.lit("")})
     votes = value_counts(known.dropna(subset="region"), ["region"], [*DOUBT, "nothing"])
-    winners = first_per_key(
+    winners = pick_and_measure(
         votes.dropna(subset="value"),
         ["value", "column_name"],
-        [-F.col("row_count"), "region"],
+        lambda row: F.min_by(row, F.struct(-F.col("row_count"), "region")),
         orders=F.sum("row_count"),
     )
     doubt = F.map_from_arrays(F.lit(list(DOUBT)), F.lit(list(DOUBT.values())))[F.col("column_name")]

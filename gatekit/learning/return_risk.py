@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import plain_number
+from gatekit.operators.groups import pick_and_measure
 from gatekit.schema import KEY
 from gatekit.sources.scratch import materialize
-from gatekit.warehouse.current import current_orders
+from gatekit.warehouse.current import LOAD_ORDER, keyed_loads
 
 INPUT_COLUMNS = ("product_name", "order_region", "quantity", "unit_price", "discount")
 # The precision of the prior on each weight: a trait needs about fifty orders to count by half.
@@ -20,8 +21,11 @@ PRIOR_PRECISION = 6.0
 
 def labelled_orders(warehouse: DataFrame, test_from: datetime) -> DataFrame:
     """Current orders with their ``label`` and ``data_split``; later orders are held out."""
-    orders = current_orders(
-        warehouse, [*INPUT_COLUMNS, "status"], first_loaded_at=F.min("loaded_at")
+    orders = pick_and_measure(
+        keyed_loads(warehouse, [*INPUT_COLUMNS, "status"]),
+        [KEY],
+        lambda row: F.max_by(row, F.struct(*LOAD_ORDER)),
+        first_loaded_at=F.min("loaded_at"),
     )
     label = F.when(F.col("status") == "Returned", 1).when(F.col("status") == "Delivered", 0)
     split = (

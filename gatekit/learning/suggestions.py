@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import signed_number
+from gatekit.functions.text import shape_of
 from gatekit.operators.groups import value_counts
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import measure_columns
@@ -11,7 +12,6 @@ from gatekit.quality.column_tests import run_column_tests
 from gatekit.schema import ORDER_COLUMNS
 from gatekit.sources.scratch import materialize
 
-SHAPE_KIND = "accepted_shapes"
 # A test is suggested if it accepts at least this share of the loaded values.
 SUPPORT = 0.98
 # A listed value or shape holds at least this share, so no list can exceed 500 entries.
@@ -22,11 +22,6 @@ LONGEST_LIST = 20
 RANGE_TAIL = 0.002
 
 
-def shape_of(text: Column) -> Column:
-    """The text with ``9`` for each run of digits and ``a`` for each run of letters."""
-    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
-
-
 def _frequent_lists(orders: DataFrame, columns: DataFrame) -> DataFrame:
     """Per column, its frequent values and its frequent shapes, where they cover nearly all rows."""
     values = value_counts(orders, [], ORDER_COLUMNS).dropna(subset="value")
@@ -66,7 +61,7 @@ def suggest_tests(orders: DataFrame) -> DataFrame:
         "is_positive": numeric & (F.col("range")[0] > 0),
         "in_range": numeric & ~F.col("column_name").endswith("_id"),
         "accepted_values": F.col("values").isNotNull(),
-        SHAPE_KIND: F.col("values").isNull() & F.col("shapes").isNotNull(),
+        "accepted_shapes": F.col("values").isNull() & F.col("shapes").isNotNull(),
     }
     kind = F.col("test_kind")
     kinds = F.array(*(F.when(condition, name) for name, condition in holds.items()))
@@ -90,9 +85,7 @@ def suggest_tests(orders: DataFrame) -> DataFrame:
 def try_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
     """The tests with the number and share of ``rows`` that each would reject."""
     tests = materialize(tests, "suggested-tests")
-    odd_shape = ~F.array_contains("accepted", shape_of(F.col("value")))
-    outcomes = run_column_tests(tests, rows, more_kinds={SHAPE_KIND: odd_shape})
-    return tests.join(outcomes, "test_id").select(
+    return tests.join(run_column_tests(tests, rows), "test_id").select(
         *tests.columns,
         F.col("failures").alias("rejected_rows"),
         F.try_divide("failures", rows.agg(F.count("*")).scalar()).alias("rejected_share"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.errors import SchemaError
+from gatekit.functions.csv_text import field_value
 from gatekit.functions.text import ascii_lower
-from gatekit.ingest.records import headers, schema_gate, split_records, wanted_field
+from gatekit.ingest.records import headers, missing_headers, split_records, wanted_field
 from gatekit.operators.reshape import measure_columns
 from gatekit.sources.datasets import no_rows
 from gatekit.sources.scratch import materialize
@@ -37,9 +38,7 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
     further column, and stored rows are never rewritten. Returns, for each column of these files,
     which file brought it, how many have it, and how full it is in the table.
     """
-    passing = schema_gate(files, records).where("passed").select("file_id")
-    lowered = headers(records).withColumn("names", F.transform("names", ascii_lower))
-    layouts = materialize(lowered.join(passing, "file_id"), "layouts")
+    layouts = _passing_headers(files, records)
     origins = (
         layouts.select("file_id", F.explode(F.array_distinct("names")).alias("column_name"))
         .dropna()
@@ -74,6 +73,18 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
     )
 
 
+def _passing_headers(files: DataFrame, records: DataFrame) -> DataFrame:
+    checked = files.join(headers(records), "file_id").select(
+        "file_id",
+        missing_headers(F.col("names")).isNull().alias("passed"),
+        F.transform("names", ascii_lower).alias("names"),
+    )
+    return materialize(checked, "headers").where("passed")
+
+
 def _wide_rows(records: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
     undamaged = split_records(records, layouts, names).where(F.col("damage").isNull())
-    return undamaged.select(*map(wanted_field, range(len(names)))).toDF(*map(stored_name, names))
+    raw = undamaged.select(*(wanted_field(index).alias(f"c{index}") for index in range(len(names))))
+    return raw.select(*(field_value(F.col(column)) for column in raw.columns)).toDF(
+        *map(stored_name, names)
+    )

@@ -1,15 +1,17 @@
 r"""Headerless CSV for a database bulk load, in which null (``\N``) and empty text stay apart.
 
-Spark's CSV writer cannot quote a value that happens to equal the null marker, so the records are
-put together as text.
+Spark's CSV source cannot tell the null marker from a quoted value that happens to equal it, so
+the records are put together and taken apart as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gatekit.functions.csv_text import bulk_field, escaped_field
+from gatekit.functions.csv_text import bulk_field, bulk_value, escaped_field, raw_fields
 from gatekit.functions.dates import utc_text
 from gatekit.functions.text import named
+from gatekit.ingest.lines import read_folder
 
 
 def record_text(rows: DataFrame, quote_all: bool = False) -> Column:
@@ -25,3 +27,18 @@ def record_text(rows: DataFrame, quote_all: bool = False) -> Column:
 def write_bulk_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> None:
     """Write the rows' records as UTF-8 files into a new folder, one file per task."""
     rows.select(record_text(rows, quote_all)).write.text(folder)
+
+
+def read_bulk_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """The rows of an export without ``quote_all``. A record that does not fit fails the read."""
+    fields = raw_fields(F.col("record_text"))
+    misfit = F.raise_error(F.concat(F.lit(f"Expected {len(schema)} fields in "), "record_text"))
+    records = read_folder(spark, source).select(
+        F.when(F.size(fields) == len(schema), fields).otherwise(misfit).alias("fields")
+    )
+    return records.select(
+        *(
+            bulk_value(F.col("fields")[index]).cast(column.dataType).alias(column.name)
+            for index, column in enumerate(schema)
+        )
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gatekit.loads import export, staging
 from gatekit.loads.append import WAREHOUSE_SCHEMA, append_loads, compact_retries, warehouse_table
 from gatekit.loads.evolving import append_files
-from gatekit.loads.upsert import upsert_batches, upsert_report
+from gatekit.loads.upsert import net_effect, upsert, upsert_batches, upsert_report
 from gatekit.operators.joins import lookup
-from gatekit.quality.queries import gated_feed
+from gatekit.quality.gate import Gate
 from gatekit.schema import KEY
 from gatekit.session import concurrently
 from gatekit.sources.datasets import load
@@ -27,14 +27,23 @@ def _partitioned_warehouse(spark: SparkSession, data_dir: str) -> Table:
 def staging_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the accepted rows replaced its rows of the same order ids."""
     table = working_copy(spark, data_dir, "staged_orders")
-    upsert_batches(table, gated_feed(spark, data_dir).accepted())
+    upsert_batches(table, Gate.of_dataset(spark, data_dir).accepted())
+    return table.read()
+
+
+def staging_plain_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table after the accepted rows were added without replacing any."""
+    table = working_copy(spark, data_dir, "staged_orders")
+    upsert(table, Gate.of_dataset(spark, data_dir).accepted().drop("batch_id"), append_only=True)
     return table.read()
 
 
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-partitioned warehouse table after the accepted rows were appended."""
     warehouse, gate = concurrently(
-        spark, lambda: _partitioned_warehouse(spark, data_dir), lambda: gated_feed(spark, data_dir)
+        spark,
+        lambda: _partitioned_warehouse(spark, data_dir),
+        lambda: Gate.of_dataset(spark, data_dir),
     )
     append_loads(warehouse, gate.accepted())
     return warehouse.read_or_empty(WAREHOUSE_SCHEMA)
@@ -43,9 +52,9 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse idempotently, and report what each batch deleted and inserted."""
     warehouse = working_copy(spark, data_dir, "warehouse_orders")
-    gate, before = gated_feed(spark, data_dir), warehouse.read()
-    upsert_batches(warehouse, gate.accepted())
-    return upsert_report(before, gate.accepted(), gate.batches)
+    gate, before = Gate.of_dataset(spark, data_dir), warehouse.read()
+    upsert(warehouse, net_effect(gate.accepted()))
+    return upsert_report(before, gate.accepted(), gate.verdicts)
 
 
 def warehouse_retry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +99,20 @@ def orders_on_date(spark: SparkSession, data_dir: str, day: date = date(2024, 1,
     return staging.orders_on(load(spark, data_dir, "staged_orders"), day)
 
 
-def csv_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_bulk_export(spark: SparkSession, data_dir: str, quote_all: bool = False) -> DataFrame:
     """Export staging for a bulk load, and return each row's record."""
     staged = load(spark, data_dir, "staged_orders")
-    export.write_bulk_csv(staged, f"{scratch_folder(spark, 'export')}/orders")
-    return staged.select(KEY, export.record_text(staged).alias("record_text"))
+    export.write_bulk_csv(staged, f"{scratch_folder(spark, 'export')}/orders", quote_all)
+    return staged.select(KEY, export.record_text(staged, quote_all).alias("record_text"))
+
+
+def csv_quoted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export staging with every value quoted and backslash-escaped, and return the records."""
+    return csv_bulk_export(spark, data_dir, quote_all=True)
+
+
+def csv_bulk_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export staging and read the files back, which shows what a bulk load would receive."""
+    staged, folder = load(spark, data_dir, "staged_orders"), scratch_folder(spark, "export")
+    export.write_bulk_csv(staged, f"{folder}/orders")
+    return export.read_bulk_csv(spark, f"{folder}/orders", staged.schema)

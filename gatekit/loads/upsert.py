@@ -37,14 +37,20 @@ def upsert(table: Table, batch: DataFrame | None, append_only: bool = False) ->
     """
     if batch is None:
         return 0
-    with staged_copy(require_columns(batch, [KEY]), "incoming") as incoming:
-        if incoming.isEmpty():
-            log.info("Nothing to load into %s", table.root)
-            return 0
-        if append_only:
-            table.append(incoming)
-            return 0
-        replaced = replace_keys(table, incoming.select(KEY).distinct(), incoming)
+    require_columns(batch, [KEY])
+    if append_only:
+        if not batch.isEmpty():
+            table.append(batch)
+        return 0
+    with staged_copy(batch, "incoming") as incoming:
+        return _merge(table, incoming.select(KEY), incoming)
+
+
+def _merge(table: Table, ids: DataFrame, rows: DataFrame) -> int:
+    if ids.isEmpty():
+        log.info("Nothing to load into %s", table.root)
+        return 0
+    replaced = replace_keys(table, ids.distinct(), rows)
     log.info("Replaced %d rows in %s", replaced, table.root)
     return replaced
 
@@ -57,8 +63,12 @@ def net_effect(accepted: DataFrame) -> DataFrame:
 
 
 def upsert_batches(table: Table, accepted: DataFrame) -> int:
-    """Apply any number of deduplicated batches in ``batch_id`` order with a single merge."""
-    return upsert(table, net_effect(require_columns(accepted, [KEY, "batch_id"])))
+    """Apply any number of deduplicated batches in ``batch_id`` order with a single merge.
+
+    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already.
+    """
+    require_columns(accepted, [KEY, "batch_id"])
+    return _merge(table, accepted.select(KEY), net_effect(accepted))
 
 
 def batches_so_far(last: int = Window.currentRow) -> WindowSpec:

@@ -15,7 +15,7 @@ from gatekit.models.definitions import core_orders, total_by_status
 from gatekit.operators.joins import lookup
 from gatekit.operators.merge import replace_keys
 from gatekit.schema import KEY
-from gatekit.sources.scratch import materialize, staged_copy
+from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
 
 ADDED_BY = "added_by_batch"
@@ -45,8 +45,7 @@ def advance_core(core: Table, staged: DataFrame, **properties: Any) -> None:
     marks = materialize(highest.select("batch_id", mark.alias("mark")), "marks")
     above_mark = number.isNotNull() & (F.col("mark").isNull() | (number > F.col("mark")))
     new_orders = lookup(staged, marks, ["batch_id"], "inner", null_matches=True).where(above_mark)
-    with staged_copy(_as_core_rows(new_orders), "new-orders") as rows:
-        replace_keys(core, rows.select(KEY).distinct(), rows, **properties)
+    replace_keys(core, new_orders.select(KEY).distinct(), _as_core_rows(new_orders), **properties)
 
 
 def totals_at_builds(core: DataFrame, builds: DataFrame) -> DataFrame:

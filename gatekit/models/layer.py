@@ -12,6 +12,7 @@ from gatekit.session import concurrently
 from gatekit.sources import catalog
 from gatekit.sources.table import Table
 
+DEFAULT_SCHEMA = "order_models"
 CORE = "core_orders"
 COMMENTS = {
     CORE: "Staged orders with a surrogate key; totals that are not plain numbers are null",
@@ -67,6 +68,12 @@ class ModelLayer:
         table.replace(rows, comment=COMMENTS[model])
         catalog.register(table, self.schema, model)
 
+    def drop(self) -> None:
+        """Drop the schema with its tables, so that the next build starts afresh."""
+        catalog.drop_schema(self.spark, self.schema)
+        for model in COMMENTS:
+            self.table(model).drop()
+
     def describe(self) -> DataFrame:
         """Each stored table's number of rows and of null values."""
         return reduce(DataFrame.unionByName, map(self._describe, COMMENTS))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gatekit.functions.money import TAX_RATE
 from gatekit.models import data_tests, definitions, incremental
 from gatekit.models.layer import ModelLayer
+from gatekit.operators.groups import repeated_keys
 from gatekit.quality.gate import Gate
-from gatekit.quality.queries import gated_feed
+from gatekit.schema import KEY
 from gatekit.session import concurrently
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import scratch_folder
@@ -24,7 +25,7 @@ def _first_build_and_feed(spark: SparkSession, data_dir: str) -> tuple[Table, Ga
     _, gate = concurrently(
         spark,
         lambda: incremental.advance_core(core, load(spark, data_dir, "staged_orders")),
-        lambda: gated_feed(spark, data_dir),
+        lambda: Gate.of_dataset(spark, data_dir),
     )
     return core, gate
 
@@ -68,6 +69,16 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.run_data_tests(_core(spark, data_dir))
 
 
+def model_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core model's rows that fail a data test, once for each test they fail."""
+    return data_tests.failing_rows(_core(spark, data_dir))
+
+
+def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that keep the core model's key from being unique, with their number of rows."""
+    return repeated_keys(_core(spark, data_dir), KEY)
+
+
 def data_test_failures_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data test failures traced to the runs that loaded the rows."""
     return data_tests.failures_by_run(

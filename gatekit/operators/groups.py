@@ -10,50 +10,45 @@ from gatekit.operators.joins import lookup
 Order = Sequence[str | Column]
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    measures: dict[str, Column],
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str
 ) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    position = order[0] if len(order) == 1 else F.struct(*order)
-    picked = rows.groupBy(*keys).agg(
-        choose(F.struct(*others), position).alias("_row"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    )
-    columns = [name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
-    return picked.select(*columns, *measures)
+    """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
+    Spark applies a limit of up to 1000 within each task before the shuffle (a partial
+    ``WindowGroupLimit``), so no key sends more than ``limit`` rows per task.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Column
-) -> DataFrame:
-    """The row of each key that sorts first by ``order``, with any aggregates over the key's rows.
 
-    Null keys form a group. Nulls sort first, but a single order column must not be null. Name the
-    most selective key first: Spark sorts by the keys and compares the first one fastest.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The row of each key that sorts first by ``order``, nulls first. Null keys form a group.
+
+    Name the most selective key first: Spark sorts by the keys and compares the first one fastest.
     """
-    return _pick(F.min_by, rows, keys, order, measures)
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Column
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Like :func:`first_per_key`, for the row that sorts last."""
-    return _pick(F.max_by, rows, keys, order, measures)
+    return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str
+def pick_and_measure(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], **measures: Column
 ) -> DataFrame:
-    """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
+    """One whole row per key together with aggregates over all the key's rows, in one shuffle.
 
-    Spark applies such a limit within each task before the shuffle.
+    ``pick`` is the aggregate that chooses the row, such as ``lambda row: F.min_by(row, "time")``.
+    Spark cannot prune columns out of it, so pass only those you need.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+    others = [column for column in rows.columns if column not in keys]
+    picked = rows.groupBy(*keys).agg(
+        pick(F.struct(*others)).alias("_row"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return picked.select(*keys, "_row.*", *measures).select(*rows.columns, *measures)
 
 
 def top_with_share(
@@ -71,9 +66,9 @@ def with_group_total(counts: DataFrame, keys: Sequence[str], count: str, total:
     return lookup(counts, totals, keys, "inner", null_matches=True)
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` held by several rows, with their number of ``copies``."""
-    copies = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("copies"))
+def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys without nulls that several rows hold, with their number of ``copies``."""
+    copies = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
     return copies.where(F.col("copies") > 1)
 
 

@@ -26,15 +26,16 @@ def period_at(
 
     A period runs from ``valid_from``, included, to ``valid_to``, excluded or null while it is
     open. Of several that cover a point, the one that started last wins, then the least value.
-    ``key``, ``instant`` and ``ties`` identify a point.
+    ``key``, ``instant`` and ``ties`` identify a point, and its copies count once.
 
     One sweep through each key's points and starts finds the period that started last. Only where
     that has already ended while an earlier one goes on is a second search needed.
     """
-    spans = (
-        periods.where(F.col(key).isNotNull())
-        .groupBy(key, F.unix_micros("valid_from").alias("_time"), value)
-        .agg(F.max(F.coalesce(F.unix_micros("valid_to"), F.lit(_NEVER))).alias("_end"))
+    spans = periods.where(F.col(key).isNotNull()).select(
+        key,
+        value,
+        F.unix_micros("valid_from").alias("_time"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_NEVER)).alias("_end"),
     )
     candidate = F.struct((-F.col("_time")).alias("age"), F.col(value), F.col("_end"))
     starts = spans.withColumns({"_is_point": F.lit(False), "_best": candidate})
@@ -44,7 +45,7 @@ def period_at(
     time = F.col("_time")
     covers = F.col("_best._end") > time
     swept = materialize(
-        Timeline.of(events, [key], ["_time", "_is_point", value, *ties])
+        Timeline.of_distinct(events, [key], ["_time", "_is_point", value, *ties], [F.desc("_end")])
         .with_earlier(_best=(F.min, F.col("_best")), _end=(F.max, F.col("_end")))
         .rows()
         .where("_is_point")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,16 +16,17 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, in a way that lets Spark split skew.
 
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution cuts the
-    partitions of hot keys into pieces, but only where both sides come straight from a shuffle,
-    and a table that was just aggregated by the key would not be shuffled again. Joining on a
-    computed copy of its key makes sure that it is.
+    partitions of hot keys into pieces, but not if the join shares its shuffle with an aggregation
+    before or after it. Joining on computed copies of the keys gives the join a shuffle of its own.
     """
-    copies = {key: f"_lookup_{key}" for key in keys}
-    rekeyed = table.withColumns(
-        {copy: F.when(F.col(key).isNotNull(), F.col(key)) for key, copy in copies.items()}
-    ).drop(*keys)
+    copies = {f"_lookup_{key}": _computed(key) for key in keys}
     same_key = [
-        F.col(key).eqNullSafe(F.col(copy)) if null_matches else F.col(key) == F.col(copy)
-        for key, copy in copies.items()
+        copy.eqNullSafe(F.col(name)) if null_matches else copy == F.col(name)
+        for name, copy in copies.items()
     ]
-    return rows.join(rekeyed, same_key, how).drop(*copies.values())
+    return rows.join(table.withColumns(copies).drop(*keys), same_key, how).drop(*copies)
+
+
+def _computed(key: str) -> Column:
+    column = F.col(key)
+    return F.when(column.isNotNull(), column)

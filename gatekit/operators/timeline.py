@@ -14,11 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gatekit.operators.groups import Order, first_per_key
 from gatekit.operators.joins import lookup
+from gatekit.settings import MAX_GROUP_ROWS
 from gatekit.sources.scratch import materialize
 
-MAX_GROUP_ROWS = "spark.gatekit.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
 _PROBED_ROWS_AT_LIMIT = 100
 _SLICE = "_slice"
 
@@ -37,16 +37,25 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Arrange ``rows``, no two of which may be equal in ``keys`` and ``order``."""
-        long_keys = _long_keys(rows, keys, order)
-        if long_keys.isEmpty():
-            return cls(keys, order, rows)
-        ordinary, long = rows.limit(0), rows
-        if keys:
-            rows, long_keys = materialize(rows, "timeline"), materialize(long_keys, "long-keys")
-            ordinary = lookup(rows, long_keys, keys, "left_anti", null_matches=True)
-            long = lookup(rows, long_keys, keys, "left_semi", null_matches=True)
-        ranges = long.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(keys, order, ordinary, materialize(ranges, "slices"))
+        # Unlike a random draw, a hash is pushed below a preceding aggregation and into the scan.
+        ordinary, long = _split(rows, keys, lot=F.hash(*keys, *order) / 2**32 + 0.5)
+        return cls(keys, order, ordinary, None if long is None else _sliced(long, keys, order))
+
+    @classmethod
+    def of_distinct(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prefer: Order = ()
+    ) -> Timeline:
+        """Arrange one of all rows that are equal in ``keys`` and ``order``: the first by ``prefer``.
+
+        For ordinary keys this shares its shuffle and sort with the windows that follow.
+        """
+
+        def distinct(part: DataFrame) -> DataFrame:
+            return first_per_key(part, [*keys, *order], prefer or order)
+
+        ordinary, long = _split(rows, keys, lot=F.rand(0))
+        sliced = None if long is None else _sliced(distinct(long), keys, order)
+        return cls(keys, order, distinct(ordinary.repartition(*keys)), sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -119,19 +128,28 @@ class Timeline:
         return replace(self, ordinary=ordinary, sliced=materialize(sliced, "slices"))
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """How many rows of one group a single task may be given in this session."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keys estimated to exceed the limit. The estimate chooses a plan, never a result.
+def _split(rows: DataFrame, keys: Sequence[str], lot: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of long keys if there are any.
 
-    Rows are probed by hash rather than at random, which lets Spark push the probe below a
-    preceding deduplication and into the scan.
+    Lengths are estimated from the rows whose ``lot``, between 0 and 1, is low. The estimate
+    chooses a plan, never a result.
     """
-    limit = max_group_rows(rows)
+    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     rate = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    probed = rows.where(F.hash(*keys, *order) < (rate - 0.5) * 2**32)
-    sizes = probed.groupBy(*keys).agg(F.count("*").alias("_probed"))
-    return sizes.where(F.col("_probed") > limit * rate).drop("_probed")
+    sizes = rows.where(lot < rate).groupBy(*keys).agg(F.count("*").alias("_probed"))
+    long_keys = sizes.where(F.col("_probed") > limit * rate).drop("_probed")
+    if long_keys.isEmpty():
+        return rows, None
+    if not keys:
+        return rows.limit(0), rows
+    long_keys = materialize(long_keys, "long-keys")
+    return (
+        lookup(rows, long_keys, keys, "left_anti", null_matches=True),
+        lookup(rows, long_keys, keys, "left_semi", null_matches=True),
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut rows into consecutive slices, and store them so that every later step sees the same."""
+    ranges = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(ranges, "slices")

@@ -11,20 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatekit.audit.run_log import record_run
 from gatekit.functions.dates import utc_day
 from gatekit.ingest.feed import status_counts
 from gatekit.ingest.landing import Landing
 from gatekit.ingest.profile import column_profile
-from gatekit.loads.upsert import batches_so_far, size_after_batch, upsert_report
+from gatekit.loads.upsert import batches_so_far, new_run_id, size_after_batch, upsert_report
 from gatekit.models.data_tests import failures_per_row
 from gatekit.models.incremental import ADDED_BY
-from gatekit.models.layer import CORE, ModelLayer
+from gatekit.models.layer import CORE, DEFAULT_SCHEMA, ModelLayer
 from gatekit.operators.joins import lookup
 from gatekit.plans.journal import run_pending
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
-from gatekit.quality.gate import THRESHOLD, Gate, check_threshold, tagged
-from gatekit.quality.quarantine import alerts, clean_rows, invalid_rows, write_quarantine
+from gatekit.quality.gate import THRESHOLD, Gate, check_threshold
+from gatekit.quality.quarantine import alerts, invalid_rows, write_quarantine
 from gatekit.schema import KEY, ORDER_SCHEMA, STORED_SCHEMA
 from gatekit.session import concurrently
 from gatekit.sources.datasets import no_rows
@@ -32,7 +33,6 @@ from gatekit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MODEL_SCHEMA = "order_models"
 REPORT_SCHEMA = (
     "batch_id bigint, run_id string, outcome string, total_rows bigint, clean_rows bigint, "
     "staged_rows bigint, warehouse_rows bigint, core_rows bigint, test_failures bigint, "
@@ -46,7 +46,7 @@ def run_daily(
     target_date: date | None = None,
     threshold: float = THRESHOLD,
     dry_run: bool = False,
-    model_schema: str = MODEL_SCHEMA,
+    model_schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """Run the deliveries at ``source`` that are not finished and arrived by ``target_date``.
 
@@ -56,11 +56,15 @@ def run_daily(
     check_threshold(threshold)
     nothing = no_rows(store.spark, REPORT_SCHEMA)
     if dry_run:
-        log.info("Dry run: would load %s into %s up to %s", source, store.root, target_date or "now")
+        log.info("Dry run: would load %s, as delivered by %s", source, target_date or "now")
         return nothing
 
-    landing = Landing(store.spark, source)
-    layer = ModelLayer(store.spark, f"{store.root}/models", model_schema)
+    try:
+        landing = Landing(store.spark, source)
+    except FileNotFoundError:
+        record_run(store.audit, new_run_id(), store.table_name, row_count=0, success=False)
+        raise
+    layer = store.models(model_schema)
     batches = landing.batches()
     if target_date:
         batches = batches.where(utc_day(F.col("received_at")) <= F.lit(target_date))
@@ -75,8 +79,7 @@ def run_daily(
 
 
 def _process(store: Store, layer: ModelLayer, gate: Gate) -> DataFrame:
-    verdicts = materialize(gate.report(), "verdicts")
-    accepted = tagged(clean_rows(gate.checked), verdicts.where("passed"))
+    verdicts, accepted = gate.verdicts, gate.accepted()
     staged_before = store.staging.read_or_empty(STORED_SCHEMA)
     warehouse_before = store.warehouse.read_or_empty(STORED_SCHEMA)
     sizes = upsert_report(staged_before, accepted, verdicts).select(

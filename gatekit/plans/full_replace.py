@@ -11,7 +11,7 @@ from gatekit.ingest.landing import Landing
 from gatekit.ingest.profile import column_profile
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
-from gatekit.quality.gate import THRESHOLD, Gate, check_feed, check_threshold
+from gatekit.quality.gate import THRESHOLD, check_feed, check_threshold, score_batches
 from gatekit.quality.quarantine import write_quarantine
 from gatekit.quality.rules import PLACEHOLDER_RULES, REASONS, UNKNOWN_STATUS
 from gatekit.schema import ORDER_COLUMNS
@@ -29,7 +29,7 @@ def run_full_replace(store: Store, source: str, threshold: float = THRESHOLD) ->
     batches = landing.batches()
     checked = check_feed(landing.feed(batches), PLACEHOLDER_RULES)
     checked = materialize(checked, "checked", partition_by=["batch_id"])
-    verdicts = materialize(Gate(batches, checked, threshold).report(), "verdicts")
+    verdicts = materialize(score_batches(batches, checked, threshold), "verdicts")
 
     poor = checked.join(verdicts.where(~F.col("passed")), "batch_id", "left_semi")
     poor = poor.select("batch_id", *ORDER_COLUMNS, F.col(REASONS).alias("quarantine_reason"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatekit.plans.resumable import attempt_report, restart_drill
 from gatekit.plans.store import Store
 from gatekit.plans.strict_files import load_files
-from gatekit.quality.queries import gated_feed
+from gatekit.quality.gate import Gate
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import scratch_folder
 
@@ -24,5 +24,5 @@ def strict_file_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def crashed_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between staging and warehouse, restart it, and account for every attempt."""
     store = Store(spark, scratch_folder(spark, "store"))
-    restart_drill(store, gated_feed(spark, data_dir))
+    restart_drill(store, Gate.of_dataset(spark, data_dir))
     return attempt_report(store)

@@ -11,6 +11,7 @@ from gatekit.plans.journal import attempts, run_pending
 from gatekit.plans.store import Store
 from gatekit.quality.gate import Gate
 from gatekit.schema import STORED_SCHEMA
+from gatekit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,13 @@ def load_pending(store: Store, gate: Gate, between: Callable[[], None] | None =
     """
 
     def work(pending: DataFrame) -> DataFrame:
-        waiting = Gate(pending, gate.checked, gate.threshold)
+        verdicts = pending.join(gate.verdicts.drop("run_id"), "batch_id")
+        waiting = Gate(gate.checked, materialize(verdicts, "verdicts"))
         store.load(waiting.accepted(), between)
         outcome = {"success": F.col("passed"), "row_count": F.col("clean_rows")}
-        return waiting.report().withColumns(outcome)
+        return waiting.verdicts.withColumns(outcome)
 
-    run_pending(store, gate.batches, work)
+    run_pending(store, gate.verdicts.select("batch_id", "run_id"), work)
 
 
 def restart_drill(store: Store, gate: Gate) -> None:
@@ -44,7 +46,7 @@ def restart_drill(store: Store, gate: Gate) -> None:
         raise DrillStop("Stopped between staging and warehouse")
 
     def arrived(condition: Column) -> Gate:
-        return Gate(gate.batches.where(condition), gate.checked, gate.threshold)
+        return Gate(gate.checked, gate.verdicts.where(condition))
 
     last = gate.passing().agg(F.max("batch_id")).first()[0]
     if last is not None:

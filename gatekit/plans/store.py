@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatekit.loads.append import append_loads, warehouse_table
 from gatekit.loads.upsert import upsert_batches
+from gatekit.models.layer import DEFAULT_SCHEMA, ModelLayer
 from gatekit.quality.quarantine import quarantine_table
 from gatekit.session import concurrently
 from gatekit.sources.table import Table
@@ -25,8 +26,9 @@ class Store:
     table_name: str = "orders"
 
     def table(self, name: str) -> Table:
-        """A Parquet table of the store, such as one of the reports."""
-        return Table(self.spark, f"{self.root}/{name}")
+        """Any table of the store, such as one of the reports."""
+        layouts = {"warehouse": warehouse_table, "quarantine": quarantine_table}
+        return layouts.get(name, Table)(self.spark, f"{self.root}/{name}")
 
     @property
     def staging(self) -> Table:
@@ -36,12 +38,12 @@ class Store:
     @property
     def warehouse(self) -> Table:
         """Every loaded row, by load day."""
-        return warehouse_table(self.spark, f"{self.root}/warehouse")
+        return self.table("warehouse")
 
     @property
     def quarantine(self) -> Table:
         """The rows that were set aside, as CSV by batch."""
-        return quarantine_table(self.spark, f"{self.root}/quarantine")
+        return self.table("quarantine")
 
     @property
     def audit(self) -> Table:
@@ -53,6 +55,10 @@ class Store:
         """How far each attempt at each delivery got."""
         return self.table("journal")
 
+    def models(self, schema: str = DEFAULT_SCHEMA) -> ModelLayer:
+        """The model tables of a target schema."""
+        return ModelLayer(self.spark, f"{self.root}/models", schema)
+
     def load(self, accepted: DataFrame, between: Callable[[], None] | None = None) -> None:
         """Upsert tagged rows into staging, call ``between``, then append them to the warehouse."""
         upsert_batches(self.staging, accepted)

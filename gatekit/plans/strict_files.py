@@ -15,11 +15,11 @@ from gatekit.audit.run_log import record_runs
 from gatekit.errors import QualityGateError
 from gatekit.ingest.lines import read_records
 from gatekit.ingest.profile import coercion_warnings, column_profile
-from gatekit.ingest.records import parse_orders, schema_gate
+from gatekit.ingest.records import data_records, parse_orders, schema_gate
 from gatekit.loads.upsert import new_run_id
 from gatekit.plans.store import Store
-from gatekit.quality.gate import THRESHOLD, Gate, check_threshold, tagged
-from gatekit.quality.quarantine import clean_rows, invalid_rows
+from gatekit.quality.gate import THRESHOLD, Gate, check_threshold
+from gatekit.quality.quarantine import invalid_rows
 from gatekit.schema import STORED_SCHEMA
 from gatekit.session import concurrently
 from gatekit.sources.datasets import numbered
@@ -68,9 +68,8 @@ def load_files(
     gate = Gate.apply(
         readable.withColumnsRenamed(as_feed), feed.withColumnsRenamed(as_feed), threshold
     )
-    verdicts = materialize(gate.report(), "verdicts")
 
-    audit = verdicts.withColumns(
+    audit = gate.verdicts.withColumns(
         {
             "table_name": F.lit(store.table_name),
             "row_count": F.col("clean_rows"),
@@ -81,15 +80,15 @@ def load_files(
     try:
         concurrently(
             store.spark,
-            lambda: store.load(tagged(clean_rows(gate.checked), verdicts.where("passed"))),
-            lambda: _report_findings(store, gate.checked, verdicts),
+            lambda: store.load(gate.accepted()),
+            lambda: _report_findings(store, gate.checked, gate.verdicts),
         )
     except Exception:
         crashed = audit.withColumns({"row_count": F.lit(0), "success": F.lit(False)})
         record_runs(store.audit, crashed.drop("quality_score", "invalid_rows"))
         raise
     record_runs(store.audit, audit)
-    return _report(store, headers, verdicts)
+    return _report(store, headers, records, gate.verdicts)
 
 
 def _report_findings(store: Store, checked: DataFrame, verdicts: DataFrame) -> None:
@@ -104,16 +103,16 @@ def _report_findings(store: Store, checked: DataFrame, verdicts: DataFrame) -> N
         log.warning("Numeric columns hold values that are not numbers; see %s", warnings.root)
 
 
-def _report(store: Store, headers: DataFrame, verdicts: DataFrame) -> DataFrame:
-    staged = store.staging.read_or_empty(STORED_SCHEMA).groupBy("run_id").count()
-    counts = verdicts.join(staged, "run_id", "left").select(
-        F.col("batch_id").alias("file_id"),
-        F.col("passed").alias("loaded"),
-        "quality_score",
-        "rows_read",
-        "total_rows",
-        "clean_rows",
-        F.coalesce("count", F.lit(0)).alias("rows_staged"),
+def _report(store: Store, headers: DataFrame, records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    read = data_records(records).groupBy("file_id").agg(F.count("*").alias("rows_read"))
+    staged = store.staging.read_or_empty(STORED_SCHEMA).groupBy("run_id")
+    figures = ("rows_read", "total_rows", "clean_rows", "rows_staged")
+    counts = (
+        verdicts.withColumnsRenamed({"batch_id": "file_id", "passed": "loaded"})
+        .join(read, "file_id", "left")
+        .join(staged.agg(F.count("*").alias("rows_staged")), "run_id", "left")
+        .select("file_id", "loaded", "quality_score", *figures)
+        .fillna(0, figures)
     )
     outcome = (
         F.when(~F.col("found"), "missing")

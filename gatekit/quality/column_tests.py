@@ -1,54 +1,54 @@
 """Tests declared as rows of a table, so that a check can be added without code."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import is_not_positive, signed_number
+from gatekit.functions.text import shape_of
+from gatekit.operators.groups import value_counts
 from gatekit.schema import ORDER_COLUMNS
 
 
-def _built_in_kinds(value: Column) -> dict[str, Column]:
-    """When a value is suspect under each kind of test; the parameters are columns of the test."""
+def _failure_conditions() -> dict[str, Column]:
+    """When a distinct value fails each kind of test; the parameters are columns of the test."""
+    value = F.col("value")
     number = signed_number(value)
-    listed = F.coalesce(F.array_contains("accepted", value), F.lit(False))
     out_of_range = number.isNull() | (number < F.col("min_value")) | (number > F.col("max_value"))
+
+    def unlisted(text: Column) -> Column:
+        return value.isNotNull() & ~F.coalesce(F.array_contains("accepted", text), F.lit(False))
+
     return {
         "not_null": value.isNull(),
-        "unique": value.isNotNull(),
+        "unique": value.isNotNull() & (F.col("row_count") > 1),
         "is_positive": is_not_positive(value),
-        "accepted_values": value.isNotNull() & ~listed,
         "in_range": value.isNotNull() & out_of_range,
+        "accepted_values": unlisted(value),
+        "accepted_shapes": unlisted(shape_of(value)),
     }
 
 
 def run_column_tests(
-    tests: DataFrame,
-    rows: DataFrame,
-    columns: Sequence[str] = ORDER_COLUMNS,
-    more_kinds: Mapping[str, Column] | None = None,
+    tests: DataFrame, rows: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
 ) -> DataFrame:
-    """The ``outcome`` and the failing rows of every test, from one pass over ``rows``.
+    """The ``outcome`` and the number of failing rows of every test, from one pass over ``rows``.
 
-    A test of an unknown kind or column is an ``error`` and does not affect the others.
-    ``more_kinds`` adds kinds, each as the condition under which the column ``value`` fails.
-    Only the values under a ``unique`` test are shuffled; other failures are counted in place.
+    The values of the tested columns are counted first, so each distinct one is tested once. A
+    test of an unknown kind or column is an ``error`` and does not affect the others.
     """
-    kind, value = F.col("test_kind"), F.col("value")
-    kinds = {**_built_in_kinds(value), **(more_kinds or {})}
-    suspect = F.coalesce(*(F.when(kind == name, condition) for name, condition in kinds.items()))
+    kind, conditions = F.col("test_kind"), _failure_conditions()
+    fails = F.coalesce(*(F.when(kind == name, fails) for name, fails in conditions.items()))
     failures = (
-        rows.unpivot([], list(columns), "column_name", "value")
+        value_counts(rows, [], columns)
+        .join(tests, "column_name", "left_semi")
         .join(tests, "column_name")
-        .where(suspect)
-        .groupBy("test_id", F.when(kind == "unique", value).alias("unique_value"))
-        .count()
-        .where(F.col("unique_value").isNull() | (F.col("count") > 1))
+        .where(fails)
         .groupBy("test_id")
-        .agg(F.sum("count").alias("failures"))
+        .agg(F.sum("row_count").alias("failures"))
     )
-    runnable = kind.isin(*kinds) & F.col("column_name").isin(*columns)
+    runnable = kind.isin(*conditions) & F.col("column_name").isin(*columns)
     count = F.when(runnable, F.coalesce("failures", F.lit(0)))
     outcome = F.when(count == 0, "pass").when(count > 0, "fail").otherwise("error")
     return tests.join(failures, "test_id", "left").select(

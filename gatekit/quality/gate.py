@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import percent_of
-from gatekit.ingest.feed import dedupe
+from gatekit.ingest.feed import dedupe, dedupe_counting
 from gatekit.quality.rules import ORDER_RULES, REASONS, Rule, applicable, is_clean, with_reasons
 from gatekit.schema import KEY, ORDER_COLUMNS
+from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize
 
 THRESHOLD = 80.0
@@ -61,20 +62,26 @@ def check_feed(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFram
 
 
 def check_keys(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
-    """:func:`check_feed` without the order details, which then never enter the shuffle."""
-    return dedupe(with_reasons(feed, rules).select("row_id", "batch_id", KEY, REASONS))
+    """:func:`check_feed` with ``copies`` in place of the order details, which are not shuffled."""
+    return dedupe_counting(with_reasons(feed, rules).select("row_id", "batch_id", KEY, REASONS))
+
+
+def score_batches(
+    batches: DataFrame, checked: DataFrame, threshold: float = THRESHOLD, **more_counts: Column
+) -> DataFrame:
+    """Every listed batch with the counts of its checked rows, its score and whether it passed."""
+    counts = {**more_counts, "total_rows": F.count("*"), "invalid_rows": F.count(REASONS)}
+    counted = checked.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
+    listed = batches.join(counted, "batch_id", "left").fillna(0, list(counts))
+    return listed.withColumns(verdict_columns(threshold))
 
 
 @dataclass(frozen=True)
 class Gate:
-    """The outcome of the gate for the listed ``batches``; rows of other batches are ignored.
+    """A feed after the gate: its ``checked`` rows and the ``verdicts`` on the listed batches."""
 
-    ``batches`` has one row per delivery, with ``batch_id``, ``run_id`` and ``received_at``.
-    """
-
-    batches: DataFrame
     checked: DataFrame
-    threshold: float = THRESHOLD
+    verdicts: DataFrame
 
     @classmethod
     def apply(
@@ -84,38 +91,24 @@ class Gate:
         threshold: float = THRESHOLD,
         rules: Sequence[Rule] = ORDER_RULES,
     ) -> Gate:
-        """Deduplicate and check the feed once; everything else is read from that result."""
-        return cls(batches, materialize(check_feed(feed, rules), "checked"), threshold)
-
-    def _counts(self) -> DataFrame:
-        return self.checked.groupBy("batch_id").agg(
-            F.sum("copies").alias("rows_read"),
-            F.count("*").alias("total_rows"),
-            F.count(REASONS).alias("invalid_rows"),
-        )
-
-    def report(self) -> DataFrame:
-        """Every listed batch with its row counts, its score and whether it passed."""
-        counted = self.batches.join(self._counts(), "batch_id", "left")
-        filled = counted.fillna(0, ["rows_read", "total_rows", "invalid_rows"])
-        return filled.withColumns(verdict_columns(self.threshold))
-
-    def passing(self) -> DataFrame:
-        """The listed batches that pass.
+        """Deduplicate, check and score the feed once; all later steps read the stored results.
 
-        As a semi join this is known to be no larger than the list, so Spark can decide from the
-        list's size to broadcast it, before any order row is shuffled by its batch.
+        ``batches`` has one row per delivery, with ``batch_id``, ``run_id`` and ``received_at``.
         """
-        passed = self._counts().where(verdict_columns(self.threshold)["passed"])
-        return self.batches.join(passed, "batch_id", "left_semi")
+        checked = materialize(check_feed(feed, rules), "checked")
+        return cls(checked, materialize(score_batches(batches, checked, threshold), "verdicts"))
 
-    def accepted(self) -> DataFrame:
-        """The clean rows of passing batches, tagged with their batch, run and load time."""
-        return tagged(self.checked.where(is_clean()), self.passing())
+    @classmethod
+    def of_dataset(cls, spark: SparkSession, data_dir: str) -> Gate:
+        """The deliveries of a dataset folder after the gate."""
+        return cls.apply(load(spark, data_dir, "feed_batches"), load(spark, data_dir, "order_feed"))
 
+    def passing(self) -> DataFrame:
+        """The verdicts of the batches that pass."""
+        return self.verdicts.where("passed")
 
-def tagged(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows of ``batches`` as they are stored: with their run, and its arrival as load time."""
-    return rows.join(batches, "batch_id").select(
-        "batch_id", *ORDER_COLUMNS, "run_id", F.col("received_at").alias("loaded_at")
-    )
+    def accepted(self) -> DataFrame:
+        """The clean rows of passing batches, with their run, and its arrival as load time."""
+        rows = self.checked.where(is_clean()).join(self.passing(), "batch_id")
+        loaded_at = F.col("received_at").alias("loaded_at")
+        return rows.select("batch_id", *ORDER_COLUMNS, "run_id", loaded_at)

@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatekit.functions.dates import hours_between
+from gatekit.ingest.feed import dedupe
 from gatekit.operators.joins import lookup
 from gatekit.operators.merge import replace_keys
 from gatekit.quality.gate import Gate
-from gatekit.quality.rules import REASONS, fired_labels, is_clean, labels_by_column, with_reasons
+from gatekit.quality.rules import (
+    REASONS,
+    breaks_any,
+    fired_labels,
+    is_clean,
+    labels_by_column,
+    with_reasons,
+)
 from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.sources.formats import CSV
+from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
+from gatekit.warehouse.current import current_orders
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +33,12 @@ ALERT_RESOURCE_PREFIX = "etl.run."
 
 def clean_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that broke no rule, whether or not their batch passes."""
-    return checked.where(is_clean()).drop("copies", REASONS)
+    return checked.where(is_clean()).drop(REASONS)
 
 
 def invalid_rows(checked: DataFrame) -> DataFrame:
     """The other checked rows, as delivered, with their ``quarantine_reason``."""
-    return checked.where(~is_clean()).drop("copies").withColumnRenamed(REASONS, "quarantine_reason")
+    return checked.where(~is_clean()).withColumnRenamed(REASONS, "quarantine_reason")
 
 
 def quarantine_table(spark: SparkSession, root: str) -> Table:
@@ -72,13 +82,8 @@ def alerts(report: DataFrame) -> DataFrame:
 
 def recoveries(gate: Gate) -> DataFrame:
     """For each quarantined row, the next batch that loaded its order and the hours until then."""
-    deliveries = gate.batches.select("batch_id", "received_at")
-    passed = gate.passing().select("batch_id", F.lit(True).alias("passed"))
-    rows = (
-        gate.checked.where(F.col(KEY).isNotNull())
-        .join(deliveries, "batch_id")
-        .join(passed, "batch_id", "left")
-    )
+    deliveries = gate.verdicts.select("batch_id", "received_at", "passed")
+    rows = gate.checked.where(F.col(KEY).isNotNull()).join(deliveries, "batch_id")
     # After deduplication an order has at most one row per delivery, however often it was sent.
     from_the_end = Window.partitionBy(KEY).orderBy(F.desc("batch_id"))
     load = F.when(is_clean() & F.col("passed"), F.struct("batch_id", "received_at"))
@@ -96,10 +101,15 @@ def recoveries(gate: Gate) -> DataFrame:
     )
 
 
-def repairs(checked: DataFrame, current: DataFrame) -> DataFrame:
-    """Invalid rows with each broken field taken from the order's ``current`` row, checked again."""
+def repairs(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The feed's quarantined rows, each broken field taken from the order's latest load.
+
+    ``remaining_reasons`` names the rules that the mended row still breaks.
+    """
     labels = labels_by_column()
-    known = current.select(KEY, F.struct(*labels).alias("known"))
+    invalid = materialize(with_reasons(dedupe(feed).where(breaks_any(feed))), "invalid")
+    their_loads = lookup(warehouse, invalid.select(KEY), [KEY], "left_semi")
+    known = current_orders(their_loads).select(KEY, F.struct(*labels).alias("known"))
     matched = F.col("known").isNotNull()
 
     def mended(column: str) -> Column:
@@ -107,7 +117,7 @@ def repairs(checked: DataFrame, current: DataFrame) -> DataFrame:
         return F.when(matched & broken, F.col("known")[column]).otherwise(F.col(column))
 
     proposals = (
-        lookup(checked.where(~is_clean()), known, [KEY])
+        lookup(invalid, known, [KEY])
         .withColumns({column: mended(column) for column in labels})
         .select("row_id", *ORDER_COLUMNS, matched.alias("matched"))
     )

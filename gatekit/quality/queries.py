@@ -1,23 +1,26 @@
 """Quality queries over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatekit.ingest.feed import dedupe
 from gatekit.quality import consistency, diagnostics, quarantine
 from gatekit.quality.column_tests import run_column_tests
-from gatekit.quality.gate import THRESHOLD, Gate, check_feed, check_keys
-from gatekit.quality.rules import REASONS, with_reasons
-from gatekit.schema import KEY
+from gatekit.quality.gate import (
+    THRESHOLD,
+    Gate,
+    check_feed,
+    check_keys,
+    quality_report,
+    score_batches,
+)
+from gatekit.quality.rules import REASONS, breaks_any, with_reasons
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize, scratch_folder
+from gatekit.sources.table import scratch_table
 from gatekit.warehouse.current import current_orders
 
 
-def gated_feed(spark: SparkSession, data_dir: str) -> Gate:
-    """The dataset's deliveries after the gate."""
-    return Gate.apply(load(spark, data_dir, "feed_batches"), load(spark, data_dir, "order_feed"))
-
-
 def quality_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each delivered row breaks."""
     return with_reasons(load(spark, data_dir, "order_feed")).select("row_id", "batch_id", REASONS)
@@ -29,7 +32,7 @@ def quality_batch_report(
     """Each batch's share of clean rows, and whether it passes the gate."""
     checked = check_keys(load(spark, data_dir, "order_feed"))
     batches = load(spark, data_dir, "feed_batches").select("batch_id")
-    return Gate(batches, checked, threshold).report()
+    return score_batches(batches, checked, threshold, rows_read=F.sum("copies"))
 
 
 def quality_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,19 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.invalid_rows(checked)
 
 
+def clean_orders_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a Parquet copy of each deduplicated batch's clean rows, pass or fail, and return it."""
+    feed, copy = load(spark, data_dir, "order_feed"), scratch_table(spark, "clean-orders")
+    copy.replace(dedupe(feed).where(~breaks_any(feed)))
+    return copy.read()
+
+
+def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table scored as one batch, which shows what was loaded before the rules were."""
+    report = quality_report(load(spark, data_dir, "staged_orders"))
+    return report.withColumn("breakdown", F.to_json("breakdown"))
+
+
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent bad values of each rule."""
     return diagnostics.top_offending_values(load(spark, data_dir, "order_feed"))
@@ -58,14 +74,14 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each quarantined order later arrived clean and was loaded."""
     checked = materialize(check_keys(load(spark, data_dir, "order_feed")), "checked")
-    return quarantine.recoveries(Gate(load(spark, data_dir, "feed_batches"), checked))
+    verdicts = score_batches(load(spark, data_dir, "feed_batches"), checked)
+    return quarantine.recoveries(Gate(checked, materialize(verdicts, "verdicts")))
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs for quarantined rows, proposed from each order's last loaded version."""
     return quarantine.repairs(
-        check_feed(load(spark, data_dir, "order_feed")),
-        current_orders(load(spark, data_dir, "warehouse_orders")),
+        load(spark, data_dir, "order_feed"), load(spark, data_dir, "warehouse_orders")
     )
 
 
@@ -83,7 +99,7 @@ def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batch's mix of values has moved from the orders already loaded."""
-    columns = consistency.DRIFT_COLUMNS
-    feed = load(spark, data_dir, "order_feed").select("row_id", "batch_id", KEY, *columns)
-    loaded = current_orders(load(spark, data_dir, "warehouse_orders"), columns)
-    return consistency.distribution_drift(dedupe(feed), loaded)
+    return consistency.distribution_drift(
+        dedupe(load(spark, data_dir, "order_feed")),
+        current_orders(load(spark, data_dir, "warehouse_orders")),
+    )

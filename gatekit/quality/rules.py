@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatekit.functions.numbers import lenient_number
-from gatekit.functions.text import has_placeholder, is_blank, labels_where
+from gatekit.functions.numbers import PLAIN, lenient_number
+from gatekit.functions.text import has_placeholder, is_blank, labels_where, matches
 from gatekit.schema import HEADERS, STATUSES
 
 REASONS = "reasons"
@@ -52,8 +54,16 @@ def _for_each(kind: str, columns: Sequence[str], test: Callable[[Column], Column
     return [Rule(f"{kind}:{HEADERS[column]}", column, test) for column in columns]
 
 
-def _outside(low: float, high: float) -> Callable[[Column], Column]:
-    return lambda text: ~F.coalesce(lenient_number(text).between(low, high), F.lit(False))
+def _unless(acceptable: Column) -> Column:
+    return ~F.coalesce(acceptable, F.lit(False))
+
+
+def _not_an_amount(text: Column) -> Column:
+    return _unless(matches(text, PLAIN) | (lenient_number(text) >= 0))
+
+
+def _not_a_percentage(text: Column) -> Column:
+    return _unless(matches(text, "[0-9]{1,2}") | lenient_number(text).between(0, 100))
 
 
 def _unlisted_status(status: Column) -> Column:
@@ -73,8 +83,8 @@ ORDER_RULES = (
     Rule("invalid_status", "status", _unlisted_status),
     *_for_each("null_or_empty", FILLED_COLUMNS, is_blank),
     Rule("bad_email", "email", _not_an_address),
-    *_for_each("bad_numeric", AMOUNT_COLUMNS, _outside(0, float("inf"))),
-    Rule("bad_discount", "discount", _outside(0, 100)),
+    *_for_each("bad_numeric", AMOUNT_COLUMNS, _not_an_amount),
+    Rule("bad_discount", "discount", _not_a_percentage),
 )
 
 
@@ -90,6 +100,12 @@ def with_reasons(rows: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFr
     return rows.withColumn(REASONS, labels_where(fired, SEPARATOR))
 
 
+def breaks_any(rows: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> Column:
+    """Whether a row breaks a rule: a cheaper filter than ``reasons``, as no label is built."""
+    fired = reduce(or_, (rule.fires() for rule in applicable(rows, rules)), F.lit(False))
+    return F.coalesce(fired, F.lit(False))
+
+
 def is_clean() -> Column:
     """Whether a row that went through :func:`with_reasons` broke no rule."""
     return F.col(REASONS).isNull()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatekit import schema
+from gatekit.settings import MAX_INCREMENT_BYTES
 from gatekit.sources import files
 
 SCHEMAS = {
@@ -32,8 +33,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the dataset as a stream of its files."""
     files.require(spark, f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_INCREMENT_BYTES.get(spark))
     # A stream takes a folder or a pattern; this pattern matches the table as file or as folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def no_rows(spark: SparkSession, columns: StructType | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small operations on whichever file system Spark reads from: local, HDFS or an object store."""
 
 import uuid
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, SparkSession
@@ -48,6 +49,13 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No source at {path}")
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or below an existing path, in name order."""
+    require(spark, path)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return sorted(map(path_from_uri, listing.inputFiles()))
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When ``path`` was last changed, in milliseconds since the epoch."""
     file_system, location = resolve(spark, path)
@@ -64,21 +72,26 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, compressed or not, without byte-order mark and line end."""
+    file_system, location = resolve(spark, path)
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        content = codec.createInputStream(stream) if codec else stream
+        line = java.io.BufferedReader(java.io.InputStreamReader(content, "UTF-8")).readLine()
+    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; fail if it is already there."""
     file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another job in the meantime")

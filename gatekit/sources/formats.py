@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from gatekit.sources import files
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -40,3 +42,9 @@ CSV = FileFormat(
     read_options={**_RFC_4180, "multiLine": True, "nullValue": _NULL_TEXT},
     write_options=_RFC_4180,
 )
+
+
+def read_csv(spark: SparkSession, source: str, infer_types: bool = False) -> DataFrame:
+    """Any CSV file or folder with a header, as text or, at the cost of a second pass, typed."""
+    files.require(spark, source)
+    return CSV.reader(spark).option("inferSchema", infer_types).load(source)

@@ -35,6 +35,10 @@ class _Version:
     cluster_by: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def has_columns(self) -> bool:
+        return bool(self.schema["fields"])
+
 
 class Table:
     """A table under ``root``, created by its first write.
@@ -57,8 +61,8 @@ class Table:
         self._format = file_format
 
     def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return self._current().number > 0
+        """Whether the table was written, and not dropped since."""
+        return self._current().has_columns
 
     def properties(self) -> Mapping[str, Any]:
         """The properties stored so far, such as the table's comment."""
@@ -72,10 +76,17 @@ class Table:
         """The table's data files."""
         return set(map(files.path_from_uri, self.read().inputFiles())) if self.exists() else set()
 
+    def unused_files(self) -> list[str]:
+        """The files of earlier versions and stopped writes, which only running jobs may need."""
+        folder = f"{self.root}/data"
+        if not files.exists(self.spark, folder):
+            return []
+        return sorted(set(files.files_under(self.spark, folder)) - self.data_files())
+
     def read(self, only_files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
         """The stored rows, or those of some files; ``with_file`` adds each row's file as a URI."""
         version = self._current()
-        if not version.number:
+        if not version.has_columns:
             raise FileNotFoundError(f"No table at {self.root}")
         schema = StructType.fromJson(version.schema)
         paths = self._absolute(version.paths) if only_files is None else sorted(only_files)
@@ -115,6 +126,11 @@ class Table:
         self._publish(_Version(), paths, scan.schema, {})
         return self
 
+    def drop(self) -> None:
+        """Make the table missing again. Its files stay where they are, now unused."""
+        if self.exists():
+            self._publish(replace(self._current(), properties={}), [], StructType(), {})
+
     def _current(self) -> _Version:
         path = files.last_match(self.spark, f"{self.root}/versions/*.json")
         if path is None:

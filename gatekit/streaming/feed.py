@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatekit.operators.merge import keep_first
 from gatekit.quality.gate import verdict_columns
 from gatekit.quality.quarantine import alerts
-from gatekit.quality.rules import REASONS, is_clean, with_reasons
+from gatekit.quality.rules import REASONS, breaks_any, is_clean, with_reasons
 from gatekit.schema import FEED_SCHEMA, KEY, ORDER_COLUMNS
 from gatekit.streaming.jobs import MergingJob, StreamJob, refresh_subtotals
 
@@ -46,9 +46,8 @@ class QuarantineAlerts(MergingJob):
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
         survivors = self.table("survivors")
-        verdicts = with_reasons(increment).select(
-            KEY, "batch_id", "row_id", (~is_clean()).alias("invalid")
-        )
+        invalid = breaks_any(increment).alias("invalid")
+        verdicts = increment.select(KEY, "batch_id", "row_id", invalid)
         keep_first(survivors, verdicts, [KEY, "batch_id"], ["row_id"])
         subtotals = refresh_subtotals(
             survivors,
@@ -75,11 +74,11 @@ class StagingUpsert(MergingJob):
         self.batches = batches
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        clean = with_reasons(increment).where(F.col(KEY).isNotNull() & is_clean())
+        clean = increment.where(F.col(KEY).isNotNull() & ~breaks_any(increment))
         rows = clean.join(self.batches, "batch_id").select(
             "row_id", "batch_id", *ORDER_COLUMNS, "run_id", F.col("received_at").alias("loaded_at")
         )
-        keep_first(self.table("staging"), rows, [KEY], [F.bitwise_not("batch_id"), "row_id"])
+        keep_first(self.table("staging"), rows, [KEY], [F.desc("batch_id"), "row_id"])
 
     def result(self) -> DataFrame:
         columns = f"{FEED_SCHEMA}, run_id string, loaded_at timestamp"

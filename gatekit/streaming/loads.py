@@ -79,7 +79,7 @@ def status_changes(loads: DataFrame) -> DataFrame:
     """The loads that changed their order's status, with the hours spent in the status before."""
     status, loaded_at = F.col("status"), F.col("loaded_at")
     return (
-        Timeline.of(loads.distinct(), [KEY], LOAD_ORDER)
+        Timeline.of_distinct(loads, [KEY], LOAD_ORDER)
         .with_previous(previous=F.struct(status))
         .where(differs(F.struct(status), F.col("previous")))
         .with_previous(since=loaded_at)

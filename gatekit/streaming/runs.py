@@ -49,7 +49,7 @@ class LoadConfirmation(MergingJob):
     """Keeps a verdict for every loaded row: did its run's audit record follow within an hour?
 
     Only the recorded times matter, not which side arrives first. A row without a record yet is
-    stored as ``unconfirmed`` and waiting, and is judged again when its run's record comes.
+    stored as ``unconfirmed`` and waiting, and is looked at again when its run's record comes.
     """
 
     SCHEMA = (
@@ -78,9 +78,9 @@ class LoadConfirmation(MergingJob):
             waiting = verdicts.read(with_file=True).where("waiting")
             reopened = rows_per_file(lookup(waiting, new_records, ["run_id"], "left_semi"))
             rows = rows.unionByName(verdicts.read(reopened).select(*self.ROW))
-        verdicts.rewrite(reopened, self._judged(rows, records.read()), epoch=epoch)
+        verdicts.rewrite(reopened, self._with_verdicts(rows, records.read()), epoch=epoch)
 
-    def _judged(self, rows: DataFrame, records: DataFrame) -> DataFrame:
+    def _with_verdicts(self, rows: DataFrame, records: DataFrame) -> DataFrame:
         recorded_at = F.col("recorded_at")
         in_time = hours_between(F.col("loaded_at"), recorded_at).between(0, 1)
         verdict = F.when(in_time & F.col("success"), "confirmed").when(in_time, "failed")

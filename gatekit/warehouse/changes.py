@@ -16,7 +16,7 @@ def _columns_differing_from(other: Column) -> Column:
 
 def change_log(warehouse: DataFrame) -> DataFrame:
     """Each load of each order as an ``insert``, an ``update`` or ``unchanged``."""
-    loads = Timeline.of(keyed_loads(warehouse).distinct(), [KEY], LOAD_ORDER)
+    loads = Timeline.of_distinct(keyed_loads(warehouse), [KEY], LOAD_ORDER)
     previous = F.col("previous")
     changed = F.when(previous.isNotNull(), _columns_differing_from(previous))
     change_type = (

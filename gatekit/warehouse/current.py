@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.operators.groups import last_per_key
@@ -17,14 +17,9 @@ def keyed_loads(warehouse: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS) -
     return warehouse.where(F.col(KEY).isNotNull()).select(KEY, *columns, "run_id", "loaded_at")
 
 
-def current_orders(
-    warehouse: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS, **measures: Column
-) -> DataFrame:
-    """Each order's latest row, with any aggregates over all its rows.
-
-    Name only the ``columns`` you need: Spark cannot prune them out of the pick afterwards.
-    """
-    return last_per_key(keyed_loads(warehouse, columns), [KEY], LOAD_ORDER, **measures)
+def current_orders(warehouse: DataFrame) -> DataFrame:
+    """Each order's latest row. Columns that are not used later are neither read nor shuffled."""
+    return last_per_key(keyed_loads(warehouse), [KEY], LOAD_ORDER)
 
 
 def latest_orders(warehouse: DataFrame) -> DataFrame:

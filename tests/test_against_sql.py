@@ -5,7 +5,7 @@ from inspect import getmembers, getmodule, isfunction
 
 import pytest
 
-from gatekit.operators.timeline import MAX_GROUP_ROWS
+from gatekit.settings import MAX_GROUP_ROWS
 from tests.support import assert_matches_sql
 
 PACKAGES = (
@@ -59,6 +59,6 @@ def test_query_matches_sql(spark, datasets, dataset, name):
 
 @pytest.mark.parametrize("name", ORDERED_QUERIES)
 def test_slicing_long_keys_changes_no_result(spark, datasets, configure, name):
-    configure({MAX_GROUP_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({MAX_GROUP_ROWS.key: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     query, sql = STATED[name]
     assert_matches_sql(query(spark, datasets["awkward"]), datasets["awkward"], sql)
