@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,9 @@ def lookup(
     partitions of hot keys into pieces, but not if the join shares its shuffle with an aggregation
     before or after it. Joining on computed copies of the keys gives the join a shuffle of its own.
     """
-    copies = {f"_lookup_{key}": _computed(key) for key in keys}
+    copies = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
     same_key = [
         copy.eqNullSafe(F.col(name)) if null_matches else copy == F.col(name)
         for name, copy in copies.items()
     ]
     return rows.join(table.withColumns(copies).drop(*keys), same_key, how).drop(*copies)
-
-
-def _computed(key: str) -> Column:
-    column = F.col(key)
-    return F.when(column.isNotNull(), column)
