@@ -48,7 +48,8 @@ SELECT {normalised("email")} AS customer, count(*) AS order_count,
     count(*) FILTER (status = 'Cancelled') AS cancelled_orders,
     coalesce(sum({plain("total_amount")}) FILTER (status <> 'Cancelled'), 0) AS total_spent,
     coalesce(
-        sum({plain("unit_price")} * {plain("quantity")} * 10 / 100) FILTER (status <> 'Cancelled'), 0
+        sum({plain("unit_price")} * {plain("quantity")} * 10 / 100) FILTER (status <> 'Cancelled'),
+        0
     ) AS total_tax,
     min({real_date("order_date")}) AS first_order_date,
     max({real_date("order_date")}) AS last_order_date

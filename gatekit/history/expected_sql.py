@@ -9,20 +9,35 @@ _SOURCE = f"""source AS (
     ) = 1
 )"""
 
-STATUS_SNAPSHOT_MERGE = f"""
-WITH {_SOURCE},
-closed AS (
-    SELECT h.* REPLACE (coalesce(h.valid_to, CASE
-        WHEN s.order_id IS NOT NULL AND s.status IS DISTINCT FROM h.status THEN {_AS_OF}
-    END) AS valid_to)
-    FROM order_snapshots h LEFT JOIN source s ON s.order_id = h.order_id
-)
-SELECT * FROM closed
-UNION ALL
-SELECT *, {real_date("order_date")}, {_AS_OF}, NULL FROM source s
-WHERE NOT EXISTS (FROM closed c WHERE c.order_id = s.order_id AND c.valid_to IS NULL)
+FIRST_STATUS_SNAPSHOT = f"""
+WITH {_SOURCE}
+SELECT *, {real_date("order_date")} AS order_day, {_AS_OF} AS valid_from,
+    NULL::TIMESTAMPTZ AS valid_to
+FROM source
 """
 
+
+def _merged_history(*watched: str) -> str:
+    changed = " OR ".join(f"s.{name} IS DISTINCT FROM h.{name}" for name in watched)
+    return f"""
+    WITH {_SOURCE},
+    closed AS (
+        SELECT h.* REPLACE (coalesce(h.valid_to, CASE
+            WHEN s.order_id IS NOT NULL AND ({changed}) THEN {_AS_OF}
+        END) AS valid_to)
+        FROM order_snapshots h LEFT JOIN source s ON s.order_id = h.order_id
+    )
+    SELECT * FROM closed
+    UNION ALL
+    SELECT *, {real_date("order_date")}, {_AS_OF}, NULL FROM source s
+    WHERE NOT EXISTS (FROM closed c WHERE c.order_id = s.order_id AND c.valid_to IS NULL)
+    """
+
+
+STATUS_SNAPSHOT_MERGE = _merged_history("status")
+
+AMOUNT_SNAPSHOT_MERGE = _merged_history("status", "total_amount")
+
 PRICE_CORRECTION_HISTORY = """
 WITH loads AS (
     SELECT *, [status, unit_price, total_amount, discount] AS watched

@@ -34,6 +34,11 @@ from gatekit.sources.formats import CSV
 _ROW_BITS = 33
 
 
+def batch_ids(batches: DataFrame) -> list[int]:
+    """The ids in a list of deliveries, in order: one number for each folder of a landing."""
+    return sorted(batch_id for (batch_id,) in batches.select("batch_id").collect())
+
+
 class Landing:
     """The deliveries at ``source``. A missing source fails here, before any work."""
 
@@ -84,8 +89,7 @@ class Landing:
     def _listing(self, batches: DataFrame) -> DataFrame:
         folders = [self.source]
         if self._has_manifest:
-            listed = batches.select("batch_id").collect()
-            folders = [f"{self.source}/batch_id={batch.batch_id}" for batch in listed]
+            folders = [f"{self.source}/batch_id={batch_id}" for batch_id in batch_ids(batches)]
         for folder in folders:
             files.require(self.spark, folder)
         return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)

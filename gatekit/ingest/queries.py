@@ -17,9 +17,8 @@ def csv_orders_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header checked for the required columns."""
-    return records.schema_gate(
-        load(spark, data_dir, "csv_files"), load(spark, data_dir, "csv_records")
-    )
+    files = load(spark, data_dir, "csv_files").select("file_id")
+    return records.schema_gate(files, load(spark, data_dir, "csv_records")).drop("names")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from gatekit.functions.csv_text import field_value, header_names, raw_fields
 from gatekit.functions.dates import iso_date
 from gatekit.functions.numbers import DECIMAL, whole_number
 from gatekit.functions.text import labels_where, matches
+from gatekit.operators.joins import lookup
+from gatekit.operators.reshape import aliased, with_computed
 from gatekit.schema import HEADERS, REQUIRED_HEADERS
 
 # The types that a column is tried as, narrowest first, each with the types of value it can hold.
@@ -51,12 +53,9 @@ def split_records(records: DataFrame, file_headers: DataFrame, wanted: Iterable[
         .when(F.size("fields") < F.col("width"), "short")
         .when(F.size("fields") > F.col("width"), "long")
     )
-    return (
-        data_records(records)
-        .join(layouts, "file_id")
-        .withColumn("fields", raw_fields(F.col("record_text")))
-        .select("file_id", "record_no", "fields", "positions", damage.alias("damage"))
-    )
+    placed = lookup(data_records(records), layouts, ["file_id"], "inner")
+    split = with_computed(placed, "fields", raw_fields(F.col("record_text")))
+    return split.select("file_id", "record_no", "fields", "positions", damage.alias("damage"))
 
 
 def wanted_field(index: int) -> Column:
@@ -64,9 +63,18 @@ def wanted_field(index: int) -> Column:
     return F.get("fields", F.col("positions")[index] - 1)
 
 
-def parse_orders(records: DataFrame, decode: Callable[[Column], Column] = field_value) -> DataFrame:
-    """The records as order rows, with any ``damage``, which never stops the read."""
-    raw = split_records(records, headers(records), HEADERS.values()).select(
+def parse_orders(
+    records: DataFrame,
+    file_headers: DataFrame | None = None,
+    decode: Callable[[Column], Column] = field_value,
+) -> DataFrame:
+    """The records as order rows, with any ``damage``, which never stops the read.
+
+    ``file_headers`` restricts the read to some files; by default all with a header are read.
+    """
+    if file_headers is None:
+        file_headers = headers(records)
+    raw = split_records(records, file_headers, HEADERS.values()).select(
         "file_id",
         "record_no",
         *(wanted_field(index).alias(column) for index, column in enumerate(HEADERS)),
@@ -75,19 +83,14 @@ def parse_orders(records: DataFrame, decode: Callable[[Column], Column] = field_
     return raw.withColumns({column: decode(F.col(column)) for column in HEADERS})
 
 
-def missing_headers(names: Column) -> Column:
-    """The required names that a header lacks, as one text; null if it has them all."""
-    lacking = {header: F.array_position(names, header) == 0 for header in REQUIRED_HEADERS}
-    return labels_where(lacking, ", ")
-
-
 def schema_gate(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Whether each listed file was found and its header names all required columns."""
+    """The listed files with their header ``names``, and whether those hold all required ones."""
     names = F.coalesce("names", F.array().cast("array<string>"))
-    missing = missing_headers(names)
+    lacking = {header: F.array_position(names, header) == 0 for header in REQUIRED_HEADERS}
+    missing = labels_where(lacking, ", ")
     extra = F.array_except(names, F.lit([*HEADERS.values(), None]))
     return files.join(headers(records), "file_id", "left").select(
-        "file_id",
+        "*",
         F.col("names").isNotNull().alias("found"),
         missing.isNull().alias("passed"),
         missing.alias("missing_columns"),
@@ -107,6 +110,7 @@ def infer_types(records: DataFrame) -> DataFrame:
         .when(iso_date(value).isNotNull(), "date")
         .otherwise("string")
     )
+    fits = {name: F.bool_and(F.col("own_type").isin(*held)) for name, held in HOLDS.items()}
     fields = F.posexplode(raw_fields(F.col("record_text")))
     evidence = (
         data_records(records)
@@ -115,10 +119,7 @@ def infer_types(records: DataFrame) -> DataFrame:
         .withColumn("value", field_value(F.col("raw")))
         .withColumn("own_type", own_type)
         .groupBy("file_id", "position")
-        .agg(
-            F.count("*").alias("filled_values"),
-            *(F.bool_and(F.col("own_type").isin(*held)).alias(name) for name, held in HOLDS.items()),
-        )
+        .agg(F.count("*").alias("filled_values"), *aliased(fits))
     )
     narrowest = F.coalesce(*(F.when(F.col(name), name) for name in HOLDS), F.lit("string"))
     return (

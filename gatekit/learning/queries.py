@@ -52,7 +52,7 @@ def missing_region_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean delivered rows, ranked by how unlike the loaded orders of their product they are."""
+    """The clean delivered rows, ranked by how unlike their product's loaded orders they are."""
     return anomalies.anomaly_scores(load(spark, data_dir, "order_feed"), _current(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatekit.functions.text import matches, normalise
 from gatekit.operators.groups import pick_and_measure, value_counts
 from gatekit.operators.joins import lookup
+from gatekit.operators.reshape import aliased
 from gatekit.sources.scratch import materialize
 
 # How many contrary orders each clue is assumed to have on top of those seen. An address speaks
@@ -50,7 +51,7 @@ def learn_regions(orders: DataFrame) -> DataFrame:
 def suggest_regions(feed: DataFrame, orders: DataFrame) -> DataFrame:
     """For each feed row, the region of its most confident clue, else the most frequent of all."""
     model = materialize(learn_regions(orders), "region-model", partition_by=["clue"])
-    rows = feed.withColumns(_clues()).select("row_id", usable_region().alias("known_region"), *DOUBT)
+    rows = feed.select("row_id", usable_region().alias("known_region"), *aliased(_clues()))
     for clue in DOUBT:
         guesses = model.where(F.col("clue") == clue).select(
             F.col("value").alias(clue), F.struct("confidence", "region").alias(f"by_{clue}")

@@ -58,7 +58,8 @@ def return_risk(orders: DataFrame, feature_bits: int = 16) -> DataFrame:
     orders = materialize(orders, "labelled-orders")
     is_training = F.col("data_split") == "train"
     identity = (KEY, "data_split", "label")
-    training_rows, return_share = orders.where(is_training).agg(F.count("*"), F.avg("label")).first()
+    training = orders.where(is_training)
+    training_rows, return_share = training.agg(F.count("*"), F.avg("label")).first()
     if not training_rows or return_share in (0, 1):
         constant = return_share if training_rows else 0.5
         return orders.select(*identity, F.lit(constant).alias("risk"))

@@ -8,7 +8,7 @@ from gatekit.functions.text import shape_of
 from gatekit.operators.groups import value_counts
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import measure_columns
-from gatekit.quality.column_tests import run_column_tests
+from gatekit.quality.column_tests import VALUE_TESTS, is_unlisted, run_column_tests
 from gatekit.schema import ORDER_COLUMNS
 from gatekit.sources.scratch import materialize
 
@@ -20,6 +20,8 @@ LISTED_SHARE = 0.002
 LONGEST_LIST = 20
 # The share of the loaded numbers that may lie beyond each end of a suggested range.
 RANGE_TAIL = 0.002
+# The declarable kinds of test, and one for patterns of text such as ``9-9-9`` or ``a@a.a``.
+SUGGESTED_KINDS = {**VALUE_TESTS, "accepted_shapes": lambda value: is_unlisted(shape_of(value))}
 
 
 def _frequent_lists(orders: DataFrame, columns: DataFrame) -> DataFrame:
@@ -85,7 +87,8 @@ def suggest_tests(orders: DataFrame) -> DataFrame:
 def try_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
     """The tests with the number and share of ``rows`` that each would reject."""
     tests = materialize(tests, "suggested-tests")
-    return tests.join(run_column_tests(tests, rows), "test_id").select(
+    outcomes = run_column_tests(tests, rows, kinds=SUGGESTED_KINDS)
+    return tests.join(outcomes, "test_id").select(
         *tests.columns,
         F.col("failures").alias("rejected_rows"),
         F.try_divide("failures", rows.agg(F.count("*")).scalar()).alias("rejected_share"),

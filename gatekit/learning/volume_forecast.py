@@ -58,7 +58,7 @@ def _fit(history: DataFrame) -> DataFrame:
 
 
 def forecast_volumes(audit: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """``expected_rows`` for ``days`` days, learned from earlier days only, beside ``actual_rows``."""
+    """Each day's ``expected_rows``, learned only from before ``first_day``, and ``actual_rows``."""
     volumes = materialize(daily_volumes(audit), "volumes")
     day = F.col("day")
     level = F.coalesce(F.col("levels")[F.weekday(day)], "overall")

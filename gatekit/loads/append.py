@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatekit.functions.dates import utc_day
-from gatekit.operators.groups import first_per_key
+from gatekit.operators.groups import count_distinct_up_to, first_per_key
 from gatekit.operators.joins import lookup
 from gatekit.operators.merge import files_holding
 from gatekit.schema import KEY, STORED_SCHEMA
@@ -16,6 +16,8 @@ from gatekit.sources.table import Table
 log = logging.getLogger(__name__)
 
 WAREHOUSE_SCHEMA = f"{STORED_SCHEMA}, load_date date"
+# Without a shuffle every task writes one file per day, which pays only for loads of a few days.
+MAX_UNSHUFFLED_DAYS = 10
 
 
 def warehouse_table(spark: SparkSession, root: str) -> Table:
@@ -30,10 +32,19 @@ def with_load_date(rows: DataFrame) -> DataFrame:
 
 def append_loads(warehouse: Table, rows: DataFrame | None) -> None:
     """Add tagged rows, all or none, without reading stored ones. No rows means no write."""
-    if rows is None or rows.isEmpty():
+    if rows is None:
+        return
+    dated = with_load_date(rows.drop("batch_id"))
+    days = count_distinct_up_to(dated, "load_date", MAX_UNSHUFFLED_DAYS + 1)
+    if not days:
         log.info("Nothing to append to %s", warehouse.root)
         return
-    warehouse.append(with_load_date(rows.drop("batch_id")))
+    warehouse.append(dated if days <= MAX_UNSHUFFLED_DAYS else _gathered_by_day(dated))
+
+
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Each small day in one task, and a large one spread over as many as it needs."""
+    return rows.hint("rebalance", "load_date")
 
 
 def compact_retries(warehouse: Table) -> DataFrame:
@@ -55,7 +66,7 @@ def compact_retries(warehouse: Table) -> DataFrame:
         once_a_day = first_per_key(warehouse.read(affected), load, ["loaded_at"])
         on_later_day = plan.where(F.col("keep") == 0).select(*load)
         kept = lookup(once_a_day, on_later_day, load, "left_anti", null_matches=True)
-        warehouse.rewrite(affected, kept)
+        warehouse.rewrite(affected, _gathered_by_day(kept))
 
     return plan.groupBy("load_date").agg(
         F.sum("count").alias("rows_before"),

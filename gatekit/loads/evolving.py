@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatekit.errors import SchemaError
 from gatekit.functions.csv_text import field_value
 from gatekit.functions.text import ascii_lower
-from gatekit.ingest.records import headers, missing_headers, split_records, wanted_field
+from gatekit.ingest.records import schema_gate, split_records, wanted_field
 from gatekit.operators.reshape import measure_columns
 from gatekit.sources.datasets import no_rows
 from gatekit.sources.scratch import materialize
@@ -74,10 +74,8 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
 
 
 def _passing_headers(files: DataFrame, records: DataFrame) -> DataFrame:
-    checked = files.join(headers(records), "file_id").select(
-        "file_id",
-        missing_headers(F.col("names")).isNull().alias("passed"),
-        F.transform("names", ascii_lower).alias("names"),
+    checked = schema_gate(files, records).select(
+        "file_id", "passed", F.transform("names", ascii_lower).alias("names")
     )
     return materialize(checked, "headers").where("passed")
 

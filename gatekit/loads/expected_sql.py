@@ -19,6 +19,11 @@ SELECT {STORED} FROM accepted s
 WHERE NOT EXISTS (FROM accepted a WHERE a.order_id = s.order_id AND a.batch_id > s.batch_id)
 """
 
+STAGING_PLAIN_APPEND = f"""
+WITH {ACCEPTED}
+SELECT * FROM staged_orders UNION ALL SELECT {STORED} FROM accepted
+"""
+
 WAREHOUSE_APPEND_LOAD = f"""
 WITH {ACCEPTED}
 SELECT *, {utc_day("loaded_at")} AS load_date
@@ -118,3 +123,16 @@ def _exported(text: str) -> str:
 _LOAD_TIME = "strftime(make_timestamp(epoch_us(loaded_at)), '%Y-%m-%d %H:%M:%S.%f+00:00')"
 _RECORD = ", ".join(map(_exported, (*ORDER_COLUMNS, "run_id", _LOAD_TIME)))
 CSV_BULK_EXPORT = f"SELECT order_id, concat_ws(',', {_RECORD}) AS record_text FROM staged_orders"
+
+
+def _escaped(text: str) -> str:
+    return rf"""coalesce('"' || replace(replace({text}, '\', '\\'), '"', '\"') || '"', '\N')"""
+
+
+_QUOTED = ", ".join(map(_escaped, (*ORDER_COLUMNS, "run_id", _LOAD_TIME)))
+CSV_QUOTED_EXPORT = f"SELECT order_id, concat_ws(',', {_QUOTED}) AS record_text FROM staged_orders"
+
+CSV_EXPORT_CHECK = """
+SELECT run_id, count(*) AS table_rows, count(*) AS file_rows, 0::BIGINT AS unmatched_rows
+FROM staged_orders GROUP BY run_id
+"""

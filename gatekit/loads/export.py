@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gatekit.functions.csv_text import bulk_field, bulk_value, escaped_field, raw_fields
 from gatekit.functions.dates import utc_text
+from gatekit.functions.numbers import sum_or_zero
 from gatekit.functions.text import named
 from gatekit.ingest.lines import read_folder
 
@@ -42,3 +43,20 @@ def read_bulk_csv(spark: SparkSession, source: str, schema: StructType) -> DataF
             for index, column in enumerate(schema)
         )
     )
+
+
+def check_export(rows: DataFrame, folder: str, *groups: str) -> DataFrame:
+    """Read an export of ``rows`` back and count, per group, the rows that only one side holds."""
+    reloaded = read_bulk_csv(rows.sparkSession, folder, rows.schema)
+    in_table = F.col("_in_table")
+    both = rows.withColumn("_in_table", F.lit(True)).unionByName(
+        reloaded.withColumn("_in_table", F.lit(False))
+    )
+    copies = both.groupBy(*map(named, rows.columns)).agg(
+        F.count_if(in_table).alias("_stored"), F.count_if(~in_table).alias("_exported")
+    )
+    return copies.groupBy(*groups).agg(
+        sum_or_zero(F.col("_stored")).alias("table_rows"),
+        sum_or_zero(F.col("_exported")).alias("file_rows"),
+        sum_or_zero(F.abs(F.col("_stored") - F.col("_exported"))).alias("unmatched_rows"),
+    )

@@ -111,8 +111,8 @@ def csv_quoted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_bulk_export(spark, data_dir, quote_all=True)
 
 
-def csv_bulk_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export staging and read the files back, which shows what a bulk load would receive."""
+def csv_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export staging and verify, run by run, that the files hold exactly the table's rows."""
     staged, folder = load(spark, data_dir, "staged_orders"), scratch_folder(spark, "export")
     export.write_bulk_csv(staged, f"{folder}/orders")
-    return export.read_bulk_csv(spark, f"{folder}/orders", staged.schema)
+    return export.check_export(staged, f"{folder}/orders", "run_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatekit.ingest.columns import require_columns
-from gatekit.operators.groups import last_per_key
+from gatekit.operators.groups import count_distinct_up_to, last_per_key
 from gatekit.operators.merge import replace_keys
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
@@ -43,14 +43,16 @@ def upsert(table: Table, batch: DataFrame | None, append_only: bool = False) ->
             table.append(batch)
         return 0
     with staged_copy(batch, "incoming") as incoming:
-        return _merge(table, incoming.select(KEY), incoming)
+        return 0 if incoming.isEmpty() else _merge(table, incoming, incoming)
 
 
-def _merge(table: Table, ids: DataFrame, rows: DataFrame) -> int:
-    if ids.isEmpty():
-        log.info("Nothing to load into %s", table.root)
+def _merge(table: Table, delivered: DataFrame, rows: DataFrame) -> int:
+    """Put ``rows`` in the place of the stored rows of all ``delivered`` orders."""
+    if not table.exists():
+        table.append(rows)
         return 0
-    replaced = replace_keys(table, ids.distinct(), rows)
+    with staged_copy(delivered.select(KEY).distinct(), "ids") as ids:
+        replaced = replace_keys(table, ids, rows)
     log.info("Replaced %d rows in %s", replaced, table.root)
     return replaced
 
@@ -65,10 +67,16 @@ def net_effect(accepted: DataFrame) -> DataFrame:
 def upsert_batches(table: Table, accepted: DataFrame) -> int:
     """Apply any number of deduplicated batches in ``batch_id`` order with a single merge.
 
-    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already.
+    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already. The
+    rows of a single batch, as on an ordinary day, are written without being shuffled again.
     """
     require_columns(accepted, [KEY, "batch_id"])
-    return _merge(table, accepted.select(KEY), net_effect(accepted))
+    batches = count_distinct_up_to(accepted, "batch_id", 2)
+    if not batches:
+        log.info("Nothing to load into %s", table.root)
+        return 0
+    rows = accepted.drop("batch_id") if batches == 1 else net_effect(accepted)
+    return _merge(table, accepted, rows)
 
 
 def batches_so_far(last: int = Window.currentRow) -> WindowSpec:

@@ -67,6 +67,16 @@ MODEL_DATA_TESTS = " UNION ALL ".join(
     for name, fails in DATA_TESTS.items()
 )
 
+MODEL_FAILING_ROWS = " UNION ALL ".join(
+    f"SELECT *, '{name}' AS test_name FROM ({CORE_ORDERS_MODEL}) WHERE {fails}"
+    for name, fails in DATA_TESTS.items()
+)
+
+REPEATED_ORDER_IDS = """
+SELECT order_id, count(*) AS copies FROM staged_orders
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING copies > 1
+"""
+
 _FAILING_ROWS = " UNION ALL ".join(
     f"SELECT '{name}' AS test_name, run_id, order_id FROM core WHERE {fails}"
     for name, fails in DATA_TESTS.items()

@@ -39,12 +39,14 @@ def advance_core(core: Table, staged: DataFrame, **properties: Any) -> None:
         return
 
     number = order_number(F.col(KEY))
-    stored_mark = core.read().agg(F.max(number)).scalar()
-    highest = staged.groupBy("batch_id").agg(F.max(number).alias("highest"))
-    mark = F.greatest(stored_mark, F.max("highest").over(batches_so_far(last=-1)))
+    (stored_mark,) = core.read().agg(F.max(number)).first()
+    # As a constant, the stored mark drops the old orders where they are read, before any shuffle.
+    recent = staged.where(number.isNotNull() if stored_mark is None else number > stored_mark)
+    highest = recent.groupBy("batch_id").agg(F.max(number).alias("highest"))
+    mark = F.max("highest").over(batches_so_far(last=-1))
     marks = materialize(highest.select("batch_id", mark.alias("mark")), "marks")
-    above_mark = number.isNotNull() & (F.col("mark").isNull() | (number > F.col("mark")))
-    new_orders = lookup(staged, marks, ["batch_id"], "inner", null_matches=True).where(above_mark)
+    above_mark = F.col("mark").isNull() | (number > F.col("mark"))
+    new_orders = lookup(recent, marks, ["batch_id"], "inner", null_matches=True).where(above_mark)
     replace_keys(core, new_orders.select(KEY).distinct(), _as_core_rows(new_orders), **properties)
 
 

@@ -59,8 +59,7 @@ class ModelLayer:
             "percentage_calc": definitions.percentage_calc(core),
             "date_spine": definitions.date_spine(self.spark),
         }
-        catalog.create_schema(self.spark, self.schema, f"{self.root}/{self.schema}.db")
-        catalog.register(self.table(CORE), self.schema, CORE)
+        self.register(self.table(CORE), CORE)
         concurrently(self.spark, *(partial(self._store, *model) for model in contents.items()))
 
     def _store(self, model: str, rows: DataFrame) -> None:
@@ -68,6 +67,11 @@ class ModelLayer:
         table.replace(rows, comment=COMMENTS[model])
         catalog.register(table, self.schema, model)
 
+    def register(self, table: Table, name: str) -> None:
+        """Offer a stored table to SQL as ``name`` in this schema, creating that if need be."""
+        catalog.create_schema(self.spark, self.schema, f"{self.root}/{self.schema}.db")
+        catalog.register(table, self.schema, name)
+
     def drop(self) -> None:
         """Drop the schema with its tables, so that the next build starts afresh."""
         catalog.drop_schema(self.spark, self.schema)

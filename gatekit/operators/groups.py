@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatekit.operators.joins import lookup
+from gatekit.operators.reshape import aliased
 
 Order = Sequence[str | Column]
 
@@ -44,10 +45,7 @@ def pick_and_measure(
     Spark cannot prune columns out of it, so pass only those you need.
     """
     others = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*keys).agg(
-        pick(F.struct(*others)).alias("_row"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    )
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others)).alias("_row"), *aliased(measures))
     return picked.select(*keys, "_row.*", *measures).select(*rows.columns, *measures)
 
 
@@ -72,6 +70,11 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return copies.where(F.col("copies") > 1)
 
 
+def count_distinct_up_to(rows: DataFrame, column: str, limit: int) -> int:
+    """The number of different values in a column, or ``limit`` if there are at least so many."""
+    return rows.select(column).distinct().limit(limit).count()
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``row_count`` per group, ``column_name`` and text ``value``, in one pass."""
     texts = rows.select(*keys, *(rows[column].cast("string") for column in columns))

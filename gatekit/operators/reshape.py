@@ -1,6 +1,6 @@
-"""Aggregating many columns in one pass."""
+"""Shaping rows so that costly work is done once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from gatekit.functions.text import named
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, ready for ``agg`` or ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters use as it is.
+
+    Spark copies an ordinary column's expression into every filter on it, but never looks through
+    a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def measure_columns(
     rows: DataFrame,
     groups: Sequence[str],

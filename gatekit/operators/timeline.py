@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gatekit.operators.groups import Order, first_per_key
 from gatekit.operators.joins import lookup
+from gatekit.operators.reshape import aliased
 from gatekit.settings import MAX_GROUP_ROWS
 from gatekit.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ class Timeline:
     def of_distinct(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prefer: Order = ()
     ) -> Timeline:
-        """Arrange one of all rows that are equal in ``keys`` and ``order``: the first by ``prefer``.
+        """Of rows that are equal in ``keys`` and ``order``, arrange the first by ``prefer``.
 
         For ordinary keys this shares its shuffle and sort with the windows that follow.
         """
@@ -121,7 +122,7 @@ class Timeline:
         # Each slice is led by one extra row that stands for all slices before it.
         piece = [*self.keys, _SLICE]
         rows = self.sliced.withColumns({**values, "_real": F.lit(True)})
-        per_slice = rows.groupBy(*piece).agg(*(total.alias(name) for name, total in totals.items()))
+        per_slice = rows.groupBy(*piece).agg(*aliased(totals))
         leaders = running(per_slice, self.keys, [_SLICE]).withColumn("_real", F.lit(False))
         led = rows.unionByName(leaders, allowMissingColumns=True)
         sliced = running(led, piece, ["_real", *self.order]).where("_real").drop("_real")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.audit.run_log import record_run
+from gatekit.errors import FailedDataTests
 from gatekit.functions.dates import utc_day
 from gatekit.ingest.feed import status_counts
 from gatekit.ingest.landing import Landing
@@ -78,6 +79,16 @@ def run_daily(
     return report.withColumnRenamed("row_count", "recorded_rows").select(*nothing.columns)
 
 
+def require_tests_passed(report: DataFrame) -> None:
+    """Raise an error if the core model failed its tests after any of the reported runs.
+
+    A failed gate is no error here: the batch was kept out, and the audit log says so.
+    """
+    (failures,) = report.agg(F.max("test_failures")).first()
+    if failures:
+        raise FailedDataTests(f"The core model has {failures} data test failure(s)")
+
+
 def _process(store: Store, layer: ModelLayer, gate: Gate) -> DataFrame:
     verdicts, accepted = gate.verdicts, gate.accepted()
     staged_before = store.staging.read_or_empty(STORED_SCHEMA)

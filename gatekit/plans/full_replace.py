@@ -3,11 +3,13 @@
 It looks only for template placeholders. A poor batch is quarantined whole, but is still loaded.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.ingest.feed import status_counts
-from gatekit.ingest.landing import Landing
+from gatekit.ingest.landing import Landing, batch_ids
 from gatekit.ingest.profile import column_profile
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
@@ -16,6 +18,7 @@ from gatekit.quality.quarantine import write_quarantine
 from gatekit.quality.rules import PLACEHOLDER_RULES, REASONS, UNKNOWN_STATUS
 from gatekit.schema import ORDER_COLUMNS
 from gatekit.session import concurrently
+from gatekit.sources.datasets import no_rows
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
 
@@ -46,24 +49,27 @@ def run_full_replace(store: Store, source: str, threshold: float = THRESHOLD) ->
     )
 
     unknown = checked.where(F.col("status") == UNKNOWN_STATUS).groupBy("batch_id").count()
-    size_after = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<bigint>"), F.lit(list(sizes.values())).cast("array<bigint>")
-    )
-    return verdicts.join(unknown, "batch_id", "left").select(
-        "batch_id",
-        "total_rows",
-        "invalid_rows",
-        F.coalesce("count", F.lit(0)).alias("unknown_status_rows"),
-        F.try_divide(F.col("clean_rows") * 100, "total_rows").alias("quality_score"),
-        F.when(F.col("passed"), 0).otherwise(F.col("total_rows")).alias("quarantined_rows"),
-        size_after[F.col("batch_id")].alias("warehouse_rows"),
+    return (
+        verdicts.join(unknown, "batch_id", "left")
+        .join(sizes, "batch_id", "left")
+        .select(
+            "batch_id",
+            "total_rows",
+            "invalid_rows",
+            F.col("count").alias("unknown_status_rows"),
+            F.try_divide(F.col("clean_rows") * 100, "total_rows").alias("quality_score"),
+            F.when(F.col("passed"), 0).otherwise(F.col("total_rows")).alias("quarantined_rows"),
+            "warehouse_rows",
+        )
+        .fillna(0, ["unknown_status_rows", "warehouse_rows"])
     )
 
 
-def _replace_in_turn(warehouse: Table, checked: DataFrame, batches: DataFrame) -> dict[int, int]:
-    """Each delivery becomes a version of the table and reads only its own partition."""
-    sizes = {}
-    for batch in batches.select("batch_id").orderBy("batch_id").toLocalIterator():
-        warehouse.replace(checked.where(F.col("batch_id") == batch.batch_id).select(*ORDER_COLUMNS))
-        sizes[batch.batch_id] = warehouse.read().count()
-    return sizes
+def _replace_in_turn(warehouse: Table, checked: DataFrame, batches: DataFrame) -> DataFrame:
+    """Make each delivery, read from its own partition, a version of the table; give their sizes."""
+    stored = [no_rows(warehouse.spark, "batch_id bigint")]
+    for batch_id in batch_ids(batches):
+        warehouse.replace(checked.where(F.col("batch_id") == batch_id).select(*ORDER_COLUMNS))
+        stored.append(warehouse.read().select(F.lit(batch_id)))
+    sizes = reduce(DataFrame.union, stored).groupBy("batch_id")
+    return sizes.agg(F.count("*").alias("warehouse_rows"))

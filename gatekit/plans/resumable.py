@@ -10,8 +10,7 @@ from gatekit.audit.run_log import LOG_SCHEMA, rows_per_run
 from gatekit.plans.journal import attempts, run_pending
 from gatekit.plans.store import Store
 from gatekit.quality.gate import Gate
-from gatekit.schema import STORED_SCHEMA
-from gatekit.sources.scratch import materialize
+from gatekit.schema import STORED_COLUMNS, STORED_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +26,10 @@ def load_pending(store: Store, gate: Gate, between: Callable[[], None] | None =
     """
 
     def work(pending: DataFrame) -> DataFrame:
-        verdicts = pending.join(gate.verdicts.drop("run_id"), "batch_id")
-        waiting = Gate(gate.checked, materialize(verdicts, "verdicts"))
-        store.load(waiting.accepted(), between)
+        retagged = gate.accepted().drop("run_id").join(pending, "batch_id")
+        store.load(retagged.select("batch_id", *STORED_COLUMNS), between)
         outcome = {"success": F.col("passed"), "row_count": F.col("clean_rows")}
-        return waiting.verdicts.withColumns(outcome)
+        return pending.join(gate.verdicts.drop("run_id"), "batch_id").withColumns(outcome)
 
     run_pending(store, gate.verdicts.select("batch_id", "run_id"), work)
 

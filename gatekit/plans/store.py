@@ -60,7 +60,11 @@ class Store:
         return ModelLayer(self.spark, f"{self.root}/models", schema)
 
     def load(self, accepted: DataFrame, between: Callable[[], None] | None = None) -> None:
-        """Upsert tagged rows into staging, call ``between``, then append them to the warehouse."""
+        """Upsert tagged rows into staging, call ``between``, then append them to the warehouse.
+
+        The load that can be repeated goes first, so a failure in either leaves the warehouse as
+        it was and the same rows can be offered again.
+        """
         upsert_batches(self.staging, accepted)
         if between:
             between()

@@ -61,10 +61,10 @@ def load_files(
     The ``outcome`` is ``missing``, ``schema_failed``, ``gate_failed`` or ``loaded``. Every file
     that reaches the quality gate is profiled, has its invalid rows set aside, and is audited.
     """
-    headers = materialize(files.join(schema_gate(files, records), "file_id"), "headers")
+    headers = materialize(schema_gate(files, records), "headers")
     readable = headers.where("passed").select("file_id", "run_id", "received_at")
     as_feed = {"file_id": "batch_id", "record_no": "row_id"}
-    feed = parse_orders(records).drop("damage").join(readable, "file_id", "left_semi")
+    feed = parse_orders(records, headers.where("passed")).drop("damage")
     gate = Gate.apply(
         readable.withColumnsRenamed(as_feed), feed.withColumnsRenamed(as_feed), threshold
     )
@@ -121,7 +121,7 @@ def _report(store: Store, headers: DataFrame, records: DataFrame, verdicts: Data
         .otherwise("loaded")
     )
     report = headers.join(counts, "file_id", "left").withColumn("outcome", outcome)
-    return report.drop("found", "passed", "loaded")
+    return report.drop("names", "found", "passed", "loaded")
 
 
 def require_loaded(report: DataFrame) -> None:

@@ -1,54 +1,64 @@
 """Tests declared as rows of a table, so that a check can be added without code."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import is_not_positive, signed_number
-from gatekit.functions.text import shape_of
-from gatekit.operators.groups import value_counts
 from gatekit.schema import ORDER_COLUMNS
 
+UNIQUE = "unique"
 
-def _failure_conditions() -> dict[str, Column]:
-    """When a distinct value fails each kind of test; the parameters are columns of the test."""
-    value = F.col("value")
+
+def is_unlisted(value: Column) -> Column:
+    """Whether a value is missing from the test's ``accepted`` list; false for null."""
+    return value.isNotNull() & ~F.coalesce(F.array_contains("accepted", value), F.lit(False))
+
+
+def _is_out_of_range(value: Column) -> Column:
     number = signed_number(value)
-    out_of_range = number.isNull() | (number < F.col("min_value")) | (number > F.col("max_value"))
+    beyond = (number < F.col("min_value")) | (number > F.col("max_value"))
+    return value.isNotNull() & (number.isNull() | beyond)
 
-    def unlisted(text: Column) -> Column:
-        return value.isNotNull() & ~F.coalesce(F.array_contains("accepted", text), F.lit(False))
 
-    return {
-        "not_null": value.isNull(),
-        "unique": value.isNotNull() & (F.col("row_count") > 1),
-        "is_positive": is_not_positive(value),
-        "in_range": value.isNotNull() & out_of_range,
-        "accepted_values": unlisted(value),
-        "accepted_shapes": unlisted(shape_of(value)),
-    }
+# When a single value fails each kind of test; the parameters are columns of the test.
+VALUE_TESTS = {
+    "not_null": F.isnull,
+    "is_positive": is_not_positive,
+    "in_range": _is_out_of_range,
+    "accepted_values": is_unlisted,
+}
 
 
 def run_column_tests(
-    tests: DataFrame, rows: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
+    tests: DataFrame,
+    rows: DataFrame,
+    columns: Sequence[str] = ORDER_COLUMNS,
+    kinds: Mapping[str, Callable[[Column], Column]] = VALUE_TESTS,
 ) -> DataFrame:
     """The ``outcome`` and the number of failing rows of every test, from one pass over ``rows``.
 
-    The values of the tested columns are counted first, so each distinct one is tested once. A
-    test of an unknown kind or column is an ``error`` and does not affect the others.
+    Failures are counted where the rows are read; values are shuffled only for ``unique`` tests.
+    A test of an unknown kind or column is an ``error`` and does not affect the others.
     """
-    kind, conditions = F.col("test_kind"), _failure_conditions()
-    fails = F.coalesce(*(F.when(kind == name, fails) for name, fails in conditions.items()))
+    kind, value = F.col("test_kind"), F.col("value")
+    suspect = F.when(kind == UNIQUE, value.isNotNull())
+    for name, fails in kinds.items():
+        suspect = suspect.when(kind == name, fails(value))
+
+    texts = rows.select(*(rows[column].cast("string") for column in columns))
     failures = (
-        value_counts(rows, [], columns)
-        .join(tests, "column_name", "left_semi")
+        texts.unpivot([], list(columns), "column_name", "value")
         .join(tests, "column_name")
-        .where(fails)
+        .where(suspect)
+        .groupBy("test_id", F.when(kind == UNIQUE, value).alias("value"))
+        .count()
+        .where(value.isNull() | (F.col("count") > 1))
         .groupBy("test_id")
-        .agg(F.sum("row_count").alias("failures"))
+        .agg(F.sum("count").alias("failures"))
     )
-    runnable = kind.isin(*conditions) & F.col("column_name").isin(*columns)
+    runnable = kind.isin(UNIQUE, *kinds) & F.col("column_name").isin(*columns)
     count = F.when(runnable, F.coalesce("failures", F.lit(0)))
     outcome = F.when(count == 0, "pass").when(count > 0, "fail").otherwise("error")
     return tests.join(failures, "test_id", "left").select(

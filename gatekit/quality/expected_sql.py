@@ -16,6 +16,10 @@ from gatekit.sql_terms import (
 
 QUALITY_ROW_REASONS = f"SELECT row_id, batch_id, {REASONS} AS reasons FROM order_feed"
 
+_VERDICT = f"""
+    coalesce({percent("clean_rows", "nullif(total_rows, 0)")}, 0) AS quality_score,
+    total_rows > 0 AND 5 * clean_rows >= 4 * total_rows AS passed
+"""
 QUALITY_BATCH_REPORT = f"""
 WITH {CHECKED},
 counted AS (
@@ -23,9 +27,7 @@ counted AS (
         count(reasons) AS invalid_rows, count(row_id) - count(reasons) AS clean_rows
     FROM feed_batches LEFT JOIN checked USING (batch_id) GROUP BY batch_id
 )
-SELECT *, coalesce({percent("clean_rows", "nullif(total_rows, 0)")}, 0) AS quality_score,
-    total_rows > 0 AND 5 * clean_rows >= 4 * total_rows AS passed
-FROM counted
+SELECT *, {_VERDICT} FROM counted
 """
 
 QUALITY_RULE_BREAKDOWN = f"""
@@ -42,6 +44,23 @@ SELECT row_id, batch_id, {ORDER}, reasons AS quarantine_reason FROM checked
 WHERE reasons IS NOT NULL
 """
 
+CLEAN_ORDERS_COPY = f"""
+WITH {CHECKED} SELECT row_id, batch_id, {ORDER} FROM checked WHERE reasons IS NULL
+"""
+
+_JSON_COUNTS = ", ".join(
+    f"""'"{label}":' || nullif(count(*) FILTER ({condition}), 0)""" for label, _, condition in RULES
+)
+STAGING_QUALITY_REPORT = f"""
+WITH counted AS (
+    SELECT count(*) AS total_rows, count({REASONS}) AS invalid_rows,
+        '{{' || concat_ws(',', {_JSON_COUNTS}) || '}}' AS breakdown,
+        total_rows - invalid_rows AS clean_rows
+    FROM staged_orders
+)
+SELECT *, {_VERDICT} FROM counted
+"""
+
 VIOLATIONS = " UNION ALL ".join(
     f"SELECT '{label}' AS label, row_id, batch_id, order_id, {column} AS bad_value "
     f"FROM order_feed WHERE {condition}"
@@ -101,7 +120,8 @@ counted AS (
     FROM column_tests t LEFT JOIN tested USING (column_name) GROUP BY test_id
 )
 SELECT test_id,
-    CASE WHEN failures IS NULL THEN 'error' WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS outcome,
+    CASE WHEN failures IS NULL THEN 'error' WHEN failures = 0 THEN 'pass' ELSE 'fail' END
+        AS outcome,
     failures
 FROM counted
 """

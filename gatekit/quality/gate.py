@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import percent_of
 from gatekit.ingest.feed import dedupe, dedupe_counting
-from gatekit.quality.rules import ORDER_RULES, REASONS, Rule, applicable, is_clean, with_reasons
+from gatekit.operators.joins import lookup
+from gatekit.operators.reshape import aliased
+from gatekit.quality.rules import (
+    ORDER_RULES,
+    REASONS,
+    Rule,
+    applicable,
+    breaks_any,
+    is_clean,
+    with_reasons,
+)
 from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize
@@ -66,12 +76,21 @@ def check_keys(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFram
     return dedupe_counting(with_reasons(feed, rules).select("row_id", "batch_id", KEY, REASONS))
 
 
+def check_invalid(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
+    """The rows of :func:`check_feed` that break a rule. Of clean rows, only the key is shuffled."""
+    identity = ("row_id", "batch_id", KEY)
+    details = F.struct(*(column for column in feed.columns if column not in identity))
+    slim = feed.select(*identity, F.when(breaks_any(feed, rules), details).alias("details"))
+    invalid = dedupe(slim).where(F.col("details").isNotNull())
+    return with_reasons(invalid.select(*identity, "details.*"), rules)
+
+
 def score_batches(
     batches: DataFrame, checked: DataFrame, threshold: float = THRESHOLD, **more_counts: Column
 ) -> DataFrame:
     """Every listed batch with the counts of its checked rows, its score and whether it passed."""
     counts = {**more_counts, "total_rows": F.count("*"), "invalid_rows": F.count(REASONS)}
-    counted = checked.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
+    counted = checked.groupBy("batch_id").agg(*aliased(counts))
     listed = batches.join(counted, "batch_id", "left").fillna(0, list(counts))
     return listed.withColumns(verdict_columns(threshold))
 
@@ -109,6 +128,6 @@ class Gate:
 
     def accepted(self) -> DataFrame:
         """The clean rows of passing batches, with their run, and its arrival as load time."""
-        rows = self.checked.where(is_clean()).join(self.passing(), "batch_id")
+        rows = lookup(self.checked.where(is_clean()), self.passing(), ["batch_id"], "inner")
         loaded_at = F.col("received_at").alias("loaded_at")
         return rows.select("batch_id", *ORDER_COLUMNS, "run_id", loaded_at)

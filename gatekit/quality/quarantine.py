@@ -9,7 +9,7 @@ from gatekit.functions.dates import hours_between
 from gatekit.ingest.feed import dedupe
 from gatekit.operators.joins import lookup
 from gatekit.operators.merge import replace_keys
-from gatekit.quality.gate import Gate
+from gatekit.quality.gate import Gate, check_invalid
 from gatekit.quality.rules import (
     REASONS,
     breaks_any,
@@ -31,13 +31,8 @@ ALERT_EVENT = "etl.quarantine.rows"
 ALERT_RESOURCE_PREFIX = "etl.run."
 
 
-def clean_rows(checked: DataFrame) -> DataFrame:
-    """The checked rows that broke no rule, whether or not their batch passes."""
-    return checked.where(is_clean()).drop(REASONS)
-
-
 def invalid_rows(checked: DataFrame) -> DataFrame:
-    """The other checked rows, as delivered, with their ``quarantine_reason``."""
+    """The checked rows that broke a rule, as delivered, with their ``quarantine_reason``."""
     return checked.where(~is_clean()).withColumnRenamed(REASONS, "quarantine_reason")
 
 
@@ -54,19 +49,28 @@ def write_quarantine(quarantine: Table, rows: DataFrame, batches: DataFrame) ->
     """
     try:
         if quarantine.exists() or not rows.isEmpty():
-            replace_keys(quarantine, batches.select("batch_id").distinct(), rows)
+            in_few_files = rows.hint("rebalance", "batch_id")
+            replace_keys(quarantine, batches.select("batch_id").distinct(), in_few_files)
     except Exception:
         log.exception("Could not write the quarantine at %s", quarantine.root)
         return False
     return True
 
 
-def split(checked: DataFrame, quarantine: Table, clean_copy: Table | None = None) -> DataFrame:
-    """Quarantine the invalid rows and hand on the clean ones, optionally keeping a copy."""
-    write_quarantine(quarantine, invalid_rows(checked), checked)
-    if clean_copy is not None:
-        clean_copy.replace(clean_rows(checked))
-    return clean_rows(checked)
+def split(
+    feed: DataFrame, quarantine: Table, clean_copy: Table | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Deduplicate a feed and quarantine its invalid rows, whether or not their batch passes.
+
+    Returns the clean and the quarantined rows. The clean ones are also kept in ``clean_copy``.
+    """
+    invalid = materialize(invalid_rows(check_invalid(feed)), "invalid")
+    write_quarantine(quarantine, invalid, feed)
+    clean = dedupe(feed).where(~breaks_any(feed))
+    if clean_copy is None:
+        return clean, invalid
+    clean_copy.replace(clean)
+    return clean_copy.read(), invalid
 
 
 def alerts(report: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def alerts(report: DataFrame) -> DataFrame:
 def recoveries(gate: Gate) -> DataFrame:
     """For each quarantined row, the next batch that loaded its order and the hours until then."""
     deliveries = gate.verdicts.select("batch_id", "received_at", "passed")
-    rows = gate.checked.where(F.col(KEY).isNotNull()).join(deliveries, "batch_id")
+    rows = lookup(gate.checked.where(F.col(KEY).isNotNull()), deliveries, ["batch_id"], "inner")
     # After deduplication an order has at most one row per delivery, however often it was sent.
     from_the_end = Window.partitionBy(KEY).orderBy(F.desc("batch_id"))
     load = F.when(is_clean() & F.col("passed"), F.struct("batch_id", "received_at"))
@@ -107,7 +111,7 @@ def repairs(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
     ``remaining_reasons`` names the rules that the mended row still breaks.
     """
     labels = labels_by_column()
-    invalid = materialize(with_reasons(dedupe(feed).where(breaks_any(feed))), "invalid")
+    invalid = materialize(check_invalid(feed), "invalid")
     their_loads = lookup(warehouse, invalid.select(KEY), [KEY], "left_semi")
     known = current_orders(their_loads).select(KEY, F.struct(*labels).alias("known"))
     matched = F.col("known").isNotNull()

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from gatekit.ingest.feed import dedupe
 from gatekit.quality import consistency, diagnostics, quarantine
 from gatekit.quality.column_tests import run_column_tests
-from gatekit.quality.gate import (
-    THRESHOLD,
-    Gate,
-    check_feed,
-    check_keys,
-    quality_report,
-    score_batches,
-)
-from gatekit.quality.rules import REASONS, breaks_any, with_reasons
+from gatekit.quality.gate import THRESHOLD, Gate, check_keys, quality_report, score_batches
+from gatekit.quality.rules import REASONS, with_reasons
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize, scratch_folder
-from gatekit.sources.table import scratch_table
+from gatekit.sources.table import Table, scratch_table
 from gatekit.warehouse.current import current_orders
 
 
+def _new_quarantine(spark: SparkSession) -> Table:
+    return quarantine.quarantine_table(spark, scratch_folder(spark, "quarantine"))
+
+
 def quality_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each delivered row breaks."""
     return with_reasons(load(spark, data_dir, "order_feed")).select("row_id", "batch_id", REASONS)
@@ -42,17 +39,15 @@ def quality_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each deduplicated batch's invalid rows to a quarantine, and return them."""
-    checked = materialize(check_feed(load(spark, data_dir, "order_feed")), "checked")
-    table = quarantine.quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    quarantine.split(checked, table)
-    return quarantine.invalid_rows(checked)
+    _, invalid = quarantine.split(load(spark, data_dir, "order_feed"), _new_quarantine(spark))
+    return invalid
 
 
 def clean_orders_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a Parquet copy of each deduplicated batch's clean rows, pass or fail, and return it."""
     feed, copy = load(spark, data_dir, "order_feed"), scratch_table(spark, "clean-orders")
-    copy.replace(dedupe(feed).where(~breaks_any(feed)))
-    return copy.read()
+    clean, _ = quarantine.split(feed, _new_quarantine(spark), copy)
+    return clean
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

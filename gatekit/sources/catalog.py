@@ -1,6 +1,7 @@
 """Making stored tables available to SQL users under a schema name."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from gatekit.functions.text import quote_name
 from gatekit.sources import files
@@ -24,11 +25,14 @@ def register(table: Table, schema: str, name: str) -> None:
         raise ValueError(f"{table.root} still reads adopted files; replace its content first")
     choice = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
     location = _literal(f"{table.root}/{choice}")
+    columns = table.read().schema
     if spark.catalog.tableExists(target):
         spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
+        known = spark.table(target).columns
+        if added := [column for column in columns if column.name not in known]:
+            spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({StructType(added).toDDL()})")
     else:
-        columns = table.read().schema.toDDL()
-        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION {location}")
+        spark.sql(f"CREATE TABLE {target} ({columns.toDDL()}) USING parquet LOCATION {location}")
     if comment := table.properties().get("comment"):
         spark.sql(f"COMMENT ON TABLE {target} IS {_literal(comment)}")
 

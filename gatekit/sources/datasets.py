@@ -41,8 +41,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def no_rows(spark: SparkSession, columns: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     fields = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def numbered(spark: SparkSession, texts: Sequence[str], number: str, text: str) -> DataFrame:

@@ -157,9 +157,6 @@ class Table:
 
     def _write(self, base: _Version, rows: DataFrame) -> str:
         folder = f"{self.root}/data/_write=w{uuid.uuid4().hex}"
-        if base.partition_by:
-            # Gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *base.partition_by)
         if base.cluster_by:
             rows = rows.sortWithinPartitions(*base.partition_by, *base.cluster_by)
         self._format.writer(rows).partitionBy(*base.partition_by).save(folder)

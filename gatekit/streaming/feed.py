@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gatekit.operators.joins import lookup
 from gatekit.operators.merge import keep_first
 from gatekit.quality.gate import verdict_columns
 from gatekit.quality.quarantine import alerts
@@ -75,7 +76,7 @@ class StagingUpsert(MergingJob):
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
         clean = increment.where(F.col(KEY).isNotNull() & ~breaks_any(increment))
-        rows = clean.join(self.batches, "batch_id").select(
+        rows = lookup(clean, self.batches, ["batch_id"], "inner").select(
             "row_id", "batch_id", *ORDER_COLUMNS, "run_id", F.col("received_at").alias("loaded_at")
         )
         keep_first(self.table("staging"), rows, [KEY], [F.desc("batch_id"), "row_id"])

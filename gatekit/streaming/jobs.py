@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gatekit.operators.reshape import aliased
 from gatekit.sources.datasets import numbered
 from gatekit.sources.table import FILE, Table
 
@@ -77,9 +78,7 @@ def refresh_subtotals(
     live = {path.rpartition("/")[2]: path for path in state.data_files()}
     known = set(subtotals.properties().get("files", ()))
     fresh = state.read([path for name, path in live.items() if name not in known], with_file=True)
-    rows = fresh.groupBy(FILE, *groups).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
+    rows = fresh.groupBy(FILE, *groups).agg(*aliased(measures))
     rows = rows.withColumn(FILE, F.substring_index(FILE, "/", -1))
     if unchanged := sorted(known.intersection(live)):
         still_valid = numbered(state.spark, unchanged, "_file_no", FILE)

@@ -1,63 +1,58 @@
 """The streaming jobs run over a dataset folder until its tables are drained."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatekit.quality.rules import REASONS
-from gatekit.sources.datasets import load, load_stream
 from gatekit.sources.scratch import scratch_folder
-from gatekit.streaming.feed import QualityRouting, QuarantineAlerts, StagingUpsert
-from gatekit.streaming.loads import CurrentStatusCounts, LoadDedupe, StatusChanges
-from gatekit.streaming.runs import LoadConfirmation, RunHealth
+from gatekit.streaming import launch
+
+
+def _drained(
+    spark: SparkSession, data_dir: str, set_up: Callable[..., launch.JobAndInput]
+) -> DataFrame:
+    job, stream = set_up(spark, data_dir, scratch_folder(spark, set_up.__name__))
+    return job.drain(stream)
 
 
 def stream_quality_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving rows to the clean or the quarantine folder, and count what each holds."""
-    job = QualityRouting(spark, scratch_folder(spark, "routing"))
-    routed = job.drain(load_stream(spark, data_dir, "order_feed"))
+    routed = _drained(spark, data_dir, launch.quality_routing)
     return routed.groupBy("batch_id", "sink", REASONS).agg(F.count("*").alias("row_count"))
 
 
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current alert of every batch with quarantined rows."""
-    batches = load(spark, data_dir, "feed_batches")
-    job = QuarantineAlerts(spark, scratch_folder(spark, "alerts"), batches)
-    return job.drain(load_stream(spark, data_dir, "order_feed"))
+    return _drained(spark, data_dir, launch.quarantine_alerts)
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table fed continuously, in which a late row never overwrites a newer batch."""
-    batches = load(spark, data_dir, "feed_batches")
-    job = StagingUpsert(spark, scratch_folder(spark, "upsert"), batches)
-    return job.drain(load_stream(spark, data_dir, "order_feed"))
+    return _drained(spark, data_dir, launch.staging_upsert)
 
 
 def stream_load_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse loads, passed on once per run and order."""
-    job = LoadDedupe(spark, scratch_folder(spark, "load-dedupe"))
-    return job.drain(load_stream(spark, data_dir, "warehouse_orders"))
+    return _drained(spark, data_dir, launch.load_dedupe)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status changes found in the warehouse loads as they arrive."""
-    job = StatusChanges(spark, scratch_folder(spark, "status-changes"))
-    return job.drain(load_stream(spark, data_dir, "warehouse_orders"))
+    return _drained(spark, data_dir, launch.status_changes)
 
 
 def stream_current_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of orders per region and current status."""
-    job = CurrentStatusCounts(spark, scratch_folder(spark, "status-counts"))
-    return job.drain(load_stream(spark, data_dir, "warehouse_orders"))
+    return _drained(spark, data_dir, launch.current_status_counts)
 
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run reports of all tables in hourly windows."""
-    job = RunHealth(spark, scratch_folder(spark, "run-health"))
-    return job.drain(load_stream(spark, data_dir, "run_reports"))
+    return _drained(spark, data_dir, launch.run_health)
 
 
 def stream_load_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded rows matched with audit records, flagging those not confirmed within an hour."""
-    job = LoadConfirmation(spark, scratch_folder(spark, "confirmation"))
-    loads = load_stream(spark, data_dir, "warehouse_orders")
-    return job.drain(job.combine(loads, load_stream(spark, data_dir, "run_audit")))
+    return _drained(spark, data_dir, launch.load_confirmation)
