@@ -45,6 +45,7 @@ ODD_DATES = [
     *("0000-01-01", "1970-01-01", "2099-12-31", "2030-12-30", "2030-12-31", "2024-01-15"),
     *("1500-06-01", "1582-10-10"),
 ]
+OTHER_PRICES = ["12.49", "12.6", "13", "15", "125", "1250"]
 ODD_IDS = [None, None, "0", "-7", "007", "7", " 7", "A7", "", "1.0", "9" * 18, "9" * 19]
 START = datetime(2026, 3, 1, tzinfo=UTC)
 ARROW_TYPES = {
@@ -97,14 +98,16 @@ class _Maker:
 
     def order(self, dirt: float, highest_id: int = 150, odd_ids=ODD_IDS) -> dict:
         person = self.random.randrange(60)
+        namesake = person + self.pick([0, 0, 7])
+        placed = START + timedelta(days=self.random.randrange(-3, 20))
         usual = {
             **CLEAN_ORDER,
-            "customer_name": self.pick(["Name {}", " NAME {} "]).format(person + self.pick([0, 0, 7])),
+            "customer_name": self.pick(["Name {}", " NAME {} "]).format(namesake),
             "email": self.pick(["p{}@example.test", " P{}@Example.test"]).format(person),
             "product_name": f"Item {int(self.random.expovariate(0.2))}",
-            "unit_price": self.sometimes(0.2, ["12.49", "12.6", "13", "15", "125", "1250"], "12.50"),
+            "unit_price": self.sometimes(0.2, OTHER_PRICES, "12.50"),
             "total_amount": self.pick(["25.00", "25.00", "25.01", "25.02", "24.99", "24.98"]),
-            "order_date": (START + timedelta(days=self.random.randrange(-3, 20))).date().isoformat(),
+            "order_date": placed.date().isoformat(),
             "order_region": self.pick(["EU", "EU", "NAM", "eu"]),
             "status": self.pick(STATUSES),
         }
@@ -162,7 +165,8 @@ class _Maker:
                 records.append((file_id, 0, self.sometimes(0.1, ["", header + '"'], header)))
             for record_no in range(1, self.pick([1, 6, 30, 30])):
                 values = {HEADERS[name]: value for name, value in self.order(0.01).items()}
-                text = csv_record([values.get(name, self.pick(ODD_TEXTS)) for name in names], quoting)
+                fields = [values.get(name, self.pick(ODD_TEXTS)) for name in names]
+                text = csv_record(fields, quoting)
                 damaged = ["", ",", text + ",", text + '"', '"' + text, '"a"b,' + text, "1,2"]
                 records.append((file_id, record_no, self.sometimes(0.08, damaged, text)))
         self.random.shuffle(records)
@@ -181,7 +185,7 @@ class _Maker:
         versions = []
         for _ in range(700):
             start = self.instant()
-            end = self.pick([None, start, self.instant(), start + timedelta(days=self.pick([1, 3]))])
+            end = self.pick([None, start, self.instant(), start + timedelta(self.pick([1, 3]))])
             versions.append({**tagged(), "valid_from": start, "valid_to": end})
         return {
             "warehouse_orders": self.with_repeats(loads),

@@ -1,14 +1,19 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gatekit.plans.store import Store
 from gatekit.sources.table import Table
 from tests import awkward_data
 
+# Thousands of tiny jobs end sooner if the JVM does not try to optimise them.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +21,12 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -43,6 +51,18 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store without tables."""
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def schema():
+    """The name of a catalog schema that no other test uses."""
+    return f"models_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options until the test ends."""

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gatekit.schema import ORDER_SCHEMA
+from gatekit.schema import HEADERS, ORDER_SCHEMA
 from gatekit.sources.datasets import SCHEMAS
-from tests.awkward_data import CLEAN_ORDER, arrow_table
+from tests.awkward_data import CLEAN_ORDER, arrow_table, csv_record
 
 
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -22,6 +24,11 @@ def order(order_id, **changes) -> dict:
     return {**CLEAN_ORDER, "order_id": None if order_id is None else str(order_id), **changes}
 
 
+def loaded(order_id, day: int, **changes) -> dict:
+    """An order as ``run-<day>`` stored it on that day."""
+    return order(order_id, **{"run_id": f"run-{day}", "loaded_at": at(day), **changes})
+
+
 def frame(spark, rows, columns: str = ORDER_SCHEMA) -> DataFrame:
     """A DataFrame from dictionaries, in which absent columns are null, or from tuples."""
     return spark.createDataFrame(arrow_table(rows, columns))
@@ -33,6 +40,40 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """The values of one column, nulls first and then ascending."""
+    return [value for (value,) in tuples(rows, column)]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, except that any task that computes one of them fails."""
+    return rows.withColumn(rows.columns[-1], F.raise_error("lost task").cast(rows.dtypes[-1][1]))
+
+
+def write_orders_csv(path: Path, orders, headers=HEADERS) -> str:
+    """Write orders as a CSV file, with the given columns under their header names."""
+    records = [headers.values(), *([row[column] for column in headers] for row in orders)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{csv_record(fields)}\n" for fields in records).encode())
+    return str(path)
+
+
+def write_landing(folder: Path, deliveries: dict[int, list[dict]]) -> str:
+    """Write a landing folder in which delivery ``n`` belongs to ``run-n`` and came on day ``n``."""
+    manifest = ["batch_id,run_id,file_name,received_at"]
+    for batch_id, orders in deliveries.items():
+        write_orders_csv(folder / f"batch_id={batch_id}" / "orders.csv", orders)
+        manifest.append(f"{batch_id},run-{batch_id},orders.csv,{at(batch_id, 1).isoformat()}")
+    (folder / "manifest").mkdir(exist_ok=True)
+    (folder / "manifest" / "deliveries.csv").write_text("\n".join(manifest))
+    return str(folder)
+
+
+def dataset_rows(data_dir: str, name: str) -> list[dict]:
+    """A table of a dataset as dictionaries."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a dataset."""
     with duckdb.connect() as connection:
@@ -45,7 +86,7 @@ def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The DataFrame has the columns and rows of the SQL; doubles may differ in their last digits."""
+    """The DataFrame has the columns and rows of the SQL; doubles may differ in the last digits."""
     names, expected = sql_rows(data_dir, sql)
     assert actual.columns == names
     found = tuples(actual)

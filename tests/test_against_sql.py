@@ -1,26 +1,13 @@
 """Every query that has expected SQL returns what DuckDB computes from the same tables."""
 
 from importlib import import_module
-from inspect import getmembers, getmodule, isfunction
 
 import pytest
 
+from gatekit import registry
 from gatekit.settings import MAX_GROUP_ROWS
 from tests.support import assert_matches_sql
 
-PACKAGES = (
-    "ingest",
-    "quality",
-    "loads",
-    "warehouse",
-    "models",
-    "dashboards",
-    "history",
-    "audit",
-    "learning",
-    "streaming",
-    "plans",
-)
 ORDERED_QUERIES = (
     "warehouse_change_log",
     "watermark_missed_changes",
@@ -38,11 +25,10 @@ ORDERED_QUERIES = (
 def stated_queries():
     """Each query with the SQL constant of the same name in its package."""
     found = {}
-    for package in PACKAGES:
+    for package in registry.PACKAGES:
         statements = vars(import_module(f"gatekit.{package}.expected_sql"))
-        queries = import_module(f"gatekit.{package}.queries")
-        for name, query in getmembers(queries, isfunction):
-            if getmodule(query) is queries and name.upper() in statements:
+        for name, query in registry.queries_of(package).items():
+            if name.upper() in statements:
                 found[name] = (query, statements[name.upper()])
     return found
 
