@@ -13,10 +13,11 @@ from gatekit.functions.dates import iso_date
 from gatekit.functions.text import differs
 from gatekit.operators.groups import first_per_key
 from gatekit.operators.joins import lookup
+from gatekit.operators.merge import files_holding
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
-from gatekit.sources.table import Table, rows_per_file
+from gatekit.sources.table import Table
 from gatekit.warehouse.current import keyed_loads
 
 PRICE_COLUMNS = ("status", "unit_price", "total_amount", "discount")
@@ -40,32 +41,44 @@ def _versions_of(staged: DataFrame, taken_at: datetime) -> DataFrame:
     )
 
 
+def _changed(versions: DataFrame, history: DataFrame, watched: Sequence[str]) -> DataFrame:
+    """The versions of the orders that have no open version yet, or one that differs."""
+    state = F.struct(*watched)
+    known = history.where(is_open()).groupBy(KEY)
+    known = known.agg(F.min(state).alias("lowest"), F.max(state).alias("highest"))
+    changed = differs(state, F.col("lowest")) | differs(state, F.col("highest"))
+    return versions.join(known, KEY, "left").where(changed).select(*versions.columns)
+
+
 def take_snapshot(
     history: Table, staged: DataFrame, taken_at: datetime, watched: Sequence[str] = ("status",)
 ) -> None:
     """Close the open versions whose ``watched`` columns changed and open new ones, in one step.
 
     Orders that are absent from ``staged`` stay open, and a second run changes nothing. Closed and
-    open versions are written to separate files, and files without an open version are left alone,
-    so the work follows the number of orders rather than the length of the history.
+    open versions go to separate files, and only files with an open version of a changed order are
+    written again, so the work does not grow with the length of the history.
     """
     comment = f"Order versions by {', '.join(watched)}; last snapshot {taken_at.isoformat()}"
     if not history.exists():
         history.append(_versions_of(staged, taken_at), comment=comment)
         return
 
-    live_files = rows_per_file(history.read(with_file=True).where(is_open()))
-    stored = history.read(live_files)
-    with staged_copy(_versions_of(staged, taken_at), "snapshot") as source:
+    changed = _changed(_versions_of(staged, taken_at), history.read(), watched)
+    with staged_copy(changed, "snapshot") as source:
+        affected, _ = files_holding(history, source.select(KEY), among=is_open())
+        stored = history.read(affected)
         now = source.select(KEY, F.struct(*watched).alias("now"))
         outdated = F.col("now").isNotNull() & differs(F.struct(*watched), F.col("now"))
         compared = lookup(stored.where(is_open()), now, [KEY])
-        closed = compared.where(outdated).withColumn("valid_to", F.lit(taken_at)).drop("now")
+        # Both halves read the same columns, so that Spark shuffles the open versions only once.
+        closing_time = F.coalesce("valid_to", F.lit(taken_at))
+        closed = compared.where(outdated).withColumn("valid_to", closing_time).drop("now")
         still_open = compared.where(~outdated).drop("now")
         opened = source.join(still_open.select(KEY).distinct(), KEY, "left_anti")
         kept = stored.where(~is_open()).unionByName(closed).unionByName(still_open)
         merged = kept.unionByName(opened, allowMissingColumns=True)
-        history.rewrite(live_files, merged, comment=comment)
+        history.rewrite(affected, merged, comment=comment)
 
 
 def history_from_loads(warehouse: DataFrame, watched: Sequence[str] = PRICE_COLUMNS) -> DataFrame:

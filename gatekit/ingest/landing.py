@@ -6,12 +6,16 @@ A source is a landing folder::
     batch_id=1/      the CSV files of that delivery, read in the order of their names
     batch_id=2/
 
-Any other CSV file or folder is taken as a single delivery. It is known by the time it was last
-changed, so loading it again does nothing and a corrected file counts as a new delivery.
+Any other CSV file or folder is taken as a single delivery. It is known by its path and the time it
+was last changed, so loading it again does nothing and a corrected file counts as a new delivery.
+
+Deliveries are machine-written, so their quoting is taken to be sound. Files whose quoting may be
+broken belong in ``plans.strict_files``, which confines the damage to its record.
 """
 
 import csv
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -22,16 +26,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gatekit.functions.csv_text import field_text
 from gatekit.ingest.columns import from_headers, require_names
-from gatekit.ingest.lines import read_records
+from gatekit.ingest.lines import read_listed
 from gatekit.ingest.records import parse_orders
 from gatekit.schema import BATCH_SCHEMA, FEED_SCHEMA, ORDER_COLUMNS
 from gatekit.settings import MAX_WHOLE_FILE_BYTES
 from gatekit.sources import files
-from gatekit.sources.datasets import no_rows, numbered
+from gatekit.sources.datasets import file_list, no_rows, row_uri, with_file_details
 from gatekit.sources.formats import CSV
 
 # Spark counts the rows of a task in this many low bits of its increasing ids.
-_ROW_BITS = 33
+_TASK_ROW_BITS = 33
+# A row id has room for a trillion records in each of eight million files.
+_RECORD_BITS = 40
 
 
 def batch_ids(batches: DataFrame) -> list[int]:
@@ -47,18 +53,20 @@ class Landing:
         self.spark = spark
         self.source = source
         self._has_manifest = files.exists(spark, f"{source}/manifest")
-        self._changed_at = F.lit(files.modified_millis(spark, source)).cast("bigint")
+        self._changed_at = files.modified_millis(spark, source)
+        self._uri = files.uri_of(spark, source)
 
     def batches(self) -> DataFrame:
         """One row per delivery."""
         if self._has_manifest:
             reader = CSV.reader(self.spark).options(mode="FAILFAST", enforceSchema=False)
             return reader.schema(BATCH_SCHEMA).load(f"{self.source}/manifest")
+        run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._uri}#{self._changed_at}")
         return self.spark.range(1, numPartitions=1).select(
-            self._changed_at.alias("batch_id"),
-            F.lit(str(uuid.uuid4())).alias("run_id"),
+            self._batch().alias("batch_id"),
+            F.lit(str(run_id)).alias("run_id"),
             F.lit(self.source).alias("file_name"),
-            F.timestamp_millis(self._changed_at).alias("received_at"),
+            F.timestamp_millis(F.lit(self._changed_at)).alias("received_at"),
         )
 
     def feed(self, batches: DataFrame) -> DataFrame:
@@ -68,35 +76,40 @@ class Landing:
         value may hold line breaks, Spark's CSV reader gives each file to one task. Files too large
         for that are cut into records by many tasks instead.
         """
-        listing = self._listing(batches)
+        listing = files.listing(self.spark, *self._folders(batches))
         uris = sorted(listing.inputFiles())
         by_header = self._by_header(uris)
+        listed = file_list(self.spark, uris).withColumn("batch_id", self._batch())
         too_large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES.get(self.spark))
-        large = {uri for (uri,) in too_large.select(files.file_uri()).collect()}
-
-        parts = [self._read_split(sorted(large))] if large else []
-        for header, group in by_header.items():
-            if small := [uri for uri in group if uri not in large]:
-                parts.append(self._read_whole(small, header))
+        large = {files.path_from_uri(uri) for (uri,) in too_large.select(row_uri()).collect()}
+        small = {uri for uri in uris if files.path_from_uri(uri) not in large}
+
+        parts = [
+            with_file_details(self._read_whole(chosen, header), listed)
+            for header, group in by_header.items()
+            if (chosen := sorted(small.intersection(group)))
+        ]
+        if large:
+            records = read_listed(self.spark, uris, skipped=small)
+            orders = parse_orders(records, decode=field_text)
+            parts.append(orders.join(listed, "file_id").drop("damage", "uri"))
         if not parts:
             return no_rows(self.spark, FEED_SCHEMA)
 
-        places = numbered(self.spark, uris, "file_no", "uri").withColumn("batch_id", self._batch())
-        row_id = F.shiftleft("file_no", _ROW_BITS) + F.col("position")
-        rows = reduce(DataFrame.unionByName, parts).join(places, "uri")
+        row_id = F.shiftleft("file_id", _RECORD_BITS) + F.col("record_no")
+        rows = reduce(DataFrame.unionByName, parts)
         return rows.select(row_id.alias("row_id"), "batch_id", *ORDER_COLUMNS)
 
-    def _listing(self, batches: DataFrame) -> DataFrame:
-        folders = [self.source]
-        if self._has_manifest:
-            folders = [f"{self.source}/batch_id={batch_id}" for batch_id in batch_ids(batches)]
-        for folder in folders:
-            files.require(self.spark, folder)
-        return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    def _folders(self, batches: DataFrame) -> list[str]:
+        if not self._has_manifest:
+            return [self.source]
+        return [f"{self.source}/batch_id={batch_id}" for batch_id in batch_ids(batches)]
 
     def _batch(self) -> Column:
         if not self._has_manifest:
-            return self._changed_at
+            # Ids rise with time; the last six digits tell apart files changed at the same time.
+            path_digits = zlib.crc32(self._uri.encode()) % 10**6
+            return F.lit(self._changed_at * 10**6 + path_digits).cast("bigint")
         return F.regexp_extract("uri", r".*/batch_id=(-?\d+)/", 1).cast("bigint")
 
     def _by_header(self, uris: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
@@ -113,14 +126,6 @@ class Landing:
     def _read_whole(self, uris: Sequence[str], header: Sequence[str]) -> DataFrame:
         as_text = StructType([StructField(name, StringType()) for name in header])
         reader = CSV.reader(self.spark).option("enforceSchema", False).schema(as_text)
-        position = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+        position = F.monotonically_increasing_id().bitwiseAND(2**_TASK_ROW_BITS - 1)
         rows = reader.load([files.path_from_uri(uri) for uri in uris])
-        return from_headers(rows, files.file_uri().alias("uri"), position.alias("position"))
-
-    def _read_split(self, uris: Sequence[str]) -> DataFrame:
-        records = read_records(self.spark, [files.path_from_uri(uri) for uri in uris])
-        return (
-            parse_orders(records, decode=field_text)
-            .join(numbered(self.spark, uris, "file_id", "uri"), "file_id")
-            .select("uri", F.col("record_no").alias("position"), *ORDER_COLUMNS)
-        )
+        return from_headers(rows, row_uri(), position.alias("record_no"))

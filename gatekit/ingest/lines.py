@@ -5,7 +5,7 @@ it. Spark's CSV reader therefore gives each such file to one task. Here every li
 on its own, and running totals over the file then tell which lines lie inside a quoted field.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from gatekit.operators.joins import lookup
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import RECORD_SCHEMA
 from gatekit.sources import files
-from gatekit.sources.datasets import no_rows, numbered
+from gatekit.sources.datasets import file_list, no_rows, row_uri, with_file_details
 from gatekit.sources.scratch import materialize
 
 
@@ -28,21 +28,27 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     records. A quote that is never closed damages its own line and no other.
     """
     uris = [files.uri_of(spark, path) for path in paths]
-    present = sorted({files.qualified(spark, path) for path in paths if files.exists(spark, path)})
-    if not present:
+    absent = {uri for uri, path in zip(uris, paths) if not files.exists(spark, path)}
+    return read_listed(spark, uris, skipped=absent)
+
+
+def read_listed(spark: SparkSession, uris: Sequence[str], skipped: Iterable[str] = ()) -> DataFrame:
+    """Like :func:`read_records`, for the URIs of a listing; ``skipped`` ones are not opened."""
+    paths = sorted(map(files.path_from_uri, set(uris).difference(skipped)))
+    if not paths:
         return no_rows(spark, RECORD_SCHEMA)
-    lines = spark.read.text(present, lineSep="\n").select(
-        files.file_uri().alias("uri"),
+    lines = spark.read.text(paths, lineSep="\n").select(
+        row_uri(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    return _records_of(lines.join(numbered(spark, uris, "file_id", "uri"), "uri").drop("uri"))
+    return _records_of(with_file_details(lines, file_list(spark, uris)))
 
 
 def read_folder(spark: SparkSession, source: str) -> DataFrame:
     """The records of a file, or of a folder's files in name order. A missing source fails."""
-    return read_records(spark, files.files_under(spark, source))
+    return read_listed(spark, sorted(files.listing(spark, source).inputFiles()))
 
 
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -96,15 +102,23 @@ def _records_of(lines: DataFrame) -> DataFrame:
             "line",
             line_no.alias("line_no"),
             F.when(continues, F.col("last_start")).otherwise(line_no).alias("record_no"),
+            (continues | opens).alias("is_part"),
             (continues & F.col("closes")).alias("completes"),
         )
     )
-    placed = materialize(placed, "placed-lines")
+    return _joined_up(materialize(placed, "placed-lines"))
 
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    """Join the parts of each completed record; all other lines are records as they stand."""
     record = ["file_id", "record_no"]
-    multi_line = placed.where("completes").select(*record)
-    single = lookup(placed, multi_line, record, "left_anti").select("file_id", "line_no", "line")
+    parts, completed = lines.where("is_part"), lines.where("completes").select(*record)
+    single = lines.where(~F.col("is_part")).union(lookup(parts, completed, record, "left_anti"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = lookup(placed, multi_line, record, "left_semi").groupBy(*record)
-    records = joined.agg(F.array_join(in_order, "\n").alias("text")).union(single)
-    return records.select(*record, _without_line_end(F.col("text")).alias("record_text"))
+    return (
+        lookup(parts, completed, record, "left_semi")
+        .groupBy(*record)
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .union(single.select("file_id", "line_no", "line"))
+        .select(*record, _without_line_end(F.col("text")).alias("record_text"))
+    )

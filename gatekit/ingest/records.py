@@ -17,6 +17,7 @@ from gatekit.functions.text import labels_where, matches
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import aliased, with_computed
 from gatekit.schema import HEADERS, REQUIRED_HEADERS
+from gatekit.sources.scratch import materialize
 
 # The types that a column is tried as, narrowest first, each with the types of value it can hold.
 HOLDS = {
@@ -73,7 +74,7 @@ def parse_orders(
     ``file_headers`` restricts the read to some files; by default all with a header are read.
     """
     if file_headers is None:
-        file_headers = headers(records)
+        file_headers = materialize(headers(records), "headers")
     raw = split_records(records, file_headers, HEADERS.values()).select(
         "file_id",
         "record_no",

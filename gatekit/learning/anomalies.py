@@ -30,10 +30,9 @@ QUARTILE_SPAN = 1.349
 
 def _with_aspects(orders: DataFrame) -> DataFrame:
     """Replace the raw texts by numbers; the total is measured against what the others imply."""
-    quantity, price, total, discount = (
-        lenient_number(F.col(name))
-        for name in ("quantity", "unit_price", "total_amount", "discount")
-    )
+    amounts = ("quantity", "unit_price", "total_amount", "discount")
+    numbers = {name: lenient_number(F.col(name)) for name in amounts}
+    quantity, price, total, discount = map(F.col, amounts)
     aspects = {
         "unit_price": F.log(price),
         "quantity": F.log(quantity),
@@ -42,7 +41,7 @@ def _with_aspects(orders: DataFrame) -> DataFrame:
         "total_amount": F.log1p(total) - F.log1p(quantity * price * (1 - discount / 100)),
     }
     finite = {name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in aspects}
-    return orders.withColumns(aspects).withColumns(finite)
+    return orders.withColumns(numbers).withColumns(aspects).withColumns(finite)
 
 
 def learn_norms(orders: DataFrame) -> DataFrame:
@@ -87,6 +86,7 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
     aspects = _with_aspects(feed.where(~breaks_any(feed))).select(
         "row_id", "batch_id", KEY, "product_name", *LEAST_SPREAD
     )
+    # In one stage with the rules, the scoring would make a method too long for the JVM to compile.
     scores = (
         lookup(materialize(aspects, "aspects"), products, ["product_name"])
         .withColumn("norms", F.coalesce("norms", overall))
@@ -99,7 +99,7 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
             F.greatest(*map(labelled, LEAST_SPREAD))["name"].alias("oddest_column"),
         )
     )
-    by_score = scores.withColumn("normality", -F.col("anomaly_score"))
+    by_score = materialize(scores, "scores").withColumn("normality", -F.col("anomaly_score"))
     return (
         Timeline.of(by_score, ["batch_id"], ["normality", "row_id"])
         .with_earlier(odder_rows=(F.sum, F.lit(1)))

@@ -87,7 +87,7 @@ def suggest_tests(orders: DataFrame) -> DataFrame:
 def try_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
     """The tests with the number and share of ``rows`` that each would reject."""
     tests = materialize(tests, "suggested-tests")
-    outcomes = run_column_tests(tests, rows, kinds=SUGGESTED_KINDS)
+    outcomes = run_column_tests(tests, rows, kinds=SUGGESTED_KINDS, once_per_value=True)
     return tests.join(outcomes, "test_id").select(
         *tests.columns,
         F.col("failures").alias("rejected_rows"),

@@ -13,6 +13,8 @@ MIN_TRAINING_DAYS = 28
 TREND_TOLERANCE = 3.0
 # The trend is followed for at most this many days past a table's last observed day.
 TREND_HORIZON = 28
+# A forecast is at most this many times the table's largest day so far.
+MAX_GROWTH = 2.0
 
 
 def daily_volumes(audit: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def _fit(history: DataFrame) -> DataFrame:
         .agg(
             F.array(
                 *(F.median(F.when(F.col("weekday") == index, detrended)) for index in range(7))
-            ).alias("levels")
+            ).alias("levels"),
+            F.max("volume").alias("peak"),
         )
     )
 
@@ -63,7 +66,8 @@ def forecast_volumes(audit: DataFrame, first_day: date, days: int = 14) -> DataF
     day = F.col("day")
     level = F.coalesce(F.col("levels")[F.weekday(day)], "overall")
     ahead = F.least(F.datediff(day, "last_day"), F.lit(TREND_HORIZON))
-    expected = F.greatest(F.expm1(level + F.col("growth") * ahead), F.lit(0.0))
+    on_trend = F.expm1(level + F.col("growth") * ahead)
+    expected = F.greatest(F.least(on_trend, F.col("peak") * MAX_GROWTH), F.lit(0.0))
     return (
         _fit(volumes.where(day < F.lit(first_day)))
         .withColumn("day", each_day(F.lit(first_day), F.lit(first_day + timedelta(days - 1))))

@@ -55,21 +55,31 @@ def compact_retries(warehouse: Table) -> DataFrame:
     load = [KEY, "run_id", "load_date"]
     # The window sees one row per day of a run and order, however many copies there are.
     first_day = F.min("load_date").over(Window.partitionBy(KEY, "run_id"))
-    copies = warehouse.read_or_empty(WAREHOUSE_SCHEMA).groupBy(*load).count()
-    plan = materialize(
-        copies.withColumn("keep", (F.col("load_date") == first_day).cast("bigint")), "retries"
+    before = warehouse.read_or_empty(WAREHOUSE_SCHEMA)
+    retried = materialize(
+        before.groupBy(*load)
+        .count()
+        .withColumn("keeps_one", F.col("load_date") == first_day)
+        .withColumn("lost", F.col("count") - F.col("keeps_one").cast("int"))
+        .where(F.col("lost") > 0),
+        "retries",
     )
-    loses_rows = F.col("count") > F.col("keep")
 
-    days = plan.where(loses_rows).select("load_date").distinct()
-    if affected := files_holding(warehouse, materialize(days, "retry-days")):
-        once_a_day = first_per_key(warehouse.read(affected), load, ["loaded_at"])
-        on_later_day = plan.where(F.col("keep") == 0).select(*load)
-        kept = lookup(once_a_day, on_later_day, load, "left_anti", null_matches=True)
+    affected, _ = files_holding(warehouse, retried.select("load_date").distinct())
+    if affected:
+        stored = warehouse.read(affected)
+        single = lookup(stored, retried, load, "left_anti", null_matches=True)
+        repeated = lookup(stored, retried.where("keeps_one"), load, "left_semi", null_matches=True)
+        kept = single.unionByName(first_per_key(repeated, load, ["loaded_at"]))
         warehouse.rewrite(affected, _gathered_by_day(kept))
 
-    return plan.groupBy("load_date").agg(
-        F.sum("count").alias("rows_before"),
-        F.sum("keep").alias("rows_after"),
-        F.count_distinct(F.when(loses_rows, F.col("run_id"))).alias("runs_affected"),
+    losses = retried.groupBy("load_date").agg(
+        F.sum("lost").alias("lost"), F.count_distinct("run_id").alias("runs_affected")
+    )
+    days = before.groupBy("load_date").count().join(losses, "load_date", "left").fillna(0)
+    return days.select(
+        "load_date",
+        F.col("count").alias("rows_before"),
+        (F.col("count") - F.col("lost")).alias("rows_after"),
+        "runs_affected",
     )

@@ -57,7 +57,7 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
         if end is not None:
             stretch &= F.col("file_id") < end
         names = [arrival.column_name for arrival in arrivals if arrival.first_file_id <= start]
-        table.append(_wide_rows(records, layouts.where(stretch), names))
+        table.append(_wide_rows(records.where(stretch), layouts.where(stretch), names))
 
     stored = {stored_name(arrival.column_name): arrival.column_name for arrival in arrivals}
     header_of = F.map_from_arrays(F.lit(list(stored)), F.lit(list(stored.values())))

@@ -13,6 +13,7 @@ from gatekit.functions.dates import utc_text
 from gatekit.functions.numbers import sum_or_zero
 from gatekit.functions.text import named
 from gatekit.ingest.lines import read_folder
+from gatekit.operators.reshape import with_computed
 
 
 def record_text(rows: DataFrame, quote_all: bool = False) -> Column:
@@ -32,17 +33,12 @@ def write_bulk_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> Non
 
 def read_bulk_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """The rows of an export without ``quote_all``. A record that does not fit fails the read."""
-    fields = raw_fields(F.col("record_text"))
-    misfit = F.raise_error(F.concat(F.lit(f"Expected {len(schema)} fields in "), "record_text"))
-    records = read_folder(spark, source).select(
-        F.when(F.size(fields) == len(schema), fields).otherwise(misfit).alias("fields")
-    )
-    return records.select(
-        *(
-            bulk_value(F.col("fields")[index]).cast(column.dataType).alias(column.name)
-            for index, column in enumerate(schema)
-        )
-    )
+    decoded = F.transform(raw_fields(F.col("record_text")), bulk_value)
+    records = with_computed(read_folder(spark, source), "values", decoded)
+    misfit = F.concat(F.lit(f"Expected {len(schema)} fields in "), "record_text")
+    fitting = records.where(F.assert_true(F.size("values") == len(schema), misfit).isNull())
+    typed = (F.get("values", index).cast(column.dataType) for index, column in enumerate(schema))
+    return fitting.select(*typed).toDF(*schema.names)
 
 
 def check_export(rows: DataFrame, folder: str, *groups: str) -> DataFrame:

@@ -38,7 +38,7 @@ def roll_back(staging: Table, warehouse: DataFrame, failed_runs: DataFrame) -> D
     An order that would vanish gets back its latest warehouse row from any other run, in the same
     visible step. Returns those restored rows.
     """
-    failed_runs = failed_runs.select("run_id")
+    failed_runs = materialize(failed_runs.select("run_id"), "failed-runs")
     marked = lookup(staging.read(), failed_runs.withColumn("failed", F.lit(True)), ["run_id"])
     orphans = (
         marked.groupBy(KEY)

@@ -43,16 +43,16 @@ def upsert(table: Table, batch: DataFrame | None, append_only: bool = False) ->
             table.append(batch)
         return 0
     with staged_copy(batch, "incoming") as incoming:
-        return 0 if incoming.isEmpty() else _merge(table, incoming, incoming)
+        return 0 if incoming.isEmpty() else _merge(table, incoming.select(KEY).distinct(), incoming)
 
 
-def _merge(table: Table, delivered: DataFrame, rows: DataFrame) -> int:
-    """Put ``rows`` in the place of the stored rows of all ``delivered`` orders."""
+def _merge(table: Table, ids: DataFrame, rows: DataFrame) -> int:
+    """Put ``rows`` in the place of the stored rows of their distinct ``ids``."""
     if not table.exists():
         table.append(rows)
         return 0
-    with staged_copy(delivered.select(KEY).distinct(), "ids") as ids:
-        replaced = replace_keys(table, ids, rows)
+    with staged_copy(ids, "ids") as staged_ids:
+        replaced = replace_keys(table, staged_ids, rows)
     log.info("Replaced %d rows in %s", replaced, table.root)
     return replaced
 
@@ -75,8 +75,9 @@ def upsert_batches(table: Table, accepted: DataFrame) -> int:
     if not batches:
         log.info("Nothing to load into %s", table.root)
         return 0
-    rows = accepted.drop("batch_id") if batches == 1 else net_effect(accepted)
-    return _merge(table, accepted, rows)
+    if batches == 1:
+        return _merge(table, accepted.select(KEY), accepted.drop("batch_id"))
+    return _merge(table, accepted.select(KEY).distinct(), net_effect(accepted))
 
 
 def batches_so_far(last: int = Window.currentRow) -> WindowSpec:

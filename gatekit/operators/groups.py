@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatekit.operators.joins import lookup
-from gatekit.operators.reshape import aliased
+from gatekit.operators.reshape import aliased, cells
 
 Order = Sequence[str | Column]
 
@@ -77,6 +77,5 @@ def count_distinct_up_to(rows: DataFrame, column: str, limit: int) -> int:
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``row_count`` per group, ``column_name`` and text ``value``, in one pass."""
-    texts = rows.select(*keys, *(rows[column].cast("string") for column in columns))
-    cells = texts.unpivot(list(keys), list(columns), "column_name", "value")
-    return cells.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("row_count"))
+    values = cells(rows, keys, columns).groupBy(*keys, "column_name", "value")
+    return values.agg(F.count("*").alias("row_count"))

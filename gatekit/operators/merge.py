@@ -1,22 +1,49 @@
 """Keyed changes to stored tables. Only the files that hold an affected key are written again."""
 
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatekit.operators.groups import Order, first_per_key, last_per_key
 from gatekit.operators.joins import lookup
+from gatekit.sources.files import path_from_uri, row_spelling
 from gatekit.sources.scratch import staged_copy
-from gatekit.sources.table import FILE, Table, rows_per_file
+from gatekit.sources.table import FILE, Table
 
 
-def files_holding(table: Table, keys: DataFrame, null_matches: bool = False) -> dict[str, int]:
-    """The table's files with a row that matches one of the distinct ``keys``, and how many do."""
+def files_holding(
+    table: Table, keys: DataFrame, null_matches: bool = False, among: Column | None = None
+) -> tuple[set[str], int]:
+    """The table's files with a row that matches one of the distinct ``keys``, and how many rows do.
+
+    ``among`` limits the search to some rows. A file's path is many times longer than a key, so
+    only its checksum goes through the join. Two files with the same checksum are both named, which
+    costs a rewrite but changes no row.
+    """
     if not table.exists():
-        return {}
-    stored = table.read(with_file=True).select(FILE, *keys.columns)
-    return rows_per_file(lookup(stored, keys, keys.columns, "left_semi", null_matches))
+        return set(), 0
+    stored, paths = table.read(with_file=True), defaultdict(set)
+    for uri in stored.inputFiles():
+        paths[zlib.crc32(row_spelling(uri).encode())].add(path_from_uri(uri))
+    nearby = stored.where(_within_range_of(keys, null_matches))
+    if among is not None:
+        nearby = nearby.where(among)
+    tagged = nearby.select(F.crc32(FILE).alias(FILE), *keys.columns)
+    matching = lookup(tagged, keys, keys.columns, "left_semi", null_matches)
+    counts = dict(matching.groupBy(FILE).count().collect())
+    return set().union(*map(paths.pop, counts)), sum(counts.values())
+
+
+def _within_range_of(keys: DataFrame, null_matches: bool) -> Column:
+    """A filter on the first key column by which the scan skips partitions and row groups."""
+    key = F.col(keys.columns[0])
+    (bounds,) = keys.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
+    inside = key.between(bounds["low"], bounds["high"])
+    return inside | key.isNull() if null_matches else inside
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **properties: Any) -> int:
@@ -24,12 +51,12 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **properties: A
 
     Null matches nothing. Creates a missing table. Returns the number of rows removed.
     """
-    affected = files_holding(table, keys)
+    affected, removed = files_holding(table, keys)
     if affected:
         kept = lookup(table.read(affected), keys, keys.columns, "left_anti")
         rows = kept.unionByName(rows, allowMissingColumns=True)
     table.rewrite(affected, rows, **properties)
-    return sum(affected.values())
+    return removed
 
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
@@ -57,6 +84,7 @@ def _keep(
         table.append(best(rows))
         return
     with staged_copy(best(rows), "increment") as incoming:
-        affected = files_holding(table, incoming.select(*keys), null_matches=True)
-        merged = best(table.read(affected).unionByName(incoming)) if affected else incoming
-        table.rewrite(affected, merged)
+        affected, _ = files_holding(table, incoming.select(*keys), null_matches=True)
+        # Files that each hold a range of keys keep old orders out of later rewrites.
+        candidates = table.read(affected).unionByName(incoming).repartitionByRange(*keys)
+        table.rewrite(affected, best(candidates) if affected else incoming)

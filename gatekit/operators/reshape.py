@@ -22,6 +22,12 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per row and ``column_name``, with the row's ``keys`` and its ``value`` as text."""
+    texts = rows.select(*keys, *(rows[column].cast("string") for column in columns))
+    return texts.unpivot(list(keys), list(columns), "column_name", "value")
+
+
 def measure_columns(
     rows: DataFrame,
     groups: Sequence[str],

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,27 +30,27 @@ class Store:
         layouts = {"warehouse": warehouse_table, "quarantine": quarantine_table}
         return layouts.get(name, Table)(self.spark, f"{self.root}/{name}")
 
-    @property
+    @cached_property
     def staging(self) -> Table:
         """The latest delivered row of each order."""
         return self.table("staging")
 
-    @property
+    @cached_property
     def warehouse(self) -> Table:
         """Every loaded row, by load day."""
         return self.table("warehouse")
 
-    @property
+    @cached_property
     def quarantine(self) -> Table:
         """The rows that were set aside, as CSV by batch."""
         return self.table("quarantine")
 
-    @property
+    @cached_property
     def audit(self) -> Table:
         """One record per run."""
         return self.table("audit")
 
-    @property
+    @cached_property
     def journal(self) -> Table:
         """How far each attempt at each delivery got."""
         return self.table("journal")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import is_not_positive, signed_number
+from gatekit.operators.groups import value_counts
+from gatekit.operators.reshape import cells
 from gatekit.schema import ORDER_COLUMNS
 
 UNIQUE = "unique"
@@ -36,10 +38,12 @@ def run_column_tests(
     rows: DataFrame,
     columns: Sequence[str] = ORDER_COLUMNS,
     kinds: Mapping[str, Callable[[Column], Column]] = VALUE_TESTS,
+    once_per_value: bool = False,
 ) -> DataFrame:
     """The ``outcome`` and the number of failing rows of every test, from one pass over ``rows``.
 
     Failures are counted where the rows are read; values are shuffled only for ``unique`` tests.
+    ``once_per_value`` shuffles them all and tests each distinct one, which pays for costly tests.
     A test of an unknown kind or column is an ``error`` and does not affect the others.
     """
     kind, value = F.col("test_kind"), F.col("value")
@@ -47,16 +51,18 @@ def run_column_tests(
     for name, fails in kinds.items():
         suspect = suspect.when(kind == name, fails(value))
 
-    texts = rows.select(*(rows[column].cast("string") for column in columns))
+    if once_per_value:
+        values = value_counts(rows, [], columns)
+    else:
+        values = cells(rows, [], columns).withColumn("row_count", F.lit(1))
     failures = (
-        texts.unpivot([], list(columns), "column_name", "value")
-        .join(tests, "column_name")
+        values.join(tests, "column_name")
         .where(suspect)
         .groupBy("test_id", F.when(kind == UNIQUE, value).alias("value"))
-        .count()
-        .where(value.isNull() | (F.col("count") > 1))
+        .agg(F.sum("row_count").alias("row_count"))
+        .where(value.isNull() | (F.col("row_count") > 1))
         .groupBy("test_id")
-        .agg(F.sum("count").alias("failures"))
+        .agg(F.sum("row_count").alias("failures"))
     )
     runnable = kind.isin(UNIQUE, *kinds) & F.col("column_name").isin(*columns)
     count = F.when(runnable, F.coalesce("failures", F.lit(0)))

@@ -12,15 +12,7 @@ from gatekit.functions.numbers import percent_of
 from gatekit.ingest.feed import dedupe, dedupe_counting
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import aliased
-from gatekit.quality.rules import (
-    ORDER_RULES,
-    REASONS,
-    Rule,
-    applicable,
-    breaks_any,
-    is_clean,
-    with_reasons,
-)
+from gatekit.quality.rules import ORDER_RULES, REASONS, Rule, applicable, is_clean, with_reasons
 from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize
@@ -80,9 +72,9 @@ def check_invalid(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataF
     """The rows of :func:`check_feed` that break a rule. Of clean rows, only the key is shuffled."""
     identity = ("row_id", "batch_id", KEY)
     details = F.struct(*(column for column in feed.columns if column not in identity))
-    slim = feed.select(*identity, F.when(breaks_any(feed, rules), details).alias("details"))
-    invalid = dedupe(slim).where(F.col("details").isNotNull())
-    return with_reasons(invalid.select(*identity, "details.*"), rules)
+    checked = with_reasons(feed, rules)
+    slim = checked.select(*identity, F.when(~is_clean(), details).alias("details"), REASONS)
+    return dedupe(slim).where(~is_clean()).select(*identity, "details.*", REASONS)
 
 
 def score_batches(

@@ -7,20 +7,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Recommended settings. No result depends on them.
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which a long list of rules would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(app_name: str = "gatekit") -> SparkSession:
     """The session of the command line; master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", ON_DISK_STATE)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_OPTIONS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,3 +48,20 @@ def numbered(spark: SparkSession, texts: Sequence[str], number: str, text: str)
     """A list, such as one of file names, as a DataFrame whose rows are numbered from 1."""
     numbers = pa.array(range(1, len(texts) + 1), pa.int64())
     return spark.createDataFrame(pa.table({number: numbers, text: pa.array(texts, pa.string())}))
+
+
+def file_list(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Files with their place in the list as ``file_id``, and their ``uri`` as rows report it."""
+    return numbered(spark, [files.row_spelling(uri) for uri in uris], "file_id", "uri")
+
+
+def row_uri() -> Column:
+    """The ``uri`` of the file that a row is read from."""
+    return F.col("_metadata.file_path").alias("uri")
+
+
+def with_file_details(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Replace :func:`row_uri` by the columns of a :func:`file_list`; an unlisted file fails."""
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
+    joined = rows.join(listed, "uri", "left")
+    return joined.withColumn("file_id", F.coalesce("file_id", unlisted)).drop("uri")

@@ -4,8 +4,7 @@ import uuid
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -20,16 +19,15 @@ def path_from_uri(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
-def file_uri() -> Column:
-    """The URI of the file that a row was read from, spelled as ``DataFrame.inputFiles`` does."""
-    return F.regexp_replace("_metadata.file_path", r"\A([^:/]+):/(?!/)", "$1:///")
+def row_spelling(uri: str) -> str:
+    """A URI as a row's metadata gives it: ``file:/a`` where a listing has ``file:///a``."""
+    return uri.replace(":///", ":/", 1)
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, in the spelling of :func:`file_uri`."""
+    """``path`` as an absolute URI."""
     file_system, location = resolve(spark, path)
-    parts = urlsplit(file_system.makeQualified(location).toUri().toString())
-    return f"{parts.scheme}://{parts.netloc}{parts.path}"
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -49,11 +47,11 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No source at {path}")
 
 
-def files_under(spark: SparkSession, path: str) -> list[str]:
-    """The data files at or below an existing path, in name order."""
-    require(spark, path)
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return sorted(map(path_from_uri, listing.inputFiles()))
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The data files at or below existing paths, one row each with its ``length``."""
+    for path in paths:
+        require(spark, path)
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:

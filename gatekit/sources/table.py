@@ -59,6 +59,7 @@ class Table:
         self.root = files.qualified(spark, root)
         self._unwritten = _Version(partition_by=partition_by, cluster_by=cluster_by)
         self._format = file_format
+        self._listed: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether the table was written, and not dropped since."""
@@ -74,14 +75,14 @@ class Table:
 
     def data_files(self) -> set[str]:
         """The table's data files."""
-        return set(map(files.path_from_uri, self.read().inputFiles())) if self.exists() else set()
+        return _files_of(self.read()) if self.exists() else set()
 
     def unused_files(self) -> list[str]:
         """The files of earlier versions and stopped writes, which only running jobs may need."""
         folder = f"{self.root}/data"
         if not files.exists(self.spark, folder):
             return []
-        return sorted(set(files.files_under(self.spark, folder)) - self.data_files())
+        return sorted(_files_of(files.listing(self.spark, folder)) - self.data_files())
 
     def read(self, only_files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
         """The stored rows, or those of some files; ``with_file`` adds each row's file as a URI."""
@@ -92,10 +93,7 @@ class Table:
         paths = self._absolute(version.paths) if only_files is None else sorted(only_files)
         if not paths:
             return no_rows(self.spark, schema.add(FILE, "string") if with_file else schema)
-        reader = self._format.reader(self.spark).schema(schema)
-        if version.partition_by:
-            reader = reader.option("basePath", f"{self.root}/data")
-        rows = reader.load(paths)
+        rows = self._whole(version) if only_files is None else self._scan(version, paths)
         if with_file:
             rows = rows.withColumn(FILE, rows.metadataColumn("_metadata")["file_path"])
         return rows.drop("_write") if version.partition_by else rows
@@ -122,8 +120,7 @@ class Table:
 
     def adopt(self, scan: DataFrame) -> Table:
         """Start the table from the unpartitioned files behind ``scan`` without copying them."""
-        paths = sorted(map(files.path_from_uri, scan.inputFiles()))
-        self._publish(_Version(), paths, scan.schema, {})
+        self._publish(_Version(), sorted(_files_of(scan)), scan.schema, {})
         return self
 
     def drop(self) -> None:
@@ -137,6 +134,20 @@ class Table:
             return self._unwritten
         return _Version(**json.loads(files.read_text(self.spark, path)))
 
+    def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
+        reader = self._format.reader(self.spark).schema(StructType.fromJson(version.schema))
+        if version.partition_by:
+            reader = reader.option("basePath", f"{self.root}/data")
+        return reader.load(paths)
+
+    def _whole(self, version: _Version) -> DataFrame:
+        """All rows of a version, whose files are listed only once."""
+        rows = self._listed.get(version.number)
+        if rows is None:
+            rows = self._scan(version, self._absolute(version.paths))
+            self._listed = {version.number: rows}
+        return rows
+
     def _absolute(self, paths: Sequence[str]) -> list[str]:
         return [path if "://" in path else f"{self.root}/{path}" for path in paths]
 
@@ -176,6 +187,10 @@ class Table:
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
 
 
+def _files_of(scan: DataFrame) -> set[str]:
+    return set(map(files.path_from_uri, scan.inputFiles()))
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:
@@ -187,12 +202,6 @@ def _widened(stored: StructType, incoming: StructType) -> StructType:
     return StructType([*stored, *(column for column in incoming if column.name not in types)])
 
 
-def rows_per_file(rows: DataFrame) -> dict[str, int]:
-    """Which files some rows of ``Table.read(with_file=True)`` lie in, and how many in each."""
-    counts = rows.groupBy(FILE).count().collect()
-    return {files.path_from_uri(uri): count for uri, count in counts}
-
-
 def scratch_table(spark: SparkSession, label: str) -> Table:
     """A new table in shared scratch space."""
     return Table(spark, scratch_folder(spark, label))

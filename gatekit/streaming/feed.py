@@ -45,11 +45,12 @@ class QuarantineAlerts(MergingJob):
         super().__init__(spark, folder)
         self.batches = batches
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(KEY, "batch_id", "row_id", breaks_any(stream).alias("invalid"))
+
     def apply(self, increment: DataFrame, epoch: int) -> None:
         survivors = self.table("survivors")
-        invalid = breaks_any(increment).alias("invalid")
-        verdicts = increment.select(KEY, "batch_id", "row_id", invalid)
-        keep_first(survivors, verdicts, [KEY, "batch_id"], ["row_id"])
+        keep_first(survivors, increment, [KEY, "batch_id"], ["row_id"])
         subtotals = refresh_subtotals(
             survivors,
             self.table("subtotals"),
@@ -74,9 +75,11 @@ class StagingUpsert(MergingJob):
         super().__init__(spark, folder)
         self.batches = batches
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col(KEY).isNotNull() & ~breaks_any(stream))
+
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        clean = increment.where(F.col(KEY).isNotNull() & ~breaks_any(increment))
-        rows = lookup(clean, self.batches, ["batch_id"], "inner").select(
+        rows = lookup(increment, self.batches, ["batch_id"], "inner").select(
             "row_id", "batch_id", *ORDER_COLUMNS, "run_id", F.col("received_at").alias("loaded_at")
         )
         keep_first(self.table("staging"), rows, [KEY], [F.desc("batch_id"), "row_id"])

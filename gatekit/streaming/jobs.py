@@ -50,12 +50,16 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that merges each increment into stored tables."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run in the stream itself. Only here do they narrow the scan."""
+        return stream
+
     @abstractmethod
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        """Handle one increment. After a stop Spark hands over the last one again."""
+        """Handle one prepared increment. After a stop Spark hands over the last one again."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        return self.prepare(stream).writeStream.foreachBatch(self.apply)
 
     def table(self, name: str) -> Table:
         """One of the job's tables."""

@@ -27,14 +27,16 @@ class LoadDedupe(MergingJob):
         "run_id string, order_id string, status string, total_amount string, loaded_at timestamp"
     )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the time of the increment, and stays the same when that is replayed.
         pairs = stream.withColumn("seen_at", F.current_timestamp()).groupBy(KEY, "run_id")
-        seen = pairs.agg(
+        return pairs.agg(
             F.min(F.struct("loaded_at", "status", "total_amount")).alias("load"),
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
         )
-        return super().writer(seen).outputMode("update")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(stream).outputMode("update")
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
         passed = self.table("passed")
@@ -56,9 +58,12 @@ class CurrentStatusCounts(MergingJob):
 
     SCHEMA = "order_region string, status string, order_count bigint, amount double"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return keyed_loads(stream, ["order_region", "status", "total_amount"])
+
     def apply(self, increment: DataFrame, epoch: int) -> None:
         group, current = ["order_region", "status"], self.table("current")
-        keep_last(current, keyed_loads(increment, [*group, "total_amount"]), [KEY], LOAD_ORDER)
+        keep_last(current, increment, [KEY], LOAD_ORDER)
         subtotals = refresh_subtotals(
             current,
             self.table("subtotals"),
@@ -108,11 +113,14 @@ class StatusChanges(MergingJob):
         "to_status string, hours_in_previous double"
     )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return keyed_loads(stream, ["status"])
+
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        loads, arrived = self.table("loads"), keyed_loads(increment, ["status"])
+        loads = self.table("loads")
         if not has_seen(loads, epoch):
-            loads.append(arrived, epoch=epoch)
-        with staged_copy(arrived.select(KEY).distinct(), "touched") as touched:
+            loads.append(increment, epoch=epoch)
+        with staged_copy(increment.select(KEY).distinct(), "touched") as touched:
             changes = status_changes(lookup(loads.read(), touched, [KEY], "left_semi"))
             replace_keys(self.table("changes"), touched, changes)
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from gatekit.functions.dates import hours_between, utc_hour
 from gatekit.functions.numbers import sum_or_zero
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import keep_first
+from gatekit.operators.merge import files_holding, keep_first
 from gatekit.schema import KEY
-from gatekit.sources.table import rows_per_file
 from gatekit.streaming.jobs import MergingJob, has_seen, refresh_subtotals
 
 
@@ -73,10 +72,9 @@ class LoadConfirmation(MergingJob):
         if has_seen(verdicts, epoch):
             return
 
-        rows, reopened = increment.where(~F.col("is_record")).select(*self.ROW), {}
-        if verdicts.exists():
-            waiting = verdicts.read(with_file=True).where("waiting")
-            reopened = rows_per_file(lookup(waiting, new_records, ["run_id"], "left_semi"))
+        rows = increment.where(~F.col("is_record")).select(*self.ROW)
+        reopened, _ = files_holding(verdicts, new_records.select("run_id"), among=F.col("waiting"))
+        if reopened:
             rows = rows.unionByName(verdicts.read(reopened).select(*self.ROW))
         verdicts.rewrite(reopened, self._with_verdicts(rows, records.read()), epoch=epoch)
 

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import os
 import random
 
 import pytest
@@ -111,6 +112,16 @@ def test_a_delivery_may_start_with_a_byte_order_mark(spark, tmp_path, either_rea
     assert tuples(delivered(spark, path), "order_id", "discount") == [("1", "0")]
 
 
+def test_a_lone_file_is_known_by_its_path_and_time_of_change(spark, tmp_path):
+    def identity(name, changed_at):
+        path = write_orders_csv(tmp_path / name, [order(1)])
+        os.utime(path, (changed_at, changed_at))
+        return tuples(Landing(spark, path).batches(), "batch_id", "run_id")[0]
+
+    assert identity("a.csv", 100) == identity("a.csv", 100) < identity("a.csv", 101)
+    assert set(identity("a.csv", 100)).isdisjoint(identity("b.csv", 100))
+
+
 def test_a_delivery_without_required_columns_names_them_all(spark, tmp_path):
     headers = {name: HEADERS[name] for name in HEADERS if name not in ("email", "status")}
     with pytest.raises(SchemaError, match="Email, Status"):
@@ -130,6 +141,12 @@ def test_a_bulk_export_reads_back_exactly(spark, tmp_path):
     assert tuples(read_bulk_csv(spark, str(tmp_path / "export"), rows.schema)) == tuples(rows)
 
 
+def test_a_record_of_the_wrong_width_fails_the_reload(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("1,2\n")
+    with pytest.raises(Exception, match="Expected 11 fields in 1,2"):
+        read_bulk_csv(spark, str(tmp_path), frame(spark, []).schema).collect()
+
+
 def test_the_export_check_counts_lost_and_altered_rows(spark, tmp_path):
     write_bulk_csv(frame(spark, [order(1), order(2, status="")]), str(tmp_path / "export"))
     table = frame(spark, [order(1), order(1), order(2, status=None)])

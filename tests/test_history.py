@@ -2,7 +2,8 @@
 
 from gatekit.history.snapshots import integrity_faults, take_snapshot
 from gatekit.schema import STORED_SCHEMA
-from gatekit.sources.table import rows_per_file
+from gatekit.sources.files import path_from_uri
+from gatekit.sources.table import FILE
 from tests.support import at, frame, loaded, tuples, values
 
 
@@ -35,6 +36,7 @@ def test_other_columns_can_be_watched(table):
 def test_closed_versions_are_not_written_again(table):
     snapshot(table, 1, loaded(1, 1), loaded(2, 1))
     snapshot(table, 2, loaded(1, 2, status="Shipped"), loaded(2, 1))
-    closed_files = set(rows_per_file(table.read(with_file=True).dropna(subset="valid_to")))
+    closed = table.read(with_file=True).dropna(subset="valid_to")
+    closed_files = set(map(path_from_uri, values(closed, FILE)))
     snapshot(table, 3, loaded(1, 3, status="Delivered"), loaded(2, 3, status="Shipped"))
     assert closed_files and closed_files <= table.data_files()

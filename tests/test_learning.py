@@ -4,6 +4,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from statistics import mean
 
 import pytest
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from gatekit.functions.dates import utc_day
 from gatekit.learning import queries
 from gatekit.learning.anomalies import anomaly_scores
+from gatekit.learning.regions import suggest_regions
+from gatekit.learning.return_risk import labelled_orders, return_risk
 from gatekit.learning.suggestions import suggest_tests, try_tests
 from gatekit.learning.volume_forecast import forecast_volumes
-from gatekit.schema import FEED_SCHEMA, STATUSES
+from gatekit.schema import AUDIT_SCHEMA, FEED_SCHEMA, STATUSES, STORED_SCHEMA
 from gatekit.sources.datasets import load
 from gatekit.sql_terms import CURRENT, REASONS
-from tests.support import dataset_rows, frame, order, sql_rows, tuples
+from tests.support import at, dataset_rows, frame, loaded, order, sql_rows, tuples, values
 
 
 def current_orders(data_dir, columns):
@@ -108,6 +111,52 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, datasets):
     assert seeing == [(table, day, pytest.approx(rows)) for table, day, rows in blind]
 
 
+def test_a_product_that_often_comes_back_gets_the_higher_risk(spark):
+    def finished(n, day):
+        shoes = n % 2
+        returned = n % 20 < (12 if shoes else 2)
+        status = "Returned" if returned else "Delivered"
+        return loaded(n, day, product_name="Shoes" if shoes else "Kettle", status=status)
+
+    rows = [finished(n, 1 if n < 400 else 9) for n in range(440)]
+    rows += [loaded(900, 9, product_name=None, quantity="ten", discount="9" * 400), loaded(None, 1)]
+    risks = return_risk(labelled_orders(frame(spark, rows * 2, STORED_SCHEMA), at(5)))
+    risk = dict(tuples(risks, "order_id", "risk"))
+    assert len(risk) == risks.count() == 441
+    assert risk["400"] == risk["0"] < 0.2 < risk["900"] < 0.5 < risk["401"] == risk["1"]
+
+
+def test_a_region_follows_the_address_then_the_name_then_the_majority(spark):
+    bo = {"email": "bo@north.test", "customer_name": "Bo Sample", "order_region": "NAM"}
+    unusable = [order(7, **{**bo, "order_region": region}) for region in ("eu", None) * 5]
+    history = frame(spark, [*map(order, range(5)), order(5, **bo), order(6, **bo), *unusable])
+    buyers = [(" BO@north.test", "Ada Example"), ("new@x.test", "bo sample "), (None, None)]
+    rows = [
+        order(n, row_id=n, email=email, customer_name=name, order_region=" ")
+        for n, (email, name) in enumerate(buyers)
+    ]
+    feed = frame(spark, rows, FEED_SCHEMA)
+    found = tuples(suggest_regions(feed, history))
+    assert found == [(0, None, "NAM"), (1, None, "NAM"), (2, None, "EU")]
+    assert values(suggest_regions(feed, history.limit(0)), "predicted_region") == [None] * 3
+
+
+def test_the_forecast_keeps_the_weekly_rhythm_despite_odd_runs(spark):
+    def usual(day):
+        return 300 if day.weekday() > 4 else 1000
+
+    def run(table, offset, factor=1.0, success=True):
+        time = at(1, 23) + timedelta(days=offset)
+        return (f"{table}-{offset}-{factor}", table, int(usual(time) * factor), success, time)
+
+    runs = [run("orders", offset) for offset in range(56) if offset not in (3, 20, 54)]
+    runs += [run("orders", 50, 9), run("orders", 54, 0.01), run("orders", 55, 7, success=False)]
+    runs += [run("young", offset) for offset in range(27)]
+    found = tuples(forecast_volumes(frame(spark, runs, AUDIT_SCHEMA), date(2026, 2, 26)))
+    assert [table for table, *_ in found] == ["orders"] * 14
+    assert all(expected == pytest.approx(usual(day)) for _, day, _, expected in found)
+
+
 def test_planted_oddities_rank_first_and_are_explained(spark):
     sofa = {"product_name": "Sofa", "unit_price": "1250", "total_amount": "2500"}
     history = frame(spark, [order(n, **(sofa if n % 2 else {})) for n in range(100)])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatekit.errors import SchemaError
 from gatekit.operators.merge import delete_keys, keep_last, replace_keys
@@ -69,6 +70,23 @@ def test_a_keyed_change_rewrites_only_affected_files(spark, tmp_path, rows, part
     assert untouched <= table.data_files()
 
 
+def test_a_keyed_change_does_not_open_partitions_outside_its_range(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by=["value"])
+    table.append(rows(("a", 1), ("b", 2)))
+    for path in tmp_path.glob("data/*/value=1/*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert delete_keys(table, rows(("b", 2)).select("value")) == 1
+
+
+def test_files_with_equal_checksums_lose_no_rows(table, rows, monkeypatch):
+    monkeypatch.setattr("zlib.crc32", lambda path: 0)
+    monkeypatch.setattr(F, "crc32", lambda path: F.lit(0))
+    table.append(rows(("a", 1)))
+    table.append(rows(("b", 2)))
+    assert replace_keys(table, rows(("a", 0)).select("key"), rows(("a", 3))) == 1
+    assert tuples(table.read()) == [("a", 3), ("b", 2)]
+
+
 def test_a_rewrite_of_files_that_are_gone_is_refused(table, rows):
     table.append(rows(("a", 1)))
     outdated = table.data_files()
