@@ -21,33 +21,38 @@ from gatekit.sources.table import Table
 ADDED_BY = "added_by_batch"
 
 
-def _as_core_rows(staged: DataFrame) -> DataFrame:
-    return core_orders(staged, "batch_id").withColumnRenamed("batch_id", ADDED_BY)
-
-
 def advance_core(core: Table, staged: DataFrame, **properties: Any) -> None:
-    """Build the core model from all ``staged`` rows if it is missing; else merge the new orders.
+    """Build the core model in full if it is missing; else merge the orders above its highest id.
 
-    Rows with a ``batch_id`` count as one build per batch, in order: a batch adds the ids above the
-    stored mark and above all ids of the batches before it. They are merged in one step, so a
-    stopped build leaves nothing behind and a repeated one adds nothing.
+    Rows with a ``batch_id`` count as one build per batch, in order. They are written in one step,
+    so a stopped build leaves nothing behind and a repeated one adds nothing.
     """
-    if "batch_id" not in staged.columns:
-        staged = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
-    if not core.exists():
-        core.replace(_as_core_rows(staged), **properties)
-        return
-
-    number = order_number(F.col(KEY))
-    (stored_mark,) = core.read().agg(F.max(number)).first()
-    # As a constant, the stored mark drops the old orders where they are read, before any shuffle.
-    recent = staged.where(number.isNotNull() if stored_mark is None else number > stored_mark)
-    highest = recent.groupBy("batch_id").agg(F.max(number).alias("highest"))
-    mark = F.max("highest").over(batches_so_far(last=-1))
-    marks = materialize(highest.select("batch_id", mark.alias("mark")), "marks")
-    above_mark = F.col("mark").isNull() | (number > F.col("mark"))
-    new_orders = lookup(recent, marks, ["batch_id"], "inner", null_matches=True).where(above_mark)
-    replace_keys(core, new_orders.select(KEY).distinct(), _as_core_rows(new_orders), **properties)
+    is_new, number = not core.exists(), order_number(F.col(KEY))
+    if not is_new:
+        (mark,) = core.read().agg(F.max(number)).first()
+        # As a constant, the mark drops the old orders where they are read, before any shuffle.
+        staged = staged.where(number.isNotNull() if mark is None else number > mark)
+
+    if "batch_id" in staged.columns:
+        added = _above_earlier_batches(staged, first_in_full=is_new)
+    else:
+        added = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
+    rows = core_orders(added, "batch_id").withColumnRenamed("batch_id", ADDED_BY)
+    replace_keys(core, added.select(KEY).distinct(), rows, **properties)
+
+
+def _above_earlier_batches(staged: DataFrame, first_in_full: bool) -> DataFrame:
+    """The rows whose id is a number above those of all earlier batches."""
+    number, earlier = order_number(F.col(KEY)), batches_so_far(last=-1)
+    highest = staged.groupBy("batch_id").agg(F.max(number).alias("highest"))
+    marks = highest.select(
+        "batch_id",
+        F.max("highest").over(earlier).alias("mark"),
+        ((F.count("*").over(earlier) == 0) & first_in_full).alias("in_full"),
+    )
+    above_mark = F.coalesce(number > F.col("mark"), number.isNotNull())
+    marked = lookup(staged, materialize(marks, "marks"), ["batch_id"], "inner", null_matches=True)
+    return marked.where(F.col("in_full") | above_mark)
 
 
 def totals_at_builds(core: DataFrame, builds: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 def count_distinct_up_to(rows: DataFrame, column: str, limit: int) -> int:
     """The number of different values in a column, or ``limit`` if there are at least so many."""
-    return rows.select(column).distinct().limit(limit).count()
+    return len(rows.select(column).distinct().take(limit))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

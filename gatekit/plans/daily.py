@@ -127,14 +127,12 @@ def _build_models(
     layer: ModelLayer, staged_before: DataFrame, accepted: DataFrame, verdicts: DataFrame
 ) -> None:
     """The first passing run builds from staging as it then stood, later ones from their rows."""
-    first, last = verdicts.where("passed").agg(F.min("batch_id"), F.max("batch_id")).first()
+    (first,) = verdicts.where("passed").agg(F.min("batch_id")).first()
     if first is None:
         return
-    opening = accepted.where(F.col("batch_id") == first)
-    untouched = lookup(staged_before, opening.select(KEY), [KEY], "left_anti")
-    layer.advance(opening.unionByName(untouched.withColumn("batch_id", F.lit(first))))
-    if last != first:
-        layer.advance(accepted.where(F.col("batch_id") > first))
+    replaced = accepted.where(F.col("batch_id") == first).select(KEY)
+    untouched = lookup(staged_before, replaced, [KEY], "left_anti")
+    layer.advance(accepted.unionByName(untouched.withColumn("batch_id", F.lit(first))))
     layer.build_dependants()
 
 

@@ -14,6 +14,7 @@ from gatekit.loads.upsert import new_run_id, tag_rows, upsert, upsert_batches
 from gatekit.schema import FILE_SCHEMA, HEADERS, RECORD_SCHEMA, STORED_SCHEMA
 from gatekit.sources.scratch import scratch_folder
 from gatekit.sources.table import Table
+from gatekit.warehouse.current import create_latest_view
 from tests.support import at, failing, frame, loaded, order, tuples, values
 
 
@@ -106,6 +107,12 @@ def test_an_existing_warehouse_keeps_its_layout(spark, table, stored):
     assert not files_of_day(table, 2)
 
 
+def test_sql_users_get_the_latest_orders_as_a_view(spark, warehouse, stored):
+    append_loads(warehouse, stored(loaded(1, 1), loaded(1, 2, status=None), loaded(None, 2)))
+    create_latest_view(warehouse.read(), "current_state")
+    assert tuples(spark.sql("SELECT status, load_count FROM current_state")) == [(None, 2)]
+
+
 def test_compaction_rewrites_only_the_days_that_lose_rows(warehouse, stored):
     retries = [loaded(2, 2, loaded_at=at(2, 5)), loaded(2, 2, loaded_at=at(3)), loaded(None, 2)]
     append_loads(warehouse, stored(loaded(1, 1), loaded(2, 2), loaded(None, 2), *retries))

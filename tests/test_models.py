@@ -7,6 +7,7 @@ from gatekit.models import definitions
 from gatekit.models.data_tests import require_passing
 from gatekit.models.incremental import advance_core, store_totals
 from gatekit.models.layer import COMMENTS, CORE
+from gatekit.schema import FEED_SCHEMA
 from tests.support import failing, frame, order, tuples, values
 
 
@@ -17,7 +18,8 @@ def layer(store, schema):
 
 def test_sql_users_see_each_build_with_its_comments(spark, layer, schema):
     layer.build(frame(spark, [order(1)]))
-    assert {table.name: table.description for table in spark.catalog.listTables(schema)} == COMMENTS
+    tables = [table for table in spark.catalog.listTables(schema) if not table.isTemporary]
+    assert {table.name: table.description for table in tables} == COMMENTS
     assert tuples(spark.table(f"{schema}.tax_calc")) == [("1", "25.00", 2.5)]
 
     layer.advance(frame(spark, [order(2)]))
@@ -65,6 +67,14 @@ def test_a_model_without_a_mark_takes_every_numeric_id(spark, table):
     assert values(table.read(), "order_id") == ["-3"]
 
 
+def test_only_the_first_of_several_batches_builds_in_full(spark, table):
+    ids = {1: [5, "A1", None], 2: [4, 6, "A2", None], 3: [6, 7]}
+    rows = [order(n, batch_id=batch_id) for batch_id, batch in ids.items() for n in batch]
+    advance_core(table, frame(spark, rows, FEED_SCHEMA))
+    added = tuples(table.read(), "added_by_batch", "order_id")
+    assert added == [(1, None), (1, "5"), (1, "A1"), (2, "6"), (3, "7")]
+
+
 def test_totals_pile_up_until_a_full_refresh(spark, table):
     totals = definitions.total_by_status(frame(spark, [order(1)]))
     store_totals(table, totals)
