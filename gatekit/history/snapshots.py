@@ -57,7 +57,7 @@ def take_snapshot(
 
     Orders that are absent from ``staged`` stay open, and a second run changes nothing. Closed and
     open versions go to separate files, and only files with an open version of a changed order are
-    written again, so the work does not grow with the length of the history.
+    written again, so the writing does not grow with the length of the history.
     """
     comment = f"Order versions by {', '.join(watched)}; last snapshot {taken_at.isoformat()}"
     if not history.exists():

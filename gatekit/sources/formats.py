@@ -40,7 +40,7 @@ PARQUET = FileFormat("parquet")
 CSV = FileFormat(
     "csv",
     read_options={**_RFC_4180, "multiLine": True, "nullValue": _NULL_TEXT},
-    write_options=_RFC_4180,
+    write_options={**_RFC_4180, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 )
 
 

@@ -117,12 +117,17 @@ class StatusChanges(MergingJob):
         return keyed_loads(stream, ["status"])
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        loads = self.table("loads")
+        loads, changes = self.table("loads"), self.table("changes")
         if not has_seen(loads, epoch):
             loads.append(increment, epoch=epoch)
-        with staged_copy(increment.select(KEY).distinct(), "touched") as touched:
-            changes = status_changes(lookup(loads.read(), touched, [KEY], "left_semi"))
-            replace_keys(self.table("changes"), touched, changes)
+        if not changes.exists():
+            changes.append(status_changes(loads.read()))
+            return
+        with (
+            staged_copy(increment.select(KEY).distinct(), "touched") as touched,
+            staged_copy(lookup(loads.read(), touched, [KEY], "left_semi"), "loads") as their_loads,
+        ):
+            replace_keys(changes, touched, status_changes(their_loads))
 
     def result(self) -> DataFrame:
         return self.table("changes").read_or_empty(self.SCHEMA)

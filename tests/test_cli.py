@@ -1,5 +1,7 @@
 """The commands and their exit statuses."""
 
+from pathlib import Path
+
 import pytest
 
 from gatekit import cli, registry
@@ -76,10 +78,15 @@ def test_upkeep_commands(spark, store, run):
     assert store.warehouse.read().count() == 1
 
 
-def test_named_queries_can_be_listed_and_stored(spark, datasets, tmp_path, capsys):
+def test_every_named_query_is_listed_and_documented(capsys):
     assert cli.main(["list-queries"]) == 0
     listing = capsys.readouterr().out
-    assert all(name in listing and query.__doc__ for name, query in registry.all_queries().items())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in registry.all_queries().items():
+        assert query.__doc__ and name in listing and f"`{name}`" in guide
+
+
+def test_the_result_of_a_named_query_can_be_stored(spark, datasets, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "model_data_tests", datasets["sf0.001"], "--output", output]) == 0
     assert spark.read.parquet(output).count() == 6

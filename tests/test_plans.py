@@ -11,6 +11,7 @@ from gatekit.plans.strict_files import run_files
 from gatekit.schema import HEADERS
 from tests.support import order, tuples, values, write_landing, write_orders_csv
 
+# Made up for the tests: a delivery just at the threshold, a poor one, and one with a late order.
 DELIVERIES = {
     1: [*map(order, (10, 11, 12, None)), order(10, status="Shipped"), order(13, email="nobody")],
     2: [order(20), order(21, status="{UNKNOWN}")],

@@ -15,6 +15,7 @@ from gatekit.schema import COLUMN_TEST_SCHEMA, FEED_SCHEMA, ORDER_COLUMNS
 from tests.awkward_data import ODD_TEXTS
 from tests.support import frame, order, tuples, values
 
+# Faults made up for the tests, each with the labels that it earns.
 FAULTS = [
     ({}, None),
     ({"customer_name": "{MISSING}"}, "placeholder:CustomerName"),

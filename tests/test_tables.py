@@ -126,6 +126,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(spark.conf.get(CHECKPOINT_DIR) in uri for uri in stored.inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr("gatekit.sources.scratch.CHECKPOINT_DIR", "spark.gatekit.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors can reach"):
+        materialize(spark.range(1), "example")
+
+
 def test_a_staged_copy_is_dropped_after_an_error(rows):
     with pytest.raises(ZeroDivisionError), staged_copy(rows(("a", 1)), "example") as copy:
         folder = Path(copy.inputFiles()[0].removeprefix("file://")).parent
