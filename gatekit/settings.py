@@ -1,4 +1,4 @@
-"""Tuning options, read from the Spark session. They choose how work is split, never its result."""
+"""Tuning options, read from the Spark session. They choose how work is split among tasks."""
 
 from dataclasses import dataclass
 
