@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,5 +35,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         # Each wrapper holds one copy of the caller's job properties, which threads must not share.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        wrapped = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in wrapped]
     return [future.result() for future in futures]

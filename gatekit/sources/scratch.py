@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from gatekit.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,14 +31,35 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
+    """Make a new, empty shared folder that lasts until the application or its scope ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch folders that a block has made when it ends, however it ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            _discard(spark, folder)
+
+
+def _discard(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -53,5 +77,4 @@ def staged_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        file_system, location = files.resolve(rows.sparkSession, folder)
-        file_system.delete(location, True)
+        _discard(rows.sparkSession, folder)
