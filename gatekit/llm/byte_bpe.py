@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -17,10 +18,14 @@ import tiktoken
 
 from gatekit.llm.arrays import as_binary, flatten, offsets_of
 
-# How byte-level BPE cuts text into the pieces within which it merges. The last space before a word
-# goes with the word; matching the others lazily keeps very long runs from exhausting the stack.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+?(?=\s\S)|\s+"
-_WHITE_SPACE = tuple(chr(code).encode() for code in range(0x3001) if chr(code).isspace())
+# How byte-level BPE cuts text into the pieces within which it merges, but for the rule that
+# the last of several spaces goes with the next word; see ByteBpe._before_last_space.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# Unicode's white space, to which Python adds four separators.
+_SPACES = "".join(
+    char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"
+)
+_ENCODED_SPACES = tuple(map(str.encode, _SPACES))
 
 
 @dataclass(frozen=True)
@@ -49,8 +54,10 @@ class ByteBpe:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of UTF-8 text that stands alone, as 32-bit integers."""
-        encode = self._engine.encode_to_numpy
-        return encode(text.decode(), allowed_special="all", disallowed_special=()).tobytes()
+        return b"".join(
+            self._engine.encode_to_numpy(part, allowed_special="all", disallowed_special=())
+            for part in self._before_last_space.split(text.decode())
+        )
 
     def join(self, text: bytes, chunks: Iterable[tuple[int, bytes]]) -> array:
         """The ids of a whole text, from the start and the own ids of each of its chunks.
@@ -99,6 +106,12 @@ class ByteBpe:
             "byte-bpe", pat_str=_PIECES, mergeable_ranks=self.ordinary, special_tokens=self.special
         )
 
+    @cached_property
+    def _before_last_space(self) -> re.Pattern[str]:
+        """Cutting here spares the engine a lookahead, which it fails on for very long runs."""
+        no_special = "".join(f"(?!{re.escape(text)})" for text in self.special)
+        return re.compile(f"(?<=[{_SPACES}])(?=[{_SPACES}]{no_special}[^{_SPACES}])")
+
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of each id, followed by an empty token."""
@@ -116,7 +129,7 @@ def _encodings_agree(text: bytes, position: int) -> bool:
     """Whether a piece ends here whatever stands around: where white space follows anything else."""
     if position in (0, len(text)):
         return True
-    return text[position] in b" \t\r\n" and not text.endswith(_WHITE_SPACE, 0, position)
+    return text[position] in b" \t\r\n" and not text.endswith(_ENCODED_SPACES, 0, position)
 
 
 def _is_plain_byte_level(config: dict) -> bool:
