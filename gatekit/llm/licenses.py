@@ -136,27 +136,46 @@ def _peak_spans(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
     length = _word_count("skeleton")
     # An edit spoils at most k of a template's k-grams.
     enough = F.col("support") >= length + 1 - F.col("k") * (F.col("edits") + 1)
-    start = F.greatest("opening.diagonal", F.lit(0)).alias("start")
-    end = (F.col("closing.diagonal") + length).alias("end")
-    text = F.decode("skeleton", "UTF-32").alias("text")
+    # Edits before the first hit and behind the last one may have moved the ends by their slack.
+    span = F.struct(
+        F.col("opening.diagonal").alias("start"),
+        (F.col("closing.diagonal") + length).alias("end"),
+        F.least("edits", "opening.first").alias("start_slack"),
+        F.least("edits", length - F.col("k") - F.col("closing.last")).alias("end_slack"),
+        F.decode("skeleton", "UTF-32").alias("text"),
+        *("label", "kind", "edits"),
+    )
     peaks = merged.where("leads").join(catalogue, "template").where(enough)
-    return peaks.select("row", F.struct(start, end, "label", "kind", "edits", text).alias("span"))
+    return peaks.select("row", span.alias("span"))
 
 
 def _verified(spans: Column, skeleton: Column) -> Column:
-    """The spans that are within their template's edits, with their similarity."""
-
-    def match(span: Column, words: Column) -> Column:
-        end = F.least(span["end"], _word_count(words))
-        passage = F.decode(_words(words, span["start"], end - span["start"]), "UTF-32")
-        distance = F.levenshtein(passage, span["text"])
-        similarity = (1 - distance / F.length(span["text"])).alias("similarity")
-        start, label, kind = (span[name].alias(name) for name in ("start", "label", "kind"))
-        found = F.struct(start, end.alias("end"), label, kind, similarity)
-        return F.when(distance <= span["edits"], found)
+    """The spans that are within their template's edits, with their best ends and similarity."""
 
     def matches(words: Column) -> Column:
-        return F.array_compact(F.transform(spans, lambda span: match(span, words)))
+        fitted = F.transform(spans, lambda span: _with_best(span, "start", words))
+        fitted = F.transform(fitted, lambda span: _with_best(span, "end", words))
+        return F.transform(F.filter(fitted, lambda span: span["distance"] <= span["edits"]), match)
+
+    def match(span: Column) -> Column:
+        similarity = (1 - span["distance"] / F.length(span["text"])).alias("similarity")
+        fields = (span[name].alias(name) for name in ("start", "end", "label", "kind"))
+        return F.struct(*fields, similarity)
 
     # As a lambda's argument the skeleton is read once per row instead of once per span.
-    return F.sort_array(F.transform(F.array(skeleton), matches)[0])
+    return F.sort_array(F.array_distinct(F.transform(F.array(skeleton), matches)[0]))
+
+
+def _with_best(span: Column, side: str, words: Column) -> Column:
+    """The span with one side moved, within its slack, to where the edit ``distance`` is least."""
+
+    def trial(shift: Column) -> Column:
+        place = F.least(F.greatest(span[side] + shift, F.lit(0)), _word_count(words))
+        start, end = (place, span["end"]) if side == "start" else (span["start"], place)
+        passage = F.decode(_words(words, start, end - start), "UTF-32")
+        distance = F.levenshtein(passage, span["text"]).alias("distance")
+        return F.struct(distance, F.abs(shift).alias("moved"), place.alias("place"))
+
+    slack = span[f"{side}_slack"]
+    best = F.array_min(F.transform(F.sequence(-slack, slack), trial))
+    return span.withField(side, best["place"]).withField("distance", best["distance"])
