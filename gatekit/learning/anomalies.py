@@ -1,5 +1,7 @@
 """Rows that pass every rule yet do not look like the orders loaded so far."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ LEAST_SPREAD = {
 }
 # A product with fewer orders than this is measured against all orders.
 MIN_PRODUCT_ORDERS = 8
-# How many spreads off a value counts as when it cannot be read, and at the very most.
-UNREADABLE, FARTHEST = 6.0, 50.0
+# How many spreads off a value counts as when it cannot be read, and from where on it is damped.
+UNREADABLE, FAR = 6.0, 50.0
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_SPAN = 1.349
 
@@ -78,7 +80,12 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
     def distance(name: str) -> Column:
         norm = F.col("norms")[name]
         spreads = F.coalesce(F.abs(F.col(name) - norm["centre"]) / norm["spread"], F.lit(0.0))
-        return F.when(F.col(name).isNull(), UNREADABLE).otherwise(F.least(spreads, F.lit(FARTHEST)))
+        return F.when(F.col(name).isNull(), UNREADABLE).otherwise(spreads)
+
+    def damped(name: str) -> Column:
+        """Keeps the order of far values, and their squares finite."""
+        beyond = F.least(F.col(name) - FAR, F.lit(sys.float_info.max))
+        return F.when(beyond > 0, FAR + F.log1p(beyond)).otherwise(F.col(name))
 
     def labelled(name: str) -> Column:
         return F.struct(F.col(name).alias("distance"), F.lit(name).alias("name"))
@@ -91,6 +98,7 @@ def anomaly_scores(feed: DataFrame, orders: DataFrame) -> DataFrame:
         lookup(materialize(aspects, "aspects"), products, ["product_name"])
         .withColumn("norms", F.coalesce("norms", overall))
         .withColumns({name: distance(name) for name in LEAST_SPREAD})
+        .withColumns({name: damped(name) for name in LEAST_SPREAD})
         .select(
             "row_id",
             "batch_id",

@@ -16,8 +16,6 @@ from gatekit.sources.scratch import materialize
 SUPPORT = 0.98
 # A listed value or shape holds at least this share, so no list can exceed 500 entries.
 LISTED_SHARE = 0.002
-# Longer lists describe the data at hand rather than a rule.
-LONGEST_LIST = 20
 # The share of the loaded numbers that may lie beyond each end of a suggested range.
 RANGE_TAIL = 0.002
 # The declarable kinds of test, and one for patterns of text such as ``9-9-9`` or ``a@a.a``.
@@ -32,13 +30,14 @@ def _frequent_lists(orders: DataFrame, columns: DataFrame) -> DataFrame:
     )
     counts = entries.groupBy("column_name", "list", "entry").agg(F.sum("row_count").alias("rows"))
     share = F.col("rows") / F.col("filled")
-    frequent = lookup(counts, columns, ["column_name"], "inner").where(share >= LISTED_SHARE)
+    # A value that was seen only once, such as an id, says nothing about the next row.
+    repeated = counts.where((F.col("rows") > 1) | (F.col("list") == "shape"))
+    frequent = lookup(repeated, columns, ["column_name"], "inner").where(share >= LISTED_SHARE)
 
     def listed(name: str) -> Column:
         own = F.col("list") == name
         found = F.sort_array(F.collect_list(F.when(own, F.col("entry"))))
-        sound = (F.sum(F.when(own, share)) >= SUPPORT) & (F.size(found) <= LONGEST_LIST)
-        return F.when(sound, found).alias(f"{name}s")
+        return F.when(F.sum(F.when(own, share)) >= SUPPORT, found).alias(f"{name}s")
 
     return frequent.groupBy("column_name").agg(listed("value"), listed("shape"))
 

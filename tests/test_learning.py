@@ -157,6 +157,14 @@ def test_the_forecast_keeps_the_weekly_rhythm_despite_odd_runs(spark):
     assert all(expected == pytest.approx(usual(day)) for _, day, _, expected in found)
 
 
+def test_the_very_worst_rows_keep_their_order(spark):
+    history = frame(spark, [order(n) for n in range(100)])
+    totals = ["1" + "0" * zeros for zeros in (9, 18, 300)]
+    rows = [order(n, row_id=n, batch_id=1, total_amount=total) for n, total in enumerate(totals)]
+    scores = anomaly_scores(frame(spark, rows, FEED_SCHEMA), history)
+    assert tuples(scores, "row_id", "batch_rank") == [(0, 3), (1, 2), (2, 1)]
+
+
 def test_planted_oddities_rank_first_and_are_explained(spark):
     sofa = {"product_name": "Sofa", "unit_price": "1250", "total_amount": "2500"}
     history = frame(spark, [order(n, **(sofa if n % 2 else {})) for n in range(100)])
@@ -190,6 +198,7 @@ def test_suggested_tests_pass_known_orders_and_reject_strange_ones(spark):
     rejecting = tried.where(F.col("rejected_rows") > 0)
     assert tuples(rejecting, "column_name", "test_kind", "rejected_rows") == [
         ("order_id", "accepted_shapes", 1),
+        ("quantity", "accepted_values", 1),
         ("quantity", "in_range", 1),
         ("status", "accepted_values", 1),
     ]
