@@ -13,7 +13,7 @@ from gatekit.functions.dates import iso_date
 from gatekit.functions.text import differs
 from gatekit.operators.groups import first_per_key
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import files_holding
+from gatekit.operators.merge import files_holding, in_id_ranges, ranges_to_write
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
@@ -45,8 +45,8 @@ def _changed(versions: DataFrame, history: DataFrame, watched: Sequence[str]) ->
     """The versions of the orders that have no open version yet, or one that differs."""
     state = F.struct(*watched)
     known = history.where(is_open()).groupBy(KEY)
-    known = known.agg(F.min(state).alias("lowest"), F.max(state).alias("highest"))
-    changed = differs(state, F.col("lowest")) | differs(state, F.col("highest"))
+    known = known.agg(F.min(state).alias("_lowest"), F.max(state).alias("_highest"))
+    changed = differs(state, F.col("_lowest")) | differs(state, F.col("_highest"))
     return versions.join(known, KEY, "left").where(changed).select(*versions.columns)
 
 
@@ -56,28 +56,30 @@ def take_snapshot(
     """Close the open versions whose ``watched`` columns changed and open new ones, in one step.
 
     Orders that are absent from ``staged`` stay open, and a second run changes nothing. Closed and
-    open versions go to separate files, and only files with an open version of a changed order are
-    written again, so the writing does not grow with the length of the history.
+    open versions go to separate files, the open ones in ranges of ids. Only files with an open
+    version of a changed order are written again, so the writing follows the changes.
     """
     comment = f"Order versions by {', '.join(watched)}; last snapshot {taken_at.isoformat()}"
     if not history.exists():
-        history.append(_versions_of(staged, taken_at), comment=comment)
+        history.append(in_id_ranges(_versions_of(staged, taken_at)), comment=comment)
         return
 
     changed = _changed(_versions_of(staged, taken_at), history.read(), watched)
     with staged_copy(changed, "snapshot") as source:
         affected, _ = files_holding(history, source.select(KEY), among=is_open())
         stored = history.read(affected)
-        now = source.select(KEY, F.struct(*watched).alias("now"))
-        outdated = F.col("now").isNotNull() & differs(F.struct(*watched), F.col("now"))
+        now = source.select(KEY, F.struct(*watched).alias("_now"))
+        outdated = F.col("_now").isNotNull() & differs(F.struct(*watched), F.col("_now"))
         compared = lookup(stored.where(is_open()), now, [KEY])
         # Both halves read the same columns, so that Spark shuffles the open versions only once.
         closing_time = F.coalesce("valid_to", F.lit(taken_at))
-        closed = compared.where(outdated).withColumn("valid_to", closing_time).drop("now")
-        still_open = compared.where(~outdated).drop("now")
+        closed = compared.where(outdated).withColumn("valid_to", closing_time).drop("_now")
+        still_open = compared.where(~outdated).drop("_now")
         opened = source.join(still_open.select(KEY).distinct(), KEY, "left_anti")
-        kept = stored.where(~is_open()).unionByName(closed).unionByName(still_open)
-        merged = kept.unionByName(opened, allowMissingColumns=True)
+        present = still_open.unionByName(opened, allowMissingColumns=True)
+        present = in_id_ranges(present, ranges_to_write(affected, source))
+        past = stored.where(~is_open()).unionByName(closed)
+        merged = past.unionByName(present, allowMissingColumns=True)
         history.rewrite(affected, merged, comment=comment)
 
 

@@ -73,13 +73,13 @@ def compact_retries(warehouse: Table) -> DataFrame:
         kept = single.unionByName(first_per_key(repeated, load, ["loaded_at"]))
         warehouse.rewrite(affected, _gathered_by_day(kept))
 
-    losses = retried.groupBy("load_date").agg(
-        F.sum("lost").alias("lost"), F.count_distinct("run_id").alias("runs_affected")
-    )
-    days = before.groupBy("load_date").count().join(losses, "load_date", "left").fillna(0)
-    return days.select(
-        "load_date",
-        F.col("count").alias("rows_before"),
-        (F.col("count") - F.col("lost")).alias("rows_after"),
-        "runs_affected",
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("load_date").agg(F.count("*").alias(name))
+
+    losses = retried.groupBy("load_date").agg(F.count_distinct("run_id").alias("runs_affected"))
+    return (
+        sizes(before, "rows_before")
+        .join(sizes(warehouse.read_or_empty(WAREHOUSE_SCHEMA), "rows_after"), "load_date", "left")
+        .join(losses, "load_date", "left")
+        .fillna(0)
     )

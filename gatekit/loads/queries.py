@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from gatekit.loads import export, staging
 from gatekit.loads.append import WAREHOUSE_SCHEMA, append_loads, compact_retries, warehouse_table
 from gatekit.loads.evolving import append_files
-from gatekit.loads.upsert import net_effect, upsert, upsert_batches, upsert_report
+from gatekit.loads.upsert import (
+    net_effect,
+    size_after_upsert,
+    upsert,
+    upsert_batches,
+    upsert_changes,
+)
 from gatekit.operators.joins import lookup
 from gatekit.quality.gate import Gate
 from gatekit.schema import KEY
@@ -54,7 +60,8 @@ def warehouse_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "warehouse_orders")
     gate, before = Gate.of_dataset(spark, data_dir), warehouse.read()
     upsert(warehouse, net_effect(gate.accepted()))
-    return upsert_report(before, gate.accepted(), gate.verdicts)
+    changes = upsert_changes(before, gate.accepted(), gate.verdicts)
+    return changes.withColumn("table_rows", size_after_upsert(warehouse))
 
 
 def warehouse_retry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

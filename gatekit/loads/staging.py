@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gatekit.errors import FailedDataTests
 from gatekit.functions.dates import iso_date
 from gatekit.functions.numbers import whole_number
-from gatekit.operators.groups import first_per_key, repeated_keys
+from gatekit.operators.groups import first_per_key, last_per_key, repeated_keys
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import replace_keys
+from gatekit.operators.merge import in_id_ranges, replace_keys
 from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.session import concurrently
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
-from gatekit.warehouse.current import current_orders
+from gatekit.warehouse.current import LOAD_ORDER
 
 
 def dedupe_table(staging: Table) -> None:
@@ -27,7 +27,7 @@ def dedupe_table(staging: Table) -> None:
     has_id = F.col(KEY).isNotNull()
     order = ["loaded_at", *(name for name in rows.columns if name not in (KEY, "loaded_at"))]
     first_rows = first_per_key(rows.where(has_id), [KEY], order)
-    staging.replace(first_rows.unionByName(rows.where(~has_id)))
+    staging.replace(in_id_ranges(first_rows.unionByName(rows.where(~has_id))))
     if not repeated_keys(staging.read(), KEY).isEmpty():
         raise FailedDataTests(f"{KEY} still repeats in {staging.root}")
 
@@ -39,7 +39,8 @@ def roll_back(staging: Table, warehouse: DataFrame, failed_runs: DataFrame) -> D
     visible step. Returns those restored rows.
     """
     failed_runs = materialize(failed_runs.select("run_id"), "failed-runs")
-    marked = lookup(staging.read(), failed_runs.withColumn("failed", F.lit(True)), ["run_id"])
+    tags = staging.read().select(KEY, "run_id")
+    marked = lookup(tags, failed_runs.withColumn("failed", F.lit(True)), ["run_id"])
     orphans = (
         marked.groupBy(KEY)
         .agg(F.bool_and(F.col("failed").isNotNull()).alias("all_failed"))
@@ -47,9 +48,9 @@ def roll_back(staging: Table, warehouse: DataFrame, failed_runs: DataFrame) -> D
         .select(KEY)
     )
     their_loads = lookup(warehouse, materialize(orphans, "orphans"), [KEY], "left_semi")
-    good_loads = lookup(their_loads, failed_runs, ["run_id"], "left_anti")
-    restored = materialize(current_orders(good_loads), "restored")
-    replace_keys(staging, failed_runs, restored)
+    good_loads = lookup(their_loads, failed_runs, ["run_id"], "left_anti").drop("load_date")
+    restored = materialize(last_per_key(good_loads, [KEY], LOAD_ORDER), "restored")
+    replace_keys(staging, failed_runs, restored, by_id=True)
     return restored
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gatekit.ingest.columns import require_columns
 from gatekit.operators.groups import count_distinct_up_to, last_per_key
-from gatekit.operators.merge import replace_keys
+from gatekit.operators.joins import lookup
+from gatekit.operators.merge import in_id_ranges, near_keys, replace_keys
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
 from gatekit.sources.table import Table
@@ -49,10 +50,10 @@ def upsert(table: Table, batch: DataFrame | None, append_only: bool = False) ->
 def _merge(table: Table, ids: DataFrame, rows: DataFrame) -> int:
     """Put ``rows`` in the place of the stored rows of their distinct ``ids``."""
     if not table.exists():
-        table.append(rows)
+        table.append(in_id_ranges(rows))
         return 0
     with staged_copy(ids, "ids") as staged_ids:
-        replaced = replace_keys(table, staged_ids, rows)
+        replaced = replace_keys(table, staged_ids, rows, by_id=True)
     log.info("Replaced %d rows in %s", replaced, table.root)
     return replaced
 
@@ -67,8 +68,7 @@ def net_effect(accepted: DataFrame) -> DataFrame:
 def upsert_batches(table: Table, accepted: DataFrame) -> int:
     """Apply any number of deduplicated batches in ``batch_id`` order with a single merge.
 
-    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already. The
-    rows of a single batch, as on an ordinary day, are written without being shuffled again.
+    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already.
     """
     require_columns(accepted, [KEY, "batch_id"])
     batches = count_distinct_up_to(accepted, "batch_id", 2)
@@ -85,20 +85,27 @@ def batches_so_far(last: int = Window.currentRow) -> WindowSpec:
     return Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, last)
 
 
-def size_after_batch(before: DataFrame, growth: Column) -> Column:
-    """A table's size after each delivery, from its rows ``before`` and each delivery's growth."""
-    return before.agg(F.count("*")).scalar() + F.sum(growth).over(batches_so_far())
+def size_after_batch(table: Table, growth: Column) -> Column:
+    """A table's size after each delivery, counted back from the rows that it holds now."""
+    total = F.sum(growth).over(batches_so_far(Window.unboundedFollowing))
+    size = table.read().count() if table.exists() else 0
+    return size - total + F.sum(growth).over(batches_so_far())
 
 
-def upsert_report(before: DataFrame, accepted: DataFrame, batches: DataFrame) -> DataFrame:
+def size_after_upsert(table: Table) -> Column:
+    """:func:`size_after_batch` for the rows of :func:`upsert_changes`."""
+    return size_after_batch(table, F.col("inserted_rows") - F.col("deleted_rows"))
+
+
+def upsert_changes(before: DataFrame, accepted: DataFrame, batches: DataFrame) -> DataFrame:
     """What each of the deduplicated batches deletes and inserts, starting from the rows ``before``.
 
     The first batch to bring an id deletes its stored rows; every later one deletes the one row
-    that the batch before it left. Only the id column of the table is read.
+    that the batch before it left. Of the table, only the ids near the incoming ones are read.
     """
-    sightings = before.select(KEY).unionByName(
-        accepted.select(KEY, "batch_id"), allowMissingColumns=True
-    )
+    ids = accepted.select(KEY)
+    stored = lookup(before.select(KEY).where(near_keys(ids)), ids.distinct(), [KEY], "left_semi")
+    sightings = stored.unionByName(accepted.select(KEY, "batch_id"), allowMissingColumns=True)
     first_deliveries = (
         sightings.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
@@ -118,11 +125,5 @@ def upsert_report(before: DataFrame, accepted: DataFrame, batches: DataFrame) ->
         .join(incoming, "batch_id", "left")
         .join(first_deliveries, "batch_id", "left")
         .fillna(0)
-        .select(
-            "batch_id",
-            "incoming_keys",
-            deleted.alias("deleted_rows"),
-            "inserted_rows",
-            size_after_batch(before, F.col("inserted_rows") - deleted).alias("table_rows"),
-        )
+        .select("batch_id", "incoming_keys", deleted.alias("deleted_rows"), "inserted_rows")
     )

@@ -1,20 +1,60 @@
-"""Keyed changes to stored tables. Only the files that hold an affected key are written again."""
+"""Keyed changes to stored tables. Only the files that hold an affected key are written again.
+
+That is cheap if the keys of a batch lie in few files. Order ids rise with time and most changes
+concern recent orders, so tables keyed by them are written in ranges of ids.
+"""
 
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatekit.functions.text import matches
 from gatekit.operators.groups import Order, first_per_key, last_per_key
 from gatekit.operators.joins import lookup
+from gatekit.schema import KEY
+from gatekit.settings import MAX_FILE_ROWS
 from gatekit.sources.files import path_from_uri, row_spelling
 from gatekit.sources.scratch import staged_copy
 from gatekit.sources.table import FILE, Table
 
 
+def _id_class(text: Column) -> Column:
+    """The digits of a number, within which text sorts as numbers do; less than 1 for other ids."""
+    odd = F.when(text < "1", -2).when(text < ":", -1).otherwise(0)
+    return F.when(matches(text, "[1-9][0-9]{0,18}"), F.length(text)).otherwise(odd)
+
+
+def in_id_ranges(rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Sort orders into ranges of their id as a number, with other ids apart."""
+    order = _id_class(F.col(KEY)), F.col(KEY)
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return cut.sortWithinPartitions(*order)
+
+
+def ranges_to_write(affected: Collection[str], incoming: DataFrame) -> int:
+    """One range for each replaced file, so that files never splinter, and more for many rows."""
+    half_full = max(MAX_FILE_ROWS.get(incoming.sparkSession) // 2, 1)
+    return max(len(affected) + incoming.count() // half_full, 1)
+
+
+def near_keys(keys: DataFrame, null_matches: bool = False) -> Column:
+    """A filter on the first key column by which a scan skips partitions and row groups.
+
+    Text keys get a range for each class of id, so that a few odd ones do not span all numbers.
+    """
+    (name, data_type), *_ = keys.dtypes
+    key = F.col(name)
+    classes = keys.groupBy(_id_class(key)) if data_type == "string" else keys.groupBy()
+    bounds = classes.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
+    ranges = (key.between(bound["low"], bound["high"]) for bound in bounds)
+    return reduce(or_, ranges, key.isNull() if null_matches else F.lit(False))
+
+
 def files_holding(
     table: Table, keys: DataFrame, null_matches: bool = False, among: Column | None = None
 ) -> tuple[set[str], int]:
@@ -29,7 +69,7 @@ def files_holding(
     stored, paths = table.read(with_file=True), defaultdict(set)
     for uri in stored.inputFiles():
         paths[zlib.crc32(row_spelling(uri).encode())].add(path_from_uri(uri))
-    nearby = stored.where(_within_range_of(keys, null_matches))
+    nearby = stored.where(near_keys(keys, null_matches))
     if among is not None:
         nearby = nearby.where(among)
     tagged = nearby.select(F.crc32(FILE).alias(FILE), *keys.columns)
@@ -38,30 +78,27 @@ def files_holding(
     return set().union(*map(paths.pop, counts)), sum(counts.values())
 
 
-def _within_range_of(keys: DataFrame, null_matches: bool) -> Column:
-    """A filter on the first key column by which the scan skips partitions and row groups."""
-    key = F.col(keys.columns[0])
-    (bounds,) = keys.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    inside = key.between(bounds["low"], bounds["high"])
-    return inside | key.isNull() if null_matches else inside
-
-
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **properties: Any) -> int:
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, by_id: bool = False) -> int:
     """Remove the stored rows that match one of the distinct ``keys`` and add ``rows``, together.
 
-    Null matches nothing. Creates a missing table. Returns the number of rows removed.
+    Null matches nothing. Creates a missing table. ``by_id`` writes orders :func:`in_id_ranges`.
+    Returns the number of rows removed.
     """
     affected, removed = files_holding(table, keys)
+    ranges = ranges_to_write(affected, keys) if by_id and table.exists() else None
     if affected:
         kept = lookup(table.read(affected), keys, keys.columns, "left_anti")
         rows = kept.unionByName(rows, allowMissingColumns=True)
-    table.rewrite(affected, rows, **properties)
+    table.rewrite(affected, in_id_ranges(rows, ranges) if by_id else rows)
     return removed
 
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
     """Remove the stored rows that match one of the distinct ``keys``; returns their number."""
-    return replace_keys(table, keys, table.read(())) if table.exists() else 0
+    affected, removed = files_holding(table, keys)
+    if affected:
+        table.rewrite(affected, lookup(table.read(affected), keys, keys.columns, "left_anti"))
+    return removed
 
 
 def keep_first(table: Table, rows: DataFrame, keys: Sequence[str], order: Order) -> None:

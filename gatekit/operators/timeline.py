@@ -69,6 +69,11 @@ class Timeline:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
+    def with_columns(self, **columns: Column) -> Timeline:
+        """Add columns that each row has on its own."""
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), sliced=sliced)
+
     def with_previous(self, **values: Column) -> Timeline:
         """Add each value as it is in the row just before; null in a group's first row."""
         return self.with_neighbours(

@@ -21,6 +21,8 @@ REQUIRED_HEADERS = tuple(header for header in HEADERS.values() if header != "Qua
 ORDER_COLUMNS = tuple(HEADERS)
 DETAIL_COLUMNS = ORDER_COLUMNS[1:]
 STORED_COLUMNS = (*ORDER_COLUMNS, "run_id", "loaded_at")
+# The struct in which a file's further columns travel until they are stored.
+EXTRAS = "extras"
 
 # The statuses an order may have, in the order of its life.
 OPEN_STATUSES = ("Pending", "Processing", "Shipped")
@@ -33,6 +35,7 @@ FEED_SCHEMA = f"row_id bigint, batch_id bigint, {ORDER_SCHEMA}"
 BATCH_SCHEMA = "batch_id bigint, run_id string, file_name string, received_at timestamp"
 FILE_SCHEMA = "file_id bigint, run_id string, file_name string, received_at timestamp"
 RECORD_SCHEMA = "file_id bigint, record_no bigint, record_text string"
+CHUNK_SCHEMA = "file_id bigint, chunk_no bigint, chunk_text string"
 SNAPSHOT_SCHEMA = f"{STORED_SCHEMA}, order_day date, valid_from timestamp, valid_to timestamp"
 AUDIT_SCHEMA = (
     "run_id string, table_name string, row_count int, success boolean, recorded_at timestamp, "

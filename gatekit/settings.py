@@ -19,7 +19,7 @@ class Setting:
 
 # A key with more rows than this is put in order by many tasks instead of one.
 MAX_GROUP_ROWS = Setting("spark.gatekit.maxGroupRows", 500_000)
-# A delivered CSV file larger than this is read by many tasks instead of one.
-MAX_WHOLE_FILE_BYTES = Setting("spark.gatekit.maxWholeFileBytes", 512 * 2**20)
+# A stored file holds at most this many rows, which bounds what the change of one key rewrites.
+MAX_FILE_ROWS = Setting("spark.gatekit.maxFileRows", 2_000_000)
 # A stream of files takes at most this much at a time, so a backlog is worked off in steps.
 MAX_INCREMENT_BYTES = Setting("spark.gatekit.maxIncrementBytes", 256 * 2**30)

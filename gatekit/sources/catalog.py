@@ -37,6 +37,13 @@ def register(table: Table, schema: str, name: str) -> None:
         spark.sql(f"COMMENT ON TABLE {target} IS {_literal(comment)}")
 
 
+def unregister(spark: SparkSession, schema: str, name: str) -> None:
+    """Take back :func:`register`, which leaves the files. Any other kind of table is left alone."""
+    target = f"{quote_name(schema)}.{quote_name(name)}"
+    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {target}")
+
+
 def drop_schema(spark: SparkSession, schema: str) -> None:
     """Drop a schema and its tables from the catalog. No job calls this by itself.
 

@@ -16,6 +16,7 @@ SCHEMAS = {
     "order_feed": schema.FEED_SCHEMA,
     "csv_files": schema.FILE_SCHEMA,
     "csv_records": schema.RECORD_SCHEMA,
+    "raw_file_chunks": schema.CHUNK_SCHEMA,
     "staged_orders": schema.STORED_SCHEMA,
     "warehouse_orders": schema.STORED_SCHEMA,
     "order_snapshots": schema.SNAPSHOT_SCHEMA,
@@ -44,6 +45,11 @@ def no_rows(spark: SparkSession, columns: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def in_memory(deliveries: DataFrame) -> DataFrame:
+    """A list with one row per waiting delivery as a constant, which is read without a job."""
+    return deliveries.sparkSession.createDataFrame(deliveries.toArrow(), deliveries.schema)
+
+
 def numbered(spark: SparkSession, texts: Sequence[str], number: str, text: str) -> DataFrame:
     """A list, such as one of file names, as a DataFrame whose rows are numbered from 1."""
     numbers = pa.array(range(1, len(texts) + 1), pa.int64())

@@ -54,10 +54,17 @@ def listing(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When ``path`` was last changed, in milliseconds since the epoch."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files at or below ``path``."""
     file_system, location = resolve(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    return file_system.getContentSummary(location).getLength()
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``, which need not exist."""
+    file_system, location = resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -74,17 +81,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, compressed or not, without byte-order mark and line end."""
-    file_system, location = resolve(spark, path)
-    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
-    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    with closing(file_system.open(location)) as stream:
-        content = codec.createInputStream(stream) if codec else stream
-        line = java.io.BufferedReader(java.io.InputStreamReader(content, "UTF-8")).readLine()
-    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
-
-
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; fail if it is already there."""
     file_system, location = resolve(spark, path)

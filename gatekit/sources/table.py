@@ -2,15 +2,16 @@
 
 Spark writes every change to a new folder; a small version file naming the table's folders is
 then put in place. A job that stops before that leaves the table as it was, and a DataFrame read
-earlier keeps showing the version it was read from. Stored files are never altered or removed.
-One job writes a table at a time.
+earlier keeps showing the version it was read from. Stored files are never altered, and no write
+removes any. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatekit.errors import SchemaError
+from gatekit.settings import MAX_FILE_ROWS
 from gatekit.sources import files
 from gatekit.sources.datasets import load, no_rows
 from gatekit.sources.formats import PARQUET, FileFormat
@@ -25,6 +27,9 @@ from gatekit.sources.scratch import scratch_folder
 
 FILE = "_file"
 
+# For each table, the data folders and version files that this application made, oldest first.
+_made_here: defaultdict[str, list[str]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -60,11 +65,16 @@ class Table:
         self._unwritten = _Version(partition_by=partition_by, cluster_by=cluster_by)
         self._format = file_format
         self._listed: dict[int, DataFrame] = {}
+        self._known: _Version | None = None
 
     def exists(self) -> bool:
         """Whether the table was written, and not dropped since."""
         return self._current().has_columns
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
+
     def properties(self) -> Mapping[str, Any]:
         """The properties stored so far, such as the table's comment."""
         return self._current().properties
@@ -84,6 +94,37 @@ class Table:
             return []
         return sorted(_files_of(files.listing(self.spark, folder)) - self.data_files())
 
+    def describe_files(self, paths: Sequence[str]) -> DataFrame:
+        """The ``path`` and ``length`` of some of the table's files, used or not."""
+        return self.spark.read.load(list(paths), "binaryFile").select("path", "length")
+
+    def count_rows(self, paths: Sequence[str]) -> int:
+        """The rows in some of the table's files, used or not."""
+        reader = self._format.reader(self.spark).schema("_any string")
+        return reader.load(list(paths)).count() if paths else 0
+
+    def stored_bytes(self) -> int:
+        """The length of everything under the table's root."""
+        return files.total_bytes(self.spark, self.root)
+
+    def free_unused(self) -> None:
+        """Remove those superseded versions and unused files that this application made itself.
+
+        DataFrames of earlier versions can no longer be read afterwards. Adopted files, and whatever
+        other applications wrote, are never removed.
+        """
+        needed = {self._version_path(self.version()), *self.paths()}
+        unused, remaining = self.unused_files(), []
+        for path in _made_here[self.root]:
+            if path in needed:
+                remaining.append(path)
+            elif any(file.startswith(f"{path}/") for file in needed):
+                remaining.append(path)
+                self._remove(file for file in unused if file.startswith(f"{path}/"))
+            else:
+                self._remove([path])
+        _made_here[self.root] = remaining
+
     def read(self, only_files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
         """The stored rows, or those of some files; ``with_file`` adds each row's file as a URI."""
         version = self._current()
@@ -129,10 +170,26 @@ class Table:
             self._publish(replace(self._current(), properties={}), [], StructType(), {})
 
     def _current(self) -> _Version:
+        """The last version. All of them are listed only if the one seen before is not the last."""
+
+        def is_there(number: int) -> bool:
+            return files.exists(self.spark, self._version_path(number))
+
+        if (known := self._known) and not is_there(known.number + 1) and is_there(known.number):
+            return known
         path = files.last_match(self.spark, f"{self.root}/versions/*.json")
         if path is None:
             return self._unwritten
-        return _Version(**json.loads(files.read_text(self.spark, path)))
+        self._known = _Version(**json.loads(files.read_text(self.spark, path)))
+        return self._known
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:010d}.json"
+
+    def _remove(self, paths: Iterable[str]) -> None:
+        for path in paths:
+            file_system, location = files.resolve(self.spark, path)
+            file_system.delete(location, True)
 
     def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
         reader = self._format.reader(self.spark).schema(StructType.fromJson(version.schema))
@@ -170,7 +227,9 @@ class Table:
         folder = f"{self.root}/data/_write=w{uuid.uuid4().hex}"
         if base.cluster_by:
             rows = rows.sortWithinPartitions(*base.partition_by, *base.cluster_by)
-        self._format.writer(rows).partitionBy(*base.partition_by).save(folder)
+        _made_here[self.root].append(folder)
+        writer = self._format.writer(rows).partitionBy(*base.partition_by)
+        writer.option("maxRecordsPerFile", MAX_FILE_ROWS.get(self.spark)).save(folder)
         return folder
 
     def _publish(
@@ -183,8 +242,10 @@ class Table:
             schema=schema.toNullable().jsonValue(),
             properties={**base.properties, **properties},
         )
-        path = f"{self.root}/versions/{version.number:010d}.json"
+        path = self._version_path(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
+        _made_here[self.root].append(path)
+        self._known = version
 
 
 def _files_of(scan: DataFrame) -> set[str]:

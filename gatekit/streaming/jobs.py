@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatekit.operators.reshape import aliased
 from gatekit.sources.datasets import numbered
+from gatekit.sources.scratch import scratch_scope
 from gatekit.sources.table import FILE, Table
 
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """A job that merges each increment into stored tables."""
+    """A job that merges each increment into stored tables, then drops its scratch data."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run in the stream itself. Only here do they narrow the scan."""
@@ -59,7 +60,11 @@ class MergingJob(StreamJob):
         """Handle one prepared increment. After a stop Spark hands over the last one again."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self.apply)
+        def apply_and_tidy(increment: DataFrame, epoch: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(increment, epoch)
+
+        return self.prepare(stream).writeStream.foreachBatch(apply_and_tidy)
 
     def table(self, name: str) -> Table:
         """One of the job's tables."""

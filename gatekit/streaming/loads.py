@@ -8,10 +8,10 @@ from gatekit.functions.dates import hours_between
 from gatekit.functions.numbers import plain_number, sum_or_zero
 from gatekit.functions.text import differs
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import keep_last, replace_keys
+from gatekit.operators.merge import in_id_ranges, keep_last, near_keys, replace_keys
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
-from gatekit.sources.scratch import staged_copy
+from gatekit.sources.scratch import materialize
 from gatekit.streaming.jobs import MergingJob, has_seen, refresh_subtotals
 from gatekit.warehouse.current import LOAD_ORDER, keyed_loads
 
@@ -119,15 +119,14 @@ class StatusChanges(MergingJob):
     def apply(self, increment: DataFrame, epoch: int) -> None:
         loads, changes = self.table("loads"), self.table("changes")
         if not has_seen(loads, epoch):
-            loads.append(increment, epoch=epoch)
+            loads.append(in_id_ranges(increment), epoch=epoch)
         if not changes.exists():
-            changes.append(status_changes(loads.read()))
+            changes.append(in_id_ranges(status_changes(loads.read())))
             return
-        with (
-            staged_copy(increment.select(KEY).distinct(), "touched") as touched,
-            staged_copy(lookup(loads.read(), touched, [KEY], "left_semi"), "loads") as their_loads,
-        ):
-            replace_keys(changes, touched, status_changes(their_loads))
+        touched = materialize(increment.select(KEY).distinct(), "touched")
+        nearby = loads.read().where(near_keys(touched))
+        their_loads = materialize(lookup(nearby, touched, [KEY], "left_semi"), "loads")
+        replace_keys(changes, touched, status_changes(their_loads), by_id=True)
 
     def result(self) -> DataFrame:
         return self.table("changes").read_or_empty(self.SCHEMA)
