@@ -20,11 +20,16 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 NULL_MARKER = r"\N"
 
 
+def is_record(text: Column) -> Column:
+    """Whether the text is one whole record with sound quoting."""
+    return ~text.contains('"') | matches(text, f"{FIELD}(?:,{FIELD})*+")
+
+
 def raw_fields(record: Column) -> Column:
     """The record's fields with their quotes still on; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        matches(record, f"{FIELD}(?:,{FIELD})*+"), quoted_fields
+        is_record(record), quoted_fields
     )
 
 

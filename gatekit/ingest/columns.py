@@ -1,6 +1,7 @@
 """The schema gate for DataFrames, and the step from header names to table columns."""
 
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,32 @@ from pyspark.sql import functions as F
 from gatekit.errors import SchemaError
 from gatekit.schema import HEADERS, REQUIRED_HEADERS
 
+# The columns that loads, quarantines and snapshots add to those of an order.
+_ADDED_COLUMNS = frozenset(
+    "batch_id file_name first_line last_line load_date order_day quarantine_reason record_text "
+    "row_id valid_from valid_to".split()
+)
+
+
+def stored_name(name: str) -> str:
+    """The table column that holds the field ``name``, which is percent-encoded where need be.
+
+    Spark ignores the case of column names in every alphabet and reads a meaning into some signs. A
+    leading underscore, and a few whole names, belong to the columns that the library adds itself.
+    """
+    is_taken = name.startswith("_") or name in _ADDED_COLUMNS
+    return "".join(
+        "".join(f"%{byte:02X}" for byte in char.encode())
+        if char in "%.`*" or char != char.lower() or is_taken and place == 0
+        else char
+        for place, char in enumerate(name)
+    )
+
+
+def field_name(column: str) -> str:
+    """The reverse of :func:`stored_name`."""
+    return unquote(column)
+
 
 def require_names(names: Collection[str], required: Sequence[str] = REQUIRED_HEADERS) -> None:
     """Raise an error that lists all the required column names that are missing, if any are."""

@@ -81,6 +81,32 @@ SELECT batch_id, order_id, count(*) AS copies, count(DISTINCT [{DETAILS}]) AS va
 FROM order_feed WHERE order_id IS NOT NULL GROUP BY batch_id, order_id HAVING count(*) > 1
 """
 
+RESENT_DELIVERY_CHECK = f"""
+WITH {SURVIVORS},
+versions AS (
+    SELECT batch_id, order_id, [{DETAILS}] AS version FROM survivors
+    WHERE order_id IS NOT NULL AND batch_id IN (SELECT batch_id FROM feed_batches)
+),
+compared AS (
+    SELECT v.batch_id, v.order_id, e.batch_id AS earlier,
+        v.version IS NOT DISTINCT FROM e.version AS same
+    FROM versions v LEFT JOIN versions e ON e.order_id = v.order_id AND e.batch_id < v.batch_id
+),
+orders AS (
+    SELECT batch_id, order_id, bool_or(same) AS resent, NOT arg_max(same, earlier) AS changed
+    FROM compared GROUP BY ALL
+),
+closest AS (
+    SELECT batch_id, earlier, count(*) AS shared FROM compared WHERE same GROUP BY batch_id, earlier
+    QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY shared DESC, earlier) = 1
+)
+SELECT batch_id, count(order_id) AS order_count, count(*) FILTER (resent) AS resent_orders,
+    count(*) FILTER (resent AND changed) AS reverting_orders, earlier AS closest_batch_id,
+    coalesce(shared, 0) AS shared_orders
+FROM feed_batches LEFT JOIN orders USING (batch_id) LEFT JOIN closest USING (batch_id)
+GROUP BY batch_id, earlier, shared
+"""
+
 INGEST_STATUS_COUNTS = f"""
 WITH {SURVIVORS}
 SELECT batch_id, status, count(*) AS order_count FROM survivors

@@ -6,36 +6,31 @@ A source is a landing folder::
     batch_id=1/      the CSV files of that delivery, read in the order of their names
     batch_id=2/
 
-Any other CSV file or folder is taken as a single delivery. It is known by its path and the time it
-was last changed, so loading it again does nothing and a corrected file counts as a new delivery.
-
-Deliveries are machine-written, so their quoting is taken to be sound. Files whose quoting may be
-broken belong in ``plans.strict_files``, which confines the damage to its record.
+Any other CSV file or folder is taken as a single delivery. It is known by the paths, lengths and
+times of its files, so loading it again does nothing and a corrected file counts as a new delivery.
 """
 
-import csv
 import uuid
-import zlib
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from gatekit.errors import SchemaError
 from gatekit.functions.csv_text import field_text
-from gatekit.ingest.columns import from_headers, require_names
 from gatekit.ingest.lines import read_listed
-from gatekit.ingest.records import parse_orders
-from gatekit.schema import BATCH_SCHEMA, FEED_SCHEMA, ORDER_COLUMNS
-from gatekit.settings import MAX_WHOLE_FILE_BYTES
+from gatekit.ingest.records import extra_names, parse_orders, schema_gate
+from gatekit.operators.joins import lookup
+from gatekit.schema import BATCH_SCHEMA
 from gatekit.sources import files
-from gatekit.sources.datasets import file_list, no_rows, row_uri, with_file_details
+from gatekit.sources.datasets import file_list, no_rows, row_uri
 from gatekit.sources.formats import CSV
+from gatekit.sources.scratch import materialize
+
+FILE_STATE_SCHEMA = "uri string, length bigint, changed_at bigint"
 
-# Spark counts the rows of a task in this many low bits of its increasing ids.
-_TASK_ROW_BITS = 33
 # A row id has room for a trillion records in each of eight million files.
 _RECORD_BITS = 40
 
@@ -45,87 +40,117 @@ def batch_ids(batches: DataFrame) -> list[int]:
     return sorted(batch_id for (batch_id,) in batches.select("batch_id").collect())
 
 
+@dataclass(frozen=True)
+class Delivered:
+    """The ``records`` of some deliveries' ``files``, each of which has passed the schema gate."""
+
+    files: DataFrame
+    records: DataFrame
+
+    def feed(self, keep_extra: bool = False) -> DataFrame:
+        """The order rows, all as text. ``keep_extra`` adds other columns as ``extras``."""
+        extras = extra_names(self.files) if keep_extra else ()
+        sound = self.records.where(~F.col("broken_quoting"))
+        orders = parse_orders(sound, self.files, field_text, extras, carried=["batch_id"])
+        return orders.select(_row_id(), "*").drop("file_id", "record_no", "damage")
+
+    def damaged(self) -> DataFrame:
+        """The records with broken quoting, which have no fields, with their place and raw text."""
+        return self._located(F.col("broken_quoting"), "record_text")
+
+    def multiline(self) -> DataFrame:
+        """Where records run over several lines, as they also do between two stray quotes."""
+        return self._located(F.col("last_line") > F.col("first_line"))
+
+    def _located(self, condition: Column, *columns: str) -> DataFrame:
+        found = lookup(self.records.where(condition), self.files, ["file_id"], "inner")
+        name = F.col("uri").alias("file_name")
+        return found.select("batch_id", name, "first_line", "last_line", *columns)
+
+
 class Landing:
-    """The deliveries at ``source``. A missing source fails here, before any work."""
+    """The deliveries at ``source``. A missing source fails here, before any work.
 
-    def __init__(self, spark: SparkSession, source: str):
+    Without a manifest, the files whose state is among ``loaded`` are no part of the delivery.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, loaded: DataFrame | None = None):
         files.require(spark, source)
         self.spark = spark
         self.source = source
-        self._has_manifest = files.exists(spark, f"{source}/manifest")
-        self._changed_at = files.modified_millis(spark, source)
-        self._uri = files.uri_of(spark, source)
+        self.has_manifest = files.exists(spark, f"{source}/manifest")
+        self._loaded = no_rows(spark, FILE_STATE_SCHEMA) if loaded is None else loaded
 
     def batches(self) -> DataFrame:
         """One row per delivery."""
-        if self._has_manifest:
+        if self.has_manifest:
             reader = CSV.reader(self.spark).options(mode="FAILFAST", enforceSchema=False)
             return reader.schema(BATCH_SCHEMA).load(f"{self.source}/manifest")
-        run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._uri}#{self._changed_at}")
+        if self._summary.changed_at is None:
+            return no_rows(self.spark, BATCH_SCHEMA)
         return self.spark.range(1, numPartitions=1).select(
             self._batch().alias("batch_id"),
-            F.lit(str(run_id)).alias("run_id"),
+            F.lit(str(self._identity())).alias("run_id"),
             F.lit(self.source).alias("file_name"),
-            F.timestamp_millis(F.lit(self._changed_at)).alias("received_at"),
+            F.timestamp_millis(F.lit(self._summary.changed_at)).alias("received_at"),
         )
 
-    def feed(self, batches: DataFrame) -> DataFrame:
-        """The rows of some deliveries, all as text; the files of the others are not opened.
+    def file_states(self) -> DataFrame:
+        """The files of a delivery that has no manifest, to be given as ``loaded`` next time."""
+        return self._new_files.withColumn("batch_id", self._batch())
 
-        The files of one folder share a header, which must name the required columns. As a quoted
-        value may hold line breaks, Spark's CSV reader gives each file to one task. Files too large
-        for that are cut into records by many tasks instead.
+    def read(self, ids: Sequence[int]) -> Delivered:
+        """Cut the files of some deliveries into records; those of the others are not opened.
+
+        Each file is read by its own header. A missing folder, or a file that is not empty and
+        lacks required columns, is an error.
         """
-        listing = files.listing(self.spark, *self._folders(batches))
-        uris = sorted(listing.inputFiles())
-        by_header = self._by_header(uris)
+        if self.has_manifest:
+            folders = (f"{self.source}/batch_id={batch_id}" for batch_id in ids)
+            uris = sorted(files.listing(self.spark, *folders).inputFiles())
+        else:
+            uris = sorted(file.uri for file in self._new_files.select("uri").collect())
+        records = read_listed(self.spark, uris)
         listed = file_list(self.spark, uris).withColumn("batch_id", self._batch())
-        too_large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES.get(self.spark))
-        large = {files.path_from_uri(uri) for (uri,) in too_large.select(row_uri()).collect()}
-        small = {uri for uri in uris if files.path_from_uri(uri) not in large}
-
-        parts = [
-            with_file_details(self._read_whole(chosen, header), listed)
-            for header, group in by_header.items()
-            if (chosen := sorted(small.intersection(group)))
-        ]
-        if large:
-            records = read_listed(self.spark, uris, skipped=small)
-            orders = parse_orders(records, decode=field_text)
-            parts.append(orders.join(listed, "file_id").drop("damage", "uri"))
-        if not parts:
-            return no_rows(self.spark, FEED_SCHEMA)
-
-        row_id = F.shiftleft("file_id", _RECORD_BITS) + F.col("record_no")
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows.select(row_id.alias("row_id"), "batch_id", *ORDER_COLUMNS)
-
-    def _folders(self, batches: DataFrame) -> list[str]:
-        if not self._has_manifest:
-            return [self.source]
-        return [f"{self.source}/batch_id={batch_id}" for batch_id in batch_ids(batches)]
+        headers = materialize(schema_gate(listed, records).where("found"), "headers")
+        _require_passed(headers)
+        return Delivered(headers, records)
+
+    def feed(self, batches: DataFrame) -> DataFrame:
+        """The order rows of some deliveries; see :meth:`read`."""
+        return self.read(batch_ids(batches)).feed()
+
+    @cached_property
+    def _new_files(self) -> DataFrame:
+        changed_at = F.unix_millis("modificationTime").alias("changed_at")
+        states = files.listing(self.spark, self.source).select(row_uri(), "length", changed_at)
+        return materialize(states.join(self._loaded, states.columns, "left_anti"), "new-files")
+
+    @cached_property
+    def _summary(self) -> Row:
+        return self._new_files.agg(
+            F.max("changed_at").alias("changed_at"),
+            F.bit_xor(F.xxhash64(*self._new_files.columns)).alias("fingerprint"),
+        ).first()
+
+    def _identity(self) -> uuid.UUID:
+        return uuid.uuid5(uuid.NAMESPACE_URL, f"#{self._summary.fingerprint}")
 
     def _batch(self) -> Column:
-        if not self._has_manifest:
-            # Ids rise with time; the last six digits tell apart files changed at the same time.
-            path_digits = zlib.crc32(self._uri.encode()) % 10**6
-            return F.lit(self._changed_at * 10**6 + path_digits).cast("bigint")
-        return F.regexp_extract("uri", r".*/batch_id=(-?\d+)/", 1).cast("bigint")
-
-    def _by_header(self, uris: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-        by_folder, by_header = defaultdict(list), defaultdict(list)
-        for uri in uris:
-            by_folder[uri.rpartition("/")[0]].append(uri)
-        for group in by_folder.values():
-            lines = (files.first_line(self.spark, files.path_from_uri(uri)) for uri in group)
-            if header := next(csv.reader(filter(None, lines)), None):
-                require_names(header)
-                by_header[tuple(header)] += group
-        return by_header
-
-    def _read_whole(self, uris: Sequence[str], header: Sequence[str]) -> DataFrame:
-        as_text = StructType([StructField(name, StringType()) for name in header])
-        reader = CSV.reader(self.spark).option("enforceSchema", False).schema(as_text)
-        position = F.monotonically_increasing_id().bitwiseAND(2**_TASK_ROW_BITS - 1)
-        rows = reader.load([files.path_from_uri(uri) for uri in uris])
-        return from_headers(rows, row_uri(), position.alias("record_no"))
+        if self.has_manifest:
+            return F.regexp_extract("uri", r".*/batch_id=(-?\d+)/", 1).cast("bigint")
+        # Ids rise with time; the last six digits tell apart files changed at the same time.
+        return F.lit(self._summary.changed_at).cast("bigint") * 10**6 + self._identity().int % 10**6
+
+
+def _row_id() -> Column:
+    return (F.shiftleft("file_id", _RECORD_BITS) + F.col("record_no")).alias("row_id")
+
+
+def _require_passed(headers: DataFrame) -> None:
+    failed = headers.where(~F.col("passed"))
+    if failed.isEmpty():
+        return
+    kinds = failed.groupBy("missing_columns").agg(F.count("*"), F.min("uri")).collect()
+    reasons = (f"{count} file(s) lack {missing}, such as {uri}" for missing, count, uri in kinds)
+    raise SchemaError("; ".join(sorted(reasons)))

@@ -1,54 +1,86 @@
-"""Cutting CSV files into raw records, with many tasks to a large file.
+"""Cutting CSV text into raw records, by one set of rules and with many tasks to a large file.
 
-A quoted field may hold line breaks, so whether a line starts a record depends on the lines before
-it. Spark's CSV reader therefore gives each such file to one task. Here every line is classified
-on its own, and running totals over the file then tell which lines lie inside a quoted field.
+Lines count from 1 and end at CRLF, LF or a lone CR. A record runs to the first line end outside
+quotes, however far that is. If it meets a misplaced quote or the end of the file first, its first
+line alone is a record with ``broken_quoting``, and cutting resumes at the next line.
+
+Whether a line starts a record thus depends on the lines before it, which is why Spark's CSV reader
+gives such a file to one task. Here every line is classified on its own. Only the numbers of lines
+whose quotes could end a field are put in order, and only records of several lines are gathered.
 """
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatekit.functions.csv_text import FIELD, QUOTED_TEXT
+from gatekit.functions.csv_text import FIELD, QUOTED_TEXT, drop_byte_order_mark, is_record
 from gatekit.functions.text import matches
 from gatekit.ingest.records import parse_orders
 from gatekit.operators.joins import lookup
 from gatekit.operators.timeline import Timeline
-from gatekit.schema import RECORD_SCHEMA
 from gatekit.sources import files
 from gatekit.sources.datasets import file_list, no_rows, row_uri, with_file_details
 from gatekit.sources.scratch import materialize
 
+CUT_SCHEMA = (
+    "file_id bigint, record_no bigint, first_line bigint, last_line bigint, record_text string, "
+    "broken_quoting boolean"
+)
+
+_LINE = r"([^\r\n]*+(?:\r\n?+|\n))"
+_BEHIND_LINE_END = r"(?<=\n)|(?<=\r)(?!\n)"
+
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of the files, whose ``file_id`` is their place in ``paths``, from 1.
 
-    ``record_no`` is the line on which a record starts, 0 for the header. A missing file has no
-    records. A quote that is never closed damages its own line and no other.
+    ``record_no`` is 0 for the header and rises with the line; :func:`without_gaps` makes it count
+    records. A missing file has no records.
     """
     uris = [files.uri_of(spark, path) for path in paths]
-    absent = {uri for uri, path in zip(uris, paths) if not files.exists(spark, path)}
-    return read_listed(spark, uris, skipped=absent)
+    with ThreadPoolExecutor() as pool:
+        present = list(pool.map(partial(files.exists, spark), paths))
+    return read_listed(spark, uris, skipped=(uri for uri, found in zip(uris, present) if not found))
 
 
 def read_listed(spark: SparkSession, uris: Sequence[str], skipped: Iterable[str] = ()) -> DataFrame:
-    """Like :func:`read_records`, for the URIs of a listing; ``skipped`` ones are not opened."""
+    """Like :func:`read_records`, for the URIs of a listing; ``skipped`` ones are not opened.
+
+    Files are shared out among tasks at line feeds, and are read only once.
+    """
     paths = sorted(map(files.path_from_uri, set(uris).difference(skipped)))
     if not paths:
-        return no_rows(spark, RECORD_SCHEMA)
+        return no_rows(spark, CUT_SCHEMA)
+    ended = F.concat("value", F.lit("\n"))
+    own_lines = F.when(ended.contains("\r"), F.regexp_extract_all(ended, F.lit(_LINE)))
     lines = spark.read.text(paths, lineSep="\n").select(
         row_uri(),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        F.explode(own_lines.otherwise(F.array(ended))).alias("line"),
+    )
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(_classified(with_file_details(lines, file_list(spark, uris))), "lines")
+
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.max("position").alias("last"), F.count("*").alias("lines")
     )
-    return _records_of(with_file_details(lines, file_list(spark, uris)))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (lines_so_far - F.col("last")).alias("shift"))
+    placed = lookup(lines, materialize(shifts, "blocks"), ["file_id", "block"], "inner")
+    return _records_of(placed.withColumn("line_no", F.col("position") + F.col("shift")))
+
+
+def list_folder(spark: SparkSession, source: str) -> list[str]:
+    """The URI of a file, or those of a folder's files in name order. A missing source fails."""
+    return sorted(files.listing(spark, source).inputFiles())
 
 
 def read_folder(spark: SparkSession, source: str) -> DataFrame:
-    """The records of a file, or of a folder's files in name order. A missing source fails."""
-    return read_listed(spark, sorted(files.listing(spark, source).inputFiles()))
+    """The records of the files that :func:`list_folder` names."""
+    return read_listed(spark, list_folder(spark, source))
 
 
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -56,69 +88,108 @@ def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return parse_orders(read_folder(spark, source))
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def cut_chunks(chunks: DataFrame) -> DataFrame:
+    """The records of files that are held as ``chunk_text`` by ``file_id`` and ``chunk_no``.
+
+    A chunk may end at any character. One byte-order mark at the start of a file is dropped.
+    """
+    text = F.col("chunk_text")
 
+    def beside(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "after_cr": F.lag(text.endswith("\r")).over(window),
+            "before_lf": F.lead(text.startswith("\n")).over(window),
+        }
 
-def _ends_inside_quotes(text: Column) -> Column:
-    return matches(text, f'(?:{FIELD},)*+"{QUOTED_TEXT}')
+    # Where a border falls within a CRLF, the line feed moves to the chunk before.
+    gives = F.col("after_cr") & text.startswith("\n")
+    own = F.when(gives, F.substr(text, F.lit(2))).otherwise(text)
+    taken = F.when(F.col("before_lf") & text.endswith("\r"), "\n").otherwise("")
+    placed = (
+        Timeline.of(chunks.where(text != ""), ["file_id"], ["chunk_no"])
+        .with_neighbours(beside)
+        .with_columns(pieces=F.split(F.concat(own, taken), _BEHIND_LINE_END))
+        .with_earlier(ends_before=(F.sum, F.size("pieces") - 1))
+        .rows()
+        .select("*", F.size("pieces").alias("count"), F.posexplode("pieces").alias("place", "line"))
+        .withColumn("line_no", F.coalesce("ends_before", F.lit(0)) + F.col("place") + 1)
+    )
+    is_whole = F.col("place").between(1, F.col("count") - 2)
+    mended = placed.where(~is_whole).groupBy("file_id", "line_no").agg(_joined("chunk_no"))
+    unmarked = F.when(F.col("line_no") == 1, drop_byte_order_mark(F.col("line")))
+    mended = mended.withColumn("line", unmarked.otherwise(F.col("line"))).where("line != ''")
+    lines = placed.where(is_whole).select(*mended.columns).union(mended)
+    return _records_of(materialize(_classified(lines), "lines"))
+
+
+def without_gaps(records: DataFrame) -> DataFrame:
+    """The records with ``record_no`` counting those of each file from 0."""
+    ordered = Timeline.of(records, ["file_id"], ["first_line"])
+    counted = ordered.with_earlier(record_no=(F.sum, F.lit(1))).rows()
+    return counted.fillna(0, ["record_no"]).select(*records.columns)
+
+
+def _without_line_end(line: str) -> Column:
+    return F.rtrim(line, F.lit("\r\n"))
+
+
+def _joined(order: str) -> Column:
+    pieces = F.sort_array(F.collect_list(F.struct(order, "line")))["line"]
+    return F.array_join(pieces, "").alias("line")
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    """Whether each line ``opens`` a quoted field, and whether it ``stays`` in or ``closes`` one."""
-    text = _without_line_end(F.col("line"))
-    has_quote = F.col("line").contains('"')
+    """Whether each line, read afresh, is ``whole`` or ``opens`` a quoted field; and whether, read
+    from within such a field, it ``stops`` the record, which it either ``closes`` or breaks.
+    """
+    left_open = f'(?:{FIELD},)*+"{QUOTED_TEXT}'
+    text, has_quote = _without_line_end("line"), F.col("line").contains('"')
     resumed = F.concat(F.lit('"'), text)
-    return lines.withColumns(
+    return lines.withColumn("whole", is_record(text)).withColumns(
         {
-            "opens": has_quote & _ends_inside_quotes(text),
-            "stays": ~has_quote | _ends_inside_quotes(resumed),
-            "closes": has_quote & matches(resumed, f"{FIELD}(?:,{FIELD})*+"),
+            "opens": ~F.col("whole") & matches(text, left_open),
+            "stops": has_quote & ~matches(resumed, left_open),
+            "closes": ~F.col("whole") & is_record(resumed),
         }
     )
 
 
-def _records_of(lines: DataFrame) -> DataFrame:
-    # A line that cannot continue a quoted field starts afresh. Each line thus either settles
-    # whether the next begins inside quotes, or passes that state on, unchanged or flipped.
-    opens, can_continue = F.col("opens"), F.col("stays") | F.col("closes")
-    open_if_inside = F.when(can_continue, F.col("stays")).otherwise(opens)
-    line_no, flips = (F.coalesce(name, F.lit(0)) for name in ("lines_before", "flips_before"))
-    settled = F.struct(line_no, (opens.cast("int") + flips).alias("parity"))
-    inside = (F.coalesce("last_settled.parity", F.lit(0)) + flips).bitwiseAND(1) == 1
-    continues = inside & can_continue
+def _spans(lines: DataFrame) -> DataFrame:
+    """The first and last line of the records that have several.
 
-    placed = (
-        Timeline.of(materialize(_classified(lines), "lines"), ["file_id"], ["block", "position"])
-        .with_earlier(
-            lines_before=(F.sum, F.lit(1)),
-            flips_before=(F.sum, (opens & ~open_if_inside).cast("int")),
-        )
-        .with_earlier(last_settled=(F.max, F.when(opens == open_if_inside, settled)))
-        .with_earlier(last_start=(F.max, F.when(~continues, line_no)))
+    A line that opens a field has an odd number of quotes, so it also stops one. A record therefore
+    leads from one stop to the very next. Where such steps adjoin, a line cannot both close one
+    record and open another, and every other step is a record.
+    """
+    stops = lines.where("stops").select("file_id", "line_no", "opens", "closes")
+    step, last_line = F.coalesce("steps_before", F.lit(0)), F.col("last_line")
+    own_start = F.when(~F.col("line_no").eqNullSafe(F.col("reached")), step)
+    return (
+        Timeline.of(stops, ["file_id"], ["line_no"])
+        .with_next(last_line=F.when(F.col("closes"), F.col("line_no")))
+        .where(F.col("opens") & last_line.isNotNull())
+        .with_earlier(steps_before=(F.sum, F.lit(1)), reached=(F.max, last_line))
+        .with_earlier(chain_start=(F.max, own_start))
         .rows()
-        .select(
-            "file_id",
-            "line",
-            line_no.alias("line_no"),
-            F.when(continues, F.col("last_start")).otherwise(line_no).alias("record_no"),
-            (continues | opens).alias("is_part"),
-            (continues & F.col("closes")).alias("completes"),
-        )
+        .where((step - F.coalesce(own_start, "chain_start")) % 2 == 0)
+        .select("file_id", F.col("line_no").alias("first_line"), last_line)
     )
-    return _joined_up(materialize(placed, "placed-lines"))
 
 
-def _joined_up(lines: DataFrame) -> DataFrame:
-    """Join the parts of each completed record; all other lines are records as they stand."""
-    record = ["file_id", "record_no"]
-    parts, completed = lines.where("is_part"), lines.where("completes").select(*record)
-    single = lines.where(~F.col("is_part")).union(lookup(parts, completed, record, "left_anti"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return (
-        lookup(parts, completed, record, "left_semi")
-        .groupBy(*record)
-        .agg(F.array_join(in_order, "\n").alias("text"))
-        .union(single.select("file_id", "line_no", "line"))
-        .select(*record, _without_line_end(F.col("text")).alias("record_text"))
+def _records_of(lines: DataFrame) -> DataFrame:
+    """Join the lines of each span; all other lines are records as they stand."""
+    spanned = _spans(lines).withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+    spanned, place = materialize(spanned, "spanned-lines"), ["file_id", "line_no"]
+    single = lines.join(spanned, place, "left_anti").select(
+        "file_id", "line_no", "line_no", "line", ~F.col("whole")
+    )
+    spans = lines.join(spanned, place).groupBy("file_id", "first_line", "last_line")
+    records = spans.agg(_joined("line_no"), F.lit(False).alias("broken_quoting")).union(single)
+    return records.select(
+        "file_id",
+        (F.col("first_line") - 1).alias("record_no"),
+        "first_line",
+        "last_line",
+        _without_line_end("line").alias("record_text"),
+        "broken_quoting",
     )

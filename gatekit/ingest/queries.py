@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatekit.ingest import feed, profile, records
+from gatekit.ingest import feed, lines, profile, records, resends
 from gatekit.sources.datasets import load
 
 
@@ -10,6 +10,11 @@ def _survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.dedupe(load(spark, data_dir, "order_feed"))
 
 
+def csv_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CSV files cut into records, each with its lines and whether its quoting is broken."""
+    return lines.without_gaps(lines.cut_chunks(load(spark, data_dir, "raw_file_chunks")))
+
+
 def csv_orders_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV records read into the eleven order columns, with damaged ones marked."""
     return records.parse_orders(load(spark, data_dir, "csv_records"))
@@ -36,6 +41,12 @@ def feed_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.duplicate_conflicts(load(spark, data_dir, "order_feed"))
 
 
+def resent_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deliveries repeat an earlier one, and how many orders they would set back."""
+    batches = load(spark, data_dir, "feed_batches")
+    return resends.resent_deliveries(batches, load(spark, data_dir, "order_feed"))
+
+
 def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated orders per batch and status, without cancelled ones."""
     return feed.status_counts(_survivors(spark, data_dir), "batch_id")

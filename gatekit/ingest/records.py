@@ -5,7 +5,7 @@ The input is a table of raw records: ``file_id``, ``record_no`` (0 for the heade
 is spread over many tasks and ten thousand small ones do not need ten thousand jobs.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from gatekit.functions.csv_text import field_value, header_names, raw_fields
 from gatekit.functions.dates import iso_date
 from gatekit.functions.numbers import DECIMAL, whole_number
-from gatekit.functions.text import labels_where, matches
+from gatekit.functions.text import ascii_lower, labels_where, matches
+from gatekit.ingest.columns import stored_name
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import aliased, with_computed
-from gatekit.schema import HEADERS, REQUIRED_HEADERS
+from gatekit.schema import EXTRAS, HEADERS, REQUIRED_HEADERS, STORED_COLUMNS
 from gatekit.sources.scratch import materialize
 
 # The types that a column is tried as, narrowest first, each with the types of value it can hold.
@@ -40,14 +41,23 @@ def data_records(records: DataFrame) -> DataFrame:
     return records.where((F.col("record_no") != 0) & (F.col("record_text") != ""))
 
 
-def split_records(records: DataFrame, file_headers: DataFrame, wanted: Iterable[str]) -> DataFrame:
+def split_records(
+    records: DataFrame,
+    file_headers: DataFrame,
+    wanted: Sequence[Column],
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """The non-empty data records of the files in ``file_headers``, ready for :func:`wanted_field`.
 
-    ``damage`` is ``quoting``, ``short`` or ``long`` for a record that does not fit its header.
+    ``wanted`` gives positions among a header's ``names``, and ``carried`` names columns of the
+    records or their files to keep. ``damage`` is ``quoting``, ``short`` or ``long`` for a record
+    that does not fit its header.
     """
-    positions = F.array(*(F.array_position("names", name).cast("int") for name in wanted))
     layouts = file_headers.select(
-        "file_id", F.size("names").alias("width"), positions.alias("positions")
+        "file_id",
+        F.size("names").alias("width"),
+        F.array(*wanted).cast("array<int>").alias("positions"),
+        *(column for column in carried if column not in records.columns),
     )
     damage = (
         F.when(F.col("fields").isNull(), "quoting")
@@ -56,29 +66,52 @@ def split_records(records: DataFrame, file_headers: DataFrame, wanted: Iterable[
     )
     placed = lookup(data_records(records), layouts, ["file_id"], "inner")
     split = with_computed(placed, "fields", raw_fields(F.col("record_text")))
-    return split.select("file_id", "record_no", "fields", "positions", damage.alias("damage"))
+    kept = "file_id", "record_no", *carried, "fields", "positions"
+    return split.select(*kept, damage.alias("damage"))
 
 
 def wanted_field(index: int) -> Column:
-    """The raw field under the first header of the ``index``-th wanted name, or null."""
+    """The raw field at the ``index``-th wanted position, or null."""
     return F.get("fields", F.col("positions")[index] - 1)
 
 
+def extra_names(file_headers: DataFrame) -> list[str]:
+    """The lower-cased header names that are none of an order's. Each can become a column."""
+    taken = [*(header.lower() for header in HEADERS.values()), *STORED_COLUMNS]
+    names = file_headers.select(F.explode(_folded_names()).alias("name"))
+    return sorted(name for (name,) in names.where(~F.col("name").isin(taken)).distinct().collect())
+
+
+def _folded_names() -> Column:
+    return F.transform("names", ascii_lower)
+
+
 def parse_orders(
     records: DataFrame,
     file_headers: DataFrame | None = None,
     decode: Callable[[Column], Column] = field_value,
+    extras: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The records as order rows, with any ``damage``, which never stops the read.
 
-    ``file_headers`` restricts the read to some files; by default all with a header are read.
+    ``file_headers`` restricts the read to some files; by default all with a header are read. If
+    some :func:`extra_names` are given, their fields come in the struct ``extras``.
     """
     if file_headers is None:
         file_headers = materialize(headers(records), "headers")
-    raw = split_records(records, file_headers, HEADERS.values()).select(
+    wanted = [F.array_position("names", header) for header in HEADERS.values()]
+    wanted += [F.array_position(_folded_names(), name) for name in extras]
+    further = [
+        field_value(wanted_field(index)).alias(stored_name(name))
+        for index, name in enumerate(extras, len(HEADERS))
+    ]
+    raw = split_records(records, file_headers, wanted, carried).select(
         "file_id",
         "record_no",
+        *carried,
         *(wanted_field(index).alias(column) for index, column in enumerate(HEADERS)),
+        *([F.struct(*further).alias(EXTRAS)] if further else []),
         "damage",
     )
     return raw.withColumns({column: decode(F.col(column)) for column in HEADERS})

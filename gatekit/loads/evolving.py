@@ -1,42 +1,30 @@
 """Appending CSV files with all their fields to one table that grows new columns as needed."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekit.errors import SchemaError
 from gatekit.functions.csv_text import field_value
 from gatekit.functions.text import ascii_lower
+from gatekit.ingest.columns import field_name, stored_name
 from gatekit.ingest.records import schema_gate, split_records, wanted_field
 from gatekit.operators.reshape import measure_columns
+from gatekit.schema import KEY, STORED_COLUMNS
 from gatekit.sources.datasets import no_rows
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
 
-MAX_COLUMNS = 10_000
 REPORT_SCHEMA = (
     "column_name string, first_file_id bigint, file_count bigint, filled_rows bigint, "
     "null_rows bigint"
 )
 
 
-def stored_name(name: str) -> str:
-    """The column that holds a field.
-
-    Spark ignores the case of column names in every alphabet, so capitals are percent-encoded, as
-    is a leading underscore, which marks the columns that Spark and the table add themselves.
-    """
-    encoded = "".join(quote(char) if char == "%" or char != char.lower() else char for char in name)
-    return "%5F" + encoded[1:] if encoded.startswith("_") else encoded
-
-
 def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Append the undamaged records of the files that pass the schema gate, in ``file_id`` order.
+    """Append the undamaged records of the files that pass the schema gate.
 
-    Header names are lower-cased. There is one append for each stretch of files that brings no
-    further column, and stored rows are never rewritten. Returns, for each column of these files,
-    which file brought it, how many have it, and how full it is in the table.
+    Header names are lower-cased. All files go into one append with the columns of all of them, and
+    stored rows are never rewritten. Returns, for each column of these files, which file brought
+    it, how many have it, and how full it is in the table.
     """
     layouts = _passing_headers(files, records)
     origins = (
@@ -45,26 +33,17 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
         .groupBy("column_name")
         .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("file_count"))
     )
-    arrivals = origins.orderBy("first_file_id", "column_name").take(MAX_COLUMNS + 1)
-    if len(arrivals) > MAX_COLUMNS:
-        raise SchemaError(f"The files name more than {MAX_COLUMNS} different columns")
-    if not arrivals:
+    names = [name for _, name in sorted(origins.select("first_file_id", "column_name").collect())]
+    if not names:
         return no_rows(table.spark, REPORT_SCHEMA)
+    table.append(_wide_rows(records, layouts, names))
 
-    starts = sorted({arrival.first_file_id for arrival in arrivals})
-    for start, end in zip(starts, [*starts[1:], None]):
-        stretch = F.col("file_id") >= start
-        if end is not None:
-            stretch &= F.col("file_id") < end
-        names = [arrival.column_name for arrival in arrivals if arrival.first_file_id <= start]
-        table.append(_wide_rows(records.where(stretch), layouts.where(stretch), names))
-
-    stored = {stored_name(arrival.column_name): arrival.column_name for arrival in arrivals}
-    header_of = F.map_from_arrays(F.lit(list(stored)), F.lit(list(stored.values())))
+    stored = list(map(stored_name, names))
+    header_of = F.map_from_arrays(F.lit(stored), F.lit(names))
     filling = measure_columns(
         table.read(),
         [],
-        list(stored),
+        stored,
         filled_rows=F.count,
         null_rows=lambda value: F.count_if(value.isNull()),
     )
@@ -73,6 +52,15 @@ def append_files(table: Table, files: DataFrame, records: DataFrame) -> DataFram
     )
 
 
+def extra_values(stored: DataFrame) -> DataFrame:
+    """One row per stored order and filled extra column, or one of nulls if the order has none."""
+    extras = [name for name in stored.columns if name not in (*STORED_COLUMNS, "load_date")]
+    names = F.lit(list(map(field_name, extras))).cast("array<string>")
+    cells = F.map_from_arrays(names, F.array(*extras).cast("array<string>"))
+    filled = F.explode_outer(F.map_filter(cells, lambda _, value: value.isNotNull()))
+    return stored.select("run_id", KEY, filled.alias("column_name", "extra_value"))
+
+
 def _passing_headers(files: DataFrame, records: DataFrame) -> DataFrame:
     checked = schema_gate(files, records).select(
         "file_id", "passed", F.transform("names", ascii_lower).alias("names")
@@ -81,7 +69,8 @@ def _passing_headers(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _wide_rows(records: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
-    undamaged = split_records(records, layouts, names).where(F.col("damage").isNull())
+    positions = [F.array_position("names", name) for name in names]
+    undamaged = split_records(records, layouts, positions).where(F.col("damage").isNull())
     raw = undamaged.select(*(wanted_field(index).alias(f"c{index}") for index in range(len(names))))
     return raw.select(*(field_value(F.col(column)) for column in raw.columns)).toDF(
         *map(stored_name, names)

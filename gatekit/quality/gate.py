@@ -13,11 +13,13 @@ from gatekit.ingest.feed import dedupe, dedupe_counting
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import aliased
 from gatekit.quality.rules import ORDER_RULES, REASONS, Rule, applicable, is_clean, with_reasons
-from gatekit.schema import KEY, ORDER_COLUMNS
+from gatekit.schema import EXTRAS, KEY, ORDER_COLUMNS
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import materialize
 
 THRESHOLD = 80.0
+# The reason given for a record that cannot be split into fields.
+BROKEN_QUOTING = "broken_quoting"
 
 
 def check_threshold(threshold: float) -> None:
@@ -63,6 +65,24 @@ def check_feed(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFram
     return with_reasons(dedupe(feed), rules)
 
 
+def with_damaged(checked: DataFrame, damaged: DataFrame | None) -> DataFrame:
+    """Add damaged records as invalid rows. They have no order id, yet each one counts."""
+    if damaged is None:
+        return checked
+    invalid = damaged.withColumn(REASONS, F.lit(BROKEN_QUOTING))
+    return checked.unionByName(invalid, allowMissingColumns=True)
+
+
+def is_damaged() -> Column:
+    """Whether a checked row stands for a damaged record."""
+    return F.col(REASONS).eqNullSafe(BROKEN_QUOTING)
+
+
+def extra_columns(rows: DataFrame) -> list[str]:
+    """What to select for a column of each extra field, if the rows have any."""
+    return [f"{EXTRAS}.*"] if EXTRAS in rows.columns else []
+
+
 def check_keys(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
     """:func:`check_feed` with ``copies`` in place of the order details, which are not shuffled."""
     return dedupe_counting(with_reasons(feed, rules).select("row_id", "batch_id", KEY, REASONS))
@@ -101,12 +121,13 @@ class Gate:
         feed: DataFrame,
         threshold: float = THRESHOLD,
         rules: Sequence[Rule] = ORDER_RULES,
+        damaged: DataFrame | None = None,
     ) -> Gate:
         """Deduplicate, check and score the feed once; all later steps read the stored results.
 
         ``batches`` has one row per delivery, with ``batch_id``, ``run_id`` and ``received_at``.
         """
-        checked = materialize(check_feed(feed, rules), "checked")
+        checked = materialize(with_damaged(check_feed(feed, rules), damaged), "checked")
         return cls(checked, materialize(score_batches(batches, checked, threshold), "verdicts"))
 
     @classmethod
@@ -122,4 +143,4 @@ class Gate:
         """The clean rows of passing batches, with their run, and its arrival as load time."""
         rows = lookup(self.checked.where(is_clean()), self.passing(), ["batch_id"], "inner")
         loaded_at = F.col("received_at").alias("loaded_at")
-        return rows.select("batch_id", *ORDER_COLUMNS, "run_id", loaded_at)
+        return rows.select("batch_id", *ORDER_COLUMNS, "run_id", loaded_at, *extra_columns(rows))

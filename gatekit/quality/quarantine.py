@@ -9,7 +9,7 @@ from gatekit.functions.dates import hours_between
 from gatekit.ingest.feed import dedupe
 from gatekit.operators.joins import lookup
 from gatekit.operators.merge import replace_keys
-from gatekit.quality.gate import Gate, check_invalid
+from gatekit.quality.gate import Gate, check_invalid, extra_columns
 from gatekit.quality.rules import (
     REASONS,
     breaks_any,
@@ -18,7 +18,7 @@ from gatekit.quality.rules import (
     labels_by_column,
     with_reasons,
 )
-from gatekit.schema import KEY, ORDER_COLUMNS
+from gatekit.schema import EXTRAS, KEY, ORDER_COLUMNS
 from gatekit.sources.formats import CSV
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
@@ -33,7 +33,8 @@ ALERT_RESOURCE_PREFIX = "etl.run."
 
 def invalid_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that broke a rule, as delivered, with their ``quarantine_reason``."""
-    return checked.where(~is_clean()).withColumnRenamed(REASONS, "quarantine_reason")
+    invalid = checked.where(~is_clean()).withColumnRenamed(REASONS, "quarantine_reason")
+    return invalid.select(*invalid.drop(EXTRAS).columns, *extra_columns(invalid))
 
 
 def quarantine_table(spark: SparkSession, root: str) -> Table:
@@ -48,9 +49,13 @@ def write_quarantine(quarantine: Table, rows: DataFrame, batches: DataFrame) ->
     because it is no reason to hold back the clean rows.
     """
     try:
-        if quarantine.exists() or not rows.isEmpty():
-            in_few_files = rows.hint("rebalance", "batch_id")
-            replace_keys(quarantine, batches.select("batch_id").distinct(), in_few_files)
+        if quarantine.exists():
+            # CSV fields are read by position, so new columns must follow all the stored ones.
+            rows = quarantine.read(()).unionByName(rows, allowMissingColumns=True)
+        elif rows.isEmpty():
+            return True
+        in_few_files = rows.hint("rebalance", "batch_id")
+        replace_keys(quarantine, batches.select("batch_id").distinct(), in_few_files)
     except Exception:
         log.exception("Could not write the quarantine at %s", quarantine.root)
         return False

@@ -13,7 +13,7 @@ from gatekit.ingest.landing import Landing
 from gatekit.ingest.lines import read_orders, read_records
 from gatekit.loads.export import check_export, read_bulk_csv, write_bulk_csv
 from gatekit.schema import HEADERS, ORDER_COLUMNS, REQUIRED_HEADERS, STORED_SCHEMA
-from gatekit.settings import MAX_GROUP_ROWS, MAX_WHOLE_FILE_BYTES
+from gatekit.settings import MAX_GROUP_ROWS
 from gatekit.sources.formats import CSV, read_csv
 from tests.awkward_data import ODD_TEXTS, csv_record
 from tests.support import frame, loaded, order, tuples, write_landing, write_orders_csv
@@ -27,9 +27,9 @@ def delivered(spark, source):
 
 
 @pytest.fixture(params=["one task per file", "many tasks per file"])
-def either_reader(request, configure):
+def any_split(request, configure):
     if request.param == "many tasks per file":
-        configure({MAX_WHOLE_FILE_BYTES.key: 0, "spark.sql.files.maxPartitionBytes": 1000})
+        configure({"spark.sql.files.maxPartitionBytes": 1000})
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -46,7 +46,8 @@ def test_a_file_cut_into_blocks_gives_its_records(spark, tmp_path, configure, li
             MAX_GROUP_ROWS.key: 100,
         }
     )
-    assert [text for _, _, text in tuples(read_records(spark, [str(path)]))] == records
+    found = tuples(read_records(spark, [str(path)]), "record_no", "record_text")
+    assert [text for _, text in found] == records
 
 
 def test_a_damaged_record_spoils_no_other(spark, tmp_path):
@@ -83,13 +84,13 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert (types["OrderID"], types["UnitPrice"], types["OrderDate"]) == ("int", "double", "date")
 
 
-def test_delivered_values_come_back_as_written(spark, tmp_path, either_reader):
+def test_delivered_values_come_back_as_written(spark, tmp_path, any_split):
     orders = frame(spark, ODD_ORDERS)
     CSV.writer(orders.toDF(*HEADERS.values()).coalesce(1)).save(str(tmp_path / "export"))
     assert tuples(delivered(spark, tmp_path / "export"), *ORDER_COLUMNS) == tuples(orders)
 
 
-def test_row_ids_follow_files_and_lines(spark, tmp_path, either_reader):
+def test_row_ids_follow_files_and_lines(spark, tmp_path, any_split):
     ids = [str(n) for n in random.Random(2).sample(range(100), 100)]
     landing = write_landing(tmp_path, {1: list(map(order, ids[:50])), 2: []})
     write_orders_csv(tmp_path / "batch_id=1" / "orders2.csv", map(order, ids[50:]))
@@ -97,7 +98,7 @@ def test_row_ids_follow_files_and_lines(spark, tmp_path, either_reader):
     assert [(batch_id, order_id) for _, batch_id, order_id in rows] == [(1, n) for n in ids]
 
 
-def test_deliveries_may_differ_in_their_columns(spark, tmp_path, either_reader):
+def test_deliveries_may_differ_in_their_columns(spark, tmp_path, any_split):
     landing = write_landing(tmp_path, {1: [order(1)], 2: []})
     reordered = {name: HEADERS[name] for name in reversed(HEADERS) if name != "quantity"}
     write_orders_csv(tmp_path / "batch_id=2" / "orders.csv", [order(2)], reordered)
@@ -105,7 +106,7 @@ def test_deliveries_may_differ_in_their_columns(spark, tmp_path, either_reader):
     assert tuples(rows, "batch_id", "order_id", "quantity") == [(1, "1", "2"), (2, "2", None)]
 
 
-def test_a_delivery_may_start_with_a_byte_order_mark(spark, tmp_path, either_reader):
+def test_a_delivery_may_start_with_a_byte_order_mark(spark, tmp_path, any_split):
     path = tmp_path / "orders.csv"
     write_orders_csv(path, [order(1)])
     path.write_bytes("\N{BYTE ORDER MARK}".encode() + path.read_bytes().replace(b"\n", b"\r\n"))

@@ -147,6 +147,16 @@ def test_rejected_rows_keep_their_text(spark, tmp_path, table):
     assert tuples(rejects.read(), "quantity", "reject_reason") == [("two", "bad_quantity")]
 
 
+def test_files_that_each_bring_a_column_take_one_write(spark, table):
+    header = ",".join(HEADERS.values())
+    records = [(n, 0, f"{header},Note.{n}") for n in range(12)]
+    records += [(n, 1, "," * len(HEADERS) + "filled") for n in range(12)]
+    files = frame(spark, [{"file_id": n} for n in range(12)], FILE_SCHEMA)
+    report = append_files(table, files, frame(spark, records, RECORD_SCHEMA))
+    assert values(report.where("column_name LIKE 'note.%'"), "filled_rows") == [1] * 12
+    assert table.version() == 1
+
+
 def test_a_later_file_adds_its_field_without_a_rewrite(spark, table):
     def deliver(file_id, **extra):
         fields = {**dict(zip(HEADERS.values(), order(file_id).values())), **extra}
