@@ -29,6 +29,12 @@ def status(core: DataFrame) -> DataFrame:
     return status_counts(core)
 
 
+def status_of_totals(totals: DataFrame) -> DataFrame:
+    """:func:`status`, from the rows of :func:`total_by_status` instead of the orders."""
+    counted = totals.where(F.col("status") != "Cancelled")
+    return counted.withColumnRenamed("total_status", "order_count")
+
+
 def total_by_status(core: DataFrame, *groups: str) -> DataFrame:
     """Orders per status, every status included."""
     return core.groupBy(*groups, "status").agg(F.count("*").alias("total_status"))

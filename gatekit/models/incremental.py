@@ -13,8 +13,8 @@ from gatekit.functions.numbers import order_number
 from gatekit.loads.upsert import batches_so_far
 from gatekit.models.definitions import core_orders, total_by_status
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import replace_keys
 from gatekit.schema import KEY
+from gatekit.sources.datasets import in_memory
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
 
@@ -24,34 +24,38 @@ ADDED_BY = "added_by_batch"
 def advance_core(core: Table, staged: DataFrame, **properties: Any) -> None:
     """Build the core model in full if it is missing; else merge the orders above its highest id.
 
-    Rows with a ``batch_id`` count as one build per batch, in order. They are written in one step,
-    so a stopped build leaves nothing behind and a repeated one adds nothing.
+    The model holds none of their ids, so they are merged by appending them. Rows with a
+    ``batch_id`` count as one build per batch, in order. They are written in one step with the new
+    ``mark``, so a stopped build leaves nothing behind and a repeated one adds nothing. Whoever
+    changes the model in another way sets its ``mark`` to None, to have it worked out again.
     """
     is_new, number = not core.exists(), order_number(F.col(KEY))
+    mark = core.properties().get("mark")
     if not is_new:
-        (mark,) = core.read().agg(F.max(number)).first()
+        if mark is None:
+            (mark,) = core.read().agg(F.max(number)).first()
         # As a constant, the mark drops the old orders where they are read, before any shuffle.
         staged = staged.where(number.isNotNull() if mark is None else number > mark)
 
-    if "batch_id" in staged.columns:
-        added = _above_earlier_batches(staged, first_in_full=is_new)
-    else:
-        added = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
+    if "batch_id" not in staged.columns:
+        staged = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
+    highest = in_memory(staged.groupBy("batch_id").agg(F.max(number).alias("highest")))
+    marks = [batch.highest for batch in highest.collect()]
+    added = _above_earlier_batches(staged, highest, is_new) if len(marks) > 1 else staged
     rows = core_orders(added, "batch_id").withColumnRenamed("batch_id", ADDED_BY)
-    replace_keys(core, added.select(KEY).distinct(), rows, **properties)
+    core.append(rows, mark=max(set(marks) - {None}, default=mark), **properties)
 
 
-def _above_earlier_batches(staged: DataFrame, first_in_full: bool) -> DataFrame:
-    """The rows whose id is a number above those of all earlier batches."""
+def _above_earlier_batches(staged: DataFrame, highest: DataFrame, first_in_full: bool) -> DataFrame:
+    """The rows whose id is a number above the ``highest`` of all earlier batches."""
     number, earlier = order_number(F.col(KEY)), batches_so_far(last=-1)
-    highest = staged.groupBy("batch_id").agg(F.max(number).alias("highest"))
-    marks = highest.select(
+    marks = highest.coalesce(1).select(
         "batch_id",
         F.max("highest").over(earlier).alias("mark"),
         ((F.count("*").over(earlier) == 0) & first_in_full).alias("in_full"),
     )
     above_mark = F.coalesce(number > F.col("mark"), number.isNotNull())
-    marked = lookup(staged, materialize(marks, "marks"), ["batch_id"], "inner", null_matches=True)
+    marked = lookup(staged, marks, ["batch_id"], "inner", null_matches=True)
     return marked.where(F.col("in_full") | above_mark)
 
 

@@ -1,27 +1,34 @@
 """The six model tables of one target schema."""
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatekit.models import definitions
-from gatekit.models.incremental import advance_core
+from gatekit.models.data_tests import failures_per_row
+from gatekit.models.incremental import ADDED_BY, advance_core
+from gatekit.operators.joins import lookup
+from gatekit.operators.merge import files_holding
+from gatekit.schema import ORDER_SCHEMA
 from gatekit.session import concurrently
 from gatekit.sources import catalog
 from gatekit.sources.table import Table
 
 DEFAULT_SCHEMA = "order_models"
-CORE = "core_orders"
+CORE, TAX = "core_orders", "tax_calc"
 COMMENTS = {
     CORE: "Staged orders with a surrogate key; totals that are not plain numbers are null",
     "status": "Orders per status, without cancelled ones",
     "total_by_status": "Orders per status, every status included",
-    "tax_calc": "Tax on price times quantity, per order",
+    TAX: "Tax on price times quantity, per order",
     "percentage_calc": "Discount over total and unit price over quantity, per order",
     "date_spine": "One row per calendar day",
 }
+# A helper table that is kept beside the models; see ModelLayer.totals.
+_TOTALS = "core_totals"
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,7 @@ class ModelLayer:
         An error fails the build, and models that depend on the failed one keep their last state.
         """
         core = definitions.core_orders(staged.limit(0) if schema_only else staged)
-        self.table(CORE).replace(core, comment=COMMENTS[CORE])
+        self.table(CORE).replace(core, comment=COMMENTS[CORE], mark=None, source_version=None)
         self.build_dependants()
 
     def advance(self, staged: DataFrame) -> None:
@@ -51,21 +58,81 @@ class ModelLayer:
 
     def build_dependants(self) -> None:
         """Rebuild the other models side by side from the stored core model, and register all."""
-        core = self.table(CORE).read()
-        contents = {
-            "status": definitions.status(core),
-            "total_by_status": definitions.total_by_status(core),
-            "tax_calc": definitions.tax_calc(core),
-            "percentage_calc": definitions.percentage_calc(core),
-            "date_spine": definitions.date_spine(self.spark),
-        }
-        self.register(self.table(CORE), CORE)
-        concurrently(self.spark, *(partial(self._store, *model) for model in contents.items()))
-
-    def _store(self, model: str, rows: DataFrame) -> None:
+        self._follow_core(since=None, new_files=())
+
+    def update(self, staged: DataFrame, source_version: int | None = None) -> None:
+        """Add new orders to the core model and bring the others up to date.
+
+        Only the percentages, which are always replaced, take more than a look at the new orders.
+        """
+        core = self.table(CORE)
+        version, known_files = core.version(), core.data_files()
+        advance_core(core, staged, comment=COMMENTS[CORE], source_version=source_version)
+        self._follow_core(version, core.data_files() - known_files)
+
+    def source_version(self) -> int | None:
+        """The version of staging that the core model was last updated to, if that is known."""
+        return self.table(CORE).properties().get("source_version")
+
+    def take_back(self, batches: DataFrame) -> None:
+        """Remove what some batches added. If they built the model, it is missing again."""
+        core, added = self.table(CORE), batches.select(F.col("batch_id").alias(ADDED_BY)).distinct()
+        if ADDED_BY not in core.read_or_empty(ORDER_SCHEMA).columns:
+            return
+        affected, removed = files_holding(core, added)
+        if affected and removed == core.read().count():
+            self._drop_tables()
+        elif affected:
+            kept = lookup(core.read(affected), added, [ADDED_BY], "left_anti")
+            core.rewrite(affected, kept, mark=None)
+            self.build_dependants()
+
+    def totals(self) -> DataFrame:
+        """The core model's ``rows`` and data test ``failures`` per adding batch and status."""
+        core, totals = self.table(CORE), self.table(_TOTALS)
+        if totals.properties().get("core_version") == core.version():
+            return totals.read()
+        return _totals(core.read_or_empty(ORDER_SCHEMA))
+
+    def _follow_core(self, since: int | None, new_files: Collection[str]) -> None:
+        """Write the dependants, given the files that the core model gained ``since`` a version."""
+        core = self.table(CORE)
+
+        def extend(name: str, build: Callable[[DataFrame], DataFrame]) -> Table:
+            table = self.table(name)
+            properties = {"core_version": core.version(), "comment": COMMENTS.get(name)}
+            if since and table.properties().get("core_version") == since:
+                table.append(build(core.read(new_files)), **properties)
+            else:
+                table.replace(build(core.read()), **properties)
+            return table
+
+        def count_statuses() -> None:
+            statuses = extend(_TOTALS, _totals).read().groupBy("status")
+            totals = statuses.agg(F.sum("rows").alias("total_status"))
+            stored = self._store("total_by_status", totals)
+            self._store("status", definitions.status_of_totals(stored))
+
+        def keep_calendar() -> None:
+            if since and self.table("date_spine").exists():
+                catalog.register(self.table("date_spine"), self.schema, "date_spine")
+            else:
+                self._store("date_spine", definitions.date_spine(self.spark))
+
+        self.register(core, CORE)
+        concurrently(
+            self.spark,
+            count_statuses,
+            lambda: catalog.register(extend(TAX, definitions.tax_calc), self.schema, TAX),
+            lambda: self._store("percentage_calc", definitions.percentage_calc(core.read())),
+            keep_calendar,
+        )
+
+    def _store(self, model: str, rows: DataFrame) -> DataFrame:
         table = self.table(model)
         table.replace(rows, comment=COMMENTS[model])
         catalog.register(table, self.schema, model)
+        return table.read()
 
     def register(self, table: Table, name: str) -> None:
         """Offer a stored table to SQL as ``name`` in this schema, creating that if need be."""
@@ -75,7 +142,12 @@ class ModelLayer:
     def drop(self) -> None:
         """Drop the schema with its tables, so that the next build starts afresh."""
         catalog.drop_schema(self.spark, self.schema)
-        for model in COMMENTS:
+        self._drop_tables()
+
+    def _drop_tables(self) -> None:
+        """The core model goes last, so that a stop in between leaves the work to be done again."""
+        for model in (_TOTALS, *reversed(COMMENTS)):
+            catalog.unregister(self.spark, self.schema, model)
             self.table(model).drop()
 
     def describe(self) -> DataFrame:
@@ -90,3 +162,11 @@ class ModelLayer:
             F.count("*").alias("row_count"),
             null_cells.alias("null_cells"),
         )
+
+
+def _totals(core: DataFrame) -> DataFrame:
+    """A model that was built in full does not say which batch added a row."""
+    added_by = F.col(ADDED_BY) if ADDED_BY in core.columns else F.lit(None).cast("bigint")
+    return core.groupBy(added_by.alias(ADDED_BY), "status").agg(
+        F.count("*").alias("rows"), F.sum(failures_per_row()).alias("failures")
+    )
