@@ -32,7 +32,8 @@ def record_runs(audit: Table, records: DataFrame) -> bool:
         known = audit.read_or_empty(LOG_SCHEMA)
         types = {**dict(no_rows(audit.spark, LOG_SCHEMA).dtypes), **dict(known.dtypes)}
         new = records.join(known, "run_id", "left_anti")
-        audit.append(new.to(StructType.fromDDL(", ".join(map(" ".join, types.items())))))
+        if not (audit.exists() and known.columns == list(types) and new.isEmpty()):
+            audit.append(new.to(StructType.fromDDL(", ".join(map(" ".join, types.items())))))
     except Exception:
         log.exception("Could not record runs in %s", audit.root)
         return False

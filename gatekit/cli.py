@@ -19,8 +19,11 @@ from gatekit.loads import export, staging
 from gatekit.loads.append import WAREHOUSE_SCHEMA, compact_retries
 from gatekit.models.data_tests import require_passing
 from gatekit.models.layer import CORE, DEFAULT_SCHEMA
+from gatekit.plans import cleanup
+from gatekit.plans.accounting import run_accounting
 from gatekit.plans.daily import require_tests_passed, run_daily
 from gatekit.plans.full_replace import run_full_replace
+from gatekit.plans.reports import write_reports
 from gatekit.plans.store import Store
 from gatekit.plans.strict_files import run_files
 from gatekit.quality.gate import THRESHOLD, check_threshold
@@ -36,30 +39,45 @@ def _store(args: Namespace) -> Store:
     return Store(build_session(), args.store, args.table_name)
 
 
-def _print(rows: DataFrame) -> None:
+def _print(rows: DataFrame, stored_in: str | None = None) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
+    if stored_in:
+        log.info("The store's table %s holds the whole report", stored_in)
 
 
 def daily(args: Namespace) -> None:
     """Gate and load the waiting deliveries, build and test the models, and record each run."""
-    report = run_daily(
-        _store(args), args.source, args.target_date, args.threshold, args.dry_run, args.schema
-    )
+    options = args.target_date, args.threshold, args.dry_run, args.schema, args.keep_extra_columns
+    runs = run_daily(_store(args), args.source, *options)
     if not args.dry_run:
-        _print(report.orderBy("batch_id"))
-        require_tests_passed(report)
+        _print(runs.orderBy("batch_id"), "journal")
+        require_tests_passed(runs)
 
 
 def load_files(args: Namespace) -> None:
     """Load named CSV files behind the schema and quality gates; fail if any does not pass."""
-    report = run_files(_store(args), args.files, args.threshold, args.dry_run)
-    if report is not None:
-        _print(report.orderBy("file_id"))
+    options = args.threshold, args.dry_run, args.keep_extra_columns
+    runs = run_files(_store(args), args.files, *options)
+    if runs is not None:
+        _print(runs.orderBy("file_id"), "file_reports")
 
 
 def full_replace(args: Namespace) -> None:
     """Replace a warehouse table with an export that holds all orders."""
-    _print(run_full_replace(_store(args), args.source, args.threshold).orderBy("batch_id"))
+    runs = run_full_replace(_store(args), args.source, args.threshold)
+    _print(runs.orderBy("batch_id"), "full_replace/journal")
+
+
+def account(args: Namespace) -> None:
+    """Record what would become of every record of some CSV files, without loading any."""
+    ledger = run_accounting(_store(args), args.files, args.threshold)
+    _print(ledger.groupBy("fate").count().orderBy("fate"), "ledger")
+
+
+def report(args: Namespace) -> None:
+    """Write the order report, latest orders, customer dashboard and run reconciliation."""
+    for name, rows in write_reports(_store(args), args.schema).items():
+        _print(rows, f"reports/{name}")
 
 
 def build_models(args: Namespace) -> None:
@@ -108,6 +126,13 @@ def roll_back(args: Namespace) -> None:
     log.info("Restored %d orders", restored.count())
 
 
+def clean_up(args: Namespace) -> None:
+    """Optionally drop a model schema, then measure and list the files that no table needs."""
+    sizes = cleanup.clean_up(_store(args), args.drop_schema)
+    sizes.show(sizes.count(), truncate=False)
+    log.info("The store's table %s lists the files that may be removed", cleanup.RECLAIMABLE)
+
+
 def export_table(args: Namespace) -> None:
     """Write a stored table as headerless CSV for a database bulk load."""
     export.write_bulk_csv(_store(args).table(args.table).read(), args.folder, args.quote_all)
@@ -177,12 +202,15 @@ def build_parser() -> ArgumentParser:
     dry_run = _option("--dry-run", action="store_true", help="read and write nothing")
     schema = _option("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the models")
     table = _option("table", help="name under the store, such as staging or audit")
+    extra = _option("--keep-extra-columns", action="store_true", help="load all CSV columns")
 
-    command(daily, store, source, gate, schema, dry_run).add_argument(
+    command(daily, store, source, gate, schema, dry_run, extra).add_argument(
         "--target-date", type=date.fromisoformat, help="leave deliveries of later days waiting"
     )
-    command(load_files, store, gate, dry_run).add_argument("files", nargs="+")
+    command(load_files, store, gate, dry_run, extra).add_argument("files", nargs="+")
     command(full_replace, store, source, gate)
+    command(account, store, gate).add_argument("files", help="a CSV file or a folder of them")
+    command(report, store, schema)
 
     command(build_models, store, schema).add_argument(
         "--schema-only", action="store_true", help="create the tables without any order"
@@ -196,6 +224,7 @@ def build_parser() -> ArgumentParser:
     command(dedupe_staging, store)
     command(compact_warehouse, store)
     command(roll_back, store)
+    command(clean_up, store).add_argument("--drop-schema", help="model schema to drop first")
     sub = command(export_table, store, table)
     sub.add_argument("folder", help="new folder for the files")
     sub.add_argument("--quote-all", action="store_true", help="quote and backslash-escape values")

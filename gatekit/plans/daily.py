@@ -15,22 +15,27 @@ from gatekit.audit.run_log import record_run
 from gatekit.errors import FailedDataTests
 from gatekit.functions.dates import utc_day
 from gatekit.ingest.feed import status_counts
-from gatekit.ingest.landing import Landing
+from gatekit.ingest.landing import FILE_STATE_SCHEMA, Delivered, Landing, batch_ids
 from gatekit.ingest.profile import column_profile
-from gatekit.loads.upsert import batches_so_far, new_run_id, size_after_batch, upsert_report
-from gatekit.models.data_tests import failures_per_row
+from gatekit.loads.upsert import (
+    batches_so_far,
+    new_run_id,
+    size_after_batch,
+    size_after_upsert,
+    upsert_changes,
+)
 from gatekit.models.incremental import ADDED_BY
-from gatekit.models.layer import CORE, DEFAULT_SCHEMA, ModelLayer
+from gatekit.models.layer import DEFAULT_SCHEMA, ModelLayer
 from gatekit.operators.joins import lookup
-from gatekit.plans.journal import run_pending
+from gatekit.plans.journal import run_deliveries, undo_stopped
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
-from gatekit.quality.gate import THRESHOLD, Gate, check_threshold
+from gatekit.quality.gate import THRESHOLD, Gate, check_threshold, is_damaged
 from gatekit.quality.quarantine import alerts, invalid_rows, write_quarantine
-from gatekit.schema import KEY, ORDER_SCHEMA, STORED_SCHEMA
+from gatekit.schema import KEY, ORDER_COLUMNS, STORED_SCHEMA
 from gatekit.session import concurrently
-from gatekit.sources.datasets import no_rows
-from gatekit.sources.scratch import materialize
+from gatekit.sources import files
+from gatekit.sources.datasets import in_memory, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +53,16 @@ def run_daily(
     threshold: float = THRESHOLD,
     dry_run: bool = False,
     model_schema: str = DEFAULT_SCHEMA,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Run the deliveries at ``source`` that are not finished and arrived by ``target_date``.
 
     Returns one row per run with its ``outcome`` (``success``, ``gate_failed``, or ``tests_failed``
     with the loads left in place) and the table sizes after it. A dry run reads and writes nothing.
+    ``keep_extra`` loads the files' further columns too.
+
+    A record with broken quoting is quarantined with its text and counts as invalid. A delivery that
+    is missing or lacks required columns fails the job once those before it are finished.
     """
     check_threshold(threshold)
     nothing = no_rows(store.spark, REPORT_SCHEMA)
@@ -61,19 +71,25 @@ def run_daily(
         return nothing
 
     try:
-        landing = Landing(store.spark, source)
+        files.require(store.spark, source)
     except FileNotFoundError:
         record_run(store.audit, new_run_id(), store.table_name, row_count=0, success=False)
         raise
-    layer = store.models(model_schema)
+    undo_stopped(store)
+    loaded = store.table("loaded_files").read_or_empty(FILE_STATE_SCHEMA)
+    landing = Landing(store.spark, source, loaded)
     batches = landing.batches()
     if target_date:
         batches = batches.where(utc_day(F.col("received_at")) <= F.lit(target_date))
 
-    def work(pending: DataFrame) -> DataFrame:
-        return _process(store, layer, Gate.apply(pending, landing.feed(pending), threshold))
+    def work(runs: DataFrame, delivered: Delivered) -> DataFrame:
+        gate = Gate.apply(runs, delivered.feed(keep_extra), threshold, damaged=delivered.damaged())
+        about_files = {"multiline_records": delivered.multiline()}
+        if not landing.has_manifest:
+            about_files["loaded_files"] = landing.file_states()
+        return _process(store, store.models(model_schema), gate, about_files)
 
-    report = run_pending(store, batches, work)
+    report = run_deliveries(store, landing, batches, work)
     if report is None:
         return nothing
     return report.withColumnRenamed("row_count", "recorded_rows").select(*nothing.columns)
@@ -89,62 +105,55 @@ def require_tests_passed(report: DataFrame) -> None:
         raise FailedDataTests(f"The core model has {failures} data test failure(s)")
 
 
-def _process(store: Store, layer: ModelLayer, gate: Gate) -> DataFrame:
-    verdicts, accepted = gate.verdicts, gate.accepted()
+def _process(
+    store: Store, layer: ModelLayer, gate: Gate, reports: dict[str, DataFrame]
+) -> DataFrame:
+    verdicts, orders = gate.verdicts, gate.checked.where(~is_damaged())
+    invalid = invalid_rows(gate.checked.drop("row_id"))
     staged_before = store.staging.read_or_empty(STORED_SCHEMA)
-    warehouse_before = store.warehouse.read_or_empty(STORED_SCHEMA)
-    sizes = upsert_report(staged_before, accepted, verdicts).select(
-        "batch_id",
-        F.col("table_rows").alias("staged_rows"),
-        size_after_batch(warehouse_before, F.col("inserted_rows")).alias("warehouse_rows"),
-    )
-
-    def load_and_build() -> None:
-        store.load(accepted)
-        _build_models(layer, staged_before, accepted, verdicts)
-
-    *_, sizes = concurrently(
+    changes, *_ = concurrently(
         store.spark,
-        load_and_build,
-        lambda: _report_findings(store, gate.checked, verdicts),
-        lambda: materialize(sizes, "sizes"),
+        lambda: in_memory(upsert_changes(staged_before, gate.accepted(), verdicts)),
+        lambda: _load_and_build(store, layer, gate),
+        lambda: write_quarantine(store.quarantine, invalid, verdicts),
+        lambda: store.add_reports(
+            verdicts,
+            status_counts=status_counts(orders, "batch_id"),
+            column_profiles=column_profile(orders, "batch_id"),
+            rule_breakdowns=rule_breakdown(gate.checked),
+            alerts=alerts(verdicts),
+            **reports,
+        ),
     )
-    return _with_outcome(verdicts.join(sizes, "batch_id"), layer)
-
+    sizes = {
+        "staged_rows": size_after_upsert(store.staging),
+        "warehouse_rows": size_after_batch(store.warehouse, F.col("inserted_rows")),
+    }
+    return _with_outcome(verdicts.join(changes, "batch_id"), layer).withColumns(sizes)
 
-def _report_findings(store: Store, checked: DataFrame, verdicts: DataFrame) -> None:
-    write_quarantine(store.quarantine, invalid_rows(checked).drop("row_id"), verdicts)
-    store.add_reports(
-        verdicts,
-        status_counts=status_counts(checked, "batch_id"),
-        column_profiles=column_profile(checked, "batch_id"),
-        rule_breakdowns=rule_breakdown(checked),
-        alerts=alerts(verdicts),
-    )
 
+def _load_and_build(store: Store, layer: ModelLayer, gate: Gate) -> None:
+    """The first passing run builds from staging as it then stood, later ones from their rows.
 
-def _build_models(
-    layer: ModelLayer, staged_before: DataFrame, accepted: DataFrame, verdicts: DataFrame
-) -> None:
-    """The first passing run builds from staging as it then stood, later ones from their rows."""
-    (first,) = verdicts.where("passed").agg(F.min("batch_id")).first()
-    if first is None:
+    The rows that were staged before are read only if the model has not been offered them yet.
+    """
+    if not (passing := batch_ids(gate.passing())):
         return
-    replaced = accepted.where(F.col("batch_id") == first).select(KEY)
-    untouched = lookup(staged_before, replaced, [KEY], "left_anti")
-    layer.advance(accepted.unionByName(untouched.withColumn("batch_id", F.lit(first))))
-    layer.build_dependants()
+    staged = gate.accepted().select("batch_id", *ORDER_COLUMNS)
+    if layer.source_version() != store.staging.version() and store.staging.exists():
+        replaced = staged.where(F.col("batch_id") == passing[0]).select(KEY)
+        untouched = lookup(store.staging.read(), replaced, [KEY], "left_anti")
+        staged = staged.union(untouched.select(F.lit(passing[0]), *ORDER_COLUMNS))
+    store.load(gate.accepted())
+    layer.update(staged, store.staging.version())
 
 
 def _with_outcome(runs: DataFrame, layer: ModelLayer) -> DataFrame:
-    """Test the stored core model once, counting each row from the run that added it onwards."""
-    core = layer.table(CORE).read_or_empty(f"{ORDER_SCHEMA}, {ADDED_BY} bigint")
-    added = core.groupBy(ADDED_BY).agg(
-        F.count("*").alias("rows"), F.sum(failures_per_row()).alias("failures")
-    )
+    """Count each row of the core model, and its failed tests, from the run that added it on."""
     # What earlier jobs added gets a null batch, which sorts before all of these runs.
     growth = (
-        added.join(runs.select("batch_id"), F.col(ADDED_BY) == F.col("batch_id"), "left")
+        layer.totals()
+        .join(runs.select("batch_id"), F.col(ADDED_BY) == F.col("batch_id"), "left")
         .groupBy("batch_id")
         .agg(F.sum("rows").alias("rows"), F.sum("failures").alias("failures"))
     )

@@ -1,6 +1,8 @@
 """What the whole jobs report, in DuckDB SQL."""
 
 from gatekit.ingest.expected_sql import CSV_ORDERS_READ, CSV_SCHEMA_GATE
+from gatekit.loads.expected_sql import STAGING_UPSERT_LOAD
+from gatekit.models.expected_sql import MODEL_LAYER_BUILD
 from gatekit.sql_terms import ACCEPTED, REASONS
 
 STRICT_FILE_RUN = f"""
@@ -28,6 +30,14 @@ SELECT file_id, outcome, if(passed, n_read, NULL) AS rows_read,
 FROM runs
 """
 
+STORE_CLEANUP = f"""
+SELECT 'staging' AS table_name, false AS dropped, count(*) AS rows_before, count(*) AS rows_after,
+    count(*) AS stored_rows
+FROM ({STAGING_UPSERT_LOAD})
+UNION ALL
+SELECT model, true, row_count, 0, 0 FROM ({MODEL_LAYER_BUILD})
+"""
+
 CRASHED_RUN_RESTART = f"""
 WITH {ACCEPTED},
 staged AS (

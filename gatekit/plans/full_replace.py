@@ -1,19 +1,28 @@
 """The full-replace job, for an export that always holds all orders.
 
 It looks only for template placeholders. A poor batch is quarantined whole, but is still loaded.
+Its journal, audit log, quarantine and reports lie apart from those of the daily job.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.ingest.feed import status_counts
-from gatekit.ingest.landing import Landing, batch_ids
+from gatekit.ingest.landing import Delivered, Landing, batch_ids
 from gatekit.ingest.profile import column_profile
+from gatekit.plans.journal import run_deliveries, undo_stopped
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
-from gatekit.quality.gate import THRESHOLD, check_feed, check_threshold, score_batches
+from gatekit.quality.gate import (
+    THRESHOLD,
+    check_feed,
+    check_threshold,
+    is_damaged,
+    score_batches,
+    with_damaged,
+)
 from gatekit.quality.quarantine import write_quarantine
 from gatekit.quality.rules import PLACEHOLDER_RULES, REASONS, UNKNOWN_STATUS
 from gatekit.schema import ORDER_COLUMNS
@@ -23,53 +32,68 @@ from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
 
 WAREHOUSE = "warehouse_full"
+REPORT_SCHEMA = (
+    "batch_id bigint, total_rows bigint, invalid_rows bigint, unknown_status_rows bigint, "
+    "quality_score double, quarantined_rows bigint, warehouse_rows bigint"
+)
+
+
+def own_records(store: Store) -> Store:
+    """The part of a store in which this job records its runs."""
+    return Store(store.spark, f"{store.root}/full_replace", WAREHOUSE)
 
 
 def run_full_replace(store: Store, source: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Replace the store's full warehouse table with each delivery in turn, and report on each."""
+    """Replace the store's full warehouse table with each waiting delivery, and report on each.
+
+    The report is kept in the job's journal. Of a backlog only the last delivery is written, as it
+    would replace all the others, and a delivery that was finished before is not read again.
+    """
     check_threshold(threshold)
-    landing = Landing(store.spark, source)
-    batches = landing.batches()
-    checked = check_feed(landing.feed(batches), PLACEHOLDER_RULES)
-    checked = materialize(checked, "checked", partition_by=["batch_id"])
-    verdicts = materialize(score_batches(batches, checked, threshold), "verdicts")
+    landing, records = Landing(store.spark, source), own_records(store)
+    undo_stopped(records)
+    work = partial(_process, records, store.table(WAREHOUSE), threshold)
+    report = run_deliveries(records, landing, landing.batches(), work)
+    nothing = no_rows(store.spark, REPORT_SCHEMA)
+    if report is None:
+        return nothing
+    unrounded = F.try_divide(F.col("clean_rows") * 100, "total_rows")
+    return report.withColumn("quality_score", unrounded).select(*nothing.columns)
 
-    poor = checked.join(verdicts.where(~F.col("passed")), "batch_id", "left_semi")
-    poor = poor.select("batch_id", *ORDER_COLUMNS, F.col(REASONS).alias("quarantine_reason"))
-    sizes, *_ = concurrently(
-        store.spark,
-        lambda: _replace_in_turn(store.table(WAREHOUSE), checked, verdicts),
-        lambda: write_quarantine(store.quarantine, poor, verdicts),
-        lambda: store.add_reports(
-            verdicts,
-            status_counts=status_counts(checked, "batch_id"),
-            column_profiles=column_profile(checked, "batch_id"),
-            rule_breakdowns=rule_breakdown(checked),
-        ),
-    )
 
-    unknown = checked.where(F.col("status") == UNKNOWN_STATUS).groupBy("batch_id").count()
-    return (
-        verdicts.join(unknown, "batch_id", "left")
-        .join(sizes, "batch_id", "left")
-        .select(
-            "batch_id",
-            "total_rows",
-            "invalid_rows",
-            F.col("count").alias("unknown_status_rows"),
-            F.try_divide(F.col("clean_rows") * 100, "total_rows").alias("quality_score"),
-            F.when(F.col("passed"), 0).otherwise(F.col("total_rows")).alias("quarantined_rows"),
-            "warehouse_rows",
-        )
-        .fillna(0, ["unknown_status_rows", "warehouse_rows"])
+def _process(
+    records: Store, warehouse: Table, threshold: float, runs: DataFrame, delivered: Delivered
+) -> DataFrame:
+    checked = with_damaged(check_feed(delivered.feed(), PLACEHOLDER_RULES), delivered.damaged())
+    checked = materialize(checked, "checked")
+    verdicts = score_batches(
+        runs,
+        checked,
+        threshold,
+        unknown_status_rows=F.count_if(F.col("status") == UNKNOWN_STATUS),
+        damaged_rows=F.count_if(is_damaged()),
     )
+    verdicts = materialize(verdicts, "verdicts")
 
+    orders, is_last = checked.where(~is_damaged()), F.col("batch_id") == batch_ids(runs)[-1]
+    judged = checked.join(verdicts.select("batch_id", "passed"), "batch_id")
+    poor = judged.where(is_damaged() | ~F.col("passed")).drop("row_id", "passed")
+    poor = poor.withColumnRenamed(REASONS, "quarantine_reason")
+    concurrently(
+        records.spark,
+        lambda: warehouse.replace(orders.where(is_last).select(*ORDER_COLUMNS)),
+        lambda: write_quarantine(records.quarantine, poor, runs),
+        lambda: records.add_reports(
+            runs,
+            status_counts=status_counts(orders, "batch_id"),
+            column_profiles=column_profile(orders, "batch_id"),
+            rule_breakdowns=rule_breakdown(checked),
+            multiline_records=delivered.multiline(),
+        ),
+    )
 
-def _replace_in_turn(warehouse: Table, checked: DataFrame, batches: DataFrame) -> DataFrame:
-    """Make each delivery, read from its own partition, a version of the table; give their sizes."""
-    stored = [no_rows(warehouse.spark, "batch_id bigint")]
-    for batch_id in batch_ids(batches):
-        warehouse.replace(checked.where(F.col("batch_id") == batch_id).select(*ORDER_COLUMNS))
-        stored.append(warehouse.read().select(F.lit(batch_id)))
-    sizes = reduce(DataFrame.union, stored).groupBy("batch_id")
-    return sizes.agg(F.count("*").alias("warehouse_rows"))
+    stored = F.when(is_last, warehouse.read().count())
+    size = stored.otherwise(F.col("total_rows") - F.col("damaged_rows"))
+    set_aside = F.when(F.col("passed"), F.col("damaged_rows")).otherwise(F.col("total_rows"))
+    report = verdicts.withColumns({"warehouse_rows": size, "quarantined_rows": set_aside})
+    return report.withColumns({"row_count": size, "success": F.lit(True)})

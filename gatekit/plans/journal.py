@@ -7,18 +7,16 @@ run id. The audit log is filled from the journal, so even a killed run gets its
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.audit.run_log import LOG_SCHEMA, record_runs
-from gatekit.loads.append import WAREHOUSE_SCHEMA
-from gatekit.loads.staging import roll_back
+from gatekit.ingest.landing import Delivered, Landing, batch_ids
 from gatekit.operators.groups import first_per_key
-from gatekit.operators.merge import delete_keys
 from gatekit.plans.store import Store
-from gatekit.sources.scratch import materialize
+from gatekit.sources.datasets import in_memory
 
 log = logging.getLogger(__name__)
 
@@ -26,70 +24,118 @@ STARTED, FINISHED, UNDONE = "started", "finished", "undone"
 RETRY_SUFFIX = "-retry"
 JOURNAL_SCHEMA = f"batch_id bigint, attempt int, state string, entry_id string, {LOG_SCHEMA}"
 
+Work = Callable[[DataFrame], DataFrame]
+
 
 def attempts(store: Store) -> DataFrame:
     """Every attempt in its last known ``state``, with the fields of its audit record."""
-    entries = store.journal.read_or_empty(JOURNAL_SCHEMA)
-    return first_per_key(entries, ["batch_id", "attempt"], [F.col("state") == STARTED])
+    return first_per_key(_entries(store), ["batch_id", "attempt"], [F.col("state") == STARTED])
 
 
-def run_pending(
-    store: Store, batches: DataFrame, work: Callable[[DataFrame], DataFrame]
-) -> DataFrame | None:
-    """Call ``work`` with those of the ``batches`` that no attempt has finished yet.
+def undo_stopped(store: Store) -> None:
+    """Take back whatever the attempts that never finished have written."""
+    stopped = in_memory(attempts(store).where(F.col("state") == STARTED))
+    if not stopped.isEmpty():
+        log.warning("Undoing attempts that did not finish")
+        store.take_back(stopped)
+        _enter(store, stopped, UNDONE)
+
+
+def run_pending(store: Store, batches: DataFrame, work: Work) -> DataFrame | None:
+    """Undo stopped attempts, then call ``work`` with the ``batches`` that none has finished.
 
     ``work`` returns them with ``success``, ``row_count``, ``quality_score`` and ``invalid_rows``
     added. That report is stored and returned; None if nothing was pending. An error is recorded
     and passed on.
     """
-    _undo_stopped(store)
+    undo_stopped(store)
     pending = _next_attempts(store, batches)
-    crash_record = {
-        "table_name": F.lit(store.table_name),
-        "success": F.lit(False),
-        "row_count": F.lit(0).cast("bigint"),
-    }
-    pending = _enter(store, pending.withColumns(crash_record), STARTED)
     try:
-        if pending.isEmpty():
-            log.info("No delivery is waiting")
-            return None
-        return _enter(store, work(pending.drop("success", "row_count")), FINISHED)
+        return None if pending.isEmpty() else _attempt(store, pending, work)
     finally:
-        record_runs(store.audit, attempts(store))
+        _audit(store)
+
+
+def run_deliveries(
+    store: Store,
+    landing: Landing,
+    batches: DataFrame,
+    work: Callable[[DataFrame, Delivered], DataFrame],
+) -> DataFrame | None:
+    """Like :func:`run_pending` after :func:`undo_stopped`, with the deliveries' files read as well.
+
+    If one cannot be read, those before it are finished, it alone is recorded as failed, and its
+    error is passed on. Later ones keep waiting, so that no delivery overtakes another.
+    """
+    pending = _next_attempts(store, batches)
+
+    def run(ids: Sequence[int]) -> DataFrame:
+        chosen = pending.where(F.col("batch_id").between(ids[0], ids[-1]))
+        try:
+            delivered = landing.read(ids)
+        except Exception:
+            if len(ids) == 1:
+                _enter(store, _as_crashed(store, chosen), UNDONE)
+                raise
+        else:
+            return _attempt(store, chosen, lambda runs: work(runs, delivered))
+        log.warning("Deliveries %d to %d cannot all be read; trying each half", ids[0], ids[-1])
+        return run(ids[: len(ids) // 2]).unionByName(run(ids[len(ids) // 2 :]))
+
+    try:
+        return run(ids) if (ids := batch_ids(pending)) else None
+    finally:
+        _audit(store)
+
+
+def _entries(store: Store) -> DataFrame:
+    """The journal has two rows for a delivery, which one task sorts faster than a shuffle does."""
+    return store.journal.read_or_empty(JOURNAL_SCHEMA).coalesce(1)
+
+
+def _as_crashed(store: Store, pending: DataFrame) -> DataFrame:
+    return pending.withColumns(
+        {
+            "table_name": F.lit(store.table_name),
+            "success": F.lit(False),
+            "row_count": F.lit(0).cast("bigint"),
+        }
+    )
+
+
+def _attempt(store: Store, pending: DataFrame, work: Work) -> DataFrame:
+    started = _as_crashed(store, pending)
+    _enter(store, started, STARTED)
+    return _enter(store, work(started.drop("success", "row_count")), FINISHED)
+
+
+def _audit(store: Store) -> None:
+    """Record the attempts that the audit log lacks. Of those sharing a run id, the first counts."""
+    record_runs(store.audit, first_per_key(attempts(store), ["run_id"], ["batch_id"]))
 
 
 def _enter(store: Store, entries: DataFrame, state: str) -> DataFrame:
     """Write entries to the journal and return them as stored."""
     entry_id = uuid.uuid4().hex
     stamp = {"state": F.lit(state), "entry_id": F.lit(entry_id), "recorded_at": F.now()}
-    store.journal.append(entries.withColumns(stamp))
+    store.journal.append(entries.withColumns(stamp).coalesce(1))
     return store.journal.read().where(F.col("entry_id") == entry_id).select(*entries.columns)
 
 
 def _next_attempts(store: Store, batches: DataFrame) -> DataFrame:
     progress = (
-        store.journal.read_or_empty(JOURNAL_SCHEMA)
+        _entries(store)
         .groupBy("batch_id")
         .agg(F.max("attempt").alias("tried"), F.bool_or(F.col("state") == FINISHED).alias("done"))
     )
     tried = F.coalesce("tried", F.lit(0))
     run_id = F.concat("run_id", F.repeat(F.lit(RETRY_SUFFIX), tried))
-    return (
+    pending = in_memory(
         batches.join(progress, "batch_id", "left")
         .where(~F.coalesce("done", F.lit(False)))
         .withColumns({"attempt": tried + 1, "run_id": run_id})
         .drop("tried", "done")
     )
-
-
-def _undo_stopped(store: Store) -> None:
-    stopped = attempts(store).where(F.col("state") == STARTED)
-    if stopped.isEmpty():
-        return
-    log.warning("Undoing attempts that did not finish")
-    stopped = materialize(stopped, "stopped")
-    delete_keys(store.warehouse, stopped.select("run_id"))
-    if store.staging.exists():
-        roll_back(store.staging, store.warehouse.read_or_empty(WAREHOUSE_SCHEMA), stopped)
-    _enter(store, stopped, UNDONE)
+    if pending.isEmpty():
+        log.info("No delivery is waiting")
+    return pending

@@ -1,11 +1,21 @@
 """Whole jobs over a dataset folder, each starting from an empty store in scratch space."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatekit.ingest.lines import cut_chunks
+from gatekit.loads.evolving import extra_values
+from gatekit.loads.upsert import upsert_batches
+from gatekit.models.layer import COMMENTS
+from gatekit.plans.accounting import account_for
+from gatekit.plans.cleanup import clean_up
 from gatekit.plans.resumable import attempt_report, restart_drill
 from gatekit.plans.store import Store
 from gatekit.plans.strict_files import load_files
 from gatekit.quality.gate import Gate
+from gatekit.schema import STORED_SCHEMA
 from gatekit.sources.datasets import load
 from gatekit.sources.scratch import scratch_folder
 
@@ -21,6 +31,37 @@ def strict_file_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extra_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the requested files with their extra columns, and list the values that were stored."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    files, records = (load(spark, data_dir, name) for name in ("csv_files", "csv_records"))
+    load_files(store, files, records, keep_extra=True)
+
+    def described(target: str) -> DataFrame:
+        stored = store.table(target).read_or_empty(STORED_SCHEMA)
+        return extra_values(stored).select(F.lit(target).alias("target"), "*")
+
+    return described("staging").union(described("warehouse"))
+
+
+def delivery_record_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every record of whole delivered files, from header to accepted order."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    chunks = load(spark, data_dir, "raw_file_chunks")
+    return account_for(store, chunks.select("file_id").distinct(), cut_chunks(chunks))
+
+
+def store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build models and load staging, then drop the models and free all that is no longer used."""
+    store, schema = Store(spark, scratch_folder(spark, "store")), f"models_{uuid.uuid4().hex}"
+    store.staging.append(load(spark, data_dir, "staged_orders"))
+    store.models(schema).build(store.staging.read())
+    upsert_batches(store.staging, Gate.of_dataset(spark, data_dir).accepted())
+    report = clean_up(store, schema).drop("freed_bytes", "reclaimable_bytes")
+    named = report.withColumn("table_name", F.substring_index("table_name", "/", -1))
+    return named.where(F.col("table_name").isin("staging", *COMMENTS))
+
+
 def crashed_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between staging and warehouse, restart it, and account for every attempt."""
     store = Store(spark, scratch_folder(spark, "store"))

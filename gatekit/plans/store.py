@@ -7,15 +7,28 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatekit.loads.append import append_loads, warehouse_table
+from gatekit.loads.append import WAREHOUSE_SCHEMA, append_loads, warehouse_table
+from gatekit.loads.staging import roll_back
 from gatekit.loads.upsert import upsert_batches
 from gatekit.models.layer import DEFAULT_SCHEMA, ModelLayer
+from gatekit.operators.merge import delete_keys
 from gatekit.quality.quarantine import quarantine_table
 from gatekit.session import concurrently
+from gatekit.sources import files
 from gatekit.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# The tables to which a delivery's run adds rows under its run id.
+RUN_REPORTS = (
+    "status_counts",
+    "column_profiles",
+    "rule_breakdowns",
+    "multiline_records",
+    "alerts",
+    "loaded_files",
+)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -28,7 +41,19 @@ class Store:
     def table(self, name: str) -> Table:
         """Any table of the store, such as one of the reports."""
         layouts = {"warehouse": warehouse_table, "quarantine": quarantine_table}
-        return layouts.get(name, Table)(self.spark, f"{self.root}/{name}")
+        return layouts.get(name.rpartition("/")[2], Table)(self.spark, f"{self.root}/{name}")
+
+    def table_names(self, below: str = "") -> list[str]:
+        """The names of all tables that were ever written."""
+        folders = files.folders_in(self.spark, f"{self.root}/{below}")
+        if "versions" in folders:
+            return [below.removesuffix("/")]
+        return [name for folder in folders for name in self.table_names(f"{below}{folder}/")]
+
+    def require(self) -> None:
+        """Fail at once if there is no such store."""
+        if not files.folders_in(self.spark, self.root):
+            raise FileNotFoundError(f"No store at {self.root}")
 
     @cached_property
     def staging(self) -> Table:
@@ -70,6 +95,24 @@ class Store:
             between()
         append_loads(self.warehouse, accepted)
 
+    def take_back(self, runs: DataFrame) -> None:
+        """Remove what some runs, each with ``batch_id`` and ``run_id``, have written."""
+        run_ids = runs.select("run_id").coalesce(1).distinct()
+
+        def unload() -> None:
+            delete_keys(self.warehouse, run_ids)
+            if self.staging.exists():
+                roll_back(self.staging, self.warehouse.read_or_empty(WAREHOUSE_SCHEMA), run_ids)
+
+        layers = map(self.models, files.folders_in(self.spark, f"{self.root}/models"))
+        concurrently(
+            self.spark,
+            unload,
+            partial(delete_keys, self.quarantine, runs.select("batch_id")),
+            *(partial(delete_keys, self.table(name), run_ids) for name in RUN_REPORTS),
+            *(partial(layer.take_back, runs) for layer in layers),
+        )
+
     def add_reports(self, batches: DataFrame, **reports: DataFrame) -> None:
         """Append per-batch reports to the tables of their names, marked with the batch's run."""
         runs = batches.select("batch_id", "run_id")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from gatekit.audit.run_log import record_runs
 from gatekit.errors import QualityGateError
+from gatekit.functions.csv_text import is_record
 from gatekit.ingest.lines import read_records
 from gatekit.ingest.profile import coercion_warnings, column_profile
-from gatekit.ingest.records import data_records, parse_orders, schema_gate
+from gatekit.ingest.records import data_records, extra_names, parse_orders, schema_gate
 from gatekit.loads.upsert import new_run_id
+from gatekit.operators.groups import pick_and_measure
 from gatekit.plans.store import Store
 from gatekit.quality.gate import THRESHOLD, Gate, check_threshold
 from gatekit.quality.quarantine import invalid_rows
@@ -27,11 +29,15 @@ from gatekit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-NAMED_FAILURES = 20
+REPORTS = "file_reports"
 
 
 def run_files(
-    store: Store, paths: Sequence[str], threshold: float = THRESHOLD, dry_run: bool = False
+    store: Store,
+    paths: Sequence[str],
+    threshold: float = THRESHOLD,
+    dry_run: bool = False,
+    keep_extra: bool = False,
 ) -> DataFrame | None:
     """Load the files at ``paths`` in that order; raise an error at the end if any did not pass.
 
@@ -48,23 +54,30 @@ def run_files(
     run_ids = numbered(spark, [new_run_id() for _ in paths], "file_id", "run_id")
     files = numbered(spark, paths, "file_id", "file_name").join(run_ids, "file_id")
     files = files.withColumn("received_at", F.lit(datetime.now(UTC)))
-    report = load_files(store, files, materialize(read_records(spark, paths), "records"), threshold)
+    report = load_files(store, files, read_records(spark, paths), threshold, keep_extra)
     require_loaded(report)
     return report
 
 
 def load_files(
-    store: Store, files: DataFrame, records: DataFrame, threshold: float = THRESHOLD
+    store: Store,
+    files: DataFrame,
+    records: DataFrame,
+    threshold: float = THRESHOLD,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Run every listed file through both gates, load those that pass, and report on each.
 
     The ``outcome`` is ``missing``, ``schema_failed``, ``gate_failed`` or ``loaded``. Every file
-    that reaches the quality gate is profiled, has its invalid rows set aside, and is audited.
+    that reaches the quality gate is profiled, has its invalid rows set aside, and is audited. The
+    whole report is added to ``file_reports``. ``keep_extra`` loads the files' further columns too.
     """
     headers = materialize(schema_gate(files, records), "headers")
     readable = headers.where("passed").select("file_id", "run_id", "received_at")
     as_feed = {"file_id": "batch_id", "record_no": "row_id"}
-    feed = parse_orders(records, headers.where("passed")).drop("damage")
+    extras = extra_names(headers.where("passed")) if keep_extra else ()
+    feed = parse_orders(records, headers.where("passed"), extras=extras).drop("damage")
+    damaged = data_records(records).where(~is_record(F.col("record_text")))
     gate = Gate.apply(
         readable.withColumnsRenamed(as_feed), feed.withColumnsRenamed(as_feed), threshold
     )
@@ -82,13 +95,19 @@ def load_files(
             store.spark,
             lambda: store.load(gate.accepted()),
             lambda: _report_findings(store, gate.checked, gate.verdicts),
+            lambda: store.add_reports(
+                gate.verdicts, damaged_records=damaged.withColumnsRenamed(as_feed)
+            ),
         )
     except Exception:
         crashed = audit.withColumns({"row_count": F.lit(0), "success": F.lit(False)})
         record_runs(store.audit, crashed.drop("quality_score", "invalid_rows"))
         raise
     record_runs(store.audit, audit)
-    return _report(store, headers, records, gate.verdicts)
+    reports = store.table(REPORTS)
+    earlier = reports.data_files()
+    reports.append(_report(store, headers, records, gate.verdicts))
+    return reports.read(reports.data_files() - earlier)
 
 
 def _report_findings(store: Store, checked: DataFrame, verdicts: DataFrame) -> None:
@@ -125,15 +144,26 @@ def _report(store: Store, headers: DataFrame, records: DataFrame, verdicts: Data
 
 
 def require_loaded(report: DataFrame) -> None:
-    """Raise an error that counts the files of a report that were not loaded and says why."""
-    failed = report.where(F.col("outcome") != "loaded")
+    """Raise an error that counts the files of a report that were not loaded.
+
+    It gives the first file with each kind of failure; the stored report has them all.
+    """
+    kinds = pick_and_measure(
+        report.where(F.col("outcome") != "loaded"),
+        ["outcome"],
+        lambda row: F.min_by(row, "file_id"),
+        files=F.count("*"),
+    ).collect()
     reasons = [
         {
             "missing": f"{file.file_name} was not found or is empty",
             "schema_failed": f"{file.file_name} lacks {file.missing_columns}",
             "gate_failed": f"{file.file_name} is only {file.quality_score} % clean",
         }[file.outcome]
-        for file in failed.orderBy("file_id").take(NAMED_FAILURES)
+        for file in sorted(kinds, key=lambda file: file.file_id)
     ]
     if reasons:
-        raise QualityGateError(f"{failed.count()} file(s) were not loaded: {'; '.join(reasons)}")
+        raise QualityGateError(
+            f"{sum(kind.files for kind in kinds)} file(s) were not loaded; the table {REPORTS} "
+            f"lists them all. Among them: {'; '.join(reasons)}"
+        )

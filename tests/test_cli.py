@@ -69,6 +69,24 @@ def test_from_a_file_to_models_history_and_export(spark, tmp_path, run, schema,
     assert capsys.readouterr().out.count("Kettle") == 1
 
 
+def test_a_store_is_reported_on_without_its_sources(tmp_path, store, run, schema):
+    assert run("report") == 1
+    landing = write_landing(tmp_path / "landing", {1: [order(7)], 2: [order(7, status="Shipped")]})
+    assert run("daily", landing, "--schema", schema) == 0
+    versions = {name: store.table(name).version() for name in store.table_names()}
+    assert [run("report", "--schema", schema) for _ in range(2)] == [0, 0]
+
+    def report(name, *columns):
+        return tuples(store.table(f"reports/{name}").read(), *columns)
+
+    shown = "status", "run_id", "run_success", "model_status", "tax_amount"
+    assert report("orders", *shown) == [("Shipped", "run-2", True, "Pending", 2.5)]
+    assert report("latest_orders", "status", "load_count") == [("Shipped", 2)]
+    assert report("customer_dashboard", "order_count") == [(1,)]
+    assert report("run_reconciliation", "verdict") == [("ok",)] * 2
+    assert versions == {name: store.table(name).version() for name in versions}
+
+
 def test_upkeep_commands(spark, store, run):
     store.staging.append(frame(spark, [loaded(1, 2), loaded(2, 1), loaded(2, 1)], STORED_SCHEMA))
     append_loads(store.warehouse, frame(spark, [loaded(1, 1), loaded(1, 1)], STORED_SCHEMA))

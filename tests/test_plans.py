@@ -6,7 +6,7 @@ import pytest
 
 from gatekit.errors import QualityGateError
 from gatekit.plans.daily import run_daily
-from gatekit.plans.full_replace import WAREHOUSE, run_full_replace
+from gatekit.plans.full_replace import WAREHOUSE, own_records, run_full_replace
 from gatekit.plans.strict_files import run_files
 from gatekit.schema import HEADERS
 from tests.support import order, tuples, values, write_landing, write_orders_csv
@@ -73,7 +73,7 @@ def test_a_single_file_is_loaded_once_under_one_run_id(tmp_path, store, schema):
 
 
 @pytest.mark.parametrize(
-    "step", ["gatekit.plans.store.append_loads", "gatekit.models.layer.ModelLayer.build_dependants"]
+    "step", ["gatekit.plans.store.append_loads", "gatekit.models.layer.ModelLayer._follow_core"]
 )
 def test_a_crashed_job_is_recorded_and_can_be_started_again(
     store, landing, schema, monkeypatch, step
@@ -144,4 +144,22 @@ def test_a_full_replace_loads_even_a_batch_that_it_quarantines(tmp_path, store):
     report = run_full_replace(store, landing)
     assert tuples(report) == [(1, 5, 0, 0, 100.0, 0, 5), (2, 2, 1, 1, 50.0, 2, 2)]
     assert values(store.table(WAREHOUSE).read(), "order_id") == ["20", "21"]
-    assert values(store.quarantine.read(), "order_id") == ["20", "21"]
+    assert values(own_records(store).quarantine.read(), "order_id") == ["20", "21"]
+
+
+def test_a_second_full_replace_writes_nothing_and_daily_tables_are_left_alone(tmp_path, store):
+    landing = write_landing(tmp_path / "landing", {2: DELIVERIES[2]})
+    run_full_replace(store, landing)
+    written = set((tmp_path / "store").rglob("*"))
+    assert run_full_replace(store, landing).isEmpty()
+    assert set((tmp_path / "store").rglob("*")) == written
+    assert {name.partition("/")[0] for name in store.table_names()} == {"full_replace", WAREHOUSE}
+
+
+def test_every_failing_file_is_in_the_stored_report(tmp_path, store):
+    narrow = {name: HEADERS[name] for name in HEADERS if name != "email"}
+    paths = [write_orders_csv(tmp_path / f"{n:02}.csv", [order(n)], narrow) for n in range(25)]
+    with pytest.raises(QualityGateError, match=r"25 file\(s\).*file_reports"):
+        run_files(store, paths)
+    stored = tuples(store.table("file_reports").read(), "file_name", "missing_columns")
+    assert stored == [(path, "Email") for path in paths]
