@@ -67,7 +67,7 @@ def train_quality_model(
 
     Lines take the label of their document, and every document weighs the same. The fit uses a
     repeatable random sample of at most ``sample_documents``, and of each a random stretch of at
-    most ``sample_lines``; only their features reach the driver.
+    most ``sample_lines``; only their features are collected.
 
     Null ids and other labels are ignored, and of several labels for one id the lowest counts.
     Repeated documents each count. Unless both labels occur there is nothing to tell apart, and
