@@ -27,9 +27,11 @@ _KIND_OF = np.zeros(256, np.uint8)
 for _number, _members in enumerate(_KINDS.values(), 1):
     _KIND_OF[list(_members)] = _number
 
-_SENTENCE_ENDS = list(b".!?\"'")
+_UNUSUAL = [list(_KINDS).index(kind) for kind in ("exclamation", "divider", "symbol")]
 _SHORT_WORD, _LONG_WORD = 3, 20
+_HALF_TELLING_LENGTH = 300
 
+_LOG_LENGTH = len(_KINDS)
 FEATURE_COUNT = len(_KINDS) + 9
 
 
@@ -57,11 +59,20 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(np.searchsorted(filled, starts), filled - starts[text], lengths[filled], features)
 
 
-def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it or else its own, and a 1."""
+def with_neighbours(
+    features: np.ndarray, offsets: np.ndarray, mean: np.ndarray, spread: np.ndarray
+) -> np.ndarray:
+    """Each line's standardised features, then those of the lines around it or else its own again.
+
+    Shares measured on a few words say little, so a short line's features are shrunk towards zero,
+    and so is the constant that comes last.
+    """
+    lengths = np.exp(features[:, [_LOG_LENGTH]])
+    evidence = lengths / (lengths + _HALF_TELLING_LENGTH)
+    features = (features - mean) / spread * evidence
     line, text = np.arange(len(features)), owners(offsets)
     before, after = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
-    return np.hstack([features, features[before], features[after], np.ones((len(line), 1))])
+    return np.hstack([features, features[before], features[after], evidence])
 
 
 def _features(lines: pa.Array, lengths: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -86,8 +97,8 @@ def _features(lines: pa.Array, lengths: np.ndarray, text: np.ndarray) -> np.ndar
             np.sqrt(kinds / lengths[:, None]),
             np.log(lengths),
             np.log(lengths / counts),
-            _KIND_OF[content[offsets[:-1]]] == _KIND_OF[ord("A")],
-            np.isin(content[offsets[1:] - 1], _SENTENCE_ENDS),
+            np.sqrt(kinds[:, _UNUSUAL].sum(axis=1) / lengths),
+            share_of_words(inside & (ids == np.roll(ids, 1))),
             share_of_words(word_lengths <= _SHORT_WORD),
             share_of_words(word_lengths >= _LONG_WORD),
             share_of_words(_seen_before(ids, line)),

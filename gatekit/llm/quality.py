@@ -44,8 +44,8 @@ class QualityModel:
         return map_column(text_of(column), self._line_labels, labels)
 
     def _marginals(self, lines: Lines) -> np.ndarray:
-        scaled = (lines.features - self.mean) / self.spread
-        return self.crf.marginals(with_neighbours(scaled, lines.offsets), lines.offsets)
+        inputs = with_neighbours(lines.features, lines.offsets, self.mean, self.spread)
+        return self.crf.marginals(inputs, lines.offsets)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
@@ -117,6 +117,6 @@ def _fit(examples: pa.Table) -> QualityModel:
     # The floor keeps a feature that hardly varied in training from swamping the others later.
     mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     counts = np.diff(offsets)
-    inputs = with_neighbours((features - mean) / spread, offsets)
+    inputs = with_neighbours(features, offsets, mean, spread)
     crf = ChainCrf.fit(inputs, np.repeat(quality, counts), offsets, 1 / counts)
     return QualityModel(crf, mean, spread)

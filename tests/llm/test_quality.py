@@ -1,5 +1,6 @@
 """The field against enumerating all labellings, and the classifier on held-out documents."""
 
+import textwrap
 from itertools import pairwise, product
 
 import numpy as np
@@ -65,6 +66,12 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, model):
     assert score == pytest.approx(np.average([line.good for line in lines], weights=lengths))
 
 
+def test_clean_prose_is_good_however_it_is_wrapped(spark, model):
+    text = sentences(900, 20)
+    docs = documents(spark, [(width, textwrap.fill(text, width)) for width in (60, 10**6)])
+    assert keep_good_documents(docs, model).count() == 2
+
+
 def test_odd_texts_get_a_score_and_blank_ones_the_lowest(spark, model):
     docs = documents(spark, [*ODD_DOCUMENTS, (9, "a line\n" * 30_000)])
     scores = tuples(docs.select("doc_id", model.score()))
