@@ -42,9 +42,9 @@ def source_targets(
     cap, everything = size * max_copies, Window.partitionBy()
     # Sources fill up in this order. Supposing that just those before a row are full gives a level
     # of words per unit of weight, and the highest such level is the true one.
-    filling = Window.orderBy(F.try_divide(cap, share).asc_nulls_last(), "source")
-    used = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    open_weight = F.sum(share).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    full_at = F.try_divide(cap, share)
+    used = F.sum(cap).over(Window.orderBy(full_at.asc_nulls_last(), "source")) - cap
+    open_weight = F.sum(share).over(Window.orderBy(full_at.desc_nulls_first(), F.desc("source")))
     level = F.try_divide(F.sum(size).over(everything) * float(volume) - used, open_weight)
     levels = sources.withColumn("weight", F.greatest(weight, F.lit(0.0))).withColumn("level", level)
     target = F.least(cap, share * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
