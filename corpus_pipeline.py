@@ -5,11 +5,14 @@ but the last return rows of their input with all its columns, whatever these are
 counts as empty, no row is dropped for a null id, and an empty input gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatekit.llm import exact_duplicates, mixing, near_duplicates, quality, queries, tokenizing
 from gatekit.llm.tasks import stored
+from gatekit.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
