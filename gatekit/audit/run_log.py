@@ -1,6 +1,7 @@
 """The audit log: one record per run, and the check of those records against the stored rows."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def first_reports(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, ["run_id"], ["report_id"])
 
 
-def record_runs(audit: Table, records: DataFrame) -> bool:
+def record_runs(audit: Table, records: DataFrame, **properties: Any) -> bool:
     """Append the records, one per run, whose ``run_id`` the log does not hold yet.
 
     A missing log is created, and one without the quality columns is widened. A failure is logged
@@ -32,8 +33,8 @@ def record_runs(audit: Table, records: DataFrame) -> bool:
         known = audit.read_or_empty(LOG_SCHEMA)
         types = {**dict(no_rows(audit.spark, LOG_SCHEMA).dtypes), **dict(known.dtypes)}
         new = records.join(known, "run_id", "left_anti")
-        if not (audit.exists() and known.columns == list(types) and new.isEmpty()):
-            audit.append(new.to(StructType.fromDDL(", ".join(map(" ".join, types.items())))))
+        columns = StructType.fromDDL(", ".join(map(" ".join, types.items())))
+        audit.append(new.to(columns), **properties)
     except Exception:
         log.exception("Could not record runs in %s", audit.root)
         return False

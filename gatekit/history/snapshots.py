@@ -13,7 +13,7 @@ from gatekit.functions.dates import iso_date
 from gatekit.functions.text import differs
 from gatekit.operators.groups import first_per_key
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import files_holding, in_id_ranges, ranges_to_write
+from gatekit.operators.merge import Keys, files_holding, in_id_ranges
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
@@ -66,7 +66,8 @@ def take_snapshot(
 
     changed = _changed(_versions_of(staged, taken_at), history.read(), watched)
     with staged_copy(changed, "snapshot") as source:
-        affected, _ = files_holding(history, source.select(KEY), among=is_open())
+        ids = Keys(source.select(KEY))
+        affected, _ = files_holding(history, ids, among=is_open())
         stored = history.read(affected)
         now = source.select(KEY, F.struct(*watched).alias("_now"))
         outdated = F.col("_now").isNotNull() & differs(F.struct(*watched), F.col("_now"))
@@ -77,7 +78,7 @@ def take_snapshot(
         still_open = compared.where(~outdated).drop("_now")
         opened = source.join(still_open.select(KEY).distinct(), KEY, "left_anti")
         present = still_open.unionByName(opened, allowMissingColumns=True)
-        present = in_id_ranges(present, ranges_to_write(affected, source))
+        present = in_id_ranges(present, ids.ranges_to_write(affected))
         past = stored.where(~is_open()).unionByName(closed)
         merged = past.unionByName(present, allowMissingColumns=True)
         history.rewrite(affected, merged, comment=comment)

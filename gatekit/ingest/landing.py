@@ -27,7 +27,7 @@ from gatekit.schema import BATCH_SCHEMA
 from gatekit.sources import files
 from gatekit.sources.datasets import file_list, no_rows, row_uri
 from gatekit.sources.formats import CSV
-from gatekit.sources.scratch import materialize
+from gatekit.sources.scratch import materialize_measuring
 
 FILE_STATE_SCHEMA = "uri string, length bigint, changed_at bigint"
 
@@ -112,8 +112,11 @@ class Landing:
             uris = sorted(file.uri for file in self._new_files.select("uri").collect())
         records = read_listed(self.spark, uris)
         listed = file_list(self.spark, uris).withColumn("batch_id", self._batch())
-        headers = materialize(schema_gate(listed, records).where("found"), "headers")
-        _require_passed(headers)
+        headers = schema_gate(listed, records).where("found")
+        failed = F.count_if(~F.col("passed"))
+        headers, counts = materialize_measuring(headers, "headers", failed=failed)
+        if counts.failed:
+            raise SchemaError(_failures(headers))
         return Delivered(headers, records)
 
     def feed(self, batches: DataFrame) -> DataFrame:
@@ -121,17 +124,23 @@ class Landing:
         return self.read(batch_ids(batches)).feed()
 
     @cached_property
-    def _new_files(self) -> DataFrame:
+    def _listed(self) -> tuple[DataFrame, Row]:
         changed_at = F.unix_millis("modificationTime").alias("changed_at")
         states = files.listing(self.spark, self.source).select(row_uri(), "length", changed_at)
-        return materialize(states.join(self._loaded, states.columns, "left_anti"), "new-files")
+        return materialize_measuring(
+            states.join(self._loaded, states.columns, "left_anti"),
+            "new-files",
+            changed_at=F.max("changed_at"),
+            fingerprint=F.bit_xor(F.xxhash64(*states.columns)),
+        )
 
-    @cached_property
+    @property
+    def _new_files(self) -> DataFrame:
+        return self._listed[0]
+
+    @property
     def _summary(self) -> Row:
-        return self._new_files.agg(
-            F.max("changed_at").alias("changed_at"),
-            F.bit_xor(F.xxhash64(*self._new_files.columns)).alias("fingerprint"),
-        ).first()
+        return self._listed[1]
 
     def _identity(self) -> uuid.UUID:
         return uuid.uuid5(uuid.NAMESPACE_URL, f"#{self._summary.fingerprint}")
@@ -147,10 +156,8 @@ def _row_id() -> Column:
     return (F.shiftleft("file_id", _RECORD_BITS) + F.col("record_no")).alias("row_id")
 
 
-def _require_passed(headers: DataFrame) -> None:
+def _failures(headers: DataFrame) -> str:
     failed = headers.where(~F.col("passed"))
-    if failed.isEmpty():
-        return
     kinds = failed.groupBy("missing_columns").agg(F.count("*"), F.min("uri")).collect()
     reasons = (f"{count} file(s) lack {missing}, such as {uri}" for missing, count, uri in kinds)
-    raise SchemaError("; ".join(sorted(reasons)))
+    return "; ".join(sorted(reasons))

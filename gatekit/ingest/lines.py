@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatekit.functions.csv_text import FIELD, QUOTED_TEXT, drop_byte_order_mark, is_record
@@ -23,7 +23,7 @@ from gatekit.operators.joins import lookup
 from gatekit.operators.timeline import Timeline
 from gatekit.sources import files
 from gatekit.sources.datasets import file_list, no_rows, row_uri, with_file_details
-from gatekit.sources.scratch import materialize
+from gatekit.sources.scratch import materialize, materialize_measuring
 
 CUT_SCHEMA = (
     "file_id bigint, record_no bigint, first_line bigint, last_line bigint, record_text string, "
@@ -62,7 +62,7 @@ def read_listed(spark: SparkSession, uris: Sequence[str], skipped: Iterable[str]
         F.explode(own_lines.otherwise(F.array(ended))).alias("line"),
     )
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    lines = materialize(_classified(with_file_details(lines, file_list(spark, uris))), "lines")
+    lines, counts = _classified(with_file_details(lines, file_list(spark, uris)))
 
     blocks = lines.groupBy("file_id", "block").agg(
         F.max("position").alias("last"), F.count("*").alias("lines")
@@ -70,7 +70,7 @@ def read_listed(spark: SparkSession, uris: Sequence[str], skipped: Iterable[str]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = blocks.select("file_id", "block", (lines_so_far - F.col("last")).alias("shift"))
     placed = lookup(lines, materialize(shifts, "blocks"), ["file_id", "block"], "inner")
-    return _records_of(placed.withColumn("line_no", F.col("position") + F.col("shift")))
+    return _records_of(placed.withColumn("line_no", F.col("position") + F.col("shift")), counts)
 
 
 def list_folder(spark: SparkSession, source: str) -> list[str]:
@@ -119,7 +119,7 @@ def cut_chunks(chunks: DataFrame) -> DataFrame:
     unmarked = F.when(F.col("line_no") == 1, drop_byte_order_mark(F.col("line")))
     mended = mended.withColumn("line", unmarked.otherwise(F.col("line"))).where("line != ''")
     lines = placed.where(is_whole).select(*mended.columns).union(mended)
-    return _records_of(materialize(_classified(lines), "lines"))
+    return _records_of(*_classified(lines))
 
 
 def without_gaps(records: DataFrame) -> DataFrame:
@@ -138,23 +138,27 @@ def _joined(order: str) -> Column:
     return F.array_join(pieces, "").alias("line")
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Whether each line, read afresh, is ``whole`` or ``opens`` a quoted field; and whether, read
-    from within such a field, it ``stops`` the record, which it either ``closes`` or breaks.
+def _classified(lines: DataFrame) -> tuple[DataFrame, Row]:
+    """Store the lines with their kinds, and count those that matter to other lines.
+
+    Read afresh, a line is ``whole``, ``opens`` a quoted field or is broken. Read from within such a
+    field it goes on, or else ``stops`` the record, which it either ``closes`` or breaks.
     """
     left_open = f'(?:{FIELD},)*+"{QUOTED_TEXT}'
     text, has_quote = _without_line_end("line"), F.col("line").contains('"')
     resumed = F.concat(F.lit('"'), text)
-    return lines.withColumn("whole", is_record(text)).withColumns(
+    kinds = lines.withColumn("whole", is_record(text)).withColumns(
         {
             "opens": ~F.col("whole") & matches(text, left_open),
             "stops": has_quote & ~matches(resumed, left_open),
             "closes": ~F.col("whole") & is_record(resumed),
         }
     )
+    counts = {kind: F.count_if(kind) for kind in ("opens", "stops")}
+    return materialize_measuring(kinds, "lines", **counts)
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(lines: DataFrame, stop_count: int) -> DataFrame:
     """The first and last line of the records that have several.
 
     A line that opens a field has an odd number of quotes, so it also stops one. A record therefore
@@ -165,7 +169,7 @@ def _spans(lines: DataFrame) -> DataFrame:
     step, last_line = F.coalesce("steps_before", F.lit(0)), F.col("last_line")
     own_start = F.when(~F.col("line_no").eqNullSafe(F.col("reached")), step)
     return (
-        Timeline.of(stops, ["file_id"], ["line_no"])
+        Timeline.of(stops, ["file_id"], ["line_no"], stop_count)
         .with_next(last_line=F.when(F.col("closes"), F.col("line_no")))
         .where(F.col("opens") & last_line.isNotNull())
         .with_earlier(steps_before=(F.sum, F.lit(1)), reached=(F.max, last_line))
@@ -176,20 +180,26 @@ def _spans(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records_of(lines: DataFrame) -> DataFrame:
+def _records_of(lines: DataFrame, counts: Row) -> DataFrame:
     """Join the lines of each span; all other lines are records as they stand."""
-    spanned = _spans(lines).withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    spanned, place = materialize(spanned, "spanned-lines"), ["file_id", "line_no"]
-    single = lines.join(spanned, place, "left_anti").select(
-        "file_id", "line_no", "line_no", "line", ~F.col("whole")
+    if not counts.opens:
+        return _as_records(lines, "line_no", "line_no", ~F.col("whole"))
+    place, each_line = ["file_id", "line_no"], F.explode(F.sequence("first_line", "last_line"))
+    parts = lines.join(_spans(lines, counts.stops).withColumn("line_no", each_line), place)
+    joined = parts.groupBy("file_id", "first_line", "last_line").agg(_joined("line_no"))
+    joined = materialize(joined, "multiline-records")
+    single = lines.join(joined.select("file_id", each_line.alias("line_no")), place, "left_anti")
+    return _as_records(single, "line_no", "line_no", ~F.col("whole")).union(
+        _as_records(joined, "first_line", "last_line", F.lit(False))
     )
-    spans = lines.join(spanned, place).groupBy("file_id", "first_line", "last_line")
-    records = spans.agg(_joined("line_no"), F.lit(False).alias("broken_quoting")).union(single)
-    return records.select(
+
+
+def _as_records(lines: DataFrame, first: str, last: str, broken: Column) -> DataFrame:
+    return lines.select(
         "file_id",
-        (F.col("first_line") - 1).alias("record_no"),
-        "first_line",
-        "last_line",
+        (F.col(first) - 1).alias("record_no"),
+        F.col(first).alias("first_line"),
+        F.col(last).alias("last_line"),
         _without_line_end("line").alias("record_text"),
-        "broken_quoting",
+        broken.alias("broken_quoting"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatekit.functions.dates import utc_day
 from gatekit.operators.groups import count_distinct_up_to, first_per_key
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import files_holding
+from gatekit.operators.merge import Keys, files_holding
 from gatekit.schema import KEY, STORED_SCHEMA
 from gatekit.sources.scratch import materialize
 from gatekit.sources.table import Table
@@ -30,12 +30,16 @@ def with_load_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_date", utc_day(F.col("loaded_at")))
 
 
-def append_loads(warehouse: Table, rows: DataFrame | None) -> None:
-    """Add tagged rows, all or none, without reading stored ones. No rows means no write."""
+def append_loads(warehouse: Table, rows: DataFrame | None, days: int | None = None) -> None:
+    """Add tagged rows, all or none, without reading stored ones. No rows means no write.
+
+    A caller that knows on how many ``days`` at most the rows were loaded saves a look at them.
+    """
     if rows is None:
         return
     dated = with_load_date(rows.drop("batch_id"))
-    days = count_distinct_up_to(dated, "load_date", MAX_UNSHUFFLED_DAYS + 1)
+    if days is None:
+        days = count_distinct_up_to(dated, "load_date", MAX_UNSHUFFLED_DAYS + 1)
     if not days:
         log.info("Nothing to append to %s", warehouse.root)
         return
@@ -65,7 +69,7 @@ def compact_retries(warehouse: Table) -> DataFrame:
         "retries",
     )
 
-    affected, _ = files_holding(warehouse, retried.select("load_date").distinct())
+    affected, _ = files_holding(warehouse, Keys(retried.select("load_date").distinct()))
     if affected:
         stored = warehouse.read(affected)
         single = lookup(stored, retried, load, "left_anti", null_matches=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatekit.ingest.columns import require_columns
 from gatekit.operators.groups import count_distinct_up_to, last_per_key
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import in_id_ranges, near_keys, replace_keys
+from gatekit.operators.merge import Keys, in_id_ranges, replace_keys
 from gatekit.schema import KEY
 from gatekit.sources.scratch import staged_copy
 from gatekit.sources.table import Table
@@ -65,13 +65,15 @@ def net_effect(accepted: DataFrame) -> DataFrame:
     return newest.unionByName(accepted.where(~has_id)).drop("batch_id")
 
 
-def upsert_batches(table: Table, accepted: DataFrame) -> int:
+def upsert_batches(table: Table, accepted: DataFrame, batches: int | None = None) -> int:
     """Apply any number of deduplicated batches in ``batch_id`` order with a single merge.
 
-    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already.
+    Like :func:`upsert`, but with no staged copy, because the gate has stored its rows already. A
+    caller that knows the number of ``batches`` saves a look at them.
     """
     require_columns(accepted, [KEY, "batch_id"])
-    batches = count_distinct_up_to(accepted, "batch_id", 2)
+    if batches is None:
+        batches = count_distinct_up_to(accepted, "batch_id", 2)
     if not batches:
         log.info("Nothing to load into %s", table.root)
         return 0
@@ -88,7 +90,7 @@ def batches_so_far(last: int = Window.currentRow) -> WindowSpec:
 def size_after_batch(table: Table, growth: Column) -> Column:
     """A table's size after each delivery, counted back from the rows that it holds now."""
     total = F.sum(growth).over(batches_so_far(Window.unboundedFollowing))
-    size = table.read().count() if table.exists() else 0
+    size = table.read().agg(F.count("*")).scalar() if table.exists() else 0
     return size - total + F.sum(growth).over(batches_so_far())
 
 
@@ -97,33 +99,27 @@ def size_after_upsert(table: Table) -> Column:
     return size_after_batch(table, F.col("inserted_rows") - F.col("deleted_rows"))
 
 
-def upsert_changes(before: DataFrame, accepted: DataFrame, batches: DataFrame) -> DataFrame:
+def upsert_changes(before: DataFrame | None, accepted: DataFrame, batches: DataFrame) -> DataFrame:
     """What each of the deduplicated batches deletes and inserts, starting from the rows ``before``.
 
     The first batch to bring an id deletes its stored rows; every later one deletes the one row
     that the batch before it left. Of the table, only the ids near the incoming ones are read.
     """
-    ids = accepted.select(KEY)
-    stored = lookup(before.select(KEY).where(near_keys(ids)), ids.distinct(), [KEY], "left_semi")
-    sightings = stored.unionByName(accepted.select(KEY, "batch_id"), allowMissingColumns=True)
-    first_deliveries = (
-        sightings.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
+    sightings, ids = accepted.select(KEY, "batch_id"), accepted.select(KEY)
+    stored = ids.limit(0)
+    if before is not None:
+        stored = lookup(before.where(Keys(ids).nearby()), ids.distinct(), [KEY], "left_semi")
+    # An id, even the null one, has one row per delivery at most.
+    is_first = F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(KEY))
+    deleted = F.when(is_first, F.col("count")).when(F.col(KEY).isNotNull(), 1)
+    changes = (
+        sightings.join(stored.groupBy(KEY).count(), KEY, "left")
+        .withColumn("deleted", deleted)
+        .groupBy("batch_id")
         .agg(
-            F.min("batch_id").alias("batch_id"),
-            F.count_if(F.col("batch_id").isNull()).alias("stored_rows"),
+            F.count(KEY).alias("incoming_keys"),
+            F.sum("deleted").alias("deleted_rows"),
+            F.count("*").alias("inserted_rows"),
         )
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("first_keys"), F.sum("stored_rows").alias("stored_rows"))
-    )
-    incoming = accepted.groupBy("batch_id").agg(
-        F.count(KEY).alias("incoming_keys"), F.count("*").alias("inserted_rows")
-    )
-    deleted = F.col("stored_rows") + F.col("incoming_keys") - F.col("first_keys")
-    return (
-        batches.select("batch_id")
-        .join(incoming, "batch_id", "left")
-        .join(first_deliveries, "batch_id", "left")
-        .fillna(0)
-        .select("batch_id", "incoming_keys", deleted.alias("deleted_rows"), "inserted_rows")
     )
+    return batches.select("batch_id").join(changes, "batch_id", "left").fillna(0)

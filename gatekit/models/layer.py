@@ -11,7 +11,7 @@ from gatekit.models import definitions
 from gatekit.models.data_tests import failures_per_row
 from gatekit.models.incremental import ADDED_BY, advance_core
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import files_holding
+from gatekit.operators.merge import Keys, files_holding
 from gatekit.schema import ORDER_SCHEMA
 from gatekit.session import concurrently
 from gatekit.sources import catalog
@@ -79,7 +79,7 @@ class ModelLayer:
         core, added = self.table(CORE), batches.select(F.col("batch_id").alias(ADDED_BY)).distinct()
         if ADDED_BY not in core.read_or_empty(ORDER_SCHEMA).columns:
             return
-        affected, removed = files_holding(core, added)
+        affected, removed = files_holding(core, Keys(added))
         if affected and removed == core.read().count():
             self._drop_tables()
         elif affected:
@@ -91,7 +91,7 @@ class ModelLayer:
         """The core model's ``rows`` and data test ``failures`` per adding batch and status."""
         core, totals = self.table(CORE), self.table(_TOTALS)
         if totals.properties().get("core_version") == core.version():
-            return totals.read()
+            return totals.read().coalesce(1)
         return _totals(core.read_or_empty(ORDER_SCHEMA))
 
     def _follow_core(self, since: int | None, new_files: Collection[str]) -> None:
@@ -108,7 +108,7 @@ class ModelLayer:
             return table
 
         def count_statuses() -> None:
-            statuses = extend(_TOTALS, _totals).read().groupBy("status")
+            statuses = extend(_TOTALS, _totals).read().coalesce(1).groupBy("status")
             totals = statuses.agg(F.sum("rows").alias("total_status"))
             stored = self._store("total_by_status", totals)
             self._store("status", definitions.status_of_totals(stored))

@@ -7,7 +7,7 @@ concern recent orders, so tables keyed by them are written in ranges of ids.
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -36,29 +36,34 @@ def in_id_ranges(rows: DataFrame, ranges: int | None = None) -> DataFrame:
     return cut.sortWithinPartitions(*order)
 
 
-def ranges_to_write(affected: Collection[str], incoming: DataFrame) -> int:
-    """One range for each replaced file, so that files never splinter, and more for many rows."""
-    half_full = max(MAX_FILE_ROWS.get(incoming.sparkSession) // 2, 1)
-    return max(len(affected) + incoming.count() // half_full, 1)
+class Keys:
+    """The distinct keys in ``rows``, measured once when a table is searched for them."""
 
+    def __init__(self, rows: DataFrame, null_matches: bool = False):
+        self.rows, self.null_matches = rows, null_matches
 
-def near_keys(keys: DataFrame, null_matches: bool = False) -> Column:
-    """A filter on the first key column by which a scan skips partitions and row groups.
+    def nearby(self) -> Column:
+        """A filter on the first key column by which a scan skips partitions and row groups."""
+        key = F.col(self.rows.columns[0])
+        ranges = (key.between(bound["low"], bound["high"]) for bound in self._ranges)
+        return reduce(or_, ranges, key.isNull() if self.null_matches else F.lit(False))
 
-    Text keys get a range for each class of id, so that a few odd ones do not span all numbers.
-    """
-    (name, data_type), *_ = keys.dtypes
-    key = F.col(name)
-    classes = keys.groupBy(_id_class(key)) if data_type == "string" else keys.groupBy()
-    bounds = classes.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    ranges = (key.between(bound["low"], bound["high"]) for bound in bounds)
-    return reduce(or_, ranges, key.isNull() if null_matches else F.lit(False))
+    def ranges_to_write(self, affected: Collection[str]) -> int:
+        """One for each replaced file, so that files never splinter, and more for many keys."""
+        half_full = max(MAX_FILE_ROWS.get(self.rows.sparkSession) // 2, 1)
+        return max(len(affected) + sum(bound["keys"] for bound in self._ranges) // half_full, 1)
+
+    @cached_property
+    def _ranges(self) -> list[dict]:
+        """Text gets a range for each class of id, so that a few odd ids do not span all numbers."""
+        (name, data_type), *_ = self.rows.dtypes
+        classes = self.rows.groupBy([_id_class(F.col(name))] if data_type == "string" else [])
+        measures = F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("keys")
+        return classes.agg(*measures).toArrow().to_pylist()
 
 
-def files_holding(
-    table: Table, keys: DataFrame, null_matches: bool = False, among: Column | None = None
-) -> tuple[set[str], int]:
-    """The table's files with a row that matches one of the distinct ``keys``, and how many rows do.
+def files_holding(table: Table, keys: Keys, among: Column | None = None) -> tuple[set[str], int]:
+    """The table's files with a row that matches one of the ``keys``, and how many rows do.
 
     ``among`` limits the search to some rows. A file's path is many times longer than a key, so
     only its checksum goes through the join. Two files with the same checksum are both named, which
@@ -69,11 +74,11 @@ def files_holding(
     stored, paths = table.read(with_file=True), defaultdict(set)
     for uri in stored.inputFiles():
         paths[zlib.crc32(row_spelling(uri).encode())].add(path_from_uri(uri))
-    nearby = stored.where(near_keys(keys, null_matches))
+    nearby = stored.where(keys.nearby())
     if among is not None:
         nearby = nearby.where(among)
-    tagged = nearby.select(F.crc32(FILE).alias(FILE), *keys.columns)
-    matching = lookup(tagged, keys, keys.columns, "left_semi", null_matches)
+    tagged = nearby.select(F.crc32(FILE).alias(FILE), *keys.rows.columns)
+    matching = lookup(tagged, keys.rows, keys.rows.columns, "left_semi", keys.null_matches)
     counts = dict(matching.groupBy(FILE).count().collect())
     return set().union(*map(paths.pop, counts)), sum(counts.values())
 
@@ -84,8 +89,9 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, by_id: bool = F
     Null matches nothing. Creates a missing table. ``by_id`` writes orders :func:`in_id_ranges`.
     Returns the number of rows removed.
     """
-    affected, removed = files_holding(table, keys)
-    ranges = ranges_to_write(affected, keys) if by_id and table.exists() else None
+    incoming = Keys(keys)
+    affected, removed = files_holding(table, incoming)
+    ranges = incoming.ranges_to_write(affected) if by_id and table.exists() else None
     if affected:
         kept = lookup(table.read(affected), keys, keys.columns, "left_anti")
         rows = kept.unionByName(rows, allowMissingColumns=True)
@@ -95,7 +101,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, by_id: bool = F
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
     """Remove the stored rows that match one of the distinct ``keys``; returns their number."""
-    affected, removed = files_holding(table, keys)
+    affected, removed = files_holding(table, Keys(keys))
     if affected:
         table.rewrite(affected, lookup(table.read(affected), keys, keys.columns, "left_anti"))
     return removed
@@ -121,7 +127,7 @@ def _keep(
         table.append(best(rows))
         return
     with staged_copy(best(rows), "increment") as incoming:
-        affected, _ = files_holding(table, incoming.select(*keys), null_matches=True)
+        affected, _ = files_holding(table, Keys(incoming.select(*keys), null_matches=True))
         # Files that each hold a range of keys keep old orders out of later rewrites.
         candidates = table.read(affected).unionByName(incoming).repartitionByRange(*keys)
         table.rewrite(affected, best(candidates) if affected else incoming)

@@ -36,8 +36,15 @@ class Timeline:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Arrange ``rows``, no two of which may be equal in ``keys`` and ``order``."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+    ) -> Timeline:
+        """Arrange ``rows``, no two of which may be equal in ``keys`` and ``order``.
+
+        Their ``count``, if it is known and too small for any long key, saves looking for one.
+        """
+        if count is not None and count <= MAX_GROUP_ROWS.get(rows.sparkSession):
+            return cls(keys, order, rows)
         # Unlike a random draw, a hash is pushed below a preceding aggregation and into the scan.
         ordinary, long = _split(rows, keys, lot=F.hash(*keys, *order) / 2**32 + 0.5)
         return cls(keys, order, ordinary, None if long is None else _sliced(long, keys, order))

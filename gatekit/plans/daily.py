@@ -15,7 +15,7 @@ from gatekit.audit.run_log import record_run
 from gatekit.errors import FailedDataTests
 from gatekit.functions.dates import utc_day
 from gatekit.ingest.feed import status_counts
-from gatekit.ingest.landing import FILE_STATE_SCHEMA, Delivered, Landing, batch_ids
+from gatekit.ingest.landing import FILE_STATE_SCHEMA, Delivered, Landing
 from gatekit.ingest.profile import column_profile
 from gatekit.loads.upsert import (
     batches_so_far,
@@ -32,7 +32,7 @@ from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
 from gatekit.quality.gate import THRESHOLD, Gate, check_threshold, is_damaged
 from gatekit.quality.quarantine import alerts, invalid_rows, write_quarantine
-from gatekit.schema import KEY, ORDER_COLUMNS, STORED_SCHEMA
+from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.session import concurrently
 from gatekit.sources import files
 from gatekit.sources.datasets import in_memory, no_rows
@@ -110,7 +110,7 @@ def _process(
 ) -> DataFrame:
     verdicts, orders = gate.verdicts, gate.checked.where(~is_damaged())
     invalid = invalid_rows(gate.checked.drop("row_id"))
-    staged_before = store.staging.read_or_empty(STORED_SCHEMA)
+    staged_before = store.staging.read() if store.staging.exists() else None
     changes, *_ = concurrently(
         store.spark,
         lambda: in_memory(upsert_changes(staged_before, gate.accepted(), verdicts)),
@@ -129,7 +129,7 @@ def _process(
         "staged_rows": size_after_upsert(store.staging),
         "warehouse_rows": size_after_batch(store.warehouse, F.col("inserted_rows")),
     }
-    return _with_outcome(verdicts.join(changes, "batch_id"), layer).withColumns(sizes)
+    return _with_outcome(verdicts.join(changes, "batch_id").coalesce(1), layer).withColumns(sizes)
 
 
 def _load_and_build(store: Store, layer: ModelLayer, gate: Gate) -> None:
@@ -137,14 +137,14 @@ def _load_and_build(store: Store, layer: ModelLayer, gate: Gate) -> None:
 
     The rows that were staged before are read only if the model has not been offered them yet.
     """
-    if not (passing := batch_ids(gate.passing())):
+    if not gate.passed:
         return
     staged = gate.accepted().select("batch_id", *ORDER_COLUMNS)
     if layer.source_version() != store.staging.version() and store.staging.exists():
-        replaced = staged.where(F.col("batch_id") == passing[0]).select(KEY)
+        replaced = staged.where(F.col("batch_id") == gate.first_passed).select(KEY)
         untouched = lookup(store.staging.read(), replaced, [KEY], "left_anti")
-        staged = staged.union(untouched.select(F.lit(passing[0]), *ORDER_COLUMNS))
-    store.load(gate.accepted())
+        staged = staged.union(untouched.select(F.lit(gate.first_passed), *ORDER_COLUMNS))
+    store.load(gate.accepted(), gate.passed)
     layer.update(staged, store.staging.version())
 
 

@@ -34,6 +34,9 @@ def attempts(store: Store) -> DataFrame:
 
 def undo_stopped(store: Store) -> None:
     """Take back whatever the attempts that never finished have written."""
+    journal = store.journal
+    if not journal.exists() or journal.properties().get("last_state") in (FINISHED, UNDONE):
+        return
     stopped = in_memory(attempts(store).where(F.col("state") == STARTED))
     if not stopped.isEmpty():
         log.warning("Undoing attempts that did not finish")
@@ -111,14 +114,16 @@ def _attempt(store: Store, pending: DataFrame, work: Work) -> DataFrame:
 
 def _audit(store: Store) -> None:
     """Record the attempts that the audit log lacks. Of those sharing a run id, the first counts."""
-    record_runs(store.audit, first_per_key(attempts(store), ["run_id"], ["batch_id"]))
+    if (version := store.journal.version()) > store.audit.properties().get("journal_version", 0):
+        records = first_per_key(attempts(store), ["run_id"], ["batch_id"])
+        record_runs(store.audit, records, journal_version=version)
 
 
 def _enter(store: Store, entries: DataFrame, state: str) -> DataFrame:
     """Write entries to the journal and return them as stored."""
     entry_id = uuid.uuid4().hex
     stamp = {"state": F.lit(state), "entry_id": F.lit(entry_id), "recorded_at": F.now()}
-    store.journal.append(entries.withColumns(stamp).coalesce(1))
+    store.journal.append(entries.withColumns(stamp).coalesce(1), last_state=state)
     return store.journal.read().where(F.col("entry_id") == entry_id).select(*entries.columns)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.audit.run_log import LOG_SCHEMA, rows_per_run
+from gatekit.ingest.landing import batch_ids
 from gatekit.plans.journal import attempts, run_pending
 from gatekit.plans.store import Store
 from gatekit.quality.gate import Gate
-from gatekit.schema import STORED_COLUMNS, STORED_SCHEMA
+from gatekit.schema import STORED_SCHEMA
+from gatekit.sources.datasets import in_memory
 
 log = logging.getLogger(__name__)
 
@@ -19,19 +21,22 @@ class DrillStop(RuntimeError):
     """The stop that the restart drill causes on purpose."""
 
 
-def load_pending(store: Store, gate: Gate, between: Callable[[], None] | None = None) -> None:
-    """Load the gate's batches into staging and warehouse, except those the store has finished.
+def load_pending(
+    store: Store, gate: Gate, arrived: Column, between: Callable[[], None] | None = None
+) -> None:
+    """Load the gate's batches that have ``arrived``, except those the store has finished.
 
     ``between`` is called after the first of the two loads.
     """
 
     def work(pending: DataFrame) -> DataFrame:
-        retagged = gate.accepted().drop("run_id").join(pending, "batch_id")
-        store.load(retagged.select("batch_id", *STORED_COLUMNS), between)
-        outcome = {"success": F.col("passed"), "row_count": F.col("clean_rows")}
-        return pending.join(gate.verdicts.drop("run_id"), "batch_id").withColumns(outcome)
+        runs = in_memory(pending.join(gate.verdicts.drop("run_id"), "batch_id"))
+        passing = batch_ids(runs.where("passed"))
+        own = Gate(gate.checked, runs, len(passing), min(passing, default=None))
+        store.load(own.accepted(), own.passed, between)
+        return runs.withColumns({"success": F.col("passed"), "row_count": F.col("clean_rows")})
 
-    run_pending(store, gate.verdicts.select("batch_id", "run_id"), work)
+    run_pending(store, gate.verdicts.where(arrived).select("batch_id", "run_id"), work)
 
 
 def restart_drill(store: Store, gate: Gate) -> None:
@@ -43,17 +48,14 @@ def restart_drill(store: Store, gate: Gate) -> None:
     def stop() -> None:
         raise DrillStop("Stopped between staging and warehouse")
 
-    def arrived(condition: Column) -> Gate:
-        return Gate(gate.checked, gate.verdicts.where(condition))
-
     last = gate.passing().agg(F.max("batch_id")).first()[0]
     if last is not None:
-        load_pending(store, arrived(F.col("batch_id") < last))
+        load_pending(store, gate, F.col("batch_id") < last)
         try:
-            load_pending(store, arrived(F.col("batch_id") <= last), between=stop)
+            load_pending(store, gate, F.col("batch_id") <= last, between=stop)
         except DrillStop as error:
             log.info("Batch %d: %s", last, error)
-    load_pending(Store(store.spark, store.root, store.table_name), gate)
+    load_pending(Store(store.spark, store.root, store.table_name), gate, F.lit(True))
 
 
 def attempt_report(store: Store) -> DataFrame:

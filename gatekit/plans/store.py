@@ -84,16 +84,18 @@ class Store:
         """The model tables of a target schema."""
         return ModelLayer(self.spark, f"{self.root}/models", schema)
 
-    def load(self, accepted: DataFrame, between: Callable[[], None] | None = None) -> None:
-        """Upsert tagged rows into staging, call ``between``, then append them to the warehouse.
+    def load(
+        self, accepted: DataFrame, batches: int, between: Callable[[], None] | None = None
+    ) -> None:
+        """Upsert so many tagged batches into staging, call ``between``, then fill the warehouse.
 
         The load that can be repeated goes first, so a failure in either leaves the warehouse as
         it was and the same rows can be offered again.
         """
-        upsert_batches(self.staging, accepted)
+        upsert_batches(self.staging, accepted, batches)
         if between:
             between()
-        append_loads(self.warehouse, accepted)
+        append_loads(self.warehouse, accepted, days=batches)
 
     def take_back(self, runs: DataFrame) -> None:
         """Remove what some runs, each with ``batch_id`` and ``run_id``, have written."""

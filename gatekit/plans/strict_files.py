@@ -93,7 +93,7 @@ def load_files(
     try:
         concurrently(
             store.spark,
-            lambda: store.load(gate.accepted()),
+            lambda: store.load(gate.accepted(), gate.passed),
             lambda: _report_findings(store, gate.checked, gate.verdicts),
             lambda: store.add_reports(
                 gate.verdicts, damaged_records=damaged.withColumnsRenamed(as_feed)

@@ -15,7 +15,7 @@ from gatekit.operators.reshape import aliased
 from gatekit.quality.rules import ORDER_RULES, REASONS, Rule, applicable, is_clean, with_reasons
 from gatekit.schema import EXTRAS, KEY, ORDER_COLUMNS
 from gatekit.sources.datasets import load
-from gatekit.sources.scratch import materialize
+from gatekit.sources.scratch import materialize, materialize_measuring
 
 THRESHOLD = 80.0
 # The reason given for a record that cannot be split into fields.
@@ -109,10 +109,15 @@ def score_batches(
 
 @dataclass(frozen=True)
 class Gate:
-    """A feed after the gate: its ``checked`` rows and the ``verdicts`` on the listed batches."""
+    """A feed after the gate: its ``checked`` rows and the ``verdicts`` on the listed batches.
+
+    ``passed`` counts the batches that pass, and ``first_passed`` is the lowest of their ids.
+    """
 
     checked: DataFrame
     verdicts: DataFrame
+    passed: int
+    first_passed: int | None
 
     @classmethod
     def apply(
@@ -128,7 +133,20 @@ class Gate:
         ``batches`` has one row per delivery, with ``batch_id``, ``run_id`` and ``received_at``.
         """
         checked = materialize(with_damaged(check_feed(feed, rules), damaged), "checked")
-        return cls(checked, materialize(score_batches(batches, checked, threshold), "verdicts"))
+        return cls.of_checked(batches, checked, threshold)
+
+    @classmethod
+    def of_checked(
+        cls, batches: DataFrame, checked: DataFrame, threshold: float = THRESHOLD
+    ) -> Gate:
+        """Score the listed batches by rows that are checked and stored already."""
+        verdicts, summary = materialize_measuring(
+            score_batches(batches, checked, threshold),
+            "verdicts",
+            passed=F.count_if("passed"),
+            first_passed=F.min(F.when(F.col("passed"), F.col("batch_id"))),
+        )
+        return cls(checked, verdicts, summary.passed, summary.first_passed)
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> Gate:

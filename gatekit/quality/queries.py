@@ -69,8 +69,7 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each quarantined order later arrived clean and was loaded."""
     checked = materialize(check_keys(load(spark, data_dir, "order_feed")), "checked")
-    verdicts = score_batches(load(spark, data_dir, "feed_batches"), checked)
-    return quarantine.recoveries(Gate(checked, materialize(verdicts, "verdicts")))
+    return quarantine.recoveries(Gate.of_checked(load(spark, data_dir, "feed_batches"), checked))
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from gatekit.sources import files
 
@@ -70,6 +70,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return _written(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
+def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, and some aggregates over all rows that take no job of their own."""
+    seen = Observation()
+    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(watched, label), Row(**seen.get)
+
+
 @contextmanager
 def staged_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is dropped when the block ends, however it ends."""

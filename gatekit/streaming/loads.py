@@ -8,7 +8,7 @@ from gatekit.functions.dates import hours_between
 from gatekit.functions.numbers import plain_number, sum_or_zero
 from gatekit.functions.text import differs
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import in_id_ranges, keep_last, near_keys, replace_keys
+from gatekit.operators.merge import Keys, in_id_ranges, keep_last, replace_keys
 from gatekit.operators.timeline import Timeline
 from gatekit.schema import KEY
 from gatekit.sources.scratch import materialize
@@ -124,7 +124,7 @@ class StatusChanges(MergingJob):
             changes.append(in_id_ranges(status_changes(loads.read())))
             return
         touched = materialize(increment.select(KEY).distinct(), "touched")
-        nearby = loads.read().where(near_keys(touched))
+        nearby = loads.read().where(Keys(touched).nearby())
         their_loads = materialize(lookup(nearby, touched, [KEY], "left_semi"), "loads")
         replace_keys(changes, touched, status_changes(their_loads), by_id=True)
 

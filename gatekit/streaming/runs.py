@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatekit.functions.dates import hours_between, utc_hour
 from gatekit.functions.numbers import sum_or_zero
 from gatekit.operators.joins import lookup
-from gatekit.operators.merge import files_holding, keep_first
+from gatekit.operators.merge import Keys, files_holding, keep_first
 from gatekit.schema import KEY
 from gatekit.streaming.jobs import MergingJob, has_seen, refresh_subtotals
 
@@ -73,7 +73,8 @@ class LoadConfirmation(MergingJob):
             return
 
         rows = increment.where(~F.col("is_record")).select(*self.ROW)
-        reopened, _ = files_holding(verdicts, new_records.select("run_id"), among=F.col("waiting"))
+        recorded = Keys(new_records.select("run_id"))
+        reopened, _ = files_holding(verdicts, recorded, among=F.col("waiting"))
         if reopened:
             rows = rows.unionByName(verdicts.read(reopened).select(*self.ROW))
         verdicts.rewrite(reopened, self._with_verdicts(rows, records.read()), epoch=epoch)

@@ -9,7 +9,7 @@ from gatekit.history.snapshots import integrity_faults, take_snapshot
 from gatekit.loads import queries
 from gatekit.loads.expected_sql import WAREHOUSE_KEYED_UPSERT
 from gatekit.loads.upsert import upsert
-from gatekit.operators.merge import near_keys
+from gatekit.operators.merge import Keys
 from gatekit.plans.cleanup import RECLAIMABLE, clean_up
 from gatekit.schema import STORED_SCHEMA
 from gatekit.sources.scratch import materialize, scratch_scope
@@ -57,7 +57,7 @@ def test_snapshots_of_recent_changes_rewrite_few_files(table, orders, many_files
 
 
 def test_odd_ids_do_not_widen_the_search_to_all_numbers(orders):
-    nearby = near_keys(orders([15_990, 15_991, *ODD_IDS], 1).select("order_id"))
+    nearby = Keys(orders([15_990, 15_991, *ODD_IDS], 1).select("order_id")).nearby()
     assert orders(ALL_IDS, 1).where(nearby).count() == 2 + len(ODD_IDS)
 
 
