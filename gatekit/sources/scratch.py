@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from gatekit.sources import files
 
@@ -71,10 +71,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, Row]:
-    """:func:`materialize`, and some aggregates over all rows that take no job of their own."""
-    seen = Observation()
-    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(watched, label), Row(**seen.get)
+    """:func:`materialize`, and some aggregates over the stored rows.
+
+    An ``Observation`` would save their job, but in Spark 4.1 it leaves the session unfit to be
+    serialised, so that fitted ML models fail afterwards.
+    """
+    stored = materialize(rows, label)
+    return stored, stored.agg(*(measure.alias(name) for name, measure in measures.items())).first()
 
 
 @contextmanager

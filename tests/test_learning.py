@@ -17,6 +17,7 @@ from gatekit.learning.regions import suggest_regions
 from gatekit.learning.return_risk import labelled_orders, return_risk
 from gatekit.learning.suggestions import suggest_tests, try_tests
 from gatekit.learning.volume_forecast import forecast_volumes
+from gatekit.quality.gate import Gate
 from gatekit.schema import AUDIT_SCHEMA, FEED_SCHEMA, STATUSES, STORED_SCHEMA
 from gatekit.sources.datasets import load
 from gatekit.sql_terms import CURRENT, REASONS
@@ -157,6 +158,11 @@ def test_the_forecast_keeps_the_weekly_rhythm_despite_odd_runs(spark):
     assert all(expected == pytest.approx(usual(day)) for _, day, _, expected in found)
 
 
+def test_a_model_can_score_after_a_load_in_the_same_session(spark, datasets):
+    Gate.of_dataset(spark, datasets["sf0.001"])
+    assert queries.order_return_risk(spark, datasets["sf0.001"]).collect()
+
+
 def test_the_very_worst_rows_keep_their_order(spark):
     history = frame(spark, [order(n) for n in range(100)])
     totals = ["1" + "0" * zeros for zeros in (9, 18, 300)]
