@@ -30,8 +30,10 @@ for _number, _members in enumerate(_KINDS.values(), 1):
 _UNUSUAL = [list(_KINDS).index(kind) for kind in ("exclamation", "divider", "symbol")]
 _SHORT_WORD, _LONG_WORD = 3, 20
 _HALF_TELLING_LENGTH = 300
+# Any long text repeats itself, so repetition is measured within stretches of so many words.
+_REPETITION_WORDS = 100
 
-_LOG_LENGTH = len(_KINDS)
+_EVIDENCE = len(_KINDS)
 FEATURE_COUNT = len(_KINDS) + 9
 
 
@@ -67,8 +69,7 @@ def with_neighbours(
     Shares measured on a few words say little, so a short line's features are shrunk towards zero,
     and so is the constant that comes last.
     """
-    lengths = np.exp(features[:, [_LOG_LENGTH]])
-    evidence = lengths / (lengths + _HALF_TELLING_LENGTH)
+    evidence = features[:, [_EVIDENCE]]
     features = (features - mean) / spread * evidence
     line, text = np.arange(len(features)), owners(offsets)
     before, after = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
@@ -86,8 +87,10 @@ def _features(lines: pa.Array, lengths: np.ndarray, text: np.ndarray) -> np.ndar
     word_lengths = pc.binary_length(words.vocabulary).to_numpy()[words.ids]
     ids = words.ids.astype(np.uint64)
     triples = (np.roll(ids, 2) * GOLDEN + np.roll(ids, 1)) * GOLDEN + ids
+    place = np.arange(len(ids)) - words.offsets[np.searchsorted(text, text)][line]
+    stretch = np.arange(len(ids)) - place % _REPETITION_WORDS
     # The first two triples of a text reach into the text before it, which must have no effect.
-    inside = np.arange(len(ids)) - words.offsets[np.searchsorted(text, text)][line] >= 2
+    inside = place >= 2
 
     def share_of_words(marked: np.ndarray) -> np.ndarray:
         return np.add.reduceat(marked, words.offsets[:-1], dtype=np.int64) / counts
@@ -95,14 +98,14 @@ def _features(lines: pa.Array, lengths: np.ndarray, text: np.ndarray) -> np.ndar
     return np.column_stack(
         [
             np.sqrt(kinds / lengths[:, None]),
-            np.log(lengths),
+            lengths / (lengths + _HALF_TELLING_LENGTH),
             np.log(lengths / counts),
             np.sqrt(kinds[:, _UNUSUAL].sum(axis=1) / lengths),
             share_of_words(inside & (ids == np.roll(ids, 1))),
             share_of_words(word_lengths <= _SHORT_WORD),
             share_of_words(word_lengths >= _LONG_WORD),
-            share_of_words(_seen_before(ids, line)),
-            share_of_words(_seen_before(triples, np.where(inside, text[line], -1)) & inside),
+            share_of_words(_seen_before(ids, stretch)),
+            share_of_words(_seen_before(triples, np.where(inside, stretch, -1)) & inside),
             _seen_before(lines.dictionary_encode().indices.to_numpy(), text),
         ]
     )
