@@ -38,15 +38,20 @@ _ENDS = {
 
 # Elements, and words in a class, id or role, by which a page marks what surrounds its article.
 _FURNITURE = _names("aside dialog footer menu nav search")
-_ADVERT_WORDS = _names("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored")
+_ADVERT_WORDS = _names(
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts promo sponsor "
+    "sponsored"
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | _names(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup related replies share sidebar social subscribe topbar widget"
+    "alert announcement banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice notices pagination popup related replies reply respond "
+    "share sidebar signup social subscribe toolbar topbar widget"
 )
 _ARTICLE_BODY = re.compile(r"\b(?:article|entry|post|story)[-_]*(?:body|content|text)\b")
 # Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\S*-(?:open|closed)\b")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _MARKUP = re.compile(
@@ -206,7 +211,7 @@ def _named_role(tag: str, names: str) -> Role:
 
 def _role(tag: str, attributes: str) -> Role:
     names = ""
-    for name, value in _ATTRIBUTE.findall(attributes.lower()) if attributes else ():
+    for name, value in _ATTRIBUTE.findall(attributes and _CAMEL_HUMP.sub("-", attributes).lower()):
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             if tag not in ("html", "body"):
                 return Role.HIDDEN

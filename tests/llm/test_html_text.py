@@ -67,6 +67,7 @@ def texts_of(spark, pages, templates=None):
             "<div><h1>T</h1><p>a long enough article</div><div>aside</div>",
             "T\na long enough article",
         ),
+        ("<div id=cookieBanner>c</div><p>other<div itemprop=articleBody>text</div>", "text"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
