@@ -1,6 +1,7 @@
 """Running Python on Arrow batches of bounded size, and keeping what a step has computed."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -127,7 +128,7 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'library')}/{package.name}-source.zip"
+    path = f"{scratch_folder(spark, 'library')}/{package.name}-{uuid.uuid4().hex}.zip"
     file_system, location = files.resolve(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(content.getvalue())
