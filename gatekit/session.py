@@ -1,4 +1,4 @@
-"""Session helpers. Library functions take the caller's session and never change its settings."""
+"""Session helpers. Library functions take the caller's session and leave it as it was."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
