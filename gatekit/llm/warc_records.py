@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION_MARK = b"WARC/"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**14
@@ -85,10 +86,10 @@ def _framed(pieces: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
     content = bytearray()
     for piece in pieces:
         content += piece
-        if _BLANK_LINE in content or len(content) > _INFLATE_BYTES:
+        if _BLANK_LINE in content or not _VERSION_MARK.startswith(content[: len(_VERSION_MARK)]):
             break
     head, ended, content = content.partition(_BLANK_LINE)
-    if not ended or not head.startswith(b"WARC/"):
+    if not ended or not head.startswith(_VERSION_MARK):
         raise ValueError("The member does not start with a WARC header")
     lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]
     fields = (line.partition(":") for line in lines)

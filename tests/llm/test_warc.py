@@ -90,6 +90,11 @@ def test_an_altered_record_is_reported_and_spoils_no_other(old, new, error):
     assert error in damaged.error
 
 
+def test_a_header_may_be_of_any_length():
+    (found,) = read(record(b"content", note="x" * 3_000_000))
+    assert (len(found.headers["note"]), found.payload) == (3_000_000, b"content")
+
+
 def test_reading_goes_on_behind_cut_and_garbled_members():
     member = record(random.Random(1).randbytes(60_000))
     found = read(member[:9000], b"noise" * 9000, record(b"sound"), member[:-3])
