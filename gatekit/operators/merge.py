@@ -22,6 +22,8 @@ from gatekit.sources.files import path_from_uri, row_spelling
 from gatekit.sources.scratch import staged_copy
 from gatekit.sources.table import FILE, Table
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 def _id_class(text: Column) -> Column:
     """The digits of a number, within which text sorts as numbers do; less than 1 for other ids."""
@@ -50,8 +52,10 @@ class Keys:
 
     def ranges_to_write(self, affected: Collection[str]) -> int:
         """One for each replaced file, so that files never splinter, and more for many keys."""
-        half_full = max(MAX_FILE_ROWS.get(self.rows.sparkSession) // 2, 1)
-        return max(len(affected) + sum(bound["keys"] for bound in self._ranges) // half_full, 1)
+        spark, keys = self.rows.sparkSession, sum(bound["keys"] for bound in self._ranges)
+        half_full = max(MAX_FILE_ROWS.get(spark) // 2, 1)
+        busy_cores = min(keys // _ROWS_WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
+        return max(len(affected) + keys // half_full, busy_cores)
 
     @cached_property
     def _ranges(self) -> list[dict]:
