@@ -34,7 +34,7 @@ _SIGNED = (
 )
 _PROPOSALS = "group string, node long, partners array<long>"
 # A node burdens a task like so many shingles, besides its own.
-_NODE_LOAD = 256
+_NODE_LOAD = 1024
 # A pair is verified unless its signatures fall this many standard errors short of the threshold.
 _STANDARD_ERRORS = 4.5
 

@@ -67,7 +67,7 @@ def test_a_signature_does_not_depend_on_the_batch():
         assert (signatures(shingle_bags(texts.slice(row, 1), 5), 64) == signature).all()
 
 
-@pytest.mark.parametrize("tile_shingles", [2500, Likeness.tile_shingles])
+@pytest.mark.parametrize("tile_shingles", [8000, Likeness.tile_shingles])
 def test_classes_are_those_of_all_pairs_however_buckets_are_tiled(spark, tile_shingles):
     chain = [prose(1, 120)]
     for seed in range(25):
