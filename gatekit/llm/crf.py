@@ -39,20 +39,18 @@ class ChainCrf:
         weight = np.repeat(importance, np.diff(offsets))
         inner = np.setdiff1d(np.arange(len(labels)), offsets)
         steps = np.bincount(2 * labels[inner - 1] + labels[inner], weight[inner], minlength=4)
-        observed = np.concatenate([(weight * labels) @ features, steps])
 
         def unpacked(parameters: np.ndarray) -> ChainCrf:
             return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
 
         def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             passes = ForwardBackward(unpacked(parameters), features, offsets)
-            expected = np.concatenate(
-                [(weight * passes.good()) @ features, passes.steps_into(inner) @ weight[inner]]
-            )
-            loss = weight @ passes.log_scale + (penalty / 2 * parameters - observed) @ parameters
-            return loss, expected - observed + penalty * parameters
+            loss = weight @ (passes.log_scale - labels * passes.emission) - steps @ parameters[-4:]
+            errors = (weight * (passes.good() - labels)).astype(features.dtype)
+            slope = np.append(errors @ features, passes.steps_into(inner) @ weight[inner] - steps)
+            return loss + penalty / 2 * parameters @ parameters, slope + penalty * parameters
 
-        return unpacked(_minimise(loss_and_gradient, np.zeros(len(observed))))
+        return unpacked(_minimise(loss_and_gradient, np.zeros(features.shape[1] + 4)))
 
 
 class ForwardBackward:
@@ -63,7 +61,7 @@ class ForwardBackward:
 
     def __init__(self, model: ChainCrf, features: np.ndarray, offsets: np.ndarray):
         self._transitions = (stay_bad, to_good), (to_bad, stay_good) = model.transitions
-        emission = features @ model.weights
+        self.emission = emission = (features @ model.weights.astype(features.dtype)).astype(float)
         lengths = np.diff(offsets)
         starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
         longer = len(lengths) - np.cumsum(np.bincount(lengths))

@@ -113,7 +113,7 @@ def _fit(examples: pa.Table) -> QualityModel:
         undecided = ChainCrf(np.zeros(3 * FEATURE_COUNT + 1), np.zeros((2, 2)))
         return QualityModel(undecided, np.zeros(FEATURE_COUNT), np.ones(FEATURE_COUNT))
     values, offsets = flatten(examples["features"], np.float32)
-    features, offsets = values.reshape(-1, FEATURE_COUNT).astype(float), offsets // FEATURE_COUNT
+    features, offsets = values.reshape(-1, FEATURE_COUNT), offsets // FEATURE_COUNT
     # The floor keeps a feature that hardly varied in training from swamping the others later.
     mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     counts = np.diff(offsets)

@@ -2,9 +2,9 @@
 
 A rolling hash cuts each text into chunks at places that depend on the nearby content alone, so a
 passage is cut alike wherever it stands. Spark counts all chunks of the corpus. The shared ones
-that save the most work are encoded once and sent to every task, which encodes the others where
-they stand and remembers the recent ones. Texts never go through a shuffle, and since the joins
-between chunks are repaired, the ids are exactly those of each whole text.
+that save the most work are encoded once, into a table of bounded size that every worker loads. A
+task encodes the others where they stand and remembers the recent ones. Texts never go through a
+shuffle, and as the joins between chunks are repaired, the ids are exactly those of a whole text.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,21 @@ from xxhash import xxh3_64_intdigest
 from gatekit.llm.arrays import GOLDEN, as_lists, even_slices, flatten, mix, offsets_of
 from gatekit.llm.byte_bpe import ByteBpe
 from gatekit.llm.documents import text_of
-from gatekit.llm.tasks import SLICE_BYTES, Columns, map_column, map_partitions, map_slices, stored
+from gatekit.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    locate,
+    map_column,
+    map_partitions,
+    map_slices,
+    stored,
+)
+from gatekit.sources.files import path_from_uri
 
 # The Gear hash: each step doubles it and adds the byte's value here, so 16 bits cover 16 bytes.
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 _MEAN_CHUNK, _SHORTEST_CHUNK = 256, 32
-# Longer chunks are rare. Not keeping them bounds the bytes that are broadcast or remembered.
+# Longer chunks are rare. Not keeping them bounds the bytes that a worker holds.
 _LONGEST_KEPT = 1024
 _REMEMBERED_CHUNKS = 2**14
 
@@ -37,7 +47,7 @@ def encode_documents(
     """The ``doc_id`` and token ``ids`` of every ``text``, as the ``tokenizers`` library gives them.
 
     No special tokens are added, but those spelled out in a text get their ids. At most
-    ``shared_chunks`` chunks of up to 1 KiB are broadcast; the number affects only the speed.
+    ``shared_chunks`` chunks of up to 1 KiB are shared; the number affects only the speed.
     ``reused_bytes`` tells how much of a text they covered. With ``decoded``, the ids are also
     turned back into a column of that name.
 
@@ -45,10 +55,10 @@ def encode_documents(
     """
     context = docs.sparkSession.sparkContext
     texts, vocabulary = docs.select("doc_id", text_of()), context.broadcast(tokenizer)
-    shared = context.broadcast(_encode_shared(texts, vocabulary, shared_chunks))
+    shared = _encode_shared(texts, vocabulary, shared_chunks).inputFiles() if shared_chunks else ()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _ChunkEncoder(vocabulary.value, shared.value)
+        encoder = _ChunkEncoder(vocabulary.value, _load_shared(*shared))
         for batch in batches:
             for part in even_slices(batch["text"], SLICE_BYTES):
                 ids, reused = encoder.encode(batch["text"][part])
@@ -115,10 +125,8 @@ def _list_chunks(docs: pa.RecordBatch) -> Columns:
     return {"holder": docs["holder"].take(rows), "hash": hashes, "length": lengths}
 
 
-def _encode_shared(texts: DataFrame, vocabulary: Broadcast, limit: int) -> dict[bytes, bytes]:
-    """The ids of the ``limit`` chunks whose reuse saves the most bytes, by their text."""
-    if not limit:
-        return {}
+def _encode_shared(texts: DataFrame, vocabulary: Broadcast, limit: int) -> DataFrame:
+    """Store each ``chunk`` of the ``limit`` whose reuse saves the most bytes, with its ``ids``."""
     texts = texts.select(F.xxhash64("doc_id", "text").alias("holder"), "text")
     chunks = map_slices(texts, _list_chunks, "holder long, hash long, length int").groupBy("hash")
     saving = (F.sum("length") - F.max("length")).alias("saving")
@@ -135,8 +143,18 @@ def _encode_shared(texts: DataFrame, vocabulary: Broadcast, limit: int) -> dict[
         return {"chunk": list(found), "ids": list(map(vocabulary.value.encode, found))}
 
     encoded = map_slices(texts.join(wanted, "holder"), encode, "chunk binary, ids binary")
-    table = encoded.distinct().toArrow()
-    return dict(zip(table["chunk"].to_pylist(), table["ids"].to_pylist()))
+    return stored(encoded.distinct(), "encoded-chunks")
+
+
+@lru_cache(maxsize=1)
+def _load_shared(*uris: str) -> dict[bytes, bytes]:
+    """The ids of the stored chunks by their text, read once by each worker."""
+    shared = {}
+    for file_system, path in map(locate, map(path_from_uri, uris)):
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for batch in file.iter_batches(1024, use_threads=False):
+                shared.update(zip(batch["chunk"].to_pylist(), batch["ids"].to_pylist()))
+    return shared
 
 
 def _most_saving(chunks: DataFrame, limit: int) -> DataFrame:

@@ -15,12 +15,11 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatekit.llm.tasks import SLICE_BYTES, Columns, map_partitions, stored
+from gatekit.llm.tasks import SLICE_BYTES, Columns, locate, map_partitions, stored
 from gatekit.llm.warc_records import (
     Record,
     digest_hex,
@@ -114,12 +113,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, date: str
 ) -> Iterator[Columns]:
@@ -127,7 +120,7 @@ def _write_partition(
     if (first := next(pages, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-    file_system, root = _locate(folder)
+    file_system, root = locate(folder)
     draft, records = f"{root}/.{name}.{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(draft, None, buffer_size=SLICE_BYTES) as archive:
         for page in chain([first], pages):
@@ -171,7 +164,7 @@ def _page_record(page: Mapping[str, Any], date: str) -> bytes:
 
 def _read_partition(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[Columns]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        file_system, location = _locate(path)
+        file_system, location = locate(path)
         with io.BufferedReader(file_system.open_input_file(location), SLICE_BYTES) as archive:
             yield from _in_batches(_row(path, record, payloads) for record in read_records(archive))
 
