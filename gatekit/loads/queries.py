@@ -32,8 +32,8 @@ def _partitioned_warehouse(spark: SparkSession, data_dir: str) -> Table:
 
 def staging_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the accepted rows replaced its rows of the same order ids."""
-    table = working_copy(spark, data_dir, "staged_orders")
-    upsert_batches(table, Gate.of_dataset(spark, data_dir).accepted())
+    table, gate = working_copy(spark, data_dir, "staged_orders"), Gate.of_dataset(spark, data_dir)
+    upsert_batches(table, gate.accepted(), gate.passed)
     return table.read()
 
 
