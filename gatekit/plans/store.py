@@ -52,7 +52,7 @@ class Store:
 
     def require(self) -> None:
         """Fail at once if there is no such store."""
-        if not files.folders_in(self.spark, self.root):
+        if not files.exists(self.spark, self.root):
             raise FileNotFoundError(f"No store at {self.root}")
 
     @cached_property
