@@ -37,7 +37,7 @@ class Bag:
 
     def similarities(self, others: list[Bag]) -> np.ndarray:
         """The weighted Jaccard similarity to each of the others: shared over joint weight."""
-        shingles, weights, offsets = _joined(others)
+        shingles, weights, offsets = flatten_bags(others)
         places = np.searchsorted(self.shingles[:-1], shingles)
         shared = np.minimum(weights, self.weights[places]) * (self.shingles[places] == shingles)
         overlap = np.add.reduceat(shared, offsets[:-1])
@@ -90,7 +90,8 @@ def band_keys(signed: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _joined(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def flatten_bags(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles and weights of all bags, one after the other, and where each bag starts."""
     return (
         np.concatenate([bag.shingles for bag in bags]),
         np.concatenate([bag.weights for bag in bags]),
@@ -100,7 +101,7 @@ def _joined(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _processes(bags: list[Bag]) -> tuple[np.ndarray, ...]:
     """Each process's bag, seed and number of units, and how many of these the weight reaches."""
-    shingles, weights, offsets = _joined(bags)
+    shingles, weights, offsets = flatten_bags(bags)
     bag, reach, below, levels = owners(offsets), weights.astype(np.uint64), 0, []
     while len(bag):
         width = max(below, 1)

@@ -1,11 +1,13 @@
 """Classes of near-duplicate documents, by banded BagMinHash signatures and exact verification.
 
 Documents with equal bags of shingles become one node. Nodes that share a band's bucket are
-candidates, and no candidate is dropped, however full the bucket. Two passes keep that affordable:
+candidates, and no link is given up, however full the bucket. Three passes keep that affordable:
 
 1. Each node is compared with one hub, the best-connected node of its buckets. This joins up a
    large group of near copies with work in proportion to its size.
-2. The nodes of a bucket that are not yet known to belong together meet in tiles of bounded size.
+2. Where a bucket is still crowded, as by texts that share a long passage, shingles are counted.
+   That bounds each node's overlap with the others, and those that cannot reach the threshold leave.
+3. The nodes of a bucket that are not yet known to belong together meet in tiles of bounded size.
    There their signatures are compared, and only the likely partners have their texts fetched.
 
 Tasks return just enough links to connect what they found similar, never all pairs.
@@ -21,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatekit.llm.arrays import as_lists, as_matrix, offsets_of, rows_as_binary
-from gatekit.llm.bag_minhash import band_keys, shingle_bags, signatures
+from gatekit.llm.arrays import as_lists, as_matrix, offsets_of, owners, rows_as_binary
+from gatekit.llm.bag_minhash import band_keys, flatten_bags, shingle_bags, signatures
 from gatekit.llm.documents import row_key, take_rows, text_of
 from gatekit.llm.tasks import Columns, map_groups, map_slices, stored
 from gatekit.operators.components import connected_components
@@ -33,8 +35,11 @@ _SIGNED = (
     "doc_id long, row_key string, digest binary, size long, buckets array<long>, sketch binary"
 )
 _PROPOSALS = "group string, node long, partners array<long>"
+_SHINGLES = "node long, label long, shingle long, weight long"
 # A node burdens a task like so many shingles, besides its own.
 _NODE_LOAD = 1024
+# A bucket is crowded if its nodes would each go to more tiles than this.
+_CROWDED_TILES = 4
 # A pair is verified unless its signatures fall this many standard errors short of the threshold.
 _STANDARD_ERRORS = 4.5
 
@@ -105,7 +110,7 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     to_hubs = verified(_hub_proposals(members, likeness))
     label = F.coalesce("partner", "node").alias("label")
     labelled = members.join(to_hubs, "node", "left").select("bucket", "node", "load", label)
-    tiles = _tiles(stored(labelled, "labelled-buckets"), likeness)
+    tiles = _tiles(_thin_crowds(stored(labelled, "labelled-buckets"), texts, likeness), likeness)
     tiles = lookup(tiles, nodes.select("node", "size", "buckets", "sketch"), ["node"], "inner")
     propose = partial(_tile_proposals, likeness=likeness)
     return to_hubs.unionByName(verified(map_groups(tiles, ["group"], propose, _PROPOSALS)))
@@ -142,18 +147,52 @@ def _hub_proposals(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _bucket_loads(members: DataFrame) -> DataFrame:
+    """Each bucket's ``total`` load, its most ``common`` label and the ``smallest`` of its bags."""
+    labels = members.groupBy("bucket", "label").agg(
+        F.sum("load").alias("load"), F.min("load").alias("least")
+    )
+    return labels.groupBy("bucket").agg(
+        F.sum("load").alias("total"),
+        F.max(F.struct("load", "label")).alias("common"),
+        (F.min("least") - _NODE_LOAD).alias("smallest"),
+    )
+
+
+def _thin_crowds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take from crowded buckets the nodes that cannot be alike to one of another label there.
+
+    Two such nodes overlap only in shingles that several labels of the crowd hold. A node's best
+    conceivable partner has all of these, and beyond them just enough to be the bucket's smallest.
+    """
+    unsettled = _part_count(F.col("total") - F.col("common.load"), likeness)
+    crowded = _bucket_loads(members).where(unsettled > _CROWDED_TILES).select("bucket", "smallest")
+    crowded = stored(crowded, "crowded-buckets")
+    if crowded.isEmpty():
+        return members
+    inside = lookup(members, crowded, ["bucket"], "inner")
+    crowd = texts.join(stored(inside.select("node", "label").distinct(), "crowd"), "node")
+    shingles = map_slices(crowd, partial(_list_shingles, likeness=likeness), _SHINGLES)
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("spread"))
+    common = stored(spread.where("spread").select("shingle"), "common-shingles")
+    overlaps = lookup(shingles, common, ["shingle"], "left_semi").groupBy("node")
+    overlaps = stored(overlaps.agg(F.sum("weight").alias("overlap")), "overlaps")
+
+    overlap, size = F.col("overlap"), F.col("load") - _NODE_LOAD
+    at_best = overlap / (size + F.greatest("smallest", overlap) - overlap)
+    staying = inside.join(overlaps, "node").where(at_best >= likeness.threshold)
+    outside = lookup(members, crowded, ["bucket"], "left_anti")
+    return stored(outside.unionByName(staying.select(*members.columns)), "thinned-buckets")
+
+
 def _tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Deal each bucket's nodes to tiles so that any two with different labels meet in one.
 
     A bucket is cut into parts, and a tile is a pair of parts. The most common label of a large
     bucket gets ``settled`` parts of its own, which need not meet each other.
     """
-    labels = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    buckets = labels.groupBy("bucket").agg(
-        F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("common")
-    )
     apart = F.when(F.col("total") > likeness.tile_shingles, F.col("common.load")).otherwise(0)
-    layout = buckets.where("common.load < total").select(
+    layout = _bucket_loads(members).where("common.load < total").select(
         "bucket",
         F.when(apart > 0, F.col("common.label")).alias("settled_label"),
         _part_count(apart, likeness).alias("settled"),
@@ -182,6 +221,12 @@ def _sign(docs: pa.RecordBatch, likeness: Likeness) -> Columns:
     }
 
 
+def _list_shingles(nodes: pa.RecordBatch, likeness: Likeness) -> Columns:
+    shingles, weights, offsets = flatten_bags(shingle_bags(nodes["text"], likeness.shingle_words))
+    holders = {name: nodes[name].take(owners(offsets)) for name in ("node", "label")}
+    return {**holders, "shingle": shingles.view(np.int64), "weight": weights}
+
+
 def _tile_proposals(tile: pa.Table, likeness: Likeness) -> Columns:
     """A tile's nodes that have likely partners. A pair counts in its first shared band only."""
     node, label, part, other, size = (

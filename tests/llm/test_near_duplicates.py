@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gatekit.llm import near_duplicates
 from gatekit.llm.bag_minhash import shingle_bags, signatures
 from gatekit.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from gatekit.llm.queries import near_duplicate_groups
@@ -87,6 +88,24 @@ def test_classes_are_those_of_all_pairs_however_buckets_are_tiled(spark, tile_sh
     assert tuples(found.drop("row_key")) == brute_force(texts)
 
 
+def test_texts_that_only_share_a_passage_stay_out_of_the_tiles(spark, monkeypatch):
+    passage, deal, dealt = prose(1, 170), near_duplicates._tiles, []
+    texts = [f"{passage} {prose(seed, 30 + seed % 20)}" for seed in range(100, 400)]
+    texts += [edited(text, seed, seed % 6) for seed, text in enumerate(texts[:30])]
+    texts += [f"{text} {prose(seed, 40 + seed)}" for seed, text in enumerate(texts[30:50], 2)]
+
+    def counted(members, likeness):
+        tiles = deal(members, likeness)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    likeness = Likeness(tile_shingles=8000)
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), likeness)
+    assert tuples(found.drop("row_key")) == brute_force(dict(enumerate(texts)))
+    assert dealt[0] < len(texts) * likeness.bands
+
+
 def test_the_classes_of_the_corpus_are_those_of_all_pairs(spark, datasets):
     texts = {row["doc_id"]: row["text"] for row in dataset_rows(datasets["sf0.001"], "documents")}
     assert tuples(near_duplicate_groups(spark, datasets["sf0.001"])) == brute_force(texts)
