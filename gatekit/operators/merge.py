@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatekit.functions.text import matches
 from gatekit.operators.groups import Order, first_per_key, last_per_key
 from gatekit.operators.joins import lookup
-from gatekit.schema import KEY
+from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.settings import MAX_FILE_ROWS
 from gatekit.sources.files import path_from_uri, row_spelling
 from gatekit.sources.scratch import staged_copy
@@ -32,9 +32,13 @@ def _id_class(text: Column) -> Column:
 
 
 def in_id_ranges(rows: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Sort orders into ranges of their id as a number, with other ids apart."""
+    """Sort orders into ranges of their id as a number, with other ids apart.
+
+    The rows of a very frequent id, such as the null one, are spread over ranges by their content.
+    """
     order = _id_class(F.col(KEY)), F.col(KEY)
-    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    place = *order, F.hash(*(column for column in ORDER_COLUMNS if column in rows.columns))
+    cut = rows.repartitionByRange(ranges, *place) if ranges else rows.repartitionByRange(*place)
     return cut.sortWithinPartitions(*order)
 
 

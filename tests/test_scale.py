@@ -7,6 +7,7 @@ from gatekit.dashboards.queries import customer_recent_orders, region_month_reve
 from gatekit.ingest.feed import dedupe
 from gatekit.loads.queries import orders_on_date
 from gatekit.operators.joins import lookup
+from gatekit.operators.merge import in_id_ranges
 from gatekit.operators.timeline import Timeline
 from gatekit.quality.queries import quality_row_reasons
 from gatekit.settings import MAX_GROUP_ROWS
@@ -70,3 +71,12 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(skewed):
 def test_a_timeline_spreads_a_hot_key_over_tasks(skewed):
     ordered = Timeline.of(skewed, ["key"], ["at"]).with_previous(previous=F.col("at"))
     assert largest_task(ordered.rows()) < ROWS / 4
+
+
+def test_rows_without_an_id_are_spread_over_several_ranges(spark):
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, null, string(id)) as order_id", "concat('buyer ', id) as customer_name"
+    )
+    ranges = in_id_ranges(rows, 12).selectExpr("spark_partition_id() as part")
+    sizes = [size for _, size in ranges.groupBy("part").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 1500
