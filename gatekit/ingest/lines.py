@@ -62,14 +62,20 @@ def read_listed(spark: SparkSession, uris: Sequence[str], skipped: Iterable[str]
         F.explode(own_lines.otherwise(F.array(ended))).alias("line"),
     )
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    lines, counts = _classified(with_file_details(lines, file_list(spark, uris)))
+    lines = _classified(with_file_details(lines, file_list(spark, uris)))
 
     blocks = lines.groupBy("file_id", "block").agg(
-        F.max("position").alias("last"), F.count("*").alias("lines")
+        F.max("position").alias("last"), F.count("*").alias("lines"), *_quote_counts()
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (lines_so_far - F.col("last")).alias("shift"))
-    placed = lookup(lines, materialize(shifts, "blocks"), ["file_id", "block"], "inner")
+    shifts, counts = materialize_measuring(
+        blocks.withColumn("shift", lines_so_far - F.col("last")),
+        "blocks",
+        opens=F.sum("opens"),
+        stops=F.sum("stops"),
+    )
+    block = ["file_id", "block"]
+    placed = lookup(lines, shifts.select(*block, "shift"), block, "inner")
     return _records_of(placed.withColumn("line_no", F.col("position") + F.col("shift")), counts)
 
 
@@ -118,8 +124,8 @@ def cut_chunks(chunks: DataFrame) -> DataFrame:
     mended = placed.where(~is_whole).groupBy("file_id", "line_no").agg(_joined("chunk_no"))
     unmarked = F.when(F.col("line_no") == 1, drop_byte_order_mark(F.col("line")))
     mended = mended.withColumn("line", unmarked.otherwise(F.col("line"))).where("line != ''")
-    lines = placed.where(is_whole).select(*mended.columns).union(mended)
-    return _records_of(*_classified(lines))
+    lines = _classified(placed.where(is_whole).select(*mended.columns).union(mended))
+    return _records_of(lines, lines.agg(*_quote_counts()).first())
 
 
 def without_gaps(records: DataFrame) -> DataFrame:
@@ -138,8 +144,8 @@ def _joined(order: str) -> Column:
     return F.array_join(pieces, "").alias("line")
 
 
-def _classified(lines: DataFrame) -> tuple[DataFrame, Row]:
-    """Store the lines with their kinds, and count those that matter to other lines.
+def _classified(lines: DataFrame) -> DataFrame:
+    """Store the lines with their kinds.
 
     Read afresh, a line is ``whole``, ``opens`` a quoted field or is broken. Read from within such a
     field it goes on, or else ``stops`` the record, which it either ``closes`` or breaks.
@@ -154,8 +160,12 @@ def _classified(lines: DataFrame) -> tuple[DataFrame, Row]:
             "closes": ~F.col("whole") & is_record(resumed),
         }
     )
-    counts = {kind: F.count_if(kind) for kind in ("opens", "stops")}
-    return materialize_measuring(kinds, "lines", **counts)
+    return materialize(kinds, "lines")
+
+
+def _quote_counts() -> list[Column]:
+    """How many lines are of the kinds that matter to other lines."""
+    return [F.count_if(kind).alias(kind) for kind in ("opens", "stops")]
 
 
 def _spans(lines: DataFrame, stop_count: int) -> DataFrame:

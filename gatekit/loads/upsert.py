@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -99,11 +100,17 @@ def size_after_upsert(table: Table) -> Column:
     return size_after_batch(table, F.col("inserted_rows") - F.col("deleted_rows"))
 
 
-def upsert_changes(before: DataFrame | None, accepted: DataFrame, batches: DataFrame) -> DataFrame:
+def upsert_changes(
+    before: DataFrame | None,
+    accepted: DataFrame,
+    batches: DataFrame,
+    kept: Sequence[str] = ("batch_id",),
+) -> DataFrame:
     """What each of the deduplicated batches deletes and inserts, starting from the rows ``before``.
 
     The first batch to bring an id deletes its stored rows; every later one deletes the one row
     that the batch before it left. Of the table, only the ids near the incoming ones are read.
+    ``kept`` names the columns of ``batches`` to return with the counts.
     """
     sightings, ids = accepted.select(KEY, "batch_id"), accepted.select(KEY)
     stored = ids.limit(0)
@@ -122,4 +129,4 @@ def upsert_changes(before: DataFrame | None, accepted: DataFrame, batches: DataF
             F.count("*").alias("inserted_rows"),
         )
     )
-    return batches.select("batch_id").join(changes, "batch_id", "left").fillna(0)
+    return batches.select(*kept).join(changes, "batch_id", "left").fillna(0, changes.columns)

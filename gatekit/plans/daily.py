@@ -111,9 +111,14 @@ def _process(
     verdicts, orders = gate.verdicts, gate.checked.where(~is_damaged())
     invalid = invalid_rows(gate.checked.drop("row_id"))
     staged_before = store.staging.read() if store.staging.exists() else None
-    changes, *_ = concurrently(
+
+    def with_changes() -> DataFrame:
+        changes = upsert_changes(staged_before, gate.accepted(), verdicts, verdicts.columns)
+        return in_memory(changes).coalesce(1)
+
+    runs, *_ = concurrently(
         store.spark,
-        lambda: in_memory(upsert_changes(staged_before, gate.accepted(), verdicts)),
+        with_changes,
         lambda: _load_and_build(store, layer, gate),
         lambda: write_quarantine(store.quarantine, invalid, verdicts),
         lambda: store.add_reports(
@@ -129,7 +134,7 @@ def _process(
         "staged_rows": size_after_upsert(store.staging),
         "warehouse_rows": size_after_batch(store.warehouse, F.col("inserted_rows")),
     }
-    return _with_outcome(verdicts.join(changes, "batch_id").coalesce(1), layer).withColumns(sizes)
+    return _with_outcome(runs, layer).withColumns(sizes)
 
 
 def _load_and_build(store: Store, layer: ModelLayer, gate: Gate) -> None:

@@ -71,13 +71,14 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, Row]:
-    """:func:`materialize`, and some aggregates over the stored rows.
+    """:func:`materialize` for a list of deliveries, files or blocks, and some aggregates over it.
 
-    An ``Observation`` would save their job, but in Spark 4.1 it leaves the session unfit to be
-    serialised, so that fitted ML models fail afterwards.
+    One task measures such a list sooner than a shuffle does. An ``Observation`` would save its job,
+    but in Spark 4.1 it leaves the session unfit to be serialised, so that fitted ML models fail.
     """
     stored = materialize(rows, label)
-    return stored, stored.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return stored, stored.coalesce(1).agg(*named).first()
 
 
 @contextmanager
