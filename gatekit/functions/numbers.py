@@ -73,3 +73,10 @@ def percent_of(part: Column, whole: Column) -> Column:
 def sum_or_zero(value: Column) -> Column:
     """Aggregate: the sum, or 0 when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def count_rows(weight: str | None = None, where: Column | None = None) -> Column:
+    """Aggregate: the rows that meet ``where``, each counted once or by its ``weight`` column."""
+    each = F.lit(1) if weight is None else F.col(weight)
+    counted = each if where is None else F.when(where, each)
+    return F.count(counted) if weight is None else sum_or_zero(counted)

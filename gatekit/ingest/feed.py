@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatekit.functions.numbers import count_rows
 from gatekit.functions.text import labels_where
 from gatekit.operators.groups import first_per_key, pick_and_measure, repeated_keys
 from gatekit.operators.joins import lookup
@@ -66,10 +67,11 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     return orders.select("batch_id", KEY, *orders.columns[2:])
 
 
-def status_counts(orders: DataFrame, *groups: str) -> DataFrame | None:
+def status_counts(orders: DataFrame, *groups: str, weight: str | None = None) -> DataFrame | None:
     """Orders per group and status, without null and cancelled ones; None if there is no status.
 
-    The status column is found whatever the case of its name.
+    The status column is found whatever the case of its name. If a row stands for several orders,
+    ``weight`` names the column with their number.
     """
     candidates = [name for name in orders.columns if name.casefold() == "status"]
     if not candidates:
@@ -79,5 +81,5 @@ def status_counts(orders: DataFrame, *groups: str) -> DataFrame | None:
     return (
         orders.where(status != "Cancelled")
         .groupBy(*groups, status.alias("status"))
-        .agg(F.count("*").alias("order_count"))
+        .agg(count_rows(weight).alias("order_count"))
     )

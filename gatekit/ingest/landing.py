@@ -27,7 +27,7 @@ from gatekit.schema import BATCH_SCHEMA
 from gatekit.sources import files
 from gatekit.sources.datasets import file_list, no_rows, row_uri
 from gatekit.sources.formats import CSV
-from gatekit.sources.scratch import materialize_measuring
+from gatekit.sources.scratch import materialize, materialize_measuring
 
 FILE_STATE_SCHEMA = "uri string, length bigint, changed_at bigint"
 
@@ -42,10 +42,15 @@ def batch_ids(batches: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class Delivered:
-    """The ``records`` of some deliveries' ``files``, each of which has passed the schema gate."""
+    """The ``records`` of some deliveries' ``files``, each of which has passed the schema gate.
+
+    ``notable`` is a stored copy of the headers and of the damaged and multiline records, so that
+    listing them takes no further pass over all records.
+    """
 
     files: DataFrame
     records: DataFrame
+    notable: DataFrame
 
     def feed(self, keep_extra: bool = False) -> DataFrame:
         """The order rows, all as text. ``keep_extra`` adds other columns as ``extras``."""
@@ -60,10 +65,10 @@ class Delivered:
 
     def multiline(self) -> DataFrame:
         """Where records run over several lines, as they also do between two stray quotes."""
-        return self._located(F.col("last_line") > F.col("first_line"))
+        return self._located(_is_multiline())
 
     def _located(self, condition: Column, *columns: str) -> DataFrame:
-        found = lookup(self.records.where(condition), self.files, ["file_id"], "inner")
+        found = lookup(self.notable.where(condition), self.files, ["file_id"], "inner")
         name = F.col("uri").alias("file_name")
         return found.select("batch_id", name, "first_line", "last_line", *columns)
 
@@ -111,13 +116,14 @@ class Landing:
         else:
             uris = sorted(file.uri for file in self._new_files.select("uri").collect())
         records = read_listed(self.spark, uris)
+        notable = materialize(_notable(records), "notable-records")
         listed = file_list(self.spark, uris).withColumn("batch_id", self._batch())
-        headers = schema_gate(listed, records).where("found")
+        headers = schema_gate(listed, notable).where("found")
         failed = F.count_if(~F.col("passed"))
         headers, counts = materialize_measuring(headers, "headers", failed=failed)
         if counts.failed:
             raise SchemaError(_failures(headers))
-        return Delivered(headers, records)
+        return Delivered(headers, records, notable)
 
     def feed(self, batches: DataFrame) -> DataFrame:
         """The order rows of some deliveries; see :meth:`read`."""
@@ -152,6 +158,17 @@ class Landing:
         return F.lit(self._summary.changed_at).cast("bigint") * 10**6 + self._identity().int % 10**6
 
 
+def _is_multiline() -> Column:
+    return F.col("last_line") > F.col("first_line")
+
+
+def _notable(records: DataFrame) -> DataFrame:
+    """The headers and damaged records with their text, and the places of multiline records."""
+    needs_text = (F.col("record_no") == 0) | F.col("broken_quoting")
+    found = records.where(needs_text | _is_multiline())
+    return found.withColumn("record_text", F.when(needs_text, F.col("record_text")))
+
+
 def _row_id() -> Column:
     return (F.shiftleft("file_id", _RECORD_BITS) + F.col("record_no")).alias("row_id")
 

@@ -6,7 +6,7 @@ to late and changed orders; ``warehouse.arrivals.watermark_misses`` lists what i
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatekit.functions.numbers import order_number
@@ -21,31 +21,43 @@ from gatekit.sources.table import Table
 ADDED_BY = "added_by_batch"
 
 
-def advance_core(core: Table, staged: DataFrame, **properties: Any) -> None:
+def advance_core(
+    core: Table, staged: DataFrame, peaks: DataFrame | None = None, **properties: Any
+) -> None:
     """Build the core model in full if it is missing; else merge the orders above its highest id.
 
     The model holds none of their ids, so they are merged by appending them. Rows with a
     ``batch_id`` count as one build per batch, in order. They are written in one step with the new
     ``mark``, so a stopped build leaves nothing behind and a repeated one adds nothing. Whoever
     changes the model in another way sets its ``mark`` to None, to have it worked out again.
+
+    A caller that knows the ``highest`` order number of each ``batch_id``, or of each part of a
+    batch, passes them as ``peaks`` and saves a look at the rows.
     """
     is_new, number = not core.exists(), order_number(F.col(KEY))
+    if "batch_id" not in staged.columns:
+        staged = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
+    if peaks is None:
+        peaks = staged.select("batch_id", number.alias("highest"))
     mark = core.properties().get("mark")
     if not is_new:
         if mark is None:
             (mark,) = core.read().agg(F.max(number)).first()
         # As a constant, the mark drops the old orders where they are read, before any shuffle.
-        staged = staged.where(number.isNotNull() if mark is None else number > mark)
+        staged = staged.where(_is_above(number, mark))
+        peaks = peaks.where(_is_above(F.col("highest"), mark))
 
-    if "batch_id" not in staged.columns:
-        staged = staged.withColumn("batch_id", F.lit(None).cast("bigint"))
-    highest = in_memory(staged.groupBy("batch_id").agg(F.max(number).alias("highest")))
+    highest = in_memory(peaks.groupBy("batch_id").agg(F.max("highest").alias("highest")))
     marks = [batch.highest for batch in highest.collect()]
     added = _above_earlier_batches(staged, highest, is_new) if len(marks) > 1 else staged
     rows = core_orders(added, "batch_id").withColumnRenamed("batch_id", ADDED_BY)
     core.append(rows, mark=max(set(marks) - {None}, default=mark), **properties)
 
 
+def _is_above(number: Column, mark: int | None) -> Column:
+    return number.isNotNull() if mark is None else number > mark
+
+
 def _above_earlier_batches(staged: DataFrame, highest: DataFrame, first_in_full: bool) -> DataFrame:
     """The rows whose id is a number above the ``highest`` of all earlier batches."""
     number, earlier = order_number(F.col(KEY)), batches_so_far(last=-1)

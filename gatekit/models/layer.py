@@ -60,14 +60,17 @@ class ModelLayer:
         """Rebuild the other models side by side from the stored core model, and register all."""
         self._follow_core(since=None, new_files=())
 
-    def update(self, staged: DataFrame, source_version: int | None = None) -> None:
+    def update(
+        self, staged: DataFrame, source_version: int | None = None, peaks: DataFrame | None = None
+    ) -> None:
         """Add new orders to the core model and bring the others up to date.
 
         Only the percentages, which are always replaced, take more than a look at the new orders.
+        For ``peaks``, see :func:`advance_core`.
         """
         core = self.table(CORE)
         version, known_files = core.version(), core.data_files()
-        advance_core(core, staged, comment=COMMENTS[CORE], source_version=source_version)
+        advance_core(core, staged, peaks, comment=COMMENTS[CORE], source_version=source_version)
         self._follow_core(version, core.data_files() - known_files)
 
     def source_version(self) -> int | None:

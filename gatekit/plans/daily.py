@@ -30,8 +30,9 @@ from gatekit.operators.joins import lookup
 from gatekit.plans.journal import run_deliveries, undo_stopped
 from gatekit.plans.store import Store
 from gatekit.quality.diagnostics import rule_breakdown
-from gatekit.quality.gate import THRESHOLD, Gate, check_threshold, is_damaged
+from gatekit.quality.gate import TALLIED_ROWS, THRESHOLD, Gate, check_threshold, is_damaged
 from gatekit.quality.quarantine import alerts, invalid_rows, write_quarantine
+from gatekit.quality.rules import is_clean
 from gatekit.schema import KEY, ORDER_COLUMNS
 from gatekit.session import concurrently
 from gatekit.sources import files
@@ -83,7 +84,8 @@ def run_daily(
         batches = batches.where(utc_day(F.col("received_at")) <= F.lit(target_date))
 
     def work(runs: DataFrame, delivered: Delivered) -> DataFrame:
-        gate = Gate.apply(runs, delivered.feed(keep_extra), threshold, damaged=delivered.damaged())
+        feed = delivered.feed(keep_extra)
+        gate = Gate.apply(runs, feed, threshold, damaged=delivered.damaged(), tallied=True)
         about_files = {"multiline_records": delivered.multiline()}
         if not landing.has_manifest:
             about_files["loaded_files"] = landing.file_states()
@@ -109,6 +111,7 @@ def _process(
     store: Store, layer: ModelLayer, gate: Gate, reports: dict[str, DataFrame]
 ) -> DataFrame:
     verdicts, orders = gate.verdicts, gate.checked.where(~is_damaged())
+    order_tallies = gate.tallies.where(~is_damaged())
     invalid = invalid_rows(gate.checked.drop("row_id"))
     staged_before = store.staging.read() if store.staging.exists() else None
 
@@ -123,9 +126,9 @@ def _process(
         lambda: write_quarantine(store.quarantine, invalid, verdicts),
         lambda: store.add_reports(
             verdicts,
-            status_counts=status_counts(orders, "batch_id"),
+            status_counts=status_counts(order_tallies, "batch_id", weight=TALLIED_ROWS),
             column_profiles=column_profile(orders, "batch_id"),
-            rule_breakdowns=rule_breakdown(gate.checked),
+            rule_breakdowns=rule_breakdown(gate.tallies, weight=TALLIED_ROWS),
             alerts=alerts(verdicts),
             **reports,
         ),
@@ -145,12 +148,15 @@ def _load_and_build(store: Store, layer: ModelLayer, gate: Gate) -> None:
     if not gate.passed:
         return
     staged = gate.accepted().select("batch_id", *ORDER_COLUMNS)
+    peaks = lookup(gate.tallies.where(is_clean()), gate.passing(), ["batch_id"], "left_semi")
     if layer.source_version() != store.staging.version() and store.staging.exists():
         replaced = staged.where(F.col("batch_id") == gate.first_passed).select(KEY)
         untouched = lookup(store.staging.read(), replaced, [KEY], "left_anti")
         staged = staged.union(untouched.select(F.lit(gate.first_passed), *ORDER_COLUMNS))
+        # The tallies know nothing of these rows.
+        peaks = None
     store.load(gate.accepted(), gate.passed)
-    layer.update(staged, store.staging.version())
+    layer.update(staged, store.staging.version(), peaks)
 
 
 def _with_outcome(runs: DataFrame, layer: ModelLayer) -> DataFrame:

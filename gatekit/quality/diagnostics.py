@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatekit.functions.numbers import count_rows
 from gatekit.operators.groups import top_per_key, top_with_share
 from gatekit.quality.rules import (
     ORDER_RULES,
@@ -19,14 +20,17 @@ from gatekit.schema import KEY
 from gatekit.sources.scratch import materialize
 
 
-def rule_breakdown(checked: DataFrame) -> DataFrame:
-    """Per batch and label: the rows that break the rule, and those that break no other."""
+def rule_breakdown(checked: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per batch and label: the rows that break the rule, and those that break no other.
+
+    If a row stands for several, ``weight`` names the column with their number.
+    """
     return (
         checked.withColumn("label", F.explode(fired_labels()))
         .groupBy("batch_id", "label")
         .agg(
-            F.count("*").alias("failing_rows"),
-            F.count_if(F.col(REASONS) == F.col("label")).alias("sole_rows"),
+            count_rows(weight).alias("failing_rows"),
+            count_rows(weight, F.col(REASONS) == F.col("label")).alias("sole_rows"),
         )
     )
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatekit.functions.numbers import percent_of
+from gatekit.functions.numbers import count_rows, order_number, percent_of
 from gatekit.ingest.feed import dedupe, dedupe_counting
 from gatekit.operators.joins import lookup
 from gatekit.operators.reshape import aliased
@@ -20,6 +20,8 @@ from gatekit.sources.scratch import materialize, materialize_measuring
 THRESHOLD = 80.0
 # The reason given for a record that cannot be split into fields.
 BROKEN_QUOTING = "broken_quoting"
+# The column of a tally that says how many checked rows it stands for.
+TALLIED_ROWS = "tallied_rows"
 
 
 def check_threshold(threshold: float) -> None:
@@ -97,11 +99,26 @@ def check_invalid(feed: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataF
     return dedupe(slim).where(~is_clean()).select(*identity, "details.*", REASONS)
 
 
+def tally(checked: DataFrame) -> DataFrame:
+    """Per batch, status and reasons: the number of rows and their ``highest`` order number."""
+    return checked.groupBy("batch_id", "status", REASONS).agg(
+        F.count("*").alias(TALLIED_ROWS), F.max(order_number(F.col(KEY))).alias("highest")
+    )
+
+
 def score_batches(
-    batches: DataFrame, checked: DataFrame, threshold: float = THRESHOLD, **more_counts: Column
+    batches: DataFrame,
+    checked: DataFrame,
+    threshold: float = THRESHOLD,
+    weight: str | None = None,
+    **more_counts: Column,
 ) -> DataFrame:
-    """Every listed batch with the counts of its checked rows, its score and whether it passed."""
-    counts = {**more_counts, "total_rows": F.count("*"), "invalid_rows": F.count(REASONS)}
+    """Every listed batch with the counts of its checked rows, its score and whether it passed.
+
+    If a row stands for several, ``weight`` names the column with their number.
+    """
+    total, invalid = count_rows(weight), count_rows(weight, ~is_clean())
+    counts = {**more_counts, "total_rows": total, "invalid_rows": invalid}
     counted = checked.groupBy("batch_id").agg(*aliased(counts))
     listed = batches.join(counted, "batch_id", "left").fillna(0, list(counts))
     return listed.withColumns(verdict_columns(threshold))
@@ -112,12 +129,14 @@ class Gate:
     """A feed after the gate: its ``checked`` rows and the ``verdicts`` on the listed batches.
 
     ``passed`` counts the batches that pass, and ``first_passed`` is the lowest of their ids.
+    ``tallies`` is the stored :func:`tally` of the checked rows, if one was asked for.
     """
 
     checked: DataFrame
     verdicts: DataFrame
     passed: int
     first_passed: int | None
+    tallies: DataFrame | None = None
 
     @classmethod
     def apply(
@@ -127,26 +146,34 @@ class Gate:
         threshold: float = THRESHOLD,
         rules: Sequence[Rule] = ORDER_RULES,
         damaged: DataFrame | None = None,
+        tallied: bool = False,
     ) -> Gate:
         """Deduplicate, check and score the feed once; all later steps read the stored results.
 
         ``batches`` has one row per delivery, with ``batch_id``, ``run_id`` and ``received_at``.
+        With ``tallied``, the pass that scores the batches also leaves ``tallies`` to report from.
         """
         checked = materialize(with_damaged(check_feed(feed, rules), damaged), "checked")
-        return cls.of_checked(batches, checked, threshold)
+        tallies = materialize(tally(checked), "tallies") if tallied else None
+        return cls.of_checked(batches, checked, threshold, tallies)
 
     @classmethod
     def of_checked(
-        cls, batches: DataFrame, checked: DataFrame, threshold: float = THRESHOLD
+        cls,
+        batches: DataFrame,
+        checked: DataFrame,
+        threshold: float = THRESHOLD,
+        tallies: DataFrame | None = None,
     ) -> Gate:
         """Score the listed batches by rows that are checked and stored already."""
+        counted, weight = (checked, None) if tallies is None else (tallies, TALLIED_ROWS)
         verdicts, summary = materialize_measuring(
-            score_batches(batches, checked, threshold),
+            score_batches(batches, counted, threshold, weight),
             "verdicts",
             passed=F.count_if("passed"),
             first_passed=F.min(F.when(F.col("passed"), F.col("batch_id"))),
         )
-        return cls(checked, verdicts, summary.passed, summary.first_passed)
+        return cls(checked, verdicts, summary.passed, summary.first_passed, tallies)
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> Gate:
