Build the order report from the stored latest orders

Symptom: store_order_report worked out each order's latest warehouse row twice, once for latest_orders and once for the order report.
Evidence: Two stages each scanned all 719,828 warehouse rows, sorted them and shuffled 82 MB; the join behind the second held 106 MB in a task, the most in the job.
Fix: latest_orders is written first, with the order report's tie-break, and order_report reads six columns of that table. order_report therefore now takes the latest orders instead of the warehouse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1297 -> 1493 s, shuffle 7.18 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 6.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7787 -> 6012 s, shuffle 43.18 -> 39.24 GB, spill 0.00 -> 0.00 GB, read 46.61 -> 41.20 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1832 -> 1326 s, shuffle 7.15 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 6.60 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -31,9 +31,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Like :func:`first_per_key`, for the row that sorts last."""
-    return first_per_key(rows, keys, [F.desc(column) for column in order])
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, ties: Order = ()) -> DataFrame:
+    """Like :func:`first_per_key`, for the row that sorts last; of equals, the first by ``ties``."""
+    return first_per_key(rows, keys, [*map(F.desc, order), *ties])
 
 
 def pick_and_measure(

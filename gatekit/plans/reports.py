@@ -1,19 +1,18 @@
 """Reports on what the jobs have stored, which need neither the source files nor a dataset."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekit.audit.run_log import LOG_SCHEMA, reconcile_runs
 from gatekit.dashboards.customers import customer_summary
 from gatekit.models.layer import CORE, DEFAULT_SCHEMA, TAX
-from gatekit.operators.groups import first_per_key
 from gatekit.operators.joins import lookup
 from gatekit.plans.store import Store
 from gatekit.schema import DETAIL_COLUMNS, KEY, ORDER_SCHEMA, STORED_SCHEMA
 from gatekit.session import concurrently
-from gatekit.warehouse.current import LOAD_ORDER, keyed_loads, latest_orders
+from gatekit.warehouse.current import latest_orders
+
+REPORTS = ("orders", "latest_orders", "customer_dashboard", "run_reconciliation")
 
 
 def write_reports(store: Store, model_schema: str = DEFAULT_SCHEMA) -> dict[str, DataFrame]:
@@ -28,23 +27,29 @@ def write_reports(store: Store, model_schema: str = DEFAULT_SCHEMA) -> dict[str,
     audit, layer = store.audit.read_or_empty(LOG_SCHEMA), store.models(model_schema)
     core = layer.table(CORE).read_or_empty(ORDER_SCHEMA)
     taxes = layer.table(TAX).read_or_empty(f"{KEY} string, tax_amount double")
-    reports = {
-        "orders": order_report(warehouse, audit, core, taxes),
-        "latest_orders": latest_orders(warehouse),
-        "customer_dashboard": customer_summary(staged),
-        "run_reconciliation": reconcile_runs(audit, warehouse, staged, store.table_name),
-    }
-    tables = {name: store.table(f"reports/{name}") for name in reports}
-    concurrently(store.spark, *(partial(tables[name].replace, reports[name]) for name in reports))
+    tables = {name: store.table(f"reports/{name}") for name in REPORTS}
+
+    def write_orders() -> None:
+        tables["latest_orders"].replace(latest_orders(warehouse, ties=DETAIL_COLUMNS))
+        tables["orders"].replace(order_report(tables["latest_orders"].read(), audit, core, taxes))
+
+    reconciled = reconcile_runs(audit, warehouse, staged, store.table_name)
+    concurrently(
+        store.spark,
+        write_orders,
+        lambda: tables["customer_dashboard"].replace(customer_summary(staged)),
+        lambda: tables["run_reconciliation"].replace(reconciled),
+    )
     return {name: table.read() for name, table in tables.items()}
 
 
 def order_report(
-    warehouse: DataFrame, audit: DataFrame, core: DataFrame, taxes: DataFrame
+    latest: DataFrame, audit: DataFrame, core: DataFrame, taxes: DataFrame
 ) -> DataFrame:
-    """Each order's latest load, whether its run succeeded, and what the models show for it."""
-    newest_first = [*map(F.desc, LOAD_ORDER), *DETAIL_COLUMNS]
-    latest = first_per_key(keyed_loads(warehouse), [KEY], newest_first)
+    """Each order's latest load, whether its run succeeded, and what the models show for it.
+
+    ``latest`` has one row per order, as :func:`latest_orders` gives them.
+    """
     modelled = core.groupBy(KEY).agg(
         F.lit(True).alias("in_model"), F.min("status").alias("model_status")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekit.operators.groups import last_per_key
+from gatekit.operators.groups import Order, last_per_key
 from gatekit.schema import DETAIL_COLUMNS, KEY
 
 # Two runs may share a load time; the greater run id then counts as the later.
@@ -17,12 +17,15 @@ def keyed_loads(warehouse: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS) -
     return warehouse.where(F.col(KEY).isNotNull()).select(KEY, *columns, "run_id", "loaded_at")
 
 
-def current_orders(warehouse: DataFrame) -> DataFrame:
-    """Each order's latest row. Columns that are not used later are neither read nor shuffled."""
-    return last_per_key(keyed_loads(warehouse), [KEY], LOAD_ORDER)
+def current_orders(warehouse: DataFrame, ties: Order = ()) -> DataFrame:
+    """Each order's latest row. Columns that are not used later are neither read nor shuffled.
+
+    Of several rows with the same load time and run, the first by ``ties`` is taken.
+    """
+    return last_per_key(keyed_loads(warehouse), [KEY], LOAD_ORDER, ties)
 
 
-def latest_orders(warehouse: DataFrame) -> DataFrame:
+def latest_orders(warehouse: DataFrame, ties: Order = ()) -> DataFrame:
     """Each order's latest row, with the number of runs that loaded it and its first load time.
 
     The runs are counted apart, so that the wide rows are shuffled only once.
@@ -31,7 +34,7 @@ def latest_orders(warehouse: DataFrame) -> DataFrame:
     history = loads.agg(
         F.count_distinct("run_id").alias("load_count"), F.min("loaded_at").alias("first_loaded_at")
     )
-    return current_orders(warehouse).join(history, KEY)
+    return current_orders(warehouse, ties).join(history, KEY)
 
 
 def create_latest_view(warehouse: DataFrame, name: str = "latest_orders") -> DataFrame:

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from gatekit.ingest.landing import Landing
+from gatekit.loads.append import append_loads
 from gatekit.models.layer import CORE
 from gatekit.plans.daily import run_daily
-from gatekit.schema import HEADERS
+from gatekit.plans.reports import write_reports
+from gatekit.schema import HEADERS, STORED_SCHEMA
 from gatekit.sources.table import Table
-from tests.support import order, tuples, write_landing, write_orders_csv
+from tests.support import frame, loaded, order, tuples, write_landing, write_orders_csv
 
 # Made up for the tests: null, repeated and odd ids, null and blank texts, a record of two lines,
 # high ids in invalid rows and in a poor delivery, and a delivery without rows.
@@ -83,3 +85,30 @@ def test_the_daily_counts_take_no_pass_of_their_own(store, schema, odd_landing,
     ]
     for table in ("status_counts", "rule_breakdowns"):
         assert not set(sources[table]) & set(sources["quarantine"])
+
+
+def test_the_order_report_is_built_from_the_stored_latest_orders(spark, store, sources):
+    loads = [
+        *(loaded(1, day) for day in (1, 2, 2)),
+        *(loaded(2, 1, status=status) for status in ("Shipped", "Delivered", "Pending")),
+        *(loaded(3, 1, status=status) for status in ("", None, "Pending")),
+        loaded(4, 1),
+        loaded(4, 1, run_id="run-9", status="Shipped"),
+        loaded(5, 1),
+        loaded(5, 1, customer_name=None, status="Shipped"),
+        loaded("", 1),
+        loaded(None, 1),
+    ]
+    append_loads(store.warehouse, frame(spark, loads, STORED_SCHEMA))
+    reports = write_reports(store)
+    assert tuples(reports["orders"], "order_id", "status", "run_id") == [
+        ("", "Pending", "run-1"),
+        ("1", "Pending", "run-2"),
+        ("2", "Delivered", "run-1"),
+        ("3", None, "run-1"),
+        ("4", "Shipped", "run-9"),
+        ("5", "Shipped", "run-1"),
+    ]
+    load_counts = dict(tuples(reports["latest_orders"], "order_id", "load_count"))
+    assert load_counts == {"": 1, "1": 2, "2": 1, "3": 1, "4": 2, "5": 1}
+    assert not set(sources["orders"]) & set(store.warehouse.read().inputFiles())
