@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,14 @@ from gatekit.plans.store import Store
 from gatekit.quality.gate import Gate
 from gatekit.schema import STORED_SCHEMA
 from gatekit.sources.datasets import in_memory
+from gatekit.sources.scratch import staged_copy
 
 log = logging.getLogger(__name__)
 
+# A load reads its rows up to four times, and writing a row costs about as much as a dozen reads.
+# Copying them out first therefore pays only up to this share of all checked rows.
+MAX_COPIED_SHARE = 0.2
+
 
 class DrillStop(RuntimeError):
     """The stop that the restart drill causes on purpose."""
@@ -33,12 +40,22 @@ def load_pending(
         runs = in_memory(pending.join(gate.verdicts.drop("run_id"), "batch_id"))
         passing = batch_ids(runs.where("passed"))
         own = Gate(gate.checked, runs, len(passing), min(passing, default=None))
-        store.load(own.accepted(), own.passed, between)
+        with _rows_to_load(own, gate) as accepted:
+            store.load(accepted, own.passed, between)
         return runs.withColumns({"success": F.col("passed"), "row_count": F.col("clean_rows")})
 
     run_pending(store, gate.verdicts.where(arrived).select("batch_id", "run_id"), work)
 
 
+def _rows_to_load(part: Gate, whole: Gate) -> AbstractContextManager[DataFrame]:
+    """The accepted rows of some batches. Few are copied out, so the others are read only once."""
+    wanted = sum(rows for (rows,) in part.passing().select("clean_rows").collect())
+    checked = sum(rows for (rows,) in whole.verdicts.select("total_rows").collect())
+    if 0 < wanted <= MAX_COPIED_SHARE * checked:
+        return staged_copy(part.accepted(), "accepted")
+    return nullcontext(part.accepted())
+
+
 def restart_drill(store: Store, gate: Gate) -> None:
     """Load the batches, stopping the last passing one between its two loads, then start again.
 
@@ -48,7 +65,8 @@ def restart_drill(store: Store, gate: Gate) -> None:
     def stop() -> None:
         raise DrillStop("Stopped between staging and warehouse")
 
-    last = gate.passing().agg(F.max("batch_id")).first()[0]
+    gate = replace(gate, verdicts=in_memory(gate.verdicts))
+    last = max(batch_ids(gate.passing()), default=None)
     if last is not None:
         load_pending(store, gate, F.col("batch_id") < last)
         try:

@@ -10,9 +10,11 @@ from gatekit.loads.append import append_loads
 from gatekit.models.layer import CORE
 from gatekit.plans.daily import run_daily
 from gatekit.plans.reports import write_reports
-from gatekit.schema import HEADERS, STORED_SCHEMA
+from gatekit.plans.resumable import attempt_report, restart_drill
+from gatekit.quality.gate import Gate
+from gatekit.schema import BATCH_SCHEMA, FEED_SCHEMA, HEADERS, STORED_SCHEMA
 from gatekit.sources.table import Table
-from tests.support import frame, loaded, order, tuples, write_landing, write_orders_csv
+from tests.support import at, frame, loaded, order, tuples, write_landing, write_orders_csv
 
 # Made up for the tests: null, repeated and odd ids, null and blank texts, a record of two lines,
 # high ids in invalid rows and in a poor delivery, and a delivery without rows.
@@ -112,3 +114,34 @@ def test_the_order_report_is_built_from_the_stored_latest_orders(spark, store, s
     load_counts = dict(tuples(reports["latest_orders"], "order_id", "load_count"))
     assert load_counts == {"": 1, "1": 2, "2": 1, "3": 1, "4": 2, "5": 1}
     assert not set(sources["orders"]) & set(store.warehouse.read().inputFiles())
+
+
+@pytest.mark.parametrize("earlier, copied", [(40, True), (2, False)], ids=["small", "large"])
+def test_only_a_small_load_is_copied_out_of_the_checked_rows(
+    spark, store, sources, earlier, copied
+):
+    # Made up for the test: the stopped delivery has null, empty and repeated ids and a bad row.
+    stopped = [order(n, status="Shipped") for n in (1, 1, None, None, "", 99)]
+    deliveries = {
+        1: [*map(order, range(1, earlier + 1)), order(None)],
+        2: [*stopped, order(2, email=None)],
+        3: [],
+    }
+    rows = [{**row, "batch_id": n} for n, orders in deliveries.items() for row in orders]
+    gate = Gate.apply(
+        frame(spark, [(n, f"run-{n}", "orders.csv", at(n)) for n in deliveries], BATCH_SCHEMA),
+        frame(spark, [{**row, "row_id": n} for n, row in enumerate(rows)], FEED_SCHEMA),
+    )
+    restart_drill(store, gate)
+    assert tuples(attempt_report(store)) == [
+        (1, 1, "run-1", True, earlier + 1, earlier, earlier + 1),
+        (2, 1, "run-2", False, 0, 0, 0),
+        (2, 2, "run-2-retry", True, 4, 4, 4),
+        (3, 1, "run-3", False, 0, 0, 0),
+    ]
+    retried = [(order_id, "Shipped", at(2)) for order_id in (None, "", "1", "99")]
+    for table in (store.staging, store.warehouse):
+        stored = table.read().where("run_id = 'run-2-retry'")
+        assert tuples(stored, "order_id", "status", "loaded_at") == retried
+    for table in ("staging", "warehouse"):
+        assert set(sources[table]).isdisjoint(gate.checked.inputFiles()) == copied
